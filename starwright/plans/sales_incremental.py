@@ -1,0 +1,91 @@
+"""Keeping the sales fact current by rebuilding only the order days that new or late rows touch.
+
+The fact remembers the latest ``recorded_at`` that it has read. That mark is published together with the
+rows, so an interrupted update is simply run again. Edits to master tables touch no day; a full refresh
+picks those up.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from starwright.functions.dates import date_key
+from starwright.functions.numbers import is_one_of
+from starwright.operators import merge
+from starwright.plans import sales
+from starwright.plans.runs import Run
+from starwright.plans.sales_tables import DIM_DATE, FACT_SALES
+from starwright.schema import TIMESTAMP
+from starwright.sources.extracts import Sources
+from starwright.sources.tables import ORDER_HEADERS, ORDER_LINES
+from starwright.warehouse import writes
+from starwright.warehouse.links import with_dimension_keys
+from starwright.warehouse.loads import stamp
+from starwright.warehouse.namespace import Warehouse
+from starwright.warehouse.table import Table
+
+READ_THROUGH = "read_through"
+
+
+def update_sales(warehouse: Warehouse, sources: Sources, load_time: datetime) -> list[int]:
+    """Refresh the dimensions, rebuild the touched days of the fact, and return those days' keys.
+
+    On the first call every order day is touched.
+    """
+    run = Run(warehouse, sources, load_time)
+    run.load_together(sales.STAR.dimensions)
+    days: list[int] = []
+
+    def update_fact(fact: Table) -> int:
+        previous = fact.notes.get(READ_THROUGH)
+        latest = _latest_arrival(sources, previous)
+        if latest is None:
+            return 0
+        days.extend(_touched_days(sources, previous))
+        return _rebuild_days(fact, sources, days, load_time, {READ_THROUGH: latest})
+
+    run.change(FACT_SALES, update_fact)
+    return days
+
+
+def _is_new(read_through: str | None) -> Column:
+    return F.lit(True) if read_through is None else F.col("recorded_at") > F.lit(read_through).cast(TIMESTAMP)
+
+
+def _latest_arrival(sources: Sources, read_through: str | None) -> str | None:
+    """When the last new header or line was recorded, or None if nothing is new."""
+    arrivals = merge.stack(sources.table(spec).select("recorded_at") for spec in (ORDER_HEADERS, ORDER_LINES))
+    return arrivals.where(_is_new(read_through)).agg(F.max("recorded_at").cast("string")).first()[0]
+
+
+def _touched_days(sources: Sources, read_through: str | None) -> list[int]:
+    """The days of the headers that are new or have a new line; never more values than calendar days."""
+    headers = sources.table(ORDER_HEADERS).where(F.col("order_date").isNotNull())
+    touched = headers.where(_is_new(read_through))
+    if read_through is not None:
+        amended = sources.table(ORDER_LINES).where(_is_new(read_through)).select("order_id").distinct()
+        touched = touched.unionByName(headers.join(amended, "order_id", "left_semi"))
+    return sorted(day for (day,) in touched.select(date_key("order_date")).distinct().collect())
+
+
+def _rebuild_days(fact: Table, sources: Sources, days: Sequence[int], load_time: datetime, notes: writes.Notes) -> int:
+    """Recompute ``days`` from all their lines, rewriting only the quarters in which they fall."""
+    headers = sources.table(ORDER_HEADERS).withColumn("skey_date", date_key("order_date"))
+    touched = is_one_of("skey_date", days)
+    totals = sales.listed_totals(sources, headers.where(touched), sources.table(ORDER_LINES))
+
+    quarters = fact.partitions_of(fact.neighbour(DIM_DATE).read().where(touched))
+    stored = fact.read(quarters)
+    rebuilt = merge.upsert(
+        stored.where(touched),
+        with_dimension_keys(fact, totals),
+        fact.spec.key,
+        stamp(fact, load_time),
+        delete_missing=True,
+    )
+    untouched = stored.where(~touched).withColumn(merge.AFFECTED, F.lit(False))
+    return writes.replace_partitions(fact, rebuilt.unionByName(untouched), quarters, notes)
