@@ -105,28 +105,24 @@ def quarterly_orders(sources: Sources) -> DataFrame:
     return headers.select("order_id", "customer_id", *year_and_quarter("order_date"))
 
 
-def order_items(sources: Sources) -> DataFrame:
-    """One row per product of each of the :func:`quarterly_orders`, with the sums of its lines.
+def order_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per product of each of the ``orders``, with the sums of its ``lines``.
 
     Folding the lines first shrinks a huge order before the join, and lets callers count a product's
     orders as plain rows instead of as distinct values.
     """
-    items = (
-        sources.table(ORDER_LINES)
-        .groupBy("order_id", "product_id")
-        .agg(
-            F.sum(net_revenue()).alias("net_revenue"),
-            F.sum("list_price").alias("price_total"),
-            F.count("list_price").alias("priced_lines"),
-        )
+    items = lines.groupBy("order_id", "product_id").agg(
+        F.sum(net_revenue()).alias("net_revenue"),
+        F.sum("list_price").alias("price_total"),
+        F.count("list_price").alias("priced_lines"),
     )
-    return items.join(quarterly_orders(sources), "order_id")
+    return items.join(orders, "order_id")
 
 
 def fact_rows(sources: Sources) -> DataFrame:
     """Revenue is cut to whole units. A group is one customer and one product, so those two counts are 1."""
     return (
-        order_items(sources)
+        order_items(quarterly_orders(sources), sources.table(ORDER_LINES))
         .groupBy(*GRAIN)
         .agg(
             F.count("*").alias("total_orders"),
