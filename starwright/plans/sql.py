@@ -45,7 +45,7 @@ def _merged(rows: str, key: str, winner: str = "DESC") -> str:
     QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY extract_no {winner}) = 1"""
 
 
-def _dimension(surrogate_key: str, key: str, rows: str, winner: str = "DESC") -> str:
+def loaded_dimension(surrogate_key: str, key: str, rows: str, winner: str = "DESC") -> str:
     members = _merged(rows, key, winner)
     return f"SELECT row_number() OVER (ORDER BY etl_load_time, {key}) AS {surrogate_key}, * FROM ({members})"
 
@@ -64,7 +64,7 @@ def days_of(table: str, column: str) -> str:
         INTERVAL 1 DAY)) AS DATE) AS date_value FROM {table}"""
 
 
-def _calendar(key: str, table: str, column: str, parts: tuple[str, ...] = ("quarter",)) -> str:
+def calendar_of(key: str, table: str, column: str, parts: tuple[str, ...] = ("quarter",)) -> str:
     fields = ", ".join(f"CAST({part}(date_value) AS INTEGER) AS {part}" for part in parts)
     return f"SELECT {day_key('date_value')} AS {key}, date_value, {fields} FROM ({days_of(table, column)})"
 
@@ -166,9 +166,9 @@ REFRESHED_SHIPMENTS = _merged(_SHIPMENT_ROWS, _SHIPMENT_GRAIN)
 REFRESHED_RETAIL = _merged(_RETAIL_ROWS, _RETAIL_GRAIN)
 REFRESHED_INSPECTIONS = f"SELECT * EXCLUDE (etl_load_time) FROM ({_merged(_INSPECTION_ROWS, _INSPECTION_GRAIN)})"
 
-ORDER_CALENDAR = _calendar("skey_date", "order_headers", "order_date")
-SHIP_CALENDAR = _calendar("skey_ship_date", "order_headers", "ship_date")
-PROCEEDING_CALENDAR = _calendar("skey_date", "proceedings", "held_at", ("year", "quarter", "month"))
+ORDER_CALENDAR = calendar_of("skey_date", "order_headers", "order_date")
+SHIP_CALENDAR = calendar_of("skey_ship_date", "order_headers", "ship_date")
+PROCEEDING_CALENDAR = calendar_of("skey_date", "proceedings", "held_at", ("year", "quarter", "month"))
 
 _EARLY_ORDER_DAYS = days_of("order_headers WHERE recorded_at < TIMESTAMP '2025-06-01'", "order_date")
 
@@ -177,7 +177,7 @@ SEEDED_CALENDAR = f"SELECT *, if(date_value IN ({_EARLY_ORDER_DAYS}), 1, 2) AS a
 BASIC_QUARTERS = _quarters("skey", "coalesce(quarter(order_date), 4)")
 RETAIL_QUARTERS = _quarters("skey_date", "quarter(order_date)")
 
-SALES_PRODUCTS = _dimension(
+SALES_PRODUCTS = loaded_dimension(
     "skey_product",
     "product_id",
     """SELECT extract_no, product_id, product_name AS name, product_number, color, standard_cost, list_price,
@@ -185,7 +185,7 @@ SALES_PRODUCTS = _dimension(
        FROM categorised""",
 )
 
-SALES_TERRITORIES = _dimension(
+SALES_TERRITORIES = loaded_dimension(
     "skey_territory",
     "territory_id",
     """SELECT extract_no, territory_id, territory_name AS name, country_region_code, territory_group AS "group",
@@ -193,23 +193,23 @@ SALES_TERRITORIES = _dimension(
        FROM territories""",
 )
 
-SHIP_METHODS = _dimension(
+SHIP_METHODS = loaded_dimension(
     "skey_ship_method",
     "ship_method_id",
     """SELECT extract_no, lookup_id AS ship_method_id, entry_name AS name, ship_base, ship_rate
        FROM lookups WHERE list_name = 'ship_method'""",
 )
 
-PRODUCT_MODELS = _dimension(
+PRODUCT_MODELS = loaded_dimension(
     "skey_product_model",
     "product_model_id",
     "SELECT extract_no, lookup_id AS product_model_id, entry_name AS name FROM lookups WHERE list_name = 'model'",
 )
 
-BASIC_CUSTOMERS = _dimension("skey", "customer_id", "SELECT * EXCLUDE (territory_id) FROM customers", winner="ASC")
-BASIC_PRODUCTS = _dimension("skey", "product_id", "SELECT * FROM labelled", winner="ASC")
+BASIC_CUSTOMERS = loaded_dimension("skey", "customer_id", "SELECT * EXCLUDE (territory_id) FROM customers", winner="ASC")
+BASIC_PRODUCTS = loaded_dimension("skey", "product_id", "SELECT * FROM labelled", winner="ASC")
 
-RETAIL_PRODUCTS = _dimension(
+RETAIL_PRODUCTS = loaded_dimension(
     "skey_product",
     "product_id",
     """SELECT extract_no, product_id, brand_id, category_id, product_name, model_year::VARCHAR AS model_year,
@@ -217,7 +217,7 @@ RETAIL_PRODUCTS = _dimension(
        FROM branded""",
 )
 
-RETAIL_CUSTOMERS = _dimension(
+RETAIL_CUSTOMERS = loaded_dimension(
     "skey_customer",
     "customer_id",
     "SELECT extract_no, customer_id, first_name || ' ' || last_name AS full_name, phone, email, city FROM customers",
@@ -226,7 +226,7 @@ RETAIL_CUSTOMERS = _dimension(
 _POLLUTER_ROWS = """
 SELECT extract_no, polluter_id AS id, tax_number AS utn, polluter_name AS name, address, registration_date FROM sites"""
 
-POLLUTERS = _dimension("skey_polluter", "id", _POLLUTER_ROWS)
+POLLUTERS = loaded_dimension("skey_polluter", "id", _POLLUTER_ROWS)
 
 POLLUTERS_WITHIN_LIMITS = _merged(
     f"""{_POLLUTER_ROWS} WHERE extract_no NOT IN (
@@ -235,7 +235,7 @@ POLLUTERS_WITHIN_LIMITS = _merged(
     "id",
 )
 
-INSPECTORS = _dimension(
+INSPECTORS = loaded_dimension(
     "skey_inspector",
     "id",
     "SELECT extract_no, inspector_id AS id, full_name, national_id AS ssn, address, specialty FROM staff",

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,11 @@ def insert_missing(table: Table, source: DataFrame, load_time: datetime) -> int:
     return writes.append(table, _new_members(table, source, load_time))
 
 
+def insert_values(table: Table, records: Sequence[Mapping[str, Any]], load_time: datetime) -> int:
+    """Insert a few literal rows, unless their keys are stored already. Columns that they leave out are null."""
+    return insert_missing(table, table.spark.createDataFrame(records, table.spec.ddl), load_time)
+
+
 def sync_changed(table: Table, source: DataFrame, load_time: datetime, *, null_safe: bool = False) -> int:
     """Overwrite only the members that changed, and give those the new load time."""
     synced = merge.update_changed(table.read(), source, table.spec.key, stamp(table, load_time), null_safe=null_safe)
