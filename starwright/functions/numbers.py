@@ -7,12 +7,19 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CENTS_PER_UNIT = 100
+
 
 def net_revenue(quantity: str = "quantity", price: str = "list_price", discount: str = "discount") -> Column:
     """A line's value after its discount; null where the discount is unknown."""
     return F.col(quantity) * F.col(price) * (1 - F.col(discount))
 
 
+def cents(price: str) -> Column:
+    """A two-place decimal as whole cents, which Spark sums and divides several times faster."""
+    return (F.col(price) * CENTS_PER_UNIT).cast("bigint")
+
+
 def truncated_mean(total: Column, count: Column) -> Column:
     """``total / count`` cut toward zero; null if nothing was counted."""
     return F.when(count > 0, F.call_function("div", total, count))

@@ -46,5 +46,8 @@ def segment_customers(habits: DataFrame, segments: int = 5, seed: int = 0) -> Da
         for value, mean, deviation in zip(logs, means, deviations, strict=True)
     ]
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
-    k_means = KMeans(k=segments, seed=seed, tol=_CENTRE_TOLERANCE, maxIter=_MAX_ITERATIONS, predictionCol="segment")
+    # The default block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(
+        k=segments, seed=seed, tol=_CENTRE_TOLERANCE, maxIter=_MAX_ITERATIONS, solver="row", predictionCol="segment"
+    )
     return k_means.fit(points).transform(points).drop("features")

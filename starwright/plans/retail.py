@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import year_and_quarter
-from starwright.functions.numbers import nearest_whole_mean, net_revenue
+from starwright.functions.numbers import CENTS_PER_UNIT, cents, nearest_whole_mean, net_revenue
 from starwright.functions.text import full_name
 from starwright.plans.runs import Load, Star
 from starwright.schema import ID, LOAD_TIME, WHOLE_AMOUNT, Field, Link, Partition, TableSpec, dimension, required, text
@@ -62,7 +62,7 @@ FACT_REPORTS = TableSpec(
         Field("average_price", WHOLE_AMOUNT),
         LOAD_TIME,
     ),
-    key=("skey_product", "skey_customer", "year", "quarter"),
+    key=("skey_customer", "skey_product", "year", "quarter"),
     links=(
         Link("skey_product", DIM_PRODUCT, ("product_id",)),
         Link("skey_customer", DIM_CUSTOMER, ("customer_id",)),
@@ -113,7 +113,7 @@ def order_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """
     items = lines.groupBy("order_id", "product_id").agg(
         F.sum(net_revenue()).alias("net_revenue"),
-        F.sum("list_price").alias("price_total"),
+        F.sum(cents("list_price")).alias("price_cents"),
         F.count("list_price").alias("priced_lines"),
     )
     return items.join(orders, "order_id")
@@ -129,7 +129,7 @@ def fact_rows(sources: Sources) -> DataFrame:
             F.sum("net_revenue").cast("bigint").alias("total_sales_amount"),
             F.lit(1).alias("num_customers"),
             F.lit(1).alias("num_products_sold"),
-            nearest_whole_mean(F.sum("price_total"), F.sum("priced_lines")).alias("average_price"),
+            nearest_whole_mean(F.sum("price_cents"), F.sum("priced_lines") * CENTS_PER_UNIT).alias("average_price"),
         )
     )
 

@@ -55,7 +55,7 @@ FACT_SALES = TableSpec(
         Field("total_quantity", "bigint"),
         LOAD_TIME,
     ),
-    key=("dim_product_skey", "dim_customer_skey", "dim_date_skey"),
+    key=("dim_customer_skey", "dim_product_skey", "dim_date_skey"),
     links=(
         Link("dim_product_skey", DIM_PRODUCT, ("product_id",)),
         Link("dim_customer_skey", DIM_CUSTOMER, ("customer_id",)),

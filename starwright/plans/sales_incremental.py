@@ -36,6 +36,7 @@ def update_sales(warehouse: Warehouse, sources: Sources, load_time: datetime) ->
 
     On the first call every order day is touched.
     """
+    sources.verify(sales.STAR.reads)
     run = Run(warehouse, sources, load_time)
     run.load_together(sales.STAR.dimensions)
     days: list[int] = []

@@ -79,7 +79,7 @@ _MEASURES = (required("total_quantity", "bigint"), required("total_amount", MONE
 FACT_SALES = TableSpec(
     "Fact_Sales",
     fields=(required("skey_territory", ID), required("skey_product", ID), required("skey_date", "int"), *_MEASURES),
-    key=("skey_territory", "skey_product", "skey_date"),
+    key=("skey_product", "skey_date", "skey_territory"),
     links=(
         Link("skey_territory", DIM_TERRITORY, ("territory_id",)),
         Link("skey_product", DIM_PRODUCTS, ("product_id",)),
@@ -97,7 +97,7 @@ FACT_SHIPMENTS = TableSpec(
         required("skey_ship_date", "int"),
         *_MEASURES,
     ),
-    key=("skey_territory", "skey_ship_method", "skey_product_model", "skey_ship_date"),
+    key=("skey_ship_date", "skey_product_model", "skey_territory", "skey_ship_method"),
     links=(
         Link("skey_territory", DIM_TERRITORY, ("territory_id",)),
         Link("skey_ship_method", DIM_SHIP_METHOD, ("ship_method_id",)),

@@ -279,6 +279,23 @@ CONTROL_TOTALS = " UNION ALL ".join(
     )
 )
 
+SHIPMENT_LOAD_COUNTS = f"""{BOTH_RUNS},
+sizes(extract_no, table_name, size) AS (
+    SELECT extract_no, 'Dim_SalesTerritory', count(*) FROM territories GROUP BY 1
+    UNION ALL SELECT extract_no, 'Dim_ProductModel', count(*) FROM lookups WHERE list_name = 'model' GROUP BY 1
+    UNION ALL SELECT extract_no, 'Dim_ShipMethod', count(*) FROM lookups WHERE list_name = 'ship_method' GROUP BY 1
+    UNION ALL SELECT extract_no, 'Dim_ShipDate', max(ship_date::DATE) - min(ship_date::DATE) + 1 FROM headers GROUP BY 1
+    UNION ALL SELECT extract_no, 'Fact_Shipments', count(*) FROM ({_SHIPMENT_ROWS}) GROUP BY 1
+),
+loads(extract_no, table_name) AS (
+    SELECT extract_no,
+           unnest(['Dim_SalesTerritory', 'Dim_ProductModel', 'Dim_ShipMethod', 'Dim_ShipDate', 'Fact_Shipments'])
+    FROM runs
+)
+SELECT extract_no AS run_no, table_name, 'Completed' AS status,
+       if(table_name = 'Dim_ShipDate', size, coalesce(size, 0)) AS rows_affected
+FROM loads LEFT JOIN sizes USING (extract_no, table_name)"""
+
 SALES_WITH_STALE_DIMENSIONS = f"""{BOTH_RUNS}
 SELECT * EXCLUDE (extract_no) FROM ({_SALES_ROWS})
 WHERE extract_no = 2

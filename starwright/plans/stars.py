@@ -40,15 +40,19 @@ def control_totals(spark: SparkSession, root: str, stars: Sequence[Star] = ALL_S
     )
 
 
-def refresh_and_prune(star: Star, sources: Sources, root: str, load_time: datetime) -> DataFrame:
-    """Refresh a star and delete the fact rows that the source no longer yields; return the deleted rows.
+def pruning(star: Star) -> Star:
+    """The same star, with a fact load that also deletes the rows that the source no longer yields.
 
     A plain refresh keeps such rows for good, so that a customer who moves is counted in two territories.
     The upsert and the deletion are published in one step.
     """
+    return replace(star, fact=replace(star.fact, merge=partial(upsert_fact, delete_missing=True)))
+
+
+def refresh_and_prune(star: Star, sources: Sources, root: str, load_time: datetime) -> DataFrame:
+    """Refresh a star with :func:`pruning`, and return the deleted rows under their source ids."""
     warehouse = Warehouse(sources.spark, root, star.namespace)
     before = warehouse.table(star.fact.table, create=True).read()
-    pruning = replace(star.fact, merge=partial(upsert_fact, delete_missing=True))
-    refresh([replace(star, fact=pruning)], sources, root, load_time)
+    refresh([pruning(star)], sources, root, load_time)
     fact = warehouse.table(star.fact.table)
     return with_source_ids(fact, missing_rows(fact.read(), before, fact.spec.key))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import day_of, days_between, year_and_quarter
-from starwright.functions.numbers import ratio
+from starwright.functions.numbers import CENTS_PER_UNIT, ratio
 from starwright.operators.baskets import frequent_pairs
 from starwright.operators.calendars import days_spanned, for_each_day
 
@@ -76,7 +76,7 @@ def brand_quarters(items: DataFrame, products: DataFrame) -> DataFrame:
             F.count_distinct("customer_id").alias("num_customers"),
             F.count_distinct("product_id").alias("num_products_sold"),
             F.sum("net_revenue").cast("decimal(38,4)").alias("net_revenue"),
-            ratio(F.sum("price_total"), F.sum("priced_lines")).alias("average_price"),
+            ratio(F.sum("price_cents"), F.sum("priced_lines") * CENTS_PER_UNIT).alias("average_price"),
         )
     )
 

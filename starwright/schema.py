@@ -77,6 +77,7 @@ class TableSpec:
 
     Attributes:
         key: The columns on which loads match rows: a dimension's business key or a fact's grain.
+            Merges sort fastest when the column with the most distinct values comes first.
         surrogate_key: The column that numbers a dimension's members from 1.
         links: The dimensions of a fact.
         unique: Whether a load is rejected if it repeats a non-null key. Tables that are filled by grouping

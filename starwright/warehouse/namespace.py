@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.folders import Folder
 from starwright.operators.merge import stack
 from starwright.schema import TableSpec
 from starwright.session import run_together
@@ -55,16 +56,21 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def stored_tables(self) -> list[Table]:
+        """The namespace's tables that have been created."""
+        names = Folder(self.spark, self.location).names()
+        return [self.table(spec) for spec in self.namespace.tables if spec.name in names]
+
     def row_counts(self) -> DataFrame:
         """The ``stored_rows`` of each table, as of now."""
         return stack(
-            self.read(spec).agg(F.lit(spec.name).alias("table_name"), F.count("*").alias("stored_rows"))
-            for spec in self.namespace.tables
+            table.read().agg(F.lit(table.spec.name).alias("table_name"), F.count("*").alias("stored_rows"))
+            for table in self.stored_tables()
         )
 
     def register_views(self) -> None:
         """Offer the present version of each table to SQL as the temporary view ``<namespace>_<table>``."""
-        for spec in self.namespace.tables:
-            self.read(spec).createOrReplaceTempView(f"{self.namespace.name}_{spec.name}")
-        if self.log:
+        for table in self.stored_tables():
+            table.read().createOrReplaceTempView(f"{self.namespace.name}_{table.spec.name}")
+        if self.log and self.log.exists():
             self.log.read().createOrReplaceTempView(f"{self.namespace.name}_{ETL_STATUS.name}")

@@ -49,6 +49,9 @@ class RunLog:
     def create(self) -> None:
         self._folder.create()
 
+    def exists(self) -> bool:
+        return self._folder.exists()
+
     def start_run(self) -> int:
         """Reserve the next run number."""
         run_no = 1 + max((int(name.partition("=")[2]) for name in self._folder.names()), default=0)

@@ -5,7 +5,7 @@ table. So each load writes to a folder of its own, and becomes visible only when
 lists the folders that now make up the table::
 
     Fact_Sales/versions/0000000002.json
-    Fact_Sales/data/load=.../year=2024/part-....parquet
+    Fact_Sales/data/load=.../quarter_key=20241/part-....parquet
 
 Published files are never changed, so a DataFrame keeps showing the version from which it was read.
 """
@@ -83,7 +83,7 @@ class Table:
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write clustered rows where no reader sees them yet, and return the new folders."""
-        folder = f"data/load=v{self.version + 1}-{uuid.uuid4().hex}"
+        folder = f"data/{_load_prefix(self.version + 1)}-{uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
         if not self.spec.partition:
             rows.write.parquet(path)
@@ -102,6 +102,16 @@ class Table:
         self._versions.add_text(f"{state['version']:010d}.json", json.dumps(state, indent=1))
         self._adopt(state)
 
+    def unused_paths(self) -> list[str]:
+        """The folders of superseded and failed loads. They can go once no reader holds an older version.
+
+        A load that may still be running is not among them, as its folder is named for a later version.
+        """
+        used = {folder.split("/")[1] for folder in self.folders}
+        first_pending = _load_prefix(self.version + 1)
+        loads = Folder(self.spark, f"{self.path}/data").names()
+        return [f"{self.path}/data/{name}" for name in loads if name < first_pending and name not in used]
+
     def _open(self, file_name: str) -> None:
         state = json.loads(self._versions.read_text(file_name))
         if state["schema"] != self.spec.ddl:
@@ -110,3 +120,7 @@ class Table:
 
     def _adopt(self, state: Mapping[str, Any]) -> None:
         self.version, self.folders, self.notes = state["version"], state["folders"], state["notes"]
+
+
+def _load_prefix(version: int) -> str:
+    return f"load=v{version:010d}"

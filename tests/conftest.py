@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from starwright.session import build_session
+from starwright.sources.extracts import Sources
+from tests.building import write_sources
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +31,30 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(configure: Callable[[dict[str, str]], None]) -> None:
+    """Keep Spark from gathering a test's few rows into one partition, which would hide mistakes."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 @pytest.fixture(scope="session")
 def small_folder() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -41,3 +68,15 @@ def medium_folder() -> str:
 @pytest.fixture(scope="session")
 def large_folder() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture
+def root(tmp_path: Path) -> str:
+    """A place for warehouses that does not exist yet."""
+    return str(tmp_path / "warehouses")
+
+
+@pytest.fixture
+def sources_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Sources]:
+    """Build the current sources from literal records, given by table name."""
+    return lambda **tables: Sources(spark, write_sources(tmp_path_factory.mktemp("sources"), **tables), extract_no=2)
