@@ -103,7 +103,8 @@ def _parser() -> argparse.ArgumentParser:
         ("sql", _sql, stored),
         ("unused", _unused, stored),
     ):
-        commands[name] = subparsers.add_parser(name, parents=[options], help=command.__doc__, description=command.__doc__)
+        summary = command.__doc__
+        commands[name] = subparsers.add_parser(name, parents=[options], help=summary, description=summary)
         commands[name].set_defaults(command=command)
 
     commands["refresh"].add_argument("--star", action="append", choices=STARS, help="may be repeated; default: all")

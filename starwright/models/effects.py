@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.session import checkpoint
+from starwright.sources.snapshot import Snapshot
 
 SCORE = "score"
 
@@ -45,5 +45,7 @@ def fit_effects(
     model = AdditiveModel(base)
     for factor in factors:
         effects = model.score(rows).groupBy(factor.alias("level")).agg(correction(F.col(SCORE)).alias("effect"))
-        model = AdditiveModel(base, (*model.effects, (factor, checkpoint(effects.where(F.col("effect") != 0)))))
+        # Spark knows the size of a stored table, so it broadcasts the short ones and shuffles only for long ones.
+        stored = Snapshot(effects.where(F.col("effect") != 0)).read()
+        model = AdditiveModel(base, (*model.effects, (factor, stored)))
     return model

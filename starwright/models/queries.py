@@ -1,4 +1,7 @@
-"""The models as ready-made queries. Predictions learn from before the previous extract and are set beside what followed."""
+"""The models as ready-made queries.
+
+Predictions are learned from the time before the previous extract, and set beside what followed.
+"""
 
 from __future__ import annotations
 

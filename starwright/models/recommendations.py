@@ -65,7 +65,8 @@ def _best_fitting_tastes(purchases: DataFrame, counts: DataFrame, tastes: int) -
     """Each customer's most likely ``taste``, and how many products they have ``owned``."""
     total, sizes = counts.agg(F.sum("buyers"), _sum_by_taste("by_taste", tastes)).first()
     scales = F.lit([(1 - BACKGROUND_SHARE) * total / size if size else 0.0 for size in sizes])
-    evidence = F.zip_with("by_taste", scales, lambda own, scale: F.log(own / F.col("buyers") * scale + BACKGROUND_SHARE))
+    buyers = F.col("buyers")
+    evidence = F.zip_with("by_taste", scales, lambda own, scale: F.log(own / buyers * scale + BACKGROUND_SHARE))
     fits = (
         purchases.join(counts.select("product_id", evidence.alias("evidence")), "product_id")
         .groupBy("customer_id")

@@ -24,7 +24,8 @@ def fit_lead_times(shipped: DataFrame) -> AdditiveModel:
     lead_time = days_between("order_date", "ship_date")
 
     def median_miss(score: Column) -> Column:
-        return F.when(F.count("*") >= MIN_ORDERS_PER_EFFECT, F.percentile_approx(lead_time - score, 0.5, _MEDIAN_ACCURACY))
+        miss = F.percentile_approx(lead_time - score, 0.5, _MEDIAN_ACCURACY)
+        return F.when(F.count("*") >= MIN_ORDERS_PER_EFFECT, miss)
 
     (typical,) = shipped.agg(F.percentile_approx(lead_time, 0.5, _MEDIAN_ACCURACY)).first()
     factors = [F.col("ship_method_id"), F.col("territory_id"), F.weekday("order_date"), F.col("customer_id")]

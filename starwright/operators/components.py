@@ -51,5 +51,6 @@ def _without_loops(edges: DataFrame) -> DataFrame:
 def _is_flat(edges: DataFrame) -> bool:
     """Whether every node that has a parent has no other edge."""
     ends = edges.unpivot([], ["node", "parent"], "role", "id")
-    degrees = ends.groupBy("id").agg(F.bool_or(F.col("role") == "node").alias("has_parent"), F.count("*").alias("edges"))
+    has_parent = F.bool_or(F.col("role") == "node")
+    degrees = ends.groupBy("id").agg(has_parent.alias("has_parent"), F.count("*").alias("edges"))
     return degrees.where(F.col("has_parent") & (F.col("edges") > 1)).isEmpty()

@@ -22,12 +22,22 @@ def with_group_totals(rows: DataFrame, key: Sequence[str], spread_by: Sequence[s
     its own results: ``sum``, ``min`` or ``max``. Rows with a null key belong to no group and are left out.
     """
     sliced = rows.withColumn(_SLICE, F.pmod(F.xxhash64(*spread_by), F.lit(SLICES_PER_GROUP)))
-    subtotals = sliced.groupBy(*key, _SLICE).agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
+    by_slice = sliced.groupBy(*key, _SLICE)
+    subtotals = by_slice.agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
     group = Window.partitionBy(*key)
     whole = subtotals.withColumns({name: combine(name).over(group) for name, (combine, _) in totals.items()})
     return sliced.join(whole, [*key, _SLICE]).drop(_SLICE)
 
 
+def having_match(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``. Either side may have a hot key.
+
+    Spark splits a hot join partition only if both sides come straight out of a shuffle. Rebalancing
+    the distinct keys keeps it from reusing their partitioning, at the price of shuffling them once more.
+    """
+    return rows.join(others.select(*key).distinct().hint("rebalance"), list(key), "left_semi")
+
+
 def top_per_group(
     rows: DataFrame, key: Sequence[str], order_by: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

@@ -72,7 +72,7 @@ def calendar_of(key: str, table: str, column: str, parts: tuple[str, ...] = ("qu
 def _quarters(surrogate_key: str, quarter: str) -> str:
     return f"""{BOTH_RUNS},
     seen AS (SELECT DISTINCT extract_no, {quarter}::INTEGER AS quarter, year(order_date)::INTEGER AS year FROM headers),
-    stored AS (SELECT * FROM seen QUALIFY year IS NULL OR extract_no = min(extract_no) OVER (PARTITION BY year, quarter))
+    stored AS (FROM seen QUALIFY year IS NULL OR extract_no = min(extract_no) OVER (PARTITION BY year, quarter))
     SELECT row_number() OVER (ORDER BY extract_no, year NULLS FIRST, quarter) AS {surrogate_key}, quarter, year
     FROM stored"""
 
@@ -206,7 +206,9 @@ PRODUCT_MODELS = loaded_dimension(
     "SELECT extract_no, lookup_id AS product_model_id, entry_name AS name FROM lookups WHERE list_name = 'model'",
 )
 
-BASIC_CUSTOMERS = loaded_dimension("skey", "customer_id", "SELECT * EXCLUDE (territory_id) FROM customers", winner="ASC")
+_CUSTOMER_ROWS = "SELECT * EXCLUDE (territory_id) FROM customers"
+
+BASIC_CUSTOMERS = loaded_dimension("skey", "customer_id", _CUSTOMER_ROWS, winner="ASC")
 BASIC_PRODUCTS = loaded_dimension("skey", "product_id", "SELECT * FROM labelled", winner="ASC")
 
 RETAIL_PRODUCTS = loaded_dimension(
@@ -230,7 +232,8 @@ POLLUTERS = loaded_dimension("skey_polluter", "id", _POLLUTER_ROWS)
 
 POLLUTERS_WITHIN_LIMITS = _merged(
     f"""{_POLLUTER_ROWS} WHERE extract_no NOT IN (
-        SELECT extract_no FROM sites WHERE length(tax_number) > 50 OR length(polluter_name) > 50 OR length(address) > 128
+        SELECT extract_no FROM sites
+        WHERE length(tax_number) > 50 OR length(polluter_name) > 50 OR length(address) > 128
     )""",
     "id",
 )
@@ -314,7 +317,8 @@ SELECT *, date_key IN (
 FROM ({DAILY_SALES})"""
 
 UNSUPPORTED_SHIPMENTS = f"""{BOTH_RUNS}
-SELECT * EXCLUDE (extract_no) FROM ({_SHIPMENT_ROWS}) QUALIFY max(extract_no) OVER (PARTITION BY {_SHIPMENT_GRAIN}) = 1"""
+SELECT * EXCLUDE (extract_no) FROM ({_SHIPMENT_ROWS})
+QUALIFY max(extract_no) OVER (PARTITION BY {_SHIPMENT_GRAIN}) = 1"""
 
 DATED_SALES = f"""
 SELECT *, year(date_value)::INTEGER AS year, quarter(date_value)::INTEGER AS quarter
@@ -336,7 +340,8 @@ listed AS (
     FROM catalogue GROUP BY ALL
 )
 SELECT row_number() OVER (ORDER BY added_in, product_id) AS skey, product_id, product_name, added_in,
-       CASE WHEN listed_in IS NULL THEN 'placeholder' WHEN listed_in > added_in THEN 'resolved' ELSE 'listed' END AS origin
+       CASE WHEN listed_in IS NULL THEN 'placeholder' WHEN listed_in > added_in THEN 'resolved'
+            ELSE 'listed' END AS origin
 FROM seen LEFT JOIN listed USING (product_id)"""
 
 PRICE_VERSIONS = """

@@ -14,6 +14,7 @@ from starwright.warehouse import writes
 from starwright.warehouse.table import Table
 
 LOADED = "loaded"
+_MEASURES = ("line_count", "total_quantity", "total_amount")
 
 DROPPED_LINES = TableSpec(
     "Quarantine_OrderLines",
@@ -61,23 +62,28 @@ def reconcile_sales(sources: Sources, location: str) -> DataFrame:
     quarantine = Table(sources.spark, location, DROPPED_LINES, create=True)
     writes.replace(quarantine, line_outcomes(sources).where(F.col("outcome") != LOADED))
 
-    dropped = quarantine.read().withColumn("lines", F.lit(1))
-    booked = sources.table(ORDER_LINES).withColumns({"outcome": F.lit(LOADED), "lines": F.lit(1)})
-    taken_back = dropped.withColumns(
-        {"outcome": F.lit(LOADED), **{name: -F.col(name) for name in ("lines", "quantity", "line_total")}}
-    )
+    dropped = _entries(quarantine.read())
+    booked = _entries(sources.table(ORDER_LINES).withColumn("outcome", F.lit(LOADED)))
+    taken_back = dropped.withColumns({"outcome": F.lit(LOADED), **{name: -F.col(name) for name in _MEASURES}})
     return (
         stack([booked, taken_back, dropped])
-        .groupBy("outcome", month_key("recorded_at").alias("recorded_month"))
-        .agg(
-            F.sum("lines").alias("line_count"),
-            F.sum("quantity").alias("total_quantity"),
-            F.sum("line_total").alias("total_amount"),
-        )
+        .groupBy("outcome", "recorded_month")
+        .agg(*(F.sum(name).alias(name) for name in _MEASURES))
         .where(F.col("line_count") > 0)
     )
 
 
+def _entries(lines: DataFrame) -> DataFrame:
+    """What each line adds to the totals of its outcome and month."""
+    return lines.select(
+        "outcome",
+        month_key("recorded_at").alias("recorded_month"),
+        F.lit(1).alias("line_count"),
+        F.col("quantity").cast("bigint").alias("total_quantity"),
+        F.col("line_total").alias("total_amount"),
+    )
+
+
 def _flag(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the column ``flag``, which is true where the row's parent exists and null elsewhere."""
     return rows.join(parents.withColumn(flag, F.lit(True)), key, "left")

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import date_key
 from starwright.operators.calendars import daily_calendar
-from starwright.operators.groups import with_group_totals
+from starwright.operators.groups import having_match, with_group_totals
 from starwright.operators.merge import missing_rows
 from starwright.operators.ordering import number_rows
 from starwright.plans import inspections, retail_basic, sales
 from starwright.sources.extracts import read_table
 from starwright.sources.history import current_sources, previous_sources
-from starwright.sources.tables import ORDER_HEADERS, ORDER_LINES, PROCEEDINGS, PRODUCTS, STORE_CUSTOMERS, TERRITORIES
+from starwright.sources.tables import ORDER_HEADERS, ORDER_LINES, PROCEEDINGS, STORE_CUSTOMERS, TERRITORIES
 
 
 def join_header_detail(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +35,7 @@ def join_left_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_anti(spark: SparkSession, folder: str) -> DataFrame:
     """The customers who are new since the previous extract."""
-    known = previous_sources(spark, folder).ids(STORE_CUSTOMERS)
+    known = previous_sources(spark, folder).customers([])
     return missing_rows(known, current_sources(spark, folder).customers(), ["customer_id"])
 
 
@@ -48,7 +48,8 @@ def join_not_exists(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_composite(spark: SparkSession, folder: str) -> DataFrame:
     """Each version of a customer with the name that their territory had in the same extract."""
-    customers = read_table(spark, folder, STORE_CUSTOMERS).select("customer_id", "extract_no", "territory_id").distinct()
+    versions = read_table(spark, folder, STORE_CUSTOMERS)
+    customers = versions.select("customer_id", "extract_no", "territory_id").distinct()
     placed = customers.join(read_table(spark, folder, TERRITORIES), ["extract_no", "territory_id"])
     return placed.select("customer_id", "extract_no", "territory_id", "territory_name")
 
@@ -57,7 +58,8 @@ def join_surrogate_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The lines under the product keys that a first load hands out; lines of other products drop out."""
     sources = current_sources(spark, folder)
     keys = number_rows(sales.product_rows(sources).select("product_id"), ["product_id"], "skey_product")
-    return sources.table(ORDER_LINES).join(keys, "product_id").select("order_id", "skey_product", "quantity", "line_total")
+    keyed = sources.table(ORDER_LINES).join(keys, "product_id")
+    return keyed.select("order_id", "skey_product", "quantity", "line_total")
 
 
 def join_date_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +72,7 @@ def join_date_key(spark: SparkSession, folder: str) -> DataFrame:
 def join_exists(spark: SparkSession, folder: str) -> DataFrame:
     """The orders of current customers, each once even where the customer's row is repeated."""
     sources = current_sources(spark, folder)
-    orders = sources.table(ORDER_HEADERS).join(sources.ids(STORE_CUSTOMERS), "customer_id", "left_semi")
+    orders = having_match(sources.table(ORDER_HEADERS), sources.table(STORE_CUSTOMERS), ["customer_id"])
     return orders.select(*ORDER_HEADERS.columns)
 
 

@@ -94,7 +94,7 @@ def rows_affected(spark: SparkSession, folder: str) -> DataFrame:
     outcomes = []
     for sources, load_time in source_history(spark, folder):
         affected = loads.upsert_dimension(employees, sources.table(EMPLOYEES), load_time)
-        reported = (F.lit(sources.extract_no).alias("extract_no"), F.lit(affected).cast("bigint").alias("rows_affected"))
+        reported = (F.lit(sources.extract_no).alias("extract_no"), F.lit(affected).cast("long").alias("rows_affected"))
         outcomes.append(employees.read().agg(*reported, F.count("*").alias("stored_rows")))
     return merge.stack(outcomes)
 

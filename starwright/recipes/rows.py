@@ -67,7 +67,8 @@ def cte_chain(spark: SparkSession, folder: str) -> DataFrame:
 def filter_equals(spark: SparkSession, folder: str) -> DataFrame:
     """The orders that were both recorded and shipped on the day they were placed."""
     placed = day_of("order_date")
-    return read_table(spark, folder, ORDER_HEADERS).where((day_of("recorded_at") == placed) & (day_of("ship_date") == placed))
+    same_day = (day_of("recorded_at") == placed) & (day_of("ship_date") == placed)
+    return read_table(spark, folder, ORDER_HEADERS).where(same_day)
 
 
 def filter_null(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,8 @@ from starwright.plans.sql import (
     CURRENT_RUN,
     DAILY_SHIPMENTS,
     ORDER_CALENDAR,
-    REFRESHED_SHIPMENTS,
     NET_REVENUE,
+    REFRESHED_SHIPMENTS,
     calendar_of,
     day_key,
     loaded_dimension,
@@ -88,8 +88,9 @@ FROM order_lines
 JOIN (SELECT product_id, row_number() OVER (ORDER BY product_id) AS skey_product FROM categorised) USING (product_id)"""
 
 ORDERS_WITH_CALENDAR = f"""
-SELECT {day_key("order_date")} AS skey_date, order_id, order_date::DATE AS date_value, year(order_date)::INTEGER AS year,
-       quarter(order_date)::INTEGER AS quarter, month(order_date)::INTEGER AS month
+SELECT {day_key("order_date")} AS skey_date, order_id, order_date::DATE AS date_value,
+       year(order_date)::INTEGER AS year, quarter(order_date)::INTEGER AS quarter,
+       month(order_date)::INTEGER AS month
 FROM order_headers WHERE order_date IS NOT NULL"""
 
 ORDERS_OF_CUSTOMERS = f"SELECT * FROM order_headers WHERE customer_id IN (SELECT customer_id FROM ({_CUSTOMERS}))"
@@ -151,7 +152,8 @@ NEXT_DAY_SHIPMENTS = """
 SELECT order_id, order_date::DATE + 1 AS next_day, ship_date::DATE <= next_day AS shipped_by_then FROM order_headers"""
 
 ORDERS_FROM_FUTURE = """
-SELECT count(*) AS orders, count(*) FILTER (epoch_us(recorded_at) > epoch_us(now())) AS from_future FROM order_headers"""
+SELECT count(*) AS orders, count(*) FILTER (epoch_us(recorded_at) > epoch_us(now())) AS from_future
+FROM order_headers"""
 
 FULL_NAMES = f"SELECT customer_id, first_name || ' ' || last_name AS full_name FROM ({_CUSTOMERS})"
 ASSUMED_DISCOUNTS = "SELECT order_id, product_id, ifnull(discount, 0)::DECIMAL(4, 2) AS discount FROM order_lines"

@@ -19,7 +19,12 @@ COUNTERS_PER_HOT_KEY = 15
 
 BUYER_SKETCHES = TableSpec(
     "Buyer_Sketches",
-    fields=(required("territory_id", ID), required("year", "int"), required("month", "int"), required("sketch", "binary")),
+    fields=(
+        required("territory_id", ID),
+        required("year", "int"),
+        required("month", "int"),
+        required("sketch", "binary"),
+    ),
     key=("territory_id", "year", "month"),
 )
 
@@ -81,5 +86,6 @@ def hot_keys(rows: DataFrame, column: str, min_share: float = 0.01) -> DataFrame
         .agg(top.alias("top"), F.count("*").alias("total"))
         .select("total", F.inline("top"))
         .where(F.col("count") >= F.col("total") * threshold)
-        .select(F.lit(column).alias("column_name"), F.col("item").alias("key_value"), F.col("count").alias("estimated_rows"))
+        .select(F.lit(column), "item", "count")
+        .toDF("column_name", "key_value", "estimated_rows")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import date_key, date_of_key, day_of
 from starwright.functions.numbers import ratio
 from starwright.operators.baskets import frequent_sets
+from starwright.operators.groups import having_match
 from starwright.plans.inspections import citation_measures, citations, employed_inspectors, fined_violations
 from starwright.sources.extracts import Sources
 from starwright.sources.tables import POLLUTERS
@@ -20,7 +21,7 @@ MONTHLY_GRAIN = ("polluter_id", "inspector_id", "year", "month")
 def between_known_parties(sources: Sources, proceedings: DataFrame) -> DataFrame:
     """The ``proceedings`` between a listed polluter and an employed inspector."""
     of_polluters = proceedings.join(sources.ids(POLLUTERS), "polluter_id", "left_semi")
-    return of_polluters.join(employed_inspectors(sources), "inspector_id", "left_semi")
+    return having_match(of_polluters, employed_inspectors(sources), ["inspector_id"])
 
 
 def monthly_citations(sources: Sources, proceedings: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.operators.calendars import days_spanned
+from starwright.operators.groups import having_match
+from starwright.operators.merge import stack
 from starwright.plans import retail
 from starwright.plans.inspections import employed_inspectors
 from starwright.plans.queries import product_price_history
@@ -14,7 +16,6 @@ from starwright.reports import customers, estimates, inspections, orders, sales
 from starwright.session import scratch_folder
 from starwright.sources.extracts import read_table
 from starwright.sources.history import current_sources
-from starwright.operators.merge import stack
 from starwright.sources.tables import (
     ORDER_HEADERS,
     ORDER_LINES,
@@ -49,7 +50,8 @@ def category_margin(spark: SparkSession, folder: str) -> DataFrame:
 
 def margin_at_historic_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Margin by territory and quarter at the cost that each product had on the day of the order."""
-    return sales.margin_at_historic_cost(daily_sales(current_sources(spark, folder)), product_price_history(spark, folder))
+    history = product_price_history(spark, folder)
+    return sales.margin_at_historic_cost(daily_sales(current_sources(spark, folder)), history)
 
 
 def territory_year_to_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +93,7 @@ def ship_lead_times(spark: SparkSession, folder: str) -> DataFrame:
 def brand_quarter_report(spark: SparkSession, folder: str) -> DataFrame:
     """The retail measures by brand, category and quarter, where distinct customers and products vary."""
     sources = current_sources(spark, folder)
-    of_customers = retail.quarterly_orders(sources).join(sources.ids(STORE_CUSTOMERS), "customer_id", "left_semi")
+    of_customers = having_match(retail.quarterly_orders(sources), sources.table(STORE_CUSTOMERS), ["customer_id"])
     items = retail.order_items(of_customers, sources.table(ORDER_LINES))
     return orders.brand_quarters(items, retail.product_rows(sources))
 
@@ -104,7 +106,7 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Retention of each first-order quarter's customers."""
     sources = current_sources(spark, folder)
-    return customers.cohorts(sources.table(ORDER_HEADERS), sources.ids(STORE_CUSTOMERS).distinct())
+    return customers.cohorts(sources.table(ORDER_HEADERS), sources.customers([]))
 
 
 def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:

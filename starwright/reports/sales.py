@@ -125,7 +125,8 @@ def ordered_vs_shipped(sales: DataFrame, shipments: DataFrame, territories: Data
     ordered, shipped = (F.coalesce(F.sum(name), F.lit(0)) for name in ("ordered", "shipped"))
     return (
         both.groupBy("territory_id", "year", "quarter")
-        .agg(ordered.alias("ordered_quantity"), shipped.alias("shipped_quantity"), (ordered - shipped).alias("difference"))
+        .agg(ordered.alias("ordered_quantity"), shipped.alias("shipped_quantity"))
         .join(territories, "territory_id")
-        .select("territory_id", "year", "quarter", "territory_name", "ordered_quantity", "shipped_quantity", "difference")
+        .select("territory_id", "year", "quarter", "territory_name", "ordered_quantity", "shipped_quantity")
+        .withColumn("difference", F.col("ordered_quantity") - F.col("shipped_quantity"))
     )

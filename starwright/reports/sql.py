@@ -127,7 +127,8 @@ FROM (
 
 COHORT_RETENTION = f"""{CURRENT_RUN},
 orders AS (
-    SELECT customer_id, date_trunc('quarter', order_date) AS period, min(period) OVER (PARTITION BY customer_id) AS cohort
+    SELECT customer_id, date_trunc('quarter', order_date) AS period,
+           min(period) OVER (PARTITION BY customer_id) AS cohort
     FROM order_headers SEMI JOIN customers USING (customer_id) WHERE order_date IS NOT NULL
 ),
 sizes AS (SELECT cohort, count(DISTINCT customer_id) AS cohort_size FROM orders GROUP BY ALL)
@@ -157,7 +158,8 @@ MONTHLY_INSPECTIONS = f"{CURRENT_RUN} {citation_measures('polluter_id, inspector
 PROCEEDING_MEANS = f"""{CURRENT_RUN}
 SELECT polluter_id, inspector_id, date_key, count(*) AS num_proceedings, avg(cited) AS mean_violations,
        avg(fine) AS mean_fine
-FROM (SELECT DISTINCT polluter_id, inspector_id, date_key, proceeding_id, cited, fine FROM ({CITATIONS})) GROUP BY ALL"""
+FROM (SELECT DISTINCT polluter_id, inspector_id, date_key, proceeding_id, cited, fine FROM ({CITATIONS}))
+GROUP BY ALL"""
 
 INSPECTOR_WORKLOADS = f"""{CURRENT_RUN},
 fines AS (FROM proceeding_violations JOIN violations USING (violation_id) WHERE extract_no = 2)
@@ -180,7 +182,9 @@ WHERE later.day - earlier.day BETWEEN 1 AND 365 GROUP BY ALL"""
 FREQUENT_VIOLATION_SETS = """
 WITH RECURSIVE cited AS (SELECT DISTINCT * FROM proceeding_violations WHERE violation_id IS NOT NULL),
 needed AS (SELECT greatest(5, count(DISTINCT proceeding_id) / 1000) FROM cited),
-single AS (SELECT violation_id, list(proceeding_id) AS holders FROM cited GROUP BY ALL HAVING count(*) >= (FROM needed)),
+single AS (
+    SELECT violation_id, list(proceeding_id) AS holders FROM cited GROUP BY ALL HAVING count(*) >= (FROM needed)
+),
 sets(ids, holders) AS (
     SELECT [violation_id], holders FROM single
     UNION ALL

@@ -67,7 +67,8 @@ def _judge_records(lines: DataFrame, spec: TableSpec) -> DataFrame:
     as_text = ", ".join(f"`{name}` string" for name in (*spec.columns, "_malformed"))
     options = {"columnNameOfCorruptRecord": "_malformed", "escape": '"'}
     # Going through a generator keeps Catalyst from repeating the parse for every use of a field.
-    fields = lines.where(F.col("raw_text") != "").select("*", F.inline(F.array(F.from_csv("raw_text", as_text, options))))
+    parsed = F.inline(F.array(F.from_csv("raw_text", as_text, options)))
+    fields = lines.where(F.col("raw_text") != "").select("*", parsed)
     is_header = F.array(*spec.columns).eqNullSafe(F.lit(spec.columns))
     problem = F.coalesce(F.when(F.col("_malformed").isNotNull(), "wrong number of fields"), *map(_problem, spec.fields))
     unfit = F.col("problem").isNotNull()

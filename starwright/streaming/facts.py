@@ -82,7 +82,8 @@ def add_shipments_batch(
 
     The waiting lines are published last. Until then, a repeated batch finds the same lines to count.
     """
-    orders, fact, waiting = (warehouse.table(spec, create=True) for spec in (SEEN_ORDERS, LIVE_SHIPMENTS, WAITING_LINES))
+    specs = (SEEN_ORDERS, LIVE_SHIPMENTS, WAITING_LINES)
+    orders, fact, waiting = (warehouse.table(spec, create=True) for spec in specs)
     if has_batch(waiting, batch_no):
         return
     if not has_batch(orders, batch_no):

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starwright.operators.groups import having_match
 from starwright.operators.merge import upsert
 from starwright.plans.inspections import MEASURES
 from starwright.reports.inspections import MONTHLY_GRAIN, monthly_citations, monthly_report
@@ -55,6 +56,6 @@ def add_proceedings_batch(warehouse: Warehouse, sources: Sources, proceedings: D
         if not has_batch(seen, batch_no):
             writes.append(seen, cited, batch_note(batch_no))
         quarters = seen.partitions_of(cited)
-        touched = seen.read(quarters).join(cited.select(*MONTHLY_GRAIN).distinct(), list(MONTHLY_GRAIN), "left_semi")
+        touched = having_match(seen.read(quarters), cited, MONTHLY_GRAIN)
         current = upsert(report.read(quarters), monthly_report(touched), MONTHLY_GRAIN)
         writes.replace_partitions(report, current, quarters, batch_note(batch_no))

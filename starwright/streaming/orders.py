@@ -13,11 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from starwright.functions.dates import day_of, days_between
 from starwright.operators.merge import upsert
 from starwright.schema import ID, TableSpec, required
+from starwright.session import session_setting
 from starwright.streaming.batches import follow
 from starwright.warehouse import writes
 from starwright.warehouse.namespace import Warehouse
 
 ON_TIME_DAYS = 1
+# Every batch writes a file per state partition, and this little state needs only a few.
+STATE_PARTITIONS = 8
 
 DAILY_ORDERS = TableSpec(
     "Monitor_DailyOrders",
@@ -53,4 +56,6 @@ def start_order_monitor(headers: DataFrame, warehouse: Warehouse, every: str | N
         monitor = warehouse.table(DAILY_ORDERS)
         writes.replace(monitor, upsert(monitor.read(), changed, DAILY_ORDERS.key))
 
-    return follow(daily_orders(headers), warehouse.table(DAILY_ORDERS, create=True), store_totals, every)
+    # A query keeps for good the number of state partitions with which it first starts.
+    with session_setting(headers.sparkSession, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+        return follow(daily_orders(headers), warehouse.table(DAILY_ORDERS, create=True), store_totals, every)

@@ -129,5 +129,5 @@ def _to_arrow(schema: StructType, rows) -> pa.Table:
         return value
 
     fields = to_arrow_schema(schema)
-    columns = [pa.array([typed(row[index], field.type) for row in rows], field.type) for index, field in enumerate(fields)]
+    columns = [pa.array([typed(row[index], kind) for row in rows], kind) for index, kind in enumerate(fields.types)]
     return pa.table(columns, schema=fields)

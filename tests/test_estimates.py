@@ -30,7 +30,8 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, large_folder):
     exact = sql_rows(
         large_folder,
         """SELECT territory_id, year(order_date), list(value ORDER BY value)
-           FROM order_headers JOIN (SELECT order_id, sum(line_total) AS value FROM order_lines GROUP BY ALL) USING (order_id)
+           FROM order_headers
+           JOIN (SELECT order_id, sum(line_total) AS value FROM order_lines GROUP BY ALL) USING (order_id)
            WHERE territory_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL""",
     )
     estimated = rows_of(queries.approx_order_value_quantiles(spark, large_folder))
@@ -52,7 +53,8 @@ def test_quantiles_of_one_order_keep_all_its_digits(spark):
 def test_hot_keys_of_the_transaction_tables(spark, large_folder):
     found = {(column, key): rows for column, key, rows in rows_of(queries.approx_hot_keys(spark, large_folder))}
     for spec, column in queries.JOIN_KEYS:
-        counts = sql_rows(large_folder, f"SELECT {column}, count(*) FROM {spec.name} WHERE {column} IS NOT NULL GROUP BY ALL")
+        exact = f"SELECT {column}, count(*) FROM {spec.name} WHERE {column} IS NOT NULL GROUP BY ALL"
+        counts = sql_rows(large_folder, exact)
         total = sum(count for _, count in counts)
         for key, count in counts:
             if (estimate := found.pop((column, key), None)) is None:

@@ -22,7 +22,8 @@ def test_date_keys_ignore_the_time_of_day_and_convert_back(spark):
 
 
 def test_days_between_counts_calendar_days(spark):
-    spans = frame(spark, "a timestamp_ntz, b timestamp_ntz", ("2024-01-01 23:59", "2024-01-02"), ("2024-01-02", "2024-01-01 23:59"))
+    late, midnight = "2024-01-01 23:59", "2024-01-02"
+    spans = frame(spark, "a timestamp_ntz, b timestamp_ntz", (late, midnight), (midnight, late))
     assert values(spans, dates.days_between("a", "b")) == [1, -1]
 
 
@@ -82,7 +83,10 @@ def test_means_are_exact(spark):
 
 def test_net_revenue_is_exact_at_the_limits_of_its_inputs(spark):
     lines = frame(
-        spark, "quantity int, list_price decimal(10,2), discount decimal(4,2)", (2**31 - 1, "99999999.99", "99.99"), (1, "5", None)
+        spark,
+        "quantity int, list_price decimal(10,2), discount decimal(4,2)",
+        (2**31 - 1, "99999999.99", "99.99"),
+        (1, "5", None),
     )
     assert values(lines, numbers.net_revenue()) == [(2**31 - 1) * Decimal("99999999.99") * Decimal("-98.99"), None]
 

@@ -30,7 +30,8 @@ def test_upsert_equals_a_dictionary_update(spark, stored, source, delete_missing
         delete_missing=delete_missing,
     )
     expected = source if delete_missing else stored | source
-    assert rows_of(merged) == in_order((key, colour, int(key not in stored), key in source) for key, colour in expected.items())
+    flagged = [(key, colour, int(key not in stored), key in source) for key, colour in expected.items()]
+    assert rows_of(merged) == in_order(flagged)
 
 
 def test_null_keys_never_match(spark):
@@ -51,14 +52,23 @@ def test_overwrite_matches_counts_unchanged_rows_and_inserts_nothing(spark):
 
 def test_sync_overlooks_nulls_unless_something_else_changed(spark):
     columns = "id int, phone string, city string, visits int"
-    stored = frame(spark, columns, (1, None, "A", 1), (2, None, "A", 1), (3, "1", "Town", 1), (4, "1", "A", 1), (5, "1", "A", 1))
-    source = frame(spark, columns, (1, "1", "A", 1), (2, "1", "B", 1), (3, "1", "TOWN ", 1), (4, None, "a", 2), (6, "1", "A", 1))
+    stored = frame(
+        spark, columns, (1, None, "A", 1), (2, None, "A", 1), (3, "1", "Town", 1), (4, "1", "A", 1), (5, "1", "A", 1)
+    )
+    source = frame(
+        spark, columns, (1, "1", "A", 1), (2, "1", "B", 1), (3, "1", "TOWN ", 1), (4, None, "a", 2), (6, "1", "A", 1)
+    )
 
     def synced(null_safe: bool) -> list[tuple]:
         stamped = stored.withColumn("loaded", F.lit(0))
         return rows_of(merge.update_changed(stamped, source, ["id"], {"loaded": F.lit(1)}, null_safe=null_safe))
 
-    others = [(2, "1", "B", 1, 1, True), (3, "1", "Town", 1, 0, False), (4, None, "a", 2, 1, True), (5, "1", "A", 1, 0, False)]
+    others = [
+        (2, "1", "B", 1, 1, True),
+        (3, "1", "Town", 1, 0, False),
+        (4, None, "a", 2, 1, True),
+        (5, "1", "A", 1, 0, False),
+    ]
     assert synced(null_safe=False) == [(1, None, "A", 1, 0, False), *others]
     assert synced(null_safe=True) == [(1, "1", "A", 1, 1, True), *others]
 
@@ -79,7 +89,8 @@ def test_preview_and_audit_compare_exactly(spark):
         "target_only": 1,
         "rows_affected": 4,
     }
-    assert rows_of(merge.overwritten_values(stored, source, ["id"])) == [(1, "colour", "red", "RED"), (3, "colour", "", None)]
+    overwritten = merge.overwritten_values(stored, source, ["id"])
+    assert rows_of(overwritten) == [(1, "colour", "red", "RED"), (3, "colour", "", None)]
 
 
 def test_history_closes_reopens_and_ignores_a_repeated_extract(spark):
@@ -101,9 +112,11 @@ def test_history_closes_reopens_and_ignores_a_repeated_extract(spark):
         (3, JANUARY, None, None),
     ]
     sales = frame(spark, "id int, sold date", (1, JANUARY), (1, FEBRUARY), (2, FEBRUARY), (4, MARCH))
-    assert rows_of(version_at(sales, history, ["id"], "sold"), "id", "price") == [(1, 10), (1, 11), (2, None), (4, None)]
+    priced = version_at(sales, history, ["id"], "sold")
+    assert rows_of(priced, "id", "price") == [(1, 10), (1, 11), (2, None), (4, None)]
 
 
 def test_correction_on_the_same_day_replaces_the_version(spark):
-    corrected = apply_extract(frame(spark, HISTORY, (1, MARCH, None, 10)), frame(spark, "id int, price int", (1, 12)), ["id"], MARCH)
+    history = frame(spark, HISTORY, (1, MARCH, None, 10))
+    corrected = apply_extract(history, frame(spark, "id int, price int", (1, 12)), ["id"], MARCH)
     assert rows_of(corrected) == [(1, MARCH, None, 12, True)]

@@ -43,11 +43,12 @@ def test_lead_times_beat_the_overall_median(spark, medium_folder):
         medium_folder, f"{lead_times} WHERE order_date >= '2025-06-01'"
     )
     [(median,)] = sql_rows(
-        medium_folder, f"SELECT median(days) FROM ({lead_times} WHERE order_date < '2025-06-01' AND ship_date < '2025-06-01')"
+        medium_folder,
+        f"SELECT median(days) FROM ({lead_times} WHERE order_date < '2025-06-01' AND ship_date < '2025-06-01')",
     )
     orders = predicted.toPandas()
     assert np.isfinite(orders.predicted_days).all()
-    error, baseline = (orders.actual_days - orders.predicted_days).abs().mean(), (orders.actual_days - median).abs().mean()
+    error, baseline = ((orders.actual_days - guess).abs().mean() for guess in (orders.predicted_days, median))
     assert error <= 0.7 * baseline
 
 
@@ -82,7 +83,8 @@ def test_risk_ignores_the_citations_it_predicts(spark, small_folder):
     proceedings, links = sources.table(PROCEEDINGS), sources.table(PROCEEDING_VIOLATIONS)
     past_links = links.join(proceedings.where(F.col("held_at") < "2025-06-01"), "proceeding_id", "left_semi")
     with_all, with_past = (predict_risk(proceedings, rows, CUTOFF) for rows in (links, past_links))
-    assert dict(rows_of(with_all, "proceeding_id", "risk")) == pytest.approx(dict(rows_of(with_past, "proceeding_id", "risk")))
+    risks = dict(rows_of(with_past, "proceeding_id", "risk"))
+    assert dict(rows_of(with_all, "proceeding_id", "risk")) == pytest.approx(risks)
 
 
 def test_forecast_beats_the_yearly_mean(spark, large_folder):

@@ -22,7 +22,8 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
 def contents(spark, baskets):
-    return frame(spark, "basket bigint, item bigint", *((number, item) for number, items in enumerate(baskets) for item in items))
+    rows = [(number, item) for number, items in enumerate(baskets) for item in items]
+    return frame(spark, "basket bigint, item bigint", *rows)
 
 
 @pytest.mark.parametrize("input_partitions", [1, 5])
@@ -91,7 +92,8 @@ def test_frequent_pairs_equal_a_count_of_all_pairs(spark, min_baskets):
     pairs = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
 
     found = frequent_pairs(contents(spark, baskets), min_baskets, tile_items=7)
-    expected = [(a, b, n, singles[a], singles[b], len(baskets)) for (a, b), n in sorted(pairs.items()) if n >= min_baskets]
+    frequent = sorted(pair for pair, count in pairs.items() if count >= min_baskets)
+    expected = [(a, b, pairs[a, b], singles[a], singles[b], len(baskets)) for a, b in frequent]
     assert expected
     assert rows_of(found, "item_a", "item_b", "pair_baskets", "baskets_a", "baskets_b", "all_baskets") == expected
 
@@ -103,7 +105,10 @@ def test_a_huge_basket_is_counted_without_being_expanded(spark):
     assert frequent_pairs(huge.unionByName(couples), 2).count() == 150_000
 
 
-@pytest.mark.parametrize(("min_baskets", "min_share", "needed"), [(5, Fraction(1, 1000), 5), (2, Fraction(7, 100), 7), (500, Fraction(0), 500)])
+@pytest.mark.parametrize(
+    ("min_baskets", "min_share", "needed"),
+    [(5, Fraction(1, 1000), 5), (2, Fraction(7, 100), 7), (500, Fraction(0), 500)],
+)
 def test_frequent_sets_equal_a_count_of_all_subsets(spark, min_baskets, min_share, needed):
     draw = random.Random(4)
     baskets = [sorted(draw.sample(range(8), draw.randint(1, 6))) for _ in range(90)] + [[100 + n] for n in range(10)]

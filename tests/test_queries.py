@@ -14,6 +14,8 @@ from starwright.recipes import joins, maintenance, rows, totals, values
 from starwright.recipes import sql as recipe_sql
 from starwright.reports import queries as report_queries
 from starwright.reports import sql as report_sql
+from tests.awkward import awkward_tables
+from tests.building import write_sources
 from tests.comparing import assert_matches_sql, rows_of, sql_rows
 
 EXPECTED = {
@@ -139,12 +141,32 @@ EXPECTED = {
     values.cast_to_target: recipe_sql.CONVERTED_LINES,
 }
 
+# The queries with the most joins and arithmetic are also run on tables that are awkward, and that are empty.
+INTRICATE = [
+    plan_queries.refresh_all_warehouses,
+    *(query for query in EXPECTED if query.__module__ in (report_queries.__name__, quality_queries.__name__)),
+]
 
-@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
+
+def name_of(query) -> str:
+    return query.__name__
+
+
+@pytest.fixture(scope="module", params=[awkward_tables(seed=1), {}], ids=["awkward", "empty"])
+def unusual_folder(request, tmp_path_factory) -> str:
+    return write_sources(tmp_path_factory.mktemp("unusual"), **request.param)
+
+
+@pytest.mark.parametrize("query", EXPECTED, ids=name_of)
 def test_query_equals_its_sql(spark, small_folder, query):
     assert_matches_sql(query(spark, small_folder), small_folder, EXPECTED[query])
 
 
+@pytest.mark.parametrize("query", INTRICATE, ids=name_of)
+def test_query_equals_its_sql_on_unusual_tables(spark, unusual_folder, query):
+    assert_matches_sql(query(spark, unusual_folder), unusual_folder, EXPECTED[query])
+
+
 def test_run_log_counts_source_rows_and_orders_its_loads(spark, small_folder):
     log = plan_queries.run_log(spark, small_folder)
     assert_matches_sql(log.drop("start_time", "end_time"), small_folder, plan_sql.SHIPMENT_LOAD_COUNTS)

@@ -70,7 +70,8 @@ def test_unfit_sources_are_refused_before_anything_is_written(root, sources_of):
     fields = tuple(Field("quantity", "double") if f.name == "quantity" else f for f in ORDER_LINES.fields[:-1])
     write_table(table_path(sources.folder, ORDER_LINES), replace(ORDER_LINES, fields=fields), [])
     Path(table_path(sources.folder, TERRITORIES)).unlink()
-    with pytest.raises(SourceMismatch, match="quantity should be int but is double.*recorded_at.*territories is missing"):
+    problems = "quantity should be int but is double.*recorded_at.*territories is missing"
+    with pytest.raises(SourceMismatch, match=problems):
         refresh([sales.STAR], sources, root, FIRST_LOAD)
     assert not Path(root).exists()
 
@@ -126,7 +127,8 @@ def test_retail_measures(spark, root, sources_of):
         (3, 1, 2024, 1, 1, -2, 1, 1, 3),
     ]
     basic = read_fact(spark, root, retail_basic.STAR, attributes=["brand_id"])
-    assert rows_of(basic, "product_id", "brand_id", "total_quantity") == [(1, 1, 3), (2, 1, 2), (3, 1, -1), (4, None, 1)]
+    quantities = rows_of(basic, "product_id", "brand_id", "total_quantity")
+    assert quantities == [(1, 1, 3), (2, 1, 2), (3, 1, -1), (4, None, 1)]
 
 
 @pytest.mark.parametrize(("plan", "undated"), [(retail_basic, 4), (retail, None)])
@@ -151,7 +153,9 @@ def test_inspection_averages_weigh_a_proceeding_by_its_citations(spark, root, so
                 proceeding(5, held_at="2024-03-03"),
                 proceeding(6, held_at="2024-03-03"),
             ],
-            proceeding_violations=cites(1, 1, 2, 3, 4) + cites(2, 1, None, 99) + cites(4, 5, 5) + cites(5, 5) + cites(6, 2),
+            proceeding_violations=(
+                cites(1, 1, 2, 3, 4) + cites(2, 1, None, 99) + cites(4, 5, 5) + cites(5, 5) + cites(6, 2)
+            ),
         )
     )
     refresh([inspections.STAR], sources, root, FIRST_LOAD)
@@ -204,7 +208,8 @@ def test_refresh_that_dies_before_publishing_is_simply_run_again(spark, root, so
     refresh([sales.STAR], sources, root, SECOND_LOAD)
     assert fact_rows(spark, root, sales.STAR) == [(1, 1, 20240301, 1, 1)]
     territories = Warehouse(spark, root, sales.STAR.namespace).read(sales_tables.DIM_TERRITORY)
-    assert rows_of(territories, "skey_territory", "territory_id", "etl_load_time") == [(1, 1, FIRST_LOAD), (2, 2, FIRST_LOAD)]
+    members = rows_of(territories, "skey_territory", "territory_id", "etl_load_time")
+    assert members == [(1, 1, FIRST_LOAD), (2, 2, FIRST_LOAD)]
     fact_loads = [row for row in log_rows(spark, root, sales.STAR) if row[1] == "Fact_Sales"]
     assert fact_loads == [(1, "Fact_Sales", "Running", None), (2, "Fact_Sales", "Completed", 1)]
 
@@ -228,7 +233,8 @@ def test_incremental_update_rewrites_touched_quarters_only(spark, root, sources_
     sources = sources_of(**shop(order_headers=headers, order_lines=lines))
     warehouse = Warehouse(spark, root, sales_tables.NAMESPACE)
 
-    assert update_sales(warehouse, replace(sources, recorded_before=FIRST_LOAD), FIRST_LOAD) == [20230101, 20240301, 20240302]
+    earlier = replace(sources, recorded_before=FIRST_LOAD)
+    assert update_sales(warehouse, earlier, FIRST_LOAD) == [20230101, 20240301, 20240302]
     untouched = warehouse.table(sales_tables.FACT_SALES).folders_of([20231])
     assert update_sales(warehouse, sources, SECOND_LOAD) == [20240301, 20250530]
     assert update_sales(warehouse, sources, SECOND_LOAD) == []

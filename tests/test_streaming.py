@@ -84,7 +84,9 @@ def test_sales_sum_exactly_across_batches_and_replays(spark, tmp_path, root, sou
     assert untouched and warehouse.table(facts.LIVE_SALES).folders_of([20243]) == untouched
 
 
-@pytest.mark.parametrize("crash_point", [facts.SEEN_ORDERS, facts.LIVE_SHIPMENTS, facts.WAITING_LINES], ids=lambda spec: spec.name)
+@pytest.mark.parametrize(
+    "crash_point", [facts.SEEN_ORDERS, facts.LIVE_SHIPMENTS, facts.WAITING_LINES], ids=lambda spec: spec.name
+)
 def test_lines_wait_for_their_header(spark, tmp_path, root, sources_of, crash_after_publishing, crash_point):
     sources, warehouse = sources_of(**shop(order_headers=[])), Warehouse(spark, root, sales_tables.NAMESPACE)
     headers, lines = Inbox(spark, tmp_path, ORDER_HEADERS), Inbox(spark, tmp_path, ORDER_LINES)
@@ -146,7 +148,8 @@ def test_monthly_counts_stay_distinct_across_batches(spark, tmp_path, root, sour
 
 def test_order_monitor_takes_orders_however_late(spark, tmp_path, root, crash_after_publishing):
     warehouse, headers = Warehouse(spark, root, sales_tables.NAMESPACE), Inbox(spark, tmp_path, ORDER_HEADERS)
-    headers.deliver(header(1, recorded_at="2024-03-02 23:59"), header(2, order_date="2026-01-02", recorded_at="2026-01-01"))
+    recorded_early = header(2, order_date="2026-01-02", recorded_at="2026-01-01")
+    headers.deliver(header(1, recorded_at="2024-03-02 23:59"), recorded_early)
     start_order_monitor(headers.stream, warehouse).awaitTermination()
     headers.deliver(header(3, recorded_at="2025-03-01"), header(4, territory_id=None), header(5, order_date=None))
     crash_after_publishing(DAILY_ORDERS, lambda: start_order_monitor(headers.stream, warehouse))
