@@ -7,6 +7,7 @@ import json
 import sys
 from collections.abc import Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -17,12 +18,14 @@ from starwright.plans.runs import refresh
 from starwright.plans.sales_incremental import update_sales
 from starwright.plans.stars import ALL_STARS, pruning
 from starwright.session import build_session
+from starwright.sources.database import Database, land_tables
 from starwright.sources.extracts import SourceMismatch, Sources
-from starwright.warehouse.namespace import Warehouse
+from starwright.sources.tables import SOURCE_TABLES
+from starwright.warehouse.namespace import Warehouse, register_views, unused_paths
 from starwright.warehouse.writes import LoadRejected
 
 STARS = {star.name: star for star in ALL_STARS}
-NAMESPACES = tuple(dict.fromkeys(star.namespace for star in ALL_STARS))
+TABLES = {spec.name: spec for spec in SOURCE_TABLES}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -36,6 +39,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Copy source tables from a database into a new source folder, and print their row counts."""
+    database = Database(spark, **json.loads(arguments.database.read_text()))
+    specs = [TABLES[name] for name in arguments.table or TABLES]
+    land_tables(database, specs, arguments.sources).show(len(specs), truncate=False)
+
+
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Refresh stars in full and print the rows affected."""
     stars = [STARS[name] for name in arguments.star or STARS]
@@ -66,17 +76,14 @@ def _export_sales(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run Spark SQL over the stored tables, which are named like sales_Fact_Sales or retail_ETL_Status."""
     register_quarter_function(spark)
-    for namespace in NAMESPACES:
-        Warehouse(spark, arguments.root, namespace).register_views()
+    register_views(spark, arguments.root)
     spark.sql(arguments.statement).show(arguments.rows, truncate=False)
 
 
 def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Print the data folders that no table needs any more, for a retention job to delete."""
-    for namespace in NAMESPACES:
-        for table in Warehouse(spark, arguments.root, namespace).stored_tables():
-            for path in table.unused_paths():
-                print(path)
+    """Print the files and folders that no table needs any more, for a retention job to delete."""
+    for path in unused_paths(spark, arguments.root):
+        print(path)
 
 
 def _sources(spark: SparkSession, arguments: argparse.Namespace) -> Sources:
@@ -97,16 +104,20 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
     for name, command, options in (
-        ("refresh", _refresh, loading),
-        ("update-sales", _update_sales, loading),
-        ("export-sales", _export_sales, reading),
-        ("sql", _sql, stored),
-        ("unused", _unused, stored),
+        ("land", _land, []),
+        ("refresh", _refresh, [loading]),
+        ("update-sales", _update_sales, [loading]),
+        ("export-sales", _export_sales, [reading]),
+        ("sql", _sql, [stored]),
+        ("unused", _unused, [stored]),
     ):
         summary = command.__doc__
-        commands[name] = subparsers.add_parser(name, parents=[options], help=summary, description=summary)
+        commands[name] = subparsers.add_parser(name, parents=options, help=summary, description=summary)
         commands[name].set_defaults(command=command)
 
+    commands["land"].add_argument("--database", required=True, type=Path, help="a JSON file with url and properties")
+    commands["land"].add_argument("--sources", required=True, help="the folder to copy the tables to")
+    commands["land"].add_argument("--table", action="append", choices=TABLES, help="may be repeated; default: all")
     commands["refresh"].add_argument("--star", action="append", choices=STARS, help="may be repeated; default: all")
     commands["refresh"].add_argument("--prune", action="store_true", help="delete fact rows that the source has lost")
     commands["refresh"].add_argument("--enforce-text-limits", action="store_true", help="reject overlong text")

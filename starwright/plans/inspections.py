@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import date_key
 from starwright.functions.numbers import nearest_whole_mean, truncated_mean
 from starwright.operators.calendars import daily_calendar
-from starwright.plans.runs import Load, Star
+from starwright.plans.runs import FactLoad, Load, Star
 from starwright.schema import (
     ID,
     LOAD_TIME,
@@ -35,8 +35,9 @@ from starwright.sources.tables import (
     PROCEEDINGS,
     VIOLATIONS,
 )
-from starwright.warehouse.loads import upsert_fact
+from starwright.warehouse.links import with_dimension_keys
 from starwright.warehouse.namespace import Namespace
+from starwright.warehouse.table import Table
 
 GRAIN = ("polluter_id", "inspector_id", "date_key")
 
@@ -154,14 +155,14 @@ def citation_measures(cited: DataFrame, grain: Sequence[str]) -> DataFrame:
     )
 
 
-def fact_rows(sources: Sources) -> DataFrame:
-    return citation_measures(citations(sources, sources.table(PROCEEDINGS)), GRAIN)
+def fact_rows(sources: Sources, fact: Table) -> DataFrame:
+    return with_dimension_keys(fact, citation_measures(citations(sources, sources.table(PROCEEDINGS)), GRAIN))
 
 
 POLLUTER_LOAD = Load(DIM_POLLUTER, polluter_rows)
 INSPECTOR_LOAD = Load(DIM_INSPECTOR, inspector_rows)
 DATE_LOAD = Load(DIM_DATE, proceeding_days)
-FACT_LOAD = Load(FACT_REPORT, fact_rows, upsert_fact)
+FACT_LOAD = FactLoad(FACT_REPORT, fact_rows)
 
 STAR = Star(
     "inspections",

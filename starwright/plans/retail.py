@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import year_and_quarter
 from starwright.functions.numbers import CENTS_PER_UNIT, cents, nearest_whole_mean, net_revenue
 from starwright.functions.text import full_name
-from starwright.plans.runs import Load, Star
+from starwright.plans.runs import FactLoad, Load, Star
 from starwright.schema import ID, LOAD_TIME, WHOLE_AMOUNT, Field, Link, Partition, TableSpec, dimension, required, text
 from starwright.sources.extracts import Sources
 from starwright.sources.tables import LOOKUPS, ORDER_HEADERS, ORDER_LINES, PRODUCTS, STORE_CUSTOMERS
-from starwright.warehouse.loads import upsert_fact
+from starwright.warehouse.links import with_dimension_keys
 from starwright.warehouse.namespace import Namespace
-
-GRAIN = ("product_id", "customer_id", "year", "quarter")
+from starwright.warehouse.table import Table
 
 DIM_PRODUCT = dimension(
     "Dim_Product",
@@ -119,25 +118,27 @@ def order_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return items.join(orders, "order_id")
 
 
-def fact_rows(sources: Sources) -> DataFrame:
-    """Revenue is cut to whole units. A group is one customer and one product, so those two counts are 1."""
-    return (
-        order_items(quarterly_orders(sources), sources.table(ORDER_LINES))
-        .groupBy(*GRAIN)
-        .agg(
-            F.count("*").alias("total_orders"),
-            F.sum("net_revenue").cast("bigint").alias("total_sales_amount"),
-            F.lit(1).alias("num_customers"),
-            F.lit(1).alias("num_products_sold"),
-            nearest_whole_mean(F.sum("price_cents"), F.sum("priced_lines") * CENTS_PER_UNIT).alias("average_price"),
-        )
+def fact_rows(sources: Sources, fact: Table) -> DataFrame:
+    """Revenue is cut to whole units. A group is one customer and one product, so those two counts are 1.
+
+    The grain is almost as fine as the lines, so keys are looked up first: customers once per order, and
+    the grouping then leaves the rows partitioned as the merge needs them.
+    """
+    orders = with_dimension_keys(fact, quarterly_orders(sources), only=[DIM_CUSTOMER, DIM_QUARTER])
+    items = with_dimension_keys(fact, order_items(orders, sources.table(ORDER_LINES)), only=[DIM_PRODUCT])
+    return items.groupBy(*fact.spec.key).agg(
+        F.count("*").alias("total_orders"),
+        F.sum("net_revenue").cast("bigint").alias("total_sales_amount"),
+        F.lit(1).alias("num_customers"),
+        F.lit(1).alias("num_products_sold"),
+        nearest_whole_mean(F.sum("price_cents"), F.sum("priced_lines") * CENTS_PER_UNIT).alias("average_price"),
     )
 
 
 PRODUCT_LOAD = Load(DIM_PRODUCT, product_rows)
 CUSTOMER_LOAD = Load(DIM_CUSTOMER, customer_rows)
 QUARTER_LOAD = Load(DIM_QUARTER, quarter_rows)
-FACT_LOAD = Load(FACT_REPORTS, fact_rows, upsert_fact)
+FACT_LOAD = FactLoad(FACT_REPORTS, fact_rows)
 
 STAR = Star(
     "retail",

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import warehouse_quarter
-from starwright.plans.retail import GRAIN, quarterly_orders
-from starwright.plans.runs import Load, Star
+from starwright.plans.retail import quarterly_orders
+from starwright.plans.runs import FactLoad, Load, Star
 from starwright.schema import ID, LOAD_TIME, Field, Link, Partition, TableSpec, dimension, required, text
 from starwright.sources.extracts import Sources
 from starwright.sources.snapshot import Snapshot
 from starwright.sources.tables import CUSTOMER_DETAILS, LOOKUPS, ORDER_HEADERS, ORDER_LINES, PRODUCTS, STORE_CUSTOMERS
-from starwright.warehouse.loads import insert_missing, sync_changed, upsert_fact
+from starwright.warehouse.links import with_dimension_keys
+from starwright.warehouse.loads import insert_missing, sync_changed
 from starwright.warehouse.namespace import Namespace
 from starwright.warehouse.table import Table
 
@@ -85,9 +86,10 @@ def quarter_rows(sources: Sources) -> DataFrame:
     return quarters.distinct()
 
 
-def fact_rows(sources: Sources) -> DataFrame:
-    lines = sources.table(ORDER_LINES).join(quarterly_orders(sources), "order_id")
-    return lines.groupBy(*GRAIN).agg(F.sum("quantity").alias("total_quantity"))
+def fact_rows(sources: Sources, fact: Table) -> DataFrame:
+    orders = with_dimension_keys(fact, quarterly_orders(sources), only=[DIM_CUSTOMER, DIM_QUARTER])
+    lines = with_dimension_keys(fact, sources.table(ORDER_LINES).join(orders, "order_id"), only=[DIM_PRODUCT])
+    return lines.groupBy(*fact.spec.key).agg(F.sum("quantity").alias("total_quantity"))
 
 
 def insert_customers(table: Table, customers: DataFrame, load_time: datetime) -> int:
@@ -114,7 +116,7 @@ QUARTER_LOAD = Load(DIM_QUARTER, quarter_rows, insert_missing)
 CUSTOMER_INSERT = Load(DIM_CUSTOMER, Sources.customers, insert_customers)
 CUSTOMER_SYNC = Load(DIM_CUSTOMER, Sources.customers, sync_customers)
 CUSTOMER_LOAD = Load(DIM_CUSTOMER, Sources.customers, sync_and_insert_customers)
-FACT_LOAD = Load(FACT_SALES, fact_rows, upsert_fact)
+FACT_LOAD = FactLoad(FACT_SALES, fact_rows)
 
 STAR = Star(
     "retail_basic",

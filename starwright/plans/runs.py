@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from starwright.schema import TableSpec
 from starwright.session import run_together
 from starwright.sources.extracts import Sources
-from starwright.warehouse.loads import upsert_dimension
+from starwright.warehouse.loads import upsert_dimension, upsert_fact
 from starwright.warehouse.namespace import Namespace, Warehouse
 from starwright.warehouse.table import Table
 
@@ -20,12 +20,27 @@ RowsAffected = dict[str, int | None]
 
 @dataclass(frozen=True)
 class Load:
-    """One table's load: ``rows`` derives its source rows and ``merge`` brings them into the stored table."""
+    """A dimension's load: ``rows`` derives its source rows and ``merge`` brings them into the stored table."""
 
     table: TableSpec
     rows: Callable[[Sources], DataFrame]
     merge: Callable[[Table, DataFrame, datetime], int | None] = upsert_dimension
 
+    def apply(self, table: Table, sources: Sources, load_time: datetime) -> int | None:
+        return self.merge(table, self.rows(sources), load_time)
+
+
+@dataclass(frozen=True)
+class FactLoad:
+    """A fact's load. ``rows`` is given the stored fact too, to look its keys up wherever that is cheapest."""
+
+    table: TableSpec
+    rows: Callable[[Sources, Table], DataFrame]
+    delete_missing: bool = False
+
+    def apply(self, table: Table, sources: Sources, load_time: datetime) -> int:
+        return upsert_fact(table, self.rows(sources, table), load_time, delete_missing=self.delete_missing)
+
 
 @dataclass(frozen=True)
 class Star:
@@ -35,7 +50,7 @@ class Star:
     namespace: Namespace
     reads: tuple[TableSpec, ...]
     dimensions: tuple[Load, ...]
-    fact: Load
+    fact: FactLoad
     control_measure: str
 
 
@@ -57,11 +72,11 @@ class Run:
         log = self.warehouse.log
         return log.record(self.run_no, spec.name, work) if log else work()
 
-    def load(self, load: Load) -> int | None:
+    def load(self, load: Load | FactLoad) -> int | None:
         """Run one load and return its rows affected."""
-        return self.change(load.table, lambda table: load.merge(table, load.rows(self.sources), self.load_time))
+        return self.change(load.table, lambda table: load.apply(table, self.sources, self.load_time))
 
-    def load_together(self, loads: Iterable[Load]) -> RowsAffected:
+    def load_together(self, loads: Iterable[Load | FactLoad]) -> RowsAffected:
         """Run independent loads side by side. One that is listed twice runs once."""
         distinct = list(dict.fromkeys(loads))
         counts = run_together(self.warehouse.spark, self.load, distinct)

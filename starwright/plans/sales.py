@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import date_key
 from starwright.operators.calendars import daily_calendar
-from starwright.plans.runs import Load, Run, Star
+from starwright.plans.runs import FactLoad, Load, Run, Star
 from starwright.plans.sales_tables import DIM_DATE, DIM_PRODUCTS, DIM_TERRITORY, FACT_SALES, NAMESPACE
 from starwright.schema import MONEY
 from starwright.sources.extracts import Sources
 from starwright.sources.tables import LOOKUPS, ORDER_HEADERS, ORDER_LINES, PRODUCTS, TERRITORIES
-from starwright.warehouse.loads import insert_missing, upsert_fact
+from starwright.warehouse.links import with_dimension_keys
+from starwright.warehouse.loads import insert_missing
 from starwright.warehouse.namespace import Warehouse
+from starwright.warehouse.table import Table
 
 GRAIN = ("territory_id", "product_id", "date_key")
 
@@ -76,8 +78,9 @@ def listed_totals(sources: Sources, headers: DataFrame, lines: DataFrame) -> Dat
     return daily_totals(sources, headers, lines).join(sources.ids(PRODUCTS), "product_id", "left_semi")
 
 
-def fact_rows(sources: Sources) -> DataFrame:
-    return listed_totals(sources, sources.table(ORDER_HEADERS), sources.table(ORDER_LINES))
+def fact_rows(sources: Sources, fact: Table) -> DataFrame:
+    """Keys are looked up after summing, when even the hottest product has only one row per territory and day."""
+    return with_dimension_keys(fact, listed_totals(sources, sources.table(ORDER_HEADERS), sources.table(ORDER_LINES)))
 
 
 def daily_sales(sources: Sources) -> DataFrame:
@@ -90,7 +93,7 @@ def daily_sales(sources: Sources) -> DataFrame:
 PRODUCT_LOAD = Load(DIM_PRODUCTS, product_rows)
 TERRITORY_LOAD = Load(DIM_TERRITORY, territory_rows)
 DATE_LOAD = Load(DIM_DATE, order_days)
-FACT_LOAD = Load(FACT_SALES, fact_rows, upsert_fact)
+FACT_LOAD = FactLoad(FACT_SALES, fact_rows)
 
 STAR = Star(
     "sales",

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import date_key
 from starwright.operators.calendars import daily_calendar
-from starwright.plans.runs import Load, Star
+from starwright.plans.runs import FactLoad, Load, Star
 from starwright.plans.sales import TERRITORY_LOAD, line_totals
 from starwright.plans.sales_tables import DIM_PRODUCT_MODEL, DIM_SHIP_DATE, DIM_SHIP_METHOD, FACT_SHIPMENTS, NAMESPACE
 from starwright.sources.extracts import Sources
 from starwright.sources.tables import ORDER_HEADERS, ORDER_LINES, PRODUCTS, SHOP, TERRITORIES
-from starwright.warehouse.loads import upsert_dimension, upsert_fact
+from starwright.warehouse.links import with_dimension_keys
+from starwright.warehouse.loads import upsert_dimension
 from starwright.warehouse.table import Table
 
 GRAIN = ("territory_id", "ship_method_id", "model_id", "date_key")
@@ -70,10 +71,14 @@ def daily_shipments(sources: Sources) -> DataFrame:
     return shipment_totals(sources, orders, sources.table(ORDER_LINES)).drop("exact_amount")
 
 
+def fact_rows(sources: Sources, fact: Table) -> DataFrame:
+    return with_dimension_keys(fact, daily_shipments(sources))
+
+
 METHOD_LOAD = Load(DIM_SHIP_METHOD, method_rows)
 MODEL_LOAD = Load(DIM_PRODUCT_MODEL, model_rows)
 DATE_LOAD = Load(DIM_SHIP_DATE, ship_days, upsert_ship_days)
-FACT_LOAD = Load(FACT_SHIPMENTS, daily_shipments, upsert_fact)
+FACT_LOAD = FactLoad(FACT_SHIPMENTS, fact_rows)
 
 STAR = Star(
     "shipments",

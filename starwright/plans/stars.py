@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from starwright.plans import inspections, retail, retail_basic, sales, shipments
 from starwright.plans.runs import Star, refresh
 from starwright.sources.extracts import Sources
 from starwright.warehouse.links import with_source_ids
-from starwright.warehouse.loads import upsert_fact
 from starwright.warehouse.namespace import Warehouse
 
 ALL_STARS = (sales.STAR, shipments.STAR, retail_basic.STAR, retail.STAR, inspections.STAR)
@@ -46,7 +44,7 @@ def pruning(star: Star) -> Star:
     A plain refresh keeps such rows for good, so that a customer who moves is counted in two territories.
     The upsert and the deletion are published in one step.
     """
-    return replace(star, fact=replace(star.fact, merge=partial(upsert_fact, delete_missing=True)))
+    return replace(star, fact=replace(star.fact, delete_missing=True))
 
 
 def refresh_and_prune(star: Star, sources: Sources, root: str, load_time: datetime) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from starwright.plans.sql import (
     CURRENT_RUN,
     DAILY_SHIPMENTS,
-    ORDER_CALENDAR,
     NET_REVENUE,
+    ORDER_CALENDAR,
     REFRESHED_SHIPMENTS,
     calendar_of,
     day_key,

@@ -16,6 +16,7 @@ QUANTILE_ACCURACY = 1000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # With this many counters for each possible hot key, a count is off by less than a fifth of a hot key's rows.
 COUNTERS_PER_HOT_KEY = 15
+SKETCH_MERGERS = 512
 
 BUYER_SKETCHES = TableSpec(
     "Buyer_Sketches",
@@ -50,6 +51,7 @@ def buyers_by_period(sketches: DataFrame) -> DataFrame:
 
 def order_value_quantiles(headers: DataFrame, order_values: DataFrame) -> DataFrame:
     """The number of orders and the :data:`QUANTILES` of their value, by territory and year."""
+    estimates = F.percentile_approx(F.col("order_value").cast("double"), list(QUANTILES.values()), QUANTILE_ACCURACY)
     summary = (
         headers.dropna(subset=["territory_id", "order_date"])
         .join(order_values, "order_id")
@@ -58,9 +60,7 @@ def order_value_quantiles(headers: DataFrame, order_values: DataFrame) -> DataFr
             F.count("*").alias("num_orders"),
             F.min("order_value").alias("lowest"),
             F.max("order_value").alias("highest"),
-            F.percentile_approx(F.col("order_value").cast("double"), list(QUANTILES.values()), QUANTILE_ACCURACY).alias(
-                "estimates"
-            ),
+            estimates.alias("estimates"),
         )
     )
     lowest, highest = F.col("lowest"), F.col("highest")
@@ -77,15 +77,20 @@ def hot_keys(rows: DataFrame, column: str, min_share: float = 0.01) -> DataFrame
     """The values that make up ``min_share`` or more of a column's non-null values, with their estimated rows.
 
     Values are reported from three quarters of that share, which is further than the sketch can be off,
-    so none is missed. Nothing is shuffled but one small sketch per task.
+    so none is missed. Nothing is shuffled but one small sketch per task, and those are merged in two steps.
     """
-    threshold = 0.75 * min_share
-    top = F.expr(f"approx_top_k(`{column}`, {ceil(2 / min_share)}, {ceil(COUNTERS_PER_HOT_KEY / min_share)})")
-    return (
+    counters, candidates = ceil(COUNTERS_PER_HOT_KEY / min_share), ceil(2 / min_share)
+    sketches = (
         rows.where(F.col(column).isNotNull())
-        .agg(top.alias("top"), F.count("*").alias("total"))
-        .select("total", F.inline("top"))
-        .where(F.col("count") >= F.col("total") * threshold)
-        .select(F.lit(column), "item", "count")
-        .toDF("column_name", "key_value", "estimated_rows")
+        .select(column, F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS)).alias("merger"))
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k_accumulate(`{column}`, {counters}) AS sketch"), F.count("*").alias("rows"))
+    )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})")
+    return (
+        sketches.groupBy(F.lit(column).alias("column_name"))
+        .agg(top.alias("top"), F.sum("rows").alias("rows"))
+        .select("column_name", "rows", F.inline("top").alias("key_value", "estimated_rows"))
+        .where(F.col("estimated_rows") >= F.col("rows") * 0.75 * min_share)
+        .drop("rows")
     )

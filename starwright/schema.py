@@ -103,6 +103,10 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def types(self) -> dict[str, str]:
+        return {field.name: field.type for field in self.fields}
+
     @property
     def required_columns(self) -> list[str]:
         return [field.name for field in self.fields if field.required]

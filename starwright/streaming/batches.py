@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starwright.schema import TableSpec
+from starwright.warehouse import writes
 from starwright.warehouse.table import Table
-from starwright.warehouse.writes import Notes
 
 LAST_BATCH = "last_batch"
+BATCHES_PER_COMPACTION = 200
 
 
 def read_stream(spark: SparkSession, folder: str, spec: TableSpec, max_files_per_batch: int | None = None) -> DataFrame:
@@ -49,6 +50,19 @@ def has_batch(table: Table, batch_no: int) -> bool:
     return table.notes.get(LAST_BATCH, -1) >= batch_no
 
 
-def batch_note(batch_no: int) -> Notes:
+def batch_note(batch_no: int) -> writes.Notes:
     """The note to publish with a batch's rows."""
     return {LAST_BATCH: batch_no}
+
+
+def remember_batch(table: Table, rows: DataFrame, batch_no: int) -> None:
+    """Add a batch's rows, once, to a table that later batches read.
+
+    Every so often the table is rewritten instead, so that the batches' small files do not pile up.
+    """
+    if has_batch(table, batch_no):
+        return
+    if (batch_no + 1) % BATCHES_PER_COMPACTION:
+        writes.append(table, rows, batch_note(batch_no))
+    else:
+        writes.replace(table, table.read().unionByName(rows), batch_note(batch_no))

@@ -33,4 +33,5 @@ def upsert_newer_customers(warehouse: Warehouse, customers: DataFrame) -> None:
     stored = dimension.read().select("customer_id", F.col("extract_no").alias("stored_no"))
     is_newer = F.col("stored_no").isNull() | (F.col("latest.extract_no") > F.col("stored_no"))
     with Snapshot(latest.join(stored, "customer_id", "left").where(is_newer).select("latest.*")) as newer:
-        upsert_dimension(dimension, newer, utc_now())
+        if not newer.isEmpty():
+            upsert_dimension(dimension, newer, utc_now())

@@ -22,7 +22,7 @@ from starwright.schema import EXACT_AMOUNT, ID, LOAD_TIME, Field, TableSpec, req
 from starwright.sources.extracts import Sources
 from starwright.sources.snapshot import Snapshot
 from starwright.sources.tables import ORDER_HEADERS, ORDER_LINES
-from starwright.streaming.batches import batch_note, follow, has_batch
+from starwright.streaming.batches import batch_note, follow, has_batch, remember_batch
 from starwright.warehouse import writes
 from starwright.warehouse.links import with_dimension_keys
 from starwright.warehouse.loads import stamp
@@ -86,10 +86,9 @@ def add_shipments_batch(
     orders, fact, waiting = (warehouse.table(spec, create=True) for spec in specs)
     if has_batch(waiting, batch_no):
         return
-    if not has_batch(orders, batch_no):
-        _extend_ship_calendar(warehouse.table(DIM_SHIP_DATE, create=True), headers)
-        seen = headers.select("order_id").join(shipments.shipped_orders(sources, headers), "order_id", "left")
-        writes.append(orders, seen, batch_note(batch_no))
+    _extend_ship_calendar(warehouse.table(DIM_SHIP_DATE, create=True), headers)
+    seen = headers.select("order_id").join(shipments.shipped_orders(sources, headers), "order_id", "left")
+    remember_batch(orders, seen, batch_no)
 
     candidates = waiting.read().unionByName(lines)
     # The growing table of orders is scanned once, for just the orders that these lines name.

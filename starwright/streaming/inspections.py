@@ -18,7 +18,7 @@ from starwright.reports.inspections import MONTHLY_GRAIN, monthly_citations, mon
 from starwright.schema import ID, Field, Partition, TableSpec, required
 from starwright.sources.extracts import Sources
 from starwright.sources.snapshot import Snapshot
-from starwright.streaming.batches import batch_note, follow, has_batch
+from starwright.streaming.batches import batch_note, follow, has_batch, remember_batch
 from starwright.warehouse import writes
 from starwright.warehouse.namespace import Warehouse
 
@@ -53,8 +53,7 @@ def add_proceedings_batch(warehouse: Warehouse, sources: Sources, proceedings: D
     if has_batch(report, batch_no):
         return
     with Snapshot(SEEN_CITATIONS.conform(monthly_citations(sources, proceedings))) as cited:
-        if not has_batch(seen, batch_no):
-            writes.append(seen, cited, batch_note(batch_no))
+        remember_batch(seen, cited, batch_no)
         quarters = seen.partitions_of(cited)
         touched = having_match(seen.read(quarters), cited, MONTHLY_GRAIN)
         current = upsert(report.read(quarters), monthly_report(touched), MONTHLY_GRAIN)

@@ -6,18 +6,20 @@ measured it to be small; otherwise it shuffles and splits the partitions of hot
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.schema import Link
+from starwright.schema import Link, TableSpec
 from starwright.warehouse.table import Table
 
 
-def with_dimension_keys(fact: Table, rows: DataFrame) -> DataFrame:
-    """Swap the source ids in ``rows`` for the keys of the fact's stored dimensions."""
+def with_dimension_keys(fact: Table, rows: DataFrame, only: Collection[TableSpec] | None = None) -> DataFrame:
+    """Swap the source ids in ``rows`` for the keys of the fact's stored dimensions, or of ``only`` some."""
     for link in fact.spec.links:
+        if only is not None and link.dimension not in only:
+            continue
         on = list(link.source_columns)
         if _stores_surrogate(link):
             rows = rows.join(_members(fact, link), on, "inner" if link.drop_unknown else "left").drop(*on)

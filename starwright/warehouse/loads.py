@@ -14,7 +14,6 @@ from starwright.operators import merge
 from starwright.operators.ordering import number_rows
 from starwright.schema import LOAD_TIME
 from starwright.warehouse import writes
-from starwright.warehouse.links import with_dimension_keys
 from starwright.warehouse.table import Table
 
 
@@ -55,14 +54,11 @@ def correct_rows(table: Table, condition: Column, assignments: Mapping[str, Colu
 
 
 def upsert_fact(table: Table, source: DataFrame, load_time: datetime, *, delete_missing: bool = False) -> int:
-    """Replace the measures of known groups and add new groups.
+    """Replace the measures of known groups and add new groups, from one ``source`` row per group.
 
-    ``source`` holds one row per group, under source ids. Keys are looked up after aggregating, when a
-    hot product or customer has shrunk to its number of groups. Groups that the source no longer
-    yields stay, unless ``delete_missing``.
+    Groups that the source no longer yields stay, unless ``delete_missing``.
     """
-    keyed = with_dimension_keys(table, source)
-    merged = merge.upsert(table.read(), keyed, table.spec.key, stamp(table, load_time), delete_missing=delete_missing)
+    merged = merge.upsert(table.read(), source, table.spec.key, stamp(table, load_time), delete_missing=delete_missing)
     return writes.replace(table, merged)
 
 

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starwright.folders import Folder
 from starwright.operators.merge import stack
 from starwright.schema import TableSpec
 from starwright.session import run_together
 from starwright.warehouse.run_log import ETL_STATUS, RunLog
-from starwright.warehouse.table import Table
+from starwright.warehouse.table import Table, stored_tables
 
 
 @dataclass(frozen=True)
@@ -56,21 +56,26 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
-    def stored_tables(self) -> list[Table]:
-        """The namespace's tables that have been created."""
-        names = Folder(self.spark, self.location).names()
-        return [self.table(spec) for spec in self.namespace.tables if spec.name in names]
-
     def row_counts(self) -> DataFrame:
         """The ``stored_rows`` of each table, as of now."""
         return stack(
-            table.read().agg(F.lit(table.spec.name).alias("table_name"), F.count("*").alias("stored_rows"))
-            for table in self.stored_tables()
+            self.read(spec).selectExpr(f"'{spec.name}' AS table_name", "count(*) AS stored_rows")
+            for spec in self.namespace.tables
         )
 
-    def register_views(self) -> None:
-        """Offer the present version of each table to SQL as the temporary view ``<namespace>_<table>``."""
-        for table in self.stored_tables():
-            table.read().createOrReplaceTempView(f"{self.namespace.name}_{table.spec.name}")
-        if self.log and self.log.exists():
-            self.log.read().createOrReplaceTempView(f"{self.namespace.name}_{ETL_STATUS.name}")
+
+def register_views(spark: SparkSession, root: str) -> None:
+    """Offer the present version of every table under ``root`` to SQL, as the view ``<namespace>_<table>``."""
+    for name in Folder(spark, root).names():
+        for table in stored_tables(spark, f"{root}/{name}"):
+            table.read().createOrReplaceTempView(f"{name}_{table.spec.name}")
+        log = RunLog(spark, f"{root}/{name}")
+        if log.exists():
+            log.read().createOrReplaceTempView(f"{name}_{ETL_STATUS.name}")
+
+
+def unused_paths(spark: SparkSession, root: str) -> Iterator[str]:
+    """What no table under ``root`` needs any more; see :meth:`Table.unused_paths`."""
+    for name in Folder(spark, root).names():
+        for table in stored_tables(spark, f"{root}/{name}"):
+            yield from table.unused_paths()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.folders import Folder
-from starwright.schema import TableSpec
+from starwright.schema import Field, TableSpec
 
 
 class Table:
@@ -43,8 +43,8 @@ class Table:
         self.folders: list[str] = []
         self.notes: dict[str, Any] = {}
         self._versions = Folder(spark, f"{self.path}/versions")
-        if published := self._versions.names():
-            self._open(published[-1])
+        if state := _latest_state(self._versions):
+            self._adopt(state)
         elif create:
             self.publish([])
         else:
@@ -95,32 +95,48 @@ class Table:
         """Make ``folders`` the table's content, and add ``notes`` to the earlier ones."""
         state = {
             "version": self.version + 1,
-            "schema": self.spec.ddl,
+            "columns": self.spec.types,
             "folders": list(folders),
             "notes": {**self.notes, **(notes or {})},
         }
-        self._versions.add_text(f"{state['version']:010d}.json", json.dumps(state, indent=1))
+        self._versions.add_text(_file_name(state["version"]), json.dumps(state, indent=1))
         self._adopt(state)
 
     def unused_paths(self) -> list[str]:
-        """The folders of superseded and failed loads. They can go once no reader holds an older version.
+        """Older versions, and the folders of superseded and failed loads. They can go once nobody reads them.
 
         A load that may still be running is not among them, as its folder is named for a later version.
         """
         used = {folder.split("/")[1] for folder in self.folders}
         first_pending = _load_prefix(self.version + 1)
         loads = Folder(self.spark, f"{self.path}/data").names()
-        return [f"{self.path}/data/{name}" for name in loads if name < first_pending and name not in used]
-
-    def _open(self, file_name: str) -> None:
-        state = json.loads(self._versions.read_text(file_name))
-        if state["schema"] != self.spec.ddl:
-            raise ValueError(f"{self.path} is stored as ({state['schema']}) but declared as ({self.spec.ddl}).")
-        self._adopt(state)
+        return [
+            *(f"{self.path}/data/{name}" for name in loads if name < first_pending and name not in used),
+            *(f"{self._versions.path}/{name}" for name in self._versions.names() if name < _file_name(self.version)),
+        ]
 
     def _adopt(self, state: Mapping[str, Any]) -> None:
+        if state["columns"] != self.spec.types:
+            raise ValueError(f"{self.path} is stored as {state['columns']} but declared as {self.spec.types}.")
         self.version, self.folders, self.notes = state["version"], state["folders"], state["notes"]
 
 
+def stored_tables(spark: SparkSession, location: str) -> Iterator[Table]:
+    """Open every table in ``location`` for reading, by its stored columns and without its declaration."""
+    for name in Folder(spark, location).names():
+        if state := _latest_state(Folder(spark, f"{location}/{name}/versions")):
+            fields = tuple(Field(column, sql_type) for column, sql_type in state["columns"].items())
+            yield Table(spark, location, TableSpec(name, fields))
+
+
+def _latest_state(versions: Folder) -> dict[str, Any] | None:
+    names = versions.names()
+    return json.loads(versions.read_text(names[-1])) if names else None
+
+
+def _file_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _load_prefix(version: int) -> str:
     return f"load=v{version:010d}"

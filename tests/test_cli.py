@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 from pathlib import Path
 
 from starwright.cli import main
@@ -14,13 +15,19 @@ def test_refresh_then_query_then_list_what_is_unused(spark, root, sources_of, ca
 
     reading = ("--sources", sources_of(**shop()).folder, "--extract", "2")
     assert run("update-sales", *reading, "--load-time", "2026-01-01") == "Days rebuilt: 1\n"
-    assert run("unused") == ""
+    assert [Path(path).name for path in run("unused").split()] == ["0000000001.json"] * 4
     assert json.loads(run("refresh", *reading, "--star", "sales", "--prune")) == {
         "sales": {"Dim_Products": 1, "Dim_SalesTerritory": 2, "Dim_Date": 1, "Fact_Sales": 1}
     }
     assert "|2026-01-01 00:00:00|" in run("sql", "SELECT etl_load_time FROM sales_Fact_Sales")
     assert "|8 " in run("sql", "SELECT count(*) FROM sales_ETL_Status WHERE status = 'Completed'")
-    assert len(run("unused").split()) == 4
+
+    unused = [Path(path) for path in run("unused").split()]
+    assert sum(path.is_dir() for path in unused) == 4
+    for path in unused:
+        (shutil.rmtree if path.is_dir() else Path.unlink)(path)
+    amounts = "SELECT total_amount FROM sales_Fact_Sales JOIN sales_Dim_Products USING (skey_product)"
+    assert "|1.0000 " in run("sql", amounts)
     assert Path(run("export-sales", *reading).strip()).name == "year=2024"
 
 

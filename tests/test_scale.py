@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from starwright.operators.groups import having_match, with_group_totals
 from starwright.operators.ordering import number_rows
 from starwright.plans import retail, sales
+from starwright.plans.runs import Run
 from starwright.plans.stars import ALL_STARS
 from starwright.reports import queries
+from starwright.session import session_setting
 from starwright.sources.history import current_sources, previous_sources
+from starwright.warehouse.namespace import Warehouse
+from tests.building import FIRST_LOAD
 
 ROWS = 60_000
 
@@ -72,14 +76,17 @@ def test_huge_order_is_split_in_the_retail_join(spark, skewed):
 
 
 @pytest.mark.parametrize("star", ALL_STARS, ids=lambda star: star.name)
-def test_facts_force_no_broadcast_and_stay_in_the_jvm(spark, small_folder, plan_of, star):
-    plan = plan_of(star.fact.rows(current_sources(spark, small_folder)))
+def test_facts_force_no_broadcast_and_stay_in_the_jvm(spark, small_folder, root, plan_of, star):
+    sources, warehouse = current_sources(spark, small_folder), Warehouse(spark, root, star.namespace).create()
+    with session_setting(spark, "spark.sql.shuffle.partitions", "1"):
+        Run(warehouse, sources, FIRST_LOAD).load_together(star.dimensions)
+    plan = plan_of(star.fact.rows(sources, warehouse.table(star.fact.table)))
     assert not re.findall("Broadcast|Cartesian|SinglePartition|Python|Window", plan)
     assert "partial_sum" in plan
 
 
 def test_sales_read_only_the_columns_and_rows_that_they_need(spark, small_folder, plan_of):
-    plan = plan_of(sales.fact_rows(previous_sources(spark, small_folder)))
+    plan = plan_of(sales.daily_sales(previous_sources(spark, small_folder)))
     assert "LessThan(recorded_at" in plan and "EqualTo(extract_no,1)" in plan
     assert not re.findall("ReadSchema.*(discount|list_price|ship_date|product_name)", plan)
 

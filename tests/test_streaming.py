@@ -14,14 +14,14 @@ from starwright.plans.runs import Run
 from starwright.schema import TableSpec
 from starwright.sources.tables import ORDER_HEADERS, ORDER_LINES, PROCEEDINGS, STORE_CUSTOMERS
 from starwright.streaming import facts
-from starwright.streaming.batches import read_stream
+from starwright.streaming.batches import BATCHES_PER_COMPACTION, read_stream, remember_batch
 from starwright.streaming.customers import LIVE_CUSTOMERS, start_customers
 from starwright.streaming.inspections import LIVE_MONTHLY_REPORT, SEEN_CITATIONS, start_monthly_report
 from starwright.streaming.orders import DAILY_ORDERS, start_order_monitor
 from starwright.warehouse.links import with_source_ids
 from starwright.warehouse.namespace import Warehouse
 from starwright.warehouse.table import Table
-from tests.building import FIRST_LOAD, cites, header, inspectorate, line, proceeding, shop, write_table
+from tests.building import FIRST_LOAD, cites, header, inspectorate, line, proceeding, records_frame, shop, write_table
 from tests.comparing import rows_of
 
 
@@ -146,6 +146,16 @@ def test_monthly_counts_stay_distinct_across_batches(spark, tmp_path, root, sour
     ]
 
 
+def test_remembered_batches_are_compacted_without_loss(spark, root):
+    table = Table(spark, root, ORDER_LINES, create=True)
+    folders = []
+    for batch_no in range(BATCHES_PER_COMPACTION - 3, BATCHES_PER_COMPACTION + 1):
+        for _ in range(2):
+            remember_batch(table, records_frame(spark, ORDER_LINES, line(1)), batch_no)
+        folders.append(len(table.folders))
+    assert folders == [1, 2, 1, 2] and table.read().count() == 4
+
+
 def test_order_monitor_takes_orders_however_late(spark, tmp_path, root, crash_after_publishing):
     warehouse, headers = Warehouse(spark, root, sales_tables.NAMESPACE), Inbox(spark, tmp_path, ORDER_HEADERS)
     recorded_early = header(2, order_date="2026-01-02", recorded_at="2026-01-01")

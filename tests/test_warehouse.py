@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import utc_now
 from starwright.schema import ID, LOAD_TIME, Field, Link, Partition, TableSpec, dimension, required, text
 from starwright.warehouse import loads, writes
-from starwright.warehouse.links import with_source_ids
+from starwright.warehouse.links import with_dimension_keys, with_source_ids
 from starwright.warehouse.namespace import Namespace, Warehouse
 from starwright.warehouse.table import Table
 from starwright.warehouse.writes import LoadRejected
@@ -40,8 +40,8 @@ def paints(spark, *rows):
     return frame(spark, "id bigint, colour string", *rows)
 
 
-def usage(spark, *rows):
-    return frame(spark, "paint_id bigint, year int, litres bigint", *rows)
+def usage(fact: Table, *rows):
+    return with_dimension_keys(fact, frame(fact.spark, "paint_id bigint, year int, litres bigint", *rows))
 
 
 def test_new_tables_are_empty_and_typed(warehouse):
@@ -123,8 +123,8 @@ def test_long_text_is_stored_whole_by_default(spark, warehouse):
 def test_fact_stores_surrogate_keys_and_replaces_measures(spark, warehouse):
     loads.upsert_dimension(warehouse.table(PAINTS), paints(spark, (10, "red")), FIRST_LOAD)
     fact = warehouse.table(USAGE)
-    assert loads.upsert_fact(fact, usage(spark, (10, 2023, 1), (10, 2024, 2), (99, 2024, 3)), FIRST_LOAD) == 2
-    assert loads.upsert_fact(fact, usage(spark, (10, 2024, 5), (10, 2025, 6)), SECOND_LOAD) == 2
+    assert loads.upsert_fact(fact, usage(fact, (10, 2023, 1), (10, 2024, 2), (99, 2024, 3)), FIRST_LOAD) == 2
+    assert loads.upsert_fact(fact, usage(fact, (10, 2024, 5), (10, 2025, 6)), SECOND_LOAD) == 2
     assert rows_of(fact.read()) == [(1, 2023, 1, FIRST_LOAD), (1, 2024, 5, FIRST_LOAD), (1, 2025, 6, SECOND_LOAD)]
     assert rows_of(with_source_ids(fact, attributes=["colour"]), "paint_id", "colour") == [(10, "red")] * 3
 
@@ -174,7 +174,8 @@ def test_unused_folders_are_listed_but_not_deleted(spark, warehouse):
     superseded = Path(stock.path, stock.folders[0]).parent
     writes.replace(stock, rows)
     stock.stage(rows)
-    assert stock.unused_paths() == [str(superseded)]
+    old_versions = [f"{stock.path}/versions/000000000{version}.json" for version in (1, 2)]
+    assert stock.unused_paths() == [str(superseded), *old_versions]
     assert superseded.is_dir()
 
 
