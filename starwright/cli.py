@@ -12,16 +12,15 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from starwright.functions.dates import register_quarter_function, utc_now
-from starwright.plans import sales
 from starwright.plans.export import export_sales
+from starwright.plans.incremental import update
 from starwright.plans.runs import refresh
-from starwright.plans.sales_incremental import update_sales
 from starwright.plans.stars import ALL_STARS, pruning
 from starwright.session import build_session
 from starwright.sources.database import Database, land_tables
 from starwright.sources.extracts import SourceMismatch, Sources
 from starwright.sources.tables import SOURCE_TABLES
-from starwright.warehouse.namespace import Warehouse, register_views, unused_paths
+from starwright.warehouse.namespace import register_views, unused_paths
 from starwright.warehouse.writes import LoadRejected
 
 STARS = {star.name: star for star in ALL_STARS}
@@ -59,11 +58,12 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(json.dumps(counts, indent=2))
 
 
-def _update_sales(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Rebuild only the days of the sales fact that new or late rows touch."""
-    warehouse = Warehouse(spark, arguments.root, sales.STAR.namespace).create()
-    days = update_sales(warehouse, _sources(spark, arguments), arguments.load_time)
-    print(f"Days rebuilt: {len(days)}")
+def _update(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Rebuild only the days or quarters that new or late rows touch, and print how many those were."""
+    sources = _sources(spark, arguments)
+    for name in arguments.star or STARS:
+        periods = update(STARS[name], sources, arguments.root, arguments.load_time)
+        print(f"Periods rebuilt in {name}: {len(periods)}")
 
 
 def _export_sales(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -98,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     reading.add_argument("--extract", required=True, type=int, help="which extract of the master tables to read")
     reading.add_argument("--recorded-before", type=datetime.fromisoformat, help="ignore transactions from then on")
     loading = argparse.ArgumentParser(add_help=False, parents=[reading])
+    loading.add_argument("--star", action="append", choices=STARS, help="may be repeated; default: all")
     loading.add_argument("--load-time", type=datetime.fromisoformat, default=utc_now(), help="default: now, in UTC")
 
     parser = argparse.ArgumentParser(prog="starwright", description="Build and refresh star-schema warehouses.")
@@ -106,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, command, options in (
         ("land", _land, []),
         ("refresh", _refresh, [loading]),
-        ("update-sales", _update_sales, [loading]),
+        ("update", _update, [loading]),
         ("export-sales", _export_sales, [reading]),
         ("sql", _sql, [stored]),
         ("unused", _unused, [stored]),
@@ -118,7 +119,6 @@ def _parser() -> argparse.ArgumentParser:
     commands["land"].add_argument("--database", required=True, type=Path, help="a JSON file with url and properties")
     commands["land"].add_argument("--sources", required=True, help="the folder to copy the tables to")
     commands["land"].add_argument("--table", action="append", choices=TABLES, help="may be repeated; default: all")
-    commands["refresh"].add_argument("--star", action="append", choices=STARS, help="may be repeated; default: all")
     commands["refresh"].add_argument("--prune", action="store_true", help="delete fact rows that the source has lost")
     commands["refresh"].add_argument("--enforce-text-limits", action="store_true", help="reject overlong text")
     commands["sql"].add_argument("statement")

@@ -40,7 +40,7 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def is_one_of(column: str, values: Collection[int]) -> Column:
-    """``isin`` for thousands of integers, handed to the JVM in one call instead of one per value."""
+def is_one_of(expression: str, values: Collection[int]) -> Column:
+    """Whether an SQL expression is among thousands of integers. ``isin`` would call the JVM once per value."""
     listed = ", ".join(f"{value:d}" for value in values)
-    return F.expr(f"`{column}` IN ({listed})") if values else F.lit(False)
+    return F.expr(f"({expression}) IN ({listed})") if values else F.lit(False)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import date_key
 from starwright.functions.numbers import nearest_whole_mean, truncated_mean
 from starwright.operators.calendars import daily_calendar
-from starwright.plans.runs import FactLoad, Load, Star
+from starwright.plans.runs import FactLoad, Load, Star, Timeline
 from starwright.schema import (
     ID,
     LOAD_TIME,
@@ -170,5 +170,6 @@ STAR = Star(
     reads=INSPECTORATE,
     dimensions=(POLLUTER_LOAD, INSPECTOR_LOAD, DATE_LOAD),
     fact=FACT_LOAD,
+    timeline=Timeline(PROCEEDINGS, "held_at", DIM_DATE),
     control_measure="total_sum_violations",
 )

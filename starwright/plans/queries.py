@@ -17,8 +17,8 @@ from starwright.functions.numbers import is_one_of
 from starwright.operators.merge import stack
 from starwright.plans import catalogue, inspections, retail, retail_basic, sales, sales_tables, shipments
 from starwright.plans.export import export_sales
+from starwright.plans.incremental import update
 from starwright.plans.runs import Load, Run, Star, refresh
-from starwright.plans.sales_incremental import update_sales
 from starwright.plans.stars import ALL_STARS, control_totals, read_fact, refresh_and_prune
 from starwright.schema import LOAD_TIME
 from starwright.session import scratch_folder
@@ -62,6 +62,14 @@ def _fact_of_current_extract(spark: SparkSession, folder: str, star: Star) -> Da
     return read_fact(spark, root, star).drop(LOAD_TIME.name)
 
 
+def _fact_after_catching_up(spark: SparkSession, folder: str, star: Star) -> tuple[DataFrame, list[int]]:
+    """Load what had been recorded by the previous extract, then the rest; also return the rebuilt periods."""
+    root, sources = _new_root(spark), current_sources(spark, folder)
+    update(star, replace(sources, recorded_before=PREVIOUS_EXTRACT_TIME), root, PREVIOUS_EXTRACT_TIME)
+    rebuilt = update(star, sources, root, CURRENT_EXTRACT_TIME)
+    return read_fact(spark, root, star).drop(LOAD_TIME.name), rebuilt
+
+
 def refresh_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact after refreshing its star from both extracts."""
     return _fact_after_both_extracts(spark, folder, sales.STAR)
@@ -147,12 +155,8 @@ def sales_fact_stale_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_fact_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """The sales fact after catching up on the rows recorded since the previous extract, with the rebuilt days."""
-    warehouse = Warehouse(spark, _new_root(spark), sales_tables.NAMESPACE)
-    sources = current_sources(spark, folder)
-    update_sales(warehouse, replace(sources, recorded_before=PREVIOUS_EXTRACT_TIME), PREVIOUS_EXTRACT_TIME)
-    rebuilt_days = update_sales(warehouse, sources, CURRENT_EXTRACT_TIME)
-    fact = with_source_ids(warehouse.table(sales_tables.FACT_SALES)).drop(LOAD_TIME.name)
+    """The sales fact after catching up on new and late rows, with a flag on the days that were rebuilt."""
+    fact, rebuilt_days = _fact_after_catching_up(spark, folder, sales.STAR)
     return fact.withColumn("rebuilt", is_one_of("date_key", rebuilt_days))
 
 
@@ -189,6 +193,12 @@ def ship_fact_prune(spark: SparkSession, folder: str) -> DataFrame:
     return deleted.drop(LOAD_TIME.name)
 
 
+def ship_fact_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The shipments fact after catching up on new and late rows by rebuilding only their ship days."""
+    fact, _ = _fact_after_catching_up(spark, folder, shipments.STAR)
+    return fact
+
+
 def basic_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """The basic customer dimension loaded insert-only, so that known customers keep their first values."""
     return _loaded_twice(spark, folder, retail_basic.NAMESPACE, retail_basic.CUSTOMER_INSERT)
@@ -237,6 +247,12 @@ def retail_fact(spark: SparkSession, folder: str) -> DataFrame:
     return _fact_of_current_extract(spark, folder, retail.STAR)
 
 
+def retail_fact_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The retail fact after catching up on new and late rows by rebuilding only their quarters."""
+    fact, _ = _fact_after_catching_up(spark, folder, retail.STAR)
+    return fact
+
+
 def insp_dim_polluter(spark: SparkSession, folder: str) -> DataFrame:
     """The polluter dimension."""
     return _loaded_twice(spark, folder, inspections.NAMESPACE, inspections.POLLUTER_LOAD)
@@ -257,6 +273,12 @@ def insp_fact(spark: SparkSession, folder: str) -> DataFrame:
     return _fact_of_current_extract(spark, folder, inspections.STAR)
 
 
+def insp_fact_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The inspections fact after catching up on new and late proceedings by rebuilding only their days."""
+    fact, _ = _fact_after_catching_up(spark, folder, inspections.STAR)
+    return fact
+
+
 def load_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
     """The polluter dimension after trying both extracts under its text limits.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import year_and_quarter
 from starwright.functions.numbers import CENTS_PER_UNIT, cents, nearest_whole_mean, net_revenue
 from starwright.functions.text import full_name
-from starwright.plans.runs import FactLoad, Load, Star
+from starwright.plans.runs import FactLoad, Load, Star, Timeline
 from starwright.schema import ID, LOAD_TIME, WHOLE_AMOUNT, Field, Link, Partition, TableSpec, dimension, required, text
 from starwright.sources.extracts import Sources
 from starwright.sources.tables import LOOKUPS, ORDER_HEADERS, ORDER_LINES, PRODUCTS, STORE_CUSTOMERS
@@ -146,5 +146,6 @@ STAR = Star(
     reads=(ORDER_HEADERS, ORDER_LINES, STORE_CUSTOMERS, PRODUCTS, LOOKUPS),
     dimensions=(PRODUCT_LOAD, CUSTOMER_LOAD, QUARTER_LOAD),
     fact=FACT_LOAD,
+    timeline=Timeline(ORDER_HEADERS, "order_date", DIM_QUARTER, detail=ORDER_LINES, quarterly=True),
     control_measure="total_sales_amount",
 )

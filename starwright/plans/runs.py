@@ -42,6 +42,29 @@ class FactLoad:
         return upsert_fact(table, self.rows(sources, table), load_time, delete_missing=self.delete_missing)
 
 
+@dataclass(frozen=True)
+class Timeline:
+    """The source date that places a row in a fact's ``calendar``.
+
+    Attributes:
+        detail: A table whose rows belong to those of ``table`` by its id, and may be recorded later.
+        quarterly: Whether the fact is kept by quarter and not by day.
+    """
+
+    table: TableSpec
+    column: str
+    calendar: TableSpec
+    detail: TableSpec | None = None
+    quarterly: bool = False
+
+    @property
+    def period(self) -> str:
+        """SQL for the period of a row of ``table``: yyyyQ or yyyyMMdd."""
+        if self.quarterly:
+            return f"year({self.column}) * 10 + quarter({self.column})"
+        return f"year({self.column}) * 10000 + month({self.column}) * 100 + day({self.column})"
+
+
 @dataclass(frozen=True)
 class Star:
     """A fact, its dimensions, the source tables that they read, and the measure by which loads are compared."""
@@ -51,6 +74,7 @@ class Star:
     reads: tuple[TableSpec, ...]
     dimensions: tuple[Load, ...]
     fact: FactLoad
+    timeline: Timeline
     control_measure: str
 
 

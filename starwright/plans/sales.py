@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import date_key
 from starwright.operators.calendars import daily_calendar
-from starwright.plans.runs import FactLoad, Load, Run, Star
+from starwright.plans.runs import FactLoad, Load, Run, Star, Timeline
 from starwright.plans.sales_tables import DIM_DATE, DIM_PRODUCTS, DIM_TERRITORY, FACT_SALES, NAMESPACE
 from starwright.schema import MONEY
 from starwright.sources.extracts import Sources
@@ -101,6 +101,7 @@ STAR = Star(
     reads=(ORDER_HEADERS, ORDER_LINES, PRODUCTS, LOOKUPS, TERRITORIES),
     dimensions=(PRODUCT_LOAD, TERRITORY_LOAD, DATE_LOAD),
     fact=FACT_LOAD,
+    timeline=Timeline(ORDER_HEADERS, "order_date", DIM_DATE, detail=ORDER_LINES),
     control_measure="total_amount",
 )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import date_key
 from starwright.operators.calendars import daily_calendar
-from starwright.plans.runs import FactLoad, Load, Star
+from starwright.plans.runs import FactLoad, Load, Star, Timeline
 from starwright.plans.sales import TERRITORY_LOAD, line_totals
 from starwright.plans.sales_tables import DIM_PRODUCT_MODEL, DIM_SHIP_DATE, DIM_SHIP_METHOD, FACT_SHIPMENTS, NAMESPACE
 from starwright.sources.extracts import Sources
@@ -86,5 +86,6 @@ STAR = Star(
     reads=SHOP,
     dimensions=(TERRITORY_LOAD, MODEL_LOAD, METHOD_LOAD, DATE_LOAD),
     fact=FACT_LOAD,
+    timeline=Timeline(ORDER_HEADERS, "ship_date", DIM_SHIP_DATE, detail=ORDER_LINES),
     control_measure="total_amount",
 )

@@ -66,7 +66,7 @@ def check_fits_type(spark: SparkSession, folder: str) -> DataFrame:
     """Source text that is longer than the warehouse column that it feeds."""
 
     def find_overlong(spec: TableSpec) -> DataFrame:
-        row = [F.col(spec.columns[0]).alias("row_id"), "extract_no"]
+        row = [F.col(spec.id_column).alias("row_id"), "extract_no"]
         return checks.overlong_text(read_table(spark, folder, spec), rules.TEXT_LIMITS[spec], row)
 
     return (
@@ -80,7 +80,7 @@ def check_fits_range(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction ids and amounts that 32-bit id columns or money columns could not hold."""
 
     def find_misfits(spec: TableSpec) -> DataFrame:
-        row = [F.col(spec.columns[0]).alias("row_id")]
+        row = [F.col(spec.id_column).alias("row_id")]
         return checks.out_of_range(read_table(spark, folder, spec), rules.NARROW_TYPES[spec], row)
 
     return _per_table(rules.NARROW_TYPES, find_misfits)
@@ -91,7 +91,7 @@ def merge_preview(spark: SparkSession, folder: str) -> DataFrame:
     previous, current = previous_sources(spark, folder), current_sources(spark, folder)
 
     def preview(spec: TableSpec) -> DataFrame:
-        return preview_upsert(previous.table(spec).distinct(), current.table(spec).distinct(), spec.columns[:1])
+        return preview_upsert(previous.table(spec).distinct(), current.table(spec).distinct(), [spec.id_column])
 
     return _per_table((STORE_CUSTOMERS, PRODUCTS, TERRITORIES, POLLUTERS), preview)
 

@@ -10,7 +10,7 @@ from starwright.sources.tables import CUSTOMER_DETAILS, EXTRACT_NO
 def _ids(parent: TableSpec | str) -> str:
     if isinstance(parent, str):
         return f"SELECT lookup_id FROM lookups WHERE list_name = '{parent}' AND extract_no = 2"
-    return f"SELECT {parent.columns[0]} FROM {parent.name} {'WHERE extract_no = 2' * (EXTRACT_NO in parent.fields)}"
+    return f"SELECT {parent.id_column} FROM {parent.name} {'WHERE extract_no = 2' * (EXTRACT_NO in parent.fields)}"
 
 
 NULL_COUNTS = " UNION ALL ".join(
@@ -41,7 +41,7 @@ SELECT inspector_id, extract_no, specialty FROM inspectors
 WHERE lower(rtrim(specialty, ' ')) NOT IN ('air', 'water', 'soil', 'waste', 'noise')"""
 
 OVERLONG_TEXTS = " UNION ALL ".join(
-    f"""SELECT DISTINCT '{spec.name}' AS table_name, '{column}' AS column_name, {spec.columns[0]} AS row_id, extract_no,
+    f"""SELECT DISTINCT '{spec.name}' AS table_name, '{column}' AS column_name, {spec.id_column} AS row_id, extract_no,
                length({column})::INTEGER AS actual_length, {limit} AS max_length
         FROM {spec.name} WHERE length({column}) > {limit}"""
     for spec, limits in rules.TEXT_LIMITS.items()
@@ -49,7 +49,7 @@ OVERLONG_TEXTS = " UNION ALL ".join(
 )
 
 OUT_OF_RANGE_NUMBERS = " UNION ALL ".join(
-    f"""SELECT '{spec.name}' AS table_name, {spec.columns[0]} AS row_id, '{column}' AS column_name,
+    f"""SELECT '{spec.name}' AS table_name, {spec.id_column} AS row_id, '{column}' AS column_name,
                {column}::VARCHAR AS value, '{sql_type}' AS target_type
         FROM {spec.name} WHERE {column} IS NOT NULL AND TRY_CAST({column} AS {sql_type}) IS NULL"""
     for spec, types in rules.NARROW_TYPES.items()

@@ -103,6 +103,11 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def id_column(self) -> str:
+        """The first column, which in a source table is the id that its rows are filed under."""
+        return self.fields[0].name
+
     @property
     def types(self) -> dict[str, str]:
         return {field.name: field.type for field in self.fields}

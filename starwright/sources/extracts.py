@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.folders import Folder
@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     return spark.read.schema(spec.ddl).parquet(table_path(folder, spec))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Sources:
     """One extract of the master tables, with the transactions recorded before a time (or all of them)."""
 
@@ -38,9 +38,18 @@ class Sources:
     folder: str
     extract_no: int
     recorded_before: datetime | None = None
+    conditions: tuple[tuple[TableSpec, Column], ...] = ()
+
+    def narrowed(self, spec: TableSpec, condition: Column) -> Sources:
+        """The same sources, in which one table shows only the rows that meet ``condition``."""
+        return replace(self, conditions=(*self.conditions, (spec, condition)))
 
     def table(self, spec: TableSpec) -> DataFrame:
+        """The rows of a table that belong to this state of the sources."""
         rows = read_table(self.spark, self.folder, spec)
+        for narrowed_spec, condition in self.conditions:
+            if narrowed_spec == spec:
+                rows = rows.where(condition)
         if EXTRACT_NO in spec.fields:
             return rows.where(F.col(EXTRACT_NO.name) == self.extract_no).drop(EXTRACT_NO.name)
         if RECORDED_AT in spec.fields and self.recorded_before:
@@ -49,7 +58,7 @@ class Sources:
 
     def ids(self, spec: TableSpec) -> DataFrame:
         """The id column of a table, for tests of existence."""
-        return self.table(spec).select(spec.columns[0])
+        return self.table(spec).select(spec.id_column)
 
     def code_list(self, list_name: str, *columns: str) -> DataFrame:
         """One list of the lookups as ``<list>_id`` and ``<list>_name``, plus any further ``columns``."""

@@ -14,7 +14,7 @@ def test_refresh_then_query_then_list_what_is_unused(spark, root, sources_of, ca
         return capsys.readouterr().out
 
     reading = ("--sources", sources_of(**shop()).folder, "--extract", "2")
-    assert run("update-sales", *reading, "--load-time", "2026-01-01") == "Days rebuilt: 1\n"
+    assert run("update", *reading, "--star", "sales", "--load-time", "2026-01-01") == "Periods rebuilt in sales: 1\n"
     assert [Path(path).name for path in run("unused").split()] == ["0000000001.json"] * 4
     assert json.loads(run("refresh", *reading, "--star", "sales", "--prune")) == {
         "sales": {"Dim_Products": 1, "Dim_SalesTerritory": 2, "Dim_Date": 1, "Fact_Sales": 1}

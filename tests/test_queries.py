@@ -38,6 +38,7 @@ EXPECTED = {
     plan_queries.ship_dim_model: plan_sql.PRODUCT_MODELS,
     plan_queries.ship_dim_date: plan_sql.SHIP_CALENDAR,
     plan_queries.ship_fact: plan_sql.DAILY_SHIPMENTS,
+    plan_queries.ship_fact_incremental: plan_sql.DAILY_SHIPMENTS,
     plan_queries.ship_fact_prune: plan_sql.UNSUPPORTED_SHIPMENTS,
     plan_queries.basic_dim_customer: plan_sql.BASIC_CUSTOMERS,
     plan_queries.basic_customer_sync: plan_sql.SYNCED_CUSTOMERS,
@@ -48,10 +49,12 @@ EXPECTED = {
     plan_queries.retail_dim_customer: plan_sql.RETAIL_CUSTOMERS,
     plan_queries.retail_dim_quarter: plan_sql.RETAIL_QUARTERS,
     plan_queries.retail_fact: plan_sql.QUARTERLY_RETAIL,
+    plan_queries.retail_fact_incremental: plan_sql.QUARTERLY_RETAIL,
     plan_queries.insp_dim_polluter: plan_sql.POLLUTERS,
     plan_queries.insp_dim_inspector: plan_sql.INSPECTORS,
     plan_queries.insp_dim_date: plan_sql.PROCEEDING_CALENDAR,
     plan_queries.insp_fact: plan_sql.DAILY_INSPECTIONS,
+    plan_queries.insp_fact_incremental: plan_sql.DAILY_INSPECTIONS,
     plan_queries.load_all_or_nothing: plan_sql.POLLUTERS_WITHIN_LIMITS,
     plan_queries.late_arriving_products: plan_sql.LISTED_AND_PLACEHOLDER_PRODUCTS,
     plan_queries.product_price_history: plan_sql.PRICE_VERSIONS,

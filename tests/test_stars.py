@@ -11,8 +11,8 @@ import pytest
 
 from starwright.plans import catalogue, inspections, retail, retail_basic, sales, sales_tables, shipments
 from starwright.plans.export import export_sales
+from starwright.plans.incremental import update
 from starwright.plans.runs import Run, Star, refresh
-from starwright.plans.sales_incremental import update_sales
 from starwright.plans.stars import ALL_STARS, control_totals, read_fact, refresh_and_prune
 from starwright.schema import Field
 from starwright.sources.extracts import SourceMismatch, table_path
@@ -234,10 +234,10 @@ def test_incremental_update_rewrites_touched_quarters_only(spark, root, sources_
     warehouse = Warehouse(spark, root, sales_tables.NAMESPACE)
 
     earlier = replace(sources, recorded_before=FIRST_LOAD)
-    assert update_sales(warehouse, earlier, FIRST_LOAD) == [20230101, 20240301, 20240302]
+    assert update(sales.STAR, earlier, root, FIRST_LOAD) == [20230101, 20240301, 20240302]
     untouched = warehouse.table(sales_tables.FACT_SALES).folders_of([20231])
-    assert update_sales(warehouse, sources, SECOND_LOAD) == [20240301, 20250530]
-    assert update_sales(warehouse, sources, SECOND_LOAD) == []
+    assert update(sales.STAR, sources, root, SECOND_LOAD) == [20240301, 20250530]
+    assert update(sales.STAR, sources, root, SECOND_LOAD) == []
 
     assert untouched and warehouse.table(sales_tables.FACT_SALES).folders_of([20231]) == untouched
     assert rows_of(read_fact(spark, root, sales.STAR), "date_key", "total_quantity", "etl_load_time") == [
@@ -249,6 +249,15 @@ def test_incremental_update_rewrites_touched_quarters_only(spark, root, sources_
     assert [row[3] for row in log_rows(spark, root, sales.STAR) if row[1] == "Fact_Sales"] == [3, 2, 0]
 
 
+def test_late_line_rebuilds_its_whole_quarter_of_a_quarterly_fact(spark, root, sources_of):
+    headers = [header(1, order_date="2023-12-31"), header(2, order_date="2024-01-01"), header(3)]
+    lines = [line(1), line(2), line(3), line(3, quantity=10, recorded_at="2025-06-01")]
+    sources = sources_of(**shop(order_headers=headers, order_lines=lines))
+    assert update(retail_basic.STAR, replace(sources, recorded_before=FIRST_LOAD), root, FIRST_LOAD) == [20234, 20241]
+    assert update(retail_basic.STAR, sources, root, SECOND_LOAD) == [20241]
+    assert fact_rows(spark, root, retail_basic.STAR) == [(1, 1, 2023, 4, 1), (1, 1, 2024, 1, 12)]
+
+
 def test_placeholder_keeps_its_key_when_the_product_is_listed(spark, root, sources_of):
     products = [product(5, extract_no=1, product_name="Old"), product(3, extract_no=2, product_name="New")]
     sources = sources_of(products=products, order_lines=[line(1, 3), line(1, 5), line(1, 9)])
