@@ -31,6 +31,7 @@ from starwright.sources.history import (
 )
 from starwright.warehouse.links import with_source_ids
 from starwright.warehouse.namespace import Namespace, Warehouse
+from starwright.warehouse.run_log import COMPLETED
 from starwright.warehouse.writes import LoadRejected
 
 
@@ -103,6 +104,29 @@ def refresh_all_warehouses(spark: SparkSession, folder: str) -> DataFrame:
     return control_totals(spark, root)
 
 
+def refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """A recovery drill: stop a sales refresh with its fact written but unpublished, then refresh again.
+
+    Returns what the log says of each load, beside the size of its table after that attempt.
+    """
+
+    def stop(_written: DataFrame) -> None:
+        raise InterruptedError("Stopped for a recovery drill.")
+
+    root, sources = _new_root(spark), current_sources(spark, folder)
+    warehouse = Warehouse(spark, root, sales_tables.NAMESPACE)
+    stopping = replace(sales.FACT_LOAD, table=replace(sales_tables.FACT_SALES, before_publish=stop))
+    with suppress(InterruptedError):
+        refresh([replace(sales.STAR, fact=stopping)], sources, root, CURRENT_EXTRACT_TIME)
+    sizes = warehouse.row_counts().withColumn("attempt", F.lit(1))
+    refresh([sales.STAR], sources, root, CURRENT_EXTRACT_TIME)
+    sizes = sizes.unionByName(warehouse.row_counts().withColumn("attempt", F.lit(2)))
+
+    completed = (F.col("status") == COMPLETED).alias("completed")
+    loads = warehouse.log.read().select(F.col("run_no").alias("attempt"), "table_name", completed, "rows_affected")
+    return loads.join(sizes, ["attempt", "table_name"])
+
+
 def run_log(spark: SparkSession, folder: str) -> DataFrame:
     """The log of two refreshes of the shipments star."""
     warehouse = Warehouse(spark, _refreshed_twice(spark, folder, shipments.STAR), sales_tables.NAMESPACE)

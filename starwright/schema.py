@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,9 +81,11 @@ class TableSpec:
             Merges sort fastest when the column with the most distinct values comes first.
         surrogate_key: The column that numbers a dimension's members from 1.
         links: The dimensions of a fact.
-        unique: Whether a load is rejected if it repeats a non-null key. Tables that are filled by grouping
-            on their key do without the check.
+        unique: Whether a load is rejected if it repeats a non-null key. Generated tables, and those that
+            are filled by grouping on their key, do without the check.
         enforce_text_limits: Whether a load is rejected if a text exceeds its ``max_length``.
+        before_publish: Called with the rows of a load once they are written and checked. By raising, it keeps
+            them from being published.
     """
 
     name: str
@@ -93,6 +96,7 @@ class TableSpec:
     partition: Partition | None = None
     unique: bool = False
     enforce_text_limits: bool = False
+    before_publish: Callable[[DataFrame], None] | None = None
 
     def __post_init__(self) -> None:
         named = {*self.key, self.surrogate_key, *(link.column for link in self.links)} - {None}
@@ -116,13 +120,10 @@ class TableSpec:
     def required_columns(self) -> list[str]:
         return [field.name for field in self.fields if field.required]
 
-    @property
-    def text_limits(self) -> dict[str, int]:
-        return {field.name: field.max_length for field in self.fields if field.max_length}
-
     @property
     def enforced_limits(self) -> dict[str, int]:
-        return self.text_limits if self.enforce_text_limits else {}
+        limited = [field for field in self.fields if field.max_length] if self.enforce_text_limits else []
+        return {field.name: field.max_length for field in limited}
 
     @property
     def primary_key(self) -> str:
@@ -155,4 +156,4 @@ def dimension(name: str, surrogate_key: str, key: tuple[str, ...], fields: tuple
 def calendar(name: str, key: str, parts: tuple[str, ...]) -> TableSpec:
     """Declare a daily calendar keyed by yyyyMMdd. ``parts`` are any of year, quarter and month."""
     fields = (required(key, "int"), required("date_value", "date"), *(required(part, "int") for part in parts))
-    return TableSpec(name, fields, (key,), unique=True)
+    return TableSpec(name, fields, (key,))

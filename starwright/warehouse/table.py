@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,7 @@ class Table:
     A table has one writer at a time. Publishing from an outdated version raises ``FileExistsError``.
 
     Attributes:
-        notes: Facts that are published together with the rows, such as the last key handed out.
+        notes: Values that are published together with the rows, such as the last key handed out.
     """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec, *, create: bool = False) -> None:
@@ -59,14 +59,15 @@ class Table:
         return self.read_folders(self.folders if partitions is None else self.folders_of(partitions))
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders, published or not."""
         if not folders:
             return self.spec.empty(self.spark)
         reader = self.spark.read.schema(self.spec.ddl).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(
-            *(f"`{name}`" for name in self.spec.columns)
-        )
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return rows.selectExpr(*(f"`{name}`" for name in self.spec.columns))
 
     def folders_of(self, partitions: Collection[Any]) -> list[str]:
+        """The published folders that hold the given partitions."""
         endings = tuple(f"/{self.spec.partition.name}={value}" for value in partitions)
         return [folder for folder in self.folders if folder.endswith(endings)]
 
@@ -85,10 +86,12 @@ class Table:
         """Write clustered rows where no reader sees them yet, and return the new folders."""
         folder = f"data/{_load_prefix(self.version + 1)}-{uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
+        # No _SUCCESS marker: a folder that was written whole may still fail its checks.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         if not self.spec.partition:
-            rows.write.parquet(path)
+            writer.parquet(path)
             return [folder]
-        rows.write.partitionBy(self.spec.partition.name).parquet(path)
+        writer.partitionBy(self.spec.partition.name).parquet(path)
         return [f"{folder}/{name}" for name in Folder(self.spark, path).names()]
 
     def publish(self, folders: Sequence[str], notes: Mapping[str, Any] | None = None) -> None:

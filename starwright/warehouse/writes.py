@@ -50,7 +50,7 @@ def append(table: Table, rows: DataFrame, notes: Notes | None = None) -> int:
 
 
 def replace_partitions(table: Table, rows: DataFrame, partitions: Collection[Any], notes: Notes | None = None) -> int:
-    """Make ``rows`` the content of the given partitions, and leave the files of all others alone."""
+    """Make ``rows``, which must all fall in the given partitions, their content. Other files are left alone."""
     replaced = set(table.folders_of(partitions))
     return _write(table, rows, [folder for folder in table.folders if folder not in replaced], notes)
 
@@ -62,17 +62,14 @@ def _write(table: Table, rows: DataFrame, kept_folders: Sequence[str], notes: No
     # Counting after the last shuffle keeps the figures exact when a lost stage is computed again.
     observation = Observation()
     observed = table.cluster(spec.conform(rows, AFFECTED)).observe(observation, *_figures(spec))
-    folders = table.stage(observed.drop(AFFECTED))
+    written_folders = table.stage(observed.drop(AFFECTED))
     figures = observation.get
-    if not figures["written"]:
-        table.publish(kept_folders, notes)
-        return 0
+    folders = written_folders if figures["written"] else []
 
-    staged = table.read_folders(folders)
-    findings = [*(_row_findings(spec, staged) if figures["invalid"] else ()), *_key_findings(table, staged)]
-    if findings:
-        _reject_if_any(table, stack(findings))
-    if spec.surrogate_key:
+    _audit(table, folders, has_invalid_rows=figures["invalid"] > 0)
+    if spec.before_publish:
+        spec.before_publish(table.read_folders(folders))
+    if spec.surrogate_key and folders:
         notes = {**(notes or {}), LAST_KEY: max(figures[LAST_KEY], table.notes.get(LAST_KEY, 0))}
     table.publish([*kept_folders, *folders], notes)
     return figures["affected"]
@@ -87,6 +84,20 @@ def _figures(spec: TableSpec) -> Iterator[Column]:
         yield F.max(spec.surrogate_key).alias(LAST_KEY)
 
 
+def _audit(table: Table, folders: Sequence[str], has_invalid_rows: bool) -> None:
+    """Raise :class:`LoadRejected` if the rows in the staged ``folders`` break a rule."""
+    spec = table.spec
+    if not folders or not (has_invalid_rows or spec.unique or spec.links):
+        return
+    staged = table.read_folders(folders)
+    findings = [*(_row_findings(spec, staged) if has_invalid_rows else ()), *_key_findings(table, staged)]
+    if not findings or stack(findings).isEmpty():
+        return
+    report_path = f"{table.path}/rejected/{uuid.uuid4().hex}"
+    stack(findings).write.parquet(report_path)
+    raise LoadRejected(spec.name, table.spark.read.parquet(report_path), report_path)
+
+
 def _row_findings(spec: TableSpec, staged: DataFrame) -> Iterator[DataFrame]:
     row_key = _as_json(spec.key or spec.columns)
     if spec.required_columns:
@@ -116,11 +127,3 @@ def _as_json(columns: Sequence[str]) -> Column:
 
 def _finding(rule: str, rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(rule).alias("rule"), "column_name", "row_key")
-
-
-def _reject_if_any(table: Table, violations: DataFrame) -> None:
-    if violations.isEmpty():
-        return
-    report_path = f"{table.path}/rejected/{uuid.uuid4().hex}"
-    violations.write.parquet(report_path)
-    raise LoadRejected(table.spec.name, table.spark.read.schema(violations.schema).parquet(report_path), report_path)

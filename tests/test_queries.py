@@ -25,6 +25,7 @@ EXPECTED = {
     plan_queries.refresh_retail: plan_sql.REFRESHED_RETAIL,
     plan_queries.refresh_inspections: plan_sql.REFRESHED_INSPECTIONS,
     plan_queries.refresh_all_warehouses: plan_sql.CONTROL_TOTALS,
+    plan_queries.refresh_restart: plan_sql.RESTART_OUTCOMES,
     plan_queries.sales_warehouse_setup: plan_sql.SEEDED_CALENDAR,
     plan_queries.sales_dim_date_seed: plan_sql.ORDER_CALENDAR,
     plan_queries.sales_dim_product: plan_sql.SALES_PRODUCTS,

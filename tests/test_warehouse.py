@@ -115,6 +115,18 @@ def test_one_bad_row_rejects_the_load(spark, tmp_path, source, finding):
     assert rows_of(warehouse.read(PAINTS), "skey", "id") == [(1, 10), (2, 20)]
 
 
+def test_own_check_sees_the_written_rows_and_can_stop_them(spark, warehouse):
+    def refuse_negative_stock(written) -> None:
+        if not written.where(F.col("tins") < 0).isEmpty():
+            raise ValueError("negative stock")
+
+    stock = warehouse.table(replace(STOCK, before_publish=refuse_negative_stock))
+    writes.replace(stock, frame(spark, STOCK.ddl, (2024, 1)))
+    with pytest.raises(ValueError, match="negative stock"):
+        writes.replace(stock, frame(spark, STOCK.ddl, (2024, -1)))
+    assert rows_of(warehouse.read(STOCK)) == [(2024, 1)]
+
+
 def test_long_text_is_stored_whole_by_default(spark, warehouse):
     loads.upsert_dimension(warehouse.table(PAINTS), paints(spark, (1, "ultramarine")), FIRST_LOAD)
     assert rows_of(warehouse.read(PAINTS), "colour") == [("ultramarine",)]
