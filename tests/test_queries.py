@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -150,25 +152,30 @@ INTRICATE = [
     plan_queries.refresh_all_warehouses,
     *(query for query in EXPECTED if query.__module__ in (report_queries.__name__, quality_queries.__name__)),
 ]
+CASES = [*product(EXPECTED, ["small"]), *product(INTRICATE, ["awkward", "empty"])]
 
 
-def name_of(query) -> str:
-    return query.__name__
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_folder, tmp_path_factory):
+    """The selected comparisons, run a few at a time, since on such small tables each leaves most cores idle."""
+    folders = {
+        "small": small_folder,
+        "awkward": write_sources(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
+        "empty": write_sources(tmp_path_factory.mktemp("empty")),
+    }
 
+    def compare(query, tables: str) -> None:
+        assert_matches_sql(query(spark, folders[tables]), folders[tables], EXPECTED[query])
 
-@pytest.fixture(scope="module", params=[awkward_tables(seed=1), {}], ids=["awkward", "empty"])
-def unusual_folder(request, tmp_path_factory) -> str:
-    return write_sources(tmp_path_factory.mktemp("unusual"), **request.param)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["query"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", EXPECTED, ids=name_of)
-def test_query_equals_its_sql(spark, small_folder, query):
-    assert_matches_sql(query(spark, small_folder), small_folder, EXPECTED[query])
-
-
-@pytest.mark.parametrize("query", INTRICATE, ids=name_of)
-def test_query_equals_its_sql_on_unusual_tables(spark, unusual_folder, query):
-    assert_matches_sql(query(spark, unusual_folder), unusual_folder, EXPECTED[query])
+@pytest.mark.parametrize(("query", "tables"), CASES)
+def test_query_equals_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()
 
 
 def test_run_log_counts_source_rows_and_orders_its_loads(spark, small_folder):
