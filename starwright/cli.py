@@ -16,6 +16,7 @@ from starwright.plans.export import export_sales
 from starwright.plans.incremental import update
 from starwright.plans.runs import refresh
 from starwright.plans.stars import ALL_STARS, pruning
+from starwright.quality.source_checks import store_findings
 from starwright.session import build_session
 from starwright.sources.database import Database, land_tables
 from starwright.sources.extracts import SourceMismatch, Sources
@@ -45,6 +46,13 @@ def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
     land_tables(database, specs, arguments.sources).show(len(specs), truncate=False)
 
 
+def _check(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Look for nulls, repeated keys, orphans and unfit values in the sources; store and count the findings."""
+    sources = _sources(spark, arguments)
+    sources.verify(SOURCE_TABLES)
+    print(json.dumps(store_findings(sources, arguments.findings), indent=2))
+
+
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Refresh stars in full and print the rows affected."""
     stars = [STARS[name] for name in arguments.star or STARS]
@@ -68,7 +76,7 @@ def _update(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _export_sales(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Publish the wide sales table and print its yearly folders."""
-    export = export_sales(_sources(spark, arguments), arguments.root)
+    export = export_sales(_sources(spark, arguments), arguments.root, arguments.view)
     for folder in export.folders:
         print(f"{export.path}/{folder}")
 
@@ -93,11 +101,11 @@ def _sources(spark: SparkSession, arguments: argparse.Namespace) -> Sources:
 def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--root", required=True, help="the folder that holds the warehouses")
-    reading = argparse.ArgumentParser(add_help=False, parents=[stored])
+    reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("--sources", required=True, help="the folder of source tables")
     reading.add_argument("--extract", required=True, type=int, help="which extract of the master tables to read")
     reading.add_argument("--recorded-before", type=datetime.fromisoformat, help="ignore transactions from then on")
-    loading = argparse.ArgumentParser(add_help=False, parents=[reading])
+    loading = argparse.ArgumentParser(add_help=False, parents=[reading, stored])
     loading.add_argument("--star", action="append", choices=STARS, help="may be repeated; default: all")
     loading.add_argument("--load-time", type=datetime.fromisoformat, default=utc_now(), help="default: now, in UTC")
 
@@ -106,9 +114,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = {}
     for name, command, options in (
         ("land", _land, []),
+        ("check", _check, [reading]),
         ("refresh", _refresh, [loading]),
         ("update", _update, [loading]),
-        ("export-sales", _export_sales, [reading]),
+        ("export-sales", _export_sales, [reading, stored]),
         ("sql", _sql, [stored]),
         ("unused", _unused, [stored]),
     ):
@@ -119,8 +128,10 @@ def _parser() -> argparse.ArgumentParser:
     commands["land"].add_argument("--database", required=True, type=Path, help="a JSON file with url and properties")
     commands["land"].add_argument("--sources", required=True, help="the folder to copy the tables to")
     commands["land"].add_argument("--table", action="append", choices=TABLES, help="may be repeated; default: all")
+    commands["check"].add_argument("--findings", required=True, help="a new folder for what is found")
     commands["refresh"].add_argument("--prune", action="store_true", help="delete fact rows that the source has lost")
     commands["refresh"].add_argument("--enforce-text-limits", action="store_true", help="reject overlong text")
+    commands["export-sales"].add_argument("--view", help="a catalog view to point at the export")
     commands["sql"].add_argument("statement")
     commands["sql"].add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser

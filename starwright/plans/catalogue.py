@@ -74,6 +74,7 @@ def upsert_with_placeholders(table: Table, products: DataFrame, load_time: datet
 
 
 def price_rows(sources: Sources) -> DataFrame:
+    """The columns whose changes make a new version."""
     return sources.table(PRODUCTS).select("product_id", "standard_cost", "list_price")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame
 
 from starwright.functions.dates import date_of_key, year_and_quarter
@@ -40,12 +42,23 @@ def wide_sales(sources: Sources) -> DataFrame:
     )
 
 
-def export_sales(sources: Sources, location: str) -> Table:
+def export_sales(sources: Sources, location: str, view: str | None = None) -> Table:
     """Publish :func:`wide_sales` under ``location`` in place of any earlier export.
 
-    The returned table's ``folders`` are plain Parquet, one ``year=...`` folder each, in a common parent.
-    Tools that still read the earlier export are not disturbed.
+    The returned table's ``folders`` are plain Parquet, one ``year=...`` folder each, in a parent that is new
+    every time, so that tools still reading the earlier export are not disturbed. For a lasting address, name
+    a ``view`` in the session's catalog, which is then pointed at the new export.
     """
     table = Table(sources.spark, location, SALES_EXPORT, create=True)
     writes.replace(table, wide_sales(sources))
+    if view:
+        sources.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_all(table)}")
     return table
+
+
+def _select_all(export: Table) -> str:
+    if not export.folders:
+        nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in SALES_EXPORT.types.items())
+        return f"SELECT {nulls} LIMIT 0"
+    parent = posixpath.dirname(export.folders[0])
+    return f"SELECT {', '.join(SALES_EXPORT.columns)} FROM parquet.`{export.path}/{parent}`"

@@ -95,6 +95,7 @@ NAMESPACE = Namespace("inspections", (DIM_POLLUTER, DIM_INSPECTOR, DIM_DATE, FAC
 
 
 def polluter_rows(sources: Sources) -> DataFrame:
+    """Every polluter; ``utn`` is its tax number, which several may share."""
     return sources.table(POLLUTERS).withColumnsRenamed(
         {"polluter_id": "id", "tax_number": "utn", "polluter_name": "name"}
     )
@@ -107,10 +108,12 @@ def employed_inspectors(sources: Sources) -> DataFrame:
 
 
 def inspector_rows(sources: Sources) -> DataFrame:
+    """The :func:`employed_inspectors`; ``ssn`` is their national id."""
     return employed_inspectors(sources).withColumnsRenamed({"inspector_id": "id", "national_id": "ssn"})
 
 
 def proceeding_days(sources: Sources) -> DataFrame:
+    """Every day from the first proceeding to the last."""
     return daily_calendar(sources.table(PROCEEDINGS), "held_at")
 
 
@@ -156,6 +159,7 @@ def citation_measures(cited: DataFrame, grain: Sequence[str]) -> DataFrame:
 
 
 def fact_rows(sources: Sources, fact: Table) -> DataFrame:
+    """The daily measures of known polluters and inspectors. Proceedings without citations count nowhere."""
     return with_dimension_keys(fact, citation_measures(citations(sources, sources.table(PROCEEDINGS)), GRAIN))
 
 

@@ -90,6 +90,7 @@ def contact_details(customers: DataFrame, *carry: str) -> DataFrame:
 
 
 def customer_rows(sources: Sources) -> DataFrame:
+    """Every customer once, although the extract repeats some rows."""
     return contact_details(sources.table(STORE_CUSTOMERS)).distinct()
 
 

@@ -87,6 +87,7 @@ def quarter_rows(sources: Sources) -> DataFrame:
 
 
 def fact_rows(sources: Sources, fact: Table) -> DataFrame:
+    """Quantity by product, customer and quarter. As in the retail star, keys are looked up before summing."""
     orders = with_dimension_keys(fact, quarterly_orders(sources), only=[DIM_CUSTOMER, DIM_QUARTER])
     lines = with_dimension_keys(fact, sources.table(ORDER_LINES).join(orders, "order_id"), only=[DIM_PRODUCT])
     return lines.groupBy(*fact.spec.key).agg(F.sum("quantity").alias("total_quantity"))

@@ -30,6 +30,7 @@ def categorised_products(sources: Sources) -> DataFrame:
 
 
 def product_rows(sources: Sources) -> DataFrame:
+    """The :func:`categorised_products` under the dimension's column names. The model is not checked."""
     return categorised_products(sources).select(
         "product_id",
         F.col("product_name").alias("name"),
@@ -45,12 +46,14 @@ def product_rows(sources: Sources) -> DataFrame:
 
 
 def territory_rows(sources: Sources) -> DataFrame:
+    """Every territory, with the source's own year-to-date figures as its sales and cost."""
     return sources.table(TERRITORIES).withColumnsRenamed(
         {"territory_name": "name", "territory_group": "group", "sales_ytd": "sales", "cost_ytd": "cost"}
     )
 
 
 def order_days(sources: Sources) -> DataFrame:
+    """Every day from the first order to the last."""
     return DIM_DATE.conform(daily_calendar(sources.table(ORDER_HEADERS), "order_date"))
 
 

@@ -26,14 +26,17 @@ GRAIN = ("territory_id", "ship_method_id", "model_id", "date_key")
 
 
 def method_rows(sources: Sources) -> DataFrame:
+    """Every ship method with its base charge and rate."""
     return sources.code_list("ship_method", "ship_base", "ship_rate").withColumnRenamed("ship_method_name", "name")
 
 
 def model_rows(sources: Sources) -> DataFrame:
+    """Every product model, whether or not a product uses it."""
     return sources.code_list("model").withColumnsRenamed({"model_id": "product_model_id", "model_name": "name"})
 
 
 def ship_days(sources: Sources) -> DataFrame:
+    """Every day from the first shipment to the last."""
     return DIM_SHIP_DATE.conform(daily_calendar(sources.table(ORDER_HEADERS), "ship_date", key="skey_ship_date"))
 
 
@@ -72,6 +75,7 @@ def daily_shipments(sources: Sources) -> DataFrame:
 
 
 def fact_rows(sources: Sources, fact: Table) -> DataFrame:
+    """Keys are looked up after summing, when the rows no longer grow with the number of orders."""
     return with_dimension_keys(fact, daily_shipments(sources))
 
 

@@ -46,6 +46,7 @@ def _merged(rows: str, key: str, winner: str = "DESC") -> str:
 
 
 def loaded_dimension(surrogate_key: str, key: str, rows: str, winner: str = "DESC") -> str:
+    """A dimension after both runs, numbered by run and then by key."""
     members = _merged(rows, key, winner)
     return f"SELECT row_number() OVER (ORDER BY etl_load_time, {key}) AS {surrogate_key}, * FROM ({members})"
 
@@ -55,6 +56,7 @@ def _first_load(rows: str) -> str:
 
 
 def day_key(column: str) -> str:
+    """A date as the integer yyyyMMdd."""
     return f"CAST(strftime({column}, '%Y%m%d') AS INTEGER)"
 
 
@@ -65,6 +67,7 @@ def days_of(table: str, column: str) -> str:
 
 
 def calendar_of(key: str, table: str, column: str, parts: tuple[str, ...] = ("quarter",)) -> str:
+    """The daily calendar that spans a column."""
     fields = ", ".join(f"CAST({part}(date_value) AS INTEGER) AS {part}" for part in parts)
     return f"SELECT {day_key('date_value')} AS {key}, date_value, {fields} FROM ({days_of(table, column)})"
 
@@ -142,6 +145,7 @@ WINDOW proceeding AS (PARTITION BY extract_no, proceeding_id)"""
 
 
 def citation_measures(grain: str) -> str:
+    """The six inspection measures at a grain."""
     return f"""
     SELECT {grain}, count(DISTINCT report_id) AS num_reports, count(DISTINCT proceeding_id) AS num_proceedings,
            count(DISTINCT violation_id) AS num_distinct_violations,

@@ -2,88 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.text import comparable, differs
-from starwright.operators import checks
-from starwright.operators.merge import overwritten_values, preview_upsert, stack
-from starwright.quality import rules
+from starwright.functions.text import differs
+from starwright.operators.merge import overwritten_values, preview_upsert
+from starwright.quality import source_checks
 from starwright.quality.reconciliation import reconcile_sales
 from starwright.schema import TableSpec
 from starwright.session import scratch_folder
-from starwright.sources.extracts import read_table
 from starwright.sources.history import current_sources, previous_sources
-from starwright.sources.tables import INSPECTORS, POLLUTERS, PRODUCTS, STORE_CUSTOMERS, TERRITORIES
-
-
-def _per_table(specs: Iterable[TableSpec], check: Callable[[TableSpec], DataFrame]) -> DataFrame:
-    return stack(check(spec).select(F.lit(spec.name).alias("table_name"), "*") for spec in specs)
+from starwright.sources.tables import POLLUTERS, PRODUCTS, STORE_CUSTOMERS, TERRITORIES
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values in each source column that the facts need."""
-
-    def count_nulls(spec: TableSpec) -> DataFrame:
-        return checks.null_counts(read_table(spark, folder, spec), rules.NEEDED_COLUMNS[spec])
-
-    return _per_table(rules.NEEDED_COLUMNS, count_nulls).withColumn("passed", F.col("null_rows") == 0)
+    return source_checks.null_counts(current_sources(spark, folder))
 
 
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Null and repeated values of the dimensions' candidate business keys, within each extract."""
-
-    def find_problems(spec: TableSpec) -> DataFrame:
-        value = comparable(F.col(rules.CANDIDATE_KEYS[spec]).cast("string"))
-        keys = read_table(spark, folder, spec).select("extract_no", value.alias("key_value"))
-        return checks.key_problems(keys, ["extract_no", "key_value"])
-
-    return _per_table(rules.CANDIDATE_KEYS, find_problems)
+    """Null and repeated values of the dimensions' candidate business keys."""
+    return source_checks.key_problems(current_sources(spark, folder))
 
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """Ids in the transaction tables that point at no current row."""
-    sources = current_sources(spark, folder)
-
-    def ids_of(parent: TableSpec | str) -> DataFrame:
-        return sources.code_list(parent).select(f"{parent}_id") if isinstance(parent, str) else sources.ids(parent)
-
-    def find_orphans(spec: TableSpec) -> DataFrame:
-        parents = {column: ids_of(parent) for column, parent in rules.FOREIGN_KEYS[spec].items()}
-        return checks.orphans(sources.table(spec), parents)
-
-    return _per_table(rules.FOREIGN_KEYS, find_orphans)
+    return source_checks.orphaned_ids(current_sources(spark, folder))
 
 
 def check_domain(spark: SparkSession, folder: str) -> DataFrame:
-    """Inspectors, of any extract, whose specialty is not an allowed one."""
-    return checks.outside_domain(read_table(spark, folder, INSPECTORS), "specialty", rules.SPECIALTIES)
+    """Inspectors whose specialty is not an allowed one."""
+    return source_checks.unlisted_specialties(current_sources(spark, folder))
 
 
 def check_fits_type(spark: SparkSession, folder: str) -> DataFrame:
-    """Source text that is longer than the warehouse column that it feeds."""
-
-    def find_overlong(spec: TableSpec) -> DataFrame:
-        row = [F.col(spec.id_column).alias("row_id"), "extract_no"]
-        return checks.overlong_text(read_table(spark, folder, spec), rules.TEXT_LIMITS[spec], row)
-
-    return (
-        _per_table(rules.TEXT_LIMITS, find_overlong)
-        .select("table_name", "column_name", "row_id", "extract_no", "actual_length", "max_length")
-        .distinct()
-    )
+    """Source text that is too long for its warehouse column."""
+    return source_checks.overlong_texts(current_sources(spark, folder))
 
 
 def check_fits_range(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction ids and amounts that 32-bit id columns or money columns could not hold."""
-
-    def find_misfits(spec: TableSpec) -> DataFrame:
-        row = [F.col(spec.id_column).alias("row_id")]
-        return checks.out_of_range(read_table(spark, folder, spec), rules.NARROW_TYPES[spec], row)
-
-    return _per_table(rules.NARROW_TYPES, find_misfits)
+    return source_checks.oversized_numbers(current_sources(spark, folder))
 
 
 def merge_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +52,7 @@ def merge_preview(spark: SparkSession, folder: str) -> DataFrame:
     def preview(spec: TableSpec) -> DataFrame:
         return preview_upsert(previous.table(spec).distinct(), current.table(spec).distinct(), [spec.id_column])
 
-    return _per_table((STORE_CUSTOMERS, PRODUCTS, TERRITORIES, POLLUTERS), preview)
+    return source_checks.per_table((STORE_CUSTOMERS, PRODUCTS, TERRITORIES, POLLUTERS), preview)
 
 
 def customer_change_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,6 +56,10 @@ class Sources:
             return rows.where(F.col(RECORDED_AT.name) < timestamp_literal(self.recorded_before))
         return rows
 
+    def all_extracts(self, spec: TableSpec) -> DataFrame:
+        """A master table's rows of every extract, with their ``extract_no``."""
+        return read_table(self.spark, self.folder, spec)
+
     def ids(self, spec: TableSpec) -> DataFrame:
         """The id column of a table, for tests of existence."""
         return self.table(spec).select(spec.id_column)

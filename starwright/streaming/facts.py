@@ -25,7 +25,7 @@ from starwright.sources.tables import ORDER_HEADERS, ORDER_LINES
 from starwright.streaming.batches import batch_note, follow, has_batch, remember_batch
 from starwright.warehouse import writes
 from starwright.warehouse.links import with_dimension_keys
-from starwright.warehouse.loads import stamp
+from starwright.warehouse.loads import insert_missing, stamp
 from starwright.warehouse.namespace import Warehouse
 from starwright.warehouse.table import Table
 
@@ -46,12 +46,17 @@ WAITING_LINES = replace(ORDER_LINES, name="Stream_WaitingLines")
 
 
 def start_sales(lines: DataFrame, warehouse: Warehouse, sources: Sources, every: str | None = None) -> StreamingQuery:
-    """Keep :data:`LIVE_SALES` current from a stream of order lines, against the stored dimensions."""
+    """Keep :data:`LIVE_SALES` current from a stream of order lines.
+
+    A line is judged once, when it arrives. It is left out unless ``sources`` holds its header by then, and the
+    stored dimensions its territory, product and day.
+    """
     fact = warehouse.table(LIVE_SALES, create=True)
     return follow(lines, fact, partial(add_sales_batch, warehouse, sources), every)
 
 
 def add_sales_batch(warehouse: Warehouse, sources: Sources, lines: DataFrame, batch_no: int) -> None:
+    """Add a batch's lines to the stored sums, unless they are in there already."""
     fact = warehouse.table(LIVE_SALES, create=True)
     if not has_batch(fact, batch_no):
         _add_totals(fact, sales.listed_totals(sources, sources.table(ORDER_HEADERS), lines), batch_no)
@@ -100,7 +105,7 @@ def add_shipments_batch(
 
 def _extend_ship_calendar(calendar: Table, headers: DataFrame) -> None:
     days = calendar.read().select("date_value").union(headers.select(day_of("ship_date")))
-    writes.replace(calendar, daily_calendar(days, "date_value", key=calendar.spec.primary_key))
+    insert_missing(calendar, daily_calendar(days, "date_value", key=calendar.spec.primary_key), utc_now())
 
 
 def _add_totals(fact: Table, totals: DataFrame, batch_no: int) -> None:

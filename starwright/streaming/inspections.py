@@ -49,6 +49,7 @@ def start_monthly_report(
 
 
 def add_proceedings_batch(warehouse: Warehouse, sources: Sources, proceedings: DataFrame, batch_no: int) -> None:
+    """Store a batch's citations, then recompute the groups that they belong to."""
     seen, report = (warehouse.table(spec, create=True) for spec in (SEEN_CITATIONS, LIVE_MONTHLY_REPORT))
     if has_batch(report, batch_no):
         return

@@ -55,7 +55,7 @@ def replace_partitions(table: Table, rows: DataFrame, partitions: Collection[Any
     return _write(table, rows, [folder for folder in table.folders if folder not in replaced], notes)
 
 
-def _write(table: Table, rows: DataFrame, kept_folders: Sequence[str], notes: Notes | None) -> int:
+def _write(table: Table, rows: DataFrame, kept_folders: list[str], notes: Notes | None) -> int:
     spec = table.spec
     if AFFECTED not in rows.columns:
         rows = rows.withColumn(AFFECTED, F.lit(True))
@@ -71,7 +71,8 @@ def _write(table: Table, rows: DataFrame, kept_folders: Sequence[str], notes: No
         spec.before_publish(table.read_folders(folders))
     if spec.surrogate_key and folders:
         notes = {**(notes or {}), LAST_KEY: max(figures[LAST_KEY], table.notes.get(LAST_KEY, 0))}
-    table.publish([*kept_folders, *folders], notes)
+    if folders or notes or kept_folders != table.folders:
+        table.publish([*kept_folders, *folders], notes)
     return figures["affected"]
 
 

@@ -5,7 +5,8 @@ import shutil
 from pathlib import Path
 
 from starwright.cli import main
-from tests.building import product, shop
+from tests.building import line, product, shop
+from tests.comparing import rows_of
 
 
 def test_refresh_then_query_then_list_what_is_unused(spark, root, sources_of, capsys):
@@ -36,3 +37,11 @@ def test_rejected_load_gives_a_failing_exit_status(spark, root, sources_of, caps
     arguments = ["refresh", "--root", root, "--sources", folder, "--extract", "2", "--star", "sales"]
     assert main([*arguments, "--enforce-text-limits"], spark) == 1
     assert "text too long in size" in capsys.readouterr().err
+
+
+def test_check_stores_and_counts_its_findings(spark, root, sources_of, capsys):
+    folder = sources_of(**shop(order_lines=[line(1, 404), line(1, 404, discount=None)])).folder
+    assert main(["check", "--sources", folder, "--extract", "2", "--findings", root], spark) == 0
+    counts = json.loads(capsys.readouterr().out)
+    assert {name: count for name, count in counts.items() if count} == {"columns_with_nulls": 1, "orphaned_ids": 1}
+    assert rows_of(spark.read.parquet(f"{root}/orphaned_ids")) == [("order_lines", "product_id", 404, 2)]

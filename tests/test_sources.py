@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import datetime
 from decimal import Decimal
@@ -13,13 +14,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from starwright.cli import main
 from starwright.schema import ID, TIMESTAMP, Field, TableSpec, text
 from starwright.session import shared_folder
 from starwright.sources.database import Database, land_tables
-from starwright.sources.extracts import read_table
+from starwright.sources.extracts import Sources, read_table
 from starwright.sources.files import CsvLanding, read_json
 from starwright.sources.snapshot import Snapshot
-from starwright.sources.tables import ORDER_LINES
+from starwright.sources.tables import INSPECTORS, ORDER_LINES
 from tests.building import FIRST_LOAD, frame
 from tests.comparing import rows_of
 
@@ -85,12 +87,12 @@ def test_unfit_csv_records_are_quarantined_with_their_text(spark, tmp_path, root
 
 @pytest.fixture
 def database_of(spark, tmp_path):
-    """Put notes into the in-memory Derby that ships with Spark. It runs inside the session's JVM and opens no port."""
+    """Put rows into the in-memory Derby that ships with Spark. It runs inside the session's JVM and opens no port."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
 
-    def build(notes) -> Database:
+    def build(rows, spec: TableSpec = NOTES) -> Database:
         url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
-        notes.write.jdbc(url, NOTES.name)
+        rows.write.jdbc(url, spec.name)
         return Database(spark, url, connections=4, name_quote='"')
 
     return build
@@ -105,6 +107,14 @@ def test_database_slices_are_even_despite_stray_ids(spark, database_of):
     assert len(sizes) == 4 and max(sizes) < 300
 
 
+def test_land_command_makes_a_source_folder(spark, database_of, tmp_path, root):
+    inspectors = frame(spark, INSPECTORS.ddl, (1, 2, "air"))
+    description = tmp_path / "database.json"
+    description.write_text(json.dumps({"url": database_of(inspectors, INSPECTORS).url, "name_quote": '"'}))
+    assert main(["land", "--database", str(description), "--sources", root, "--table", "inspectors"], spark) == 0
+    assert rows_of(Sources(spark, root, extract_no=2).table(INSPECTORS)) == [(1, "air")]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "é\n'", "2024-03-01 23:59:59.999999"), (1, "", None), (1, None, None)]])
 def test_landed_tables_equal_the_database(spark, database_of, root, rows):
     notes = frame(spark, NOTES.ddl, *rows)

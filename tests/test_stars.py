@@ -279,12 +279,15 @@ def test_price_history_refuses_an_older_extract(spark, root, sources_of):
         Run(warehouse, sources, FIRST_LOAD).load(catalogue.PRICE_HISTORY_LOAD)
 
 
-def test_export_has_a_folder_per_year_and_replaces_the_last_one(root, sources_of):
+def test_export_has_a_folder_per_year_and_replaces_the_last_one(spark, root, sources_of):
     def export(*years: int) -> Table:
         headers = [header(year, order_date=datetime(year, 7, 1)) for year in years]
-        return export_sales(sources_of(**shop(order_headers=headers, order_lines=[line(year) for year in years])), root)
-
-    export(2022, 2023)
-    table = export(2023, 2024)
-    assert [Path(folder).name for folder in table.folders] == ["year=2023", "year=2024"]
-    assert rows_of(table.read(), "year", "quarter", "total_quantity") == [(2023, 3, 1), (2024, 3, 1)]
+        sources = sources_of(**shop(order_headers=headers, order_lines=[line(year) for year in years]))
+        return export_sales(sources, root, view="wide_sales")
+
+    for years in ((), (2022, 2023), (2023, 2024)):
+        table = export(*years)
+        assert [Path(folder).name for folder in table.folders] == [f"year={year}" for year in years]
+        for exported in (table.read(), spark.table("wide_sales")):
+            assert dict(exported.dtypes) == table.spec.types
+            assert rows_of(exported, "year", "quarter", "total_quantity") == [(year, 3, 1) for year in years]

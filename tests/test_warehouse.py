@@ -80,7 +80,8 @@ def test_insert_only_load_leaves_stored_files_alone(spark, warehouse):
     loads.insert_missing(table, paints(spark, (10, "red")), FIRST_LOAD)
     first_files = set(table.read().inputFiles())
     assert loads.insert_missing(table, paints(spark, (10, "pink"), (5, "green")), SECOND_LOAD) == 1
-    assert loads.insert_missing(table, paints(spark, (5, "lime")), SECOND_LOAD) == 0
+    version = table.version
+    assert loads.insert_missing(table, paints(spark, (5, "lime")), SECOND_LOAD) == 0 and table.version == version
     assert loads.insert_values(table, [{"id": -1}], SECOND_LOAD) == 1
     assert first_files < set(table.read().inputFiles())
     assert rows_of(table.read(), "skey", "id", "colour") == [(1, 10, "red"), (2, 5, "green"), (3, -1, None)]
