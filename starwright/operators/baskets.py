@@ -71,6 +71,5 @@ def frequent_sets(contents: DataFrame, min_baskets: int, min_share: Fraction) ->
     baskets = checkpoint(gathered.select("items"))
     # The miner multiplies the share by the number of baskets and takes the ceiling, so aim half a basket low.
     share = (needed - 0.5) / max(baskets.count(), needed)
-    partitions = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    model = FPGrowth(itemsCol="items", minSupport=share, numPartitions=partitions).fit(baskets)
+    model = FPGrowth(itemsCol="items", minSupport=share).fit(baskets)
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("baskets"))

@@ -47,17 +47,16 @@ def key_problems(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """The non-null ids that point nowhere: ``column_name``, ``missing_id`` and ``row_count``.
 
-    ``parents`` maps each referring column to a one-column frame of the ids that exist. The table is
-    scanned once and counted by id before the join, so a hot id is looked up only once.
+    ``parents`` maps each referring column to a one-column frame of the ids that exist. Each column is
+    read on its own and counted by id before the join, so a hot id is looked up only once.
     """
-    used = (
-        rows.unpivot([], list(parents), "column_name", "missing_id")
-        .where(F.col("missing_id").isNotNull())
-        .groupBy("column_name", "missing_id")
-        .agg(F.count("*").alias("row_count"))
-    )
-    known = stack(ids.toDF("missing_id").withColumn("column_name", F.lit(name)) for name, ids in parents.items())
-    return used.join(known, ["column_name", "missing_id"], "left_anti")
+
+    def missing_from(column: str) -> DataFrame:
+        by_id = rows.where(F.isnotnull(column)).groupBy(F.col(column).alias("missing_id"))
+        used, known = by_id.agg(F.count("*").alias("row_count")), parents[column].toDF("missing_id")
+        return used.join(known, "missing_id", "left_anti").select(F.lit(column).alias("column_name"), "*")
+
+    return stack(map(missing_from, parents))
 
 
 def outside_domain(rows: DataFrame, column: str, allowed: Iterable[str]) -> DataFrame:

@@ -39,10 +39,15 @@ LOAD_TIME = Field("etl_load_time", TIMESTAMP)
 
 @dataclass(frozen=True)
 class Partition:
-    """One folder per value of a never-null SQL ``expression``, which defaults to the column ``name``."""
+    """One folder per value of a never-null SQL ``expression``, which defaults to the column ``name``.
+
+    With ``gather``, a write first shuffles each folder's rows together, so that it makes few and large files.
+    That is not worth it where nearly all rows go to one folder.
+    """
 
     name: str
     expression: str | None = None
+    gather: bool = True
 
     @property
     def sql(self) -> str:

@@ -33,7 +33,7 @@ class CsvLanding:
         self._spec = spec
         optional = (Field(field.name, field.type) for field in spec.fields)
         notes = map(text, ("source_file", "raw_text", "problem", "verdict"))
-        self._stored_spec = TableSpec(spec.name, (*optional, *notes), partition=Partition("verdict"))
+        self._stored_spec = TableSpec(spec.name, (*optional, *notes), partition=Partition("verdict", gather=False))
 
     def land(self, inbox: str) -> None:
         """Land the files of ``inbox`` that have not been landed before."""

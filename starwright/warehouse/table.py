@@ -76,11 +76,12 @@ class Table:
         return [value for (value,) in rows.selectExpr(self.spec.partition.sql).distinct().collect()]
 
     def cluster(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into well-sized files; Spark splits a partition that is too large."""
+        """Add the partition column, and gather rows by it. Spark splits a partition that is too large for a task."""
         partition = self.spec.partition
         if not partition:
             return rows
-        return rows.withColumn(partition.name, F.expr(partition.sql)).hint("rebalance", partition.name)
+        rows = rows.withColumn(partition.name, F.expr(partition.sql))
+        return rows.hint("rebalance", partition.name) if partition.gather else rows
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write clustered rows where no reader sees them yet, and return the new folders."""

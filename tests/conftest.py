@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from starwright.session import build_session, session_setting
 from starwright.sources.extracts import Sources
+from tests.awkward import awkward_tables
 from tests.building import write_sources
 
 
@@ -67,6 +68,16 @@ def large_folder() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_sources(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_sources(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def root(tmp_path: Path) -> str:
     """A place for warehouses that does not exist yet."""

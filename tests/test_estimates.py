@@ -5,22 +5,29 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from decimal import Decimal
 
+import pytest
+
 from starwright.reports import queries
 from starwright.reports.estimates import QUANTILES, hot_keys, order_value_quantiles
 from starwright.sources.tables import ORDER_HEADERS
-from tests.building import frame, header, records_frame
+from tests.building import frame, header, line, records_frame
 from tests.comparing import rows_of, sql_rows
 
 
-def test_buyers_are_within_five_percent(spark, large_folder):
+@pytest.fixture(params=["large_folder", "awkward_folder", "empty_folder"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def test_buyers_are_within_five_percent(spark, folder):
     exact = sql_rows(
-        large_folder,
+        folder,
         """SELECT territory_id, period, count(DISTINCT customer_id)
            FROM (SELECT *, unnest([strftime(order_date, '%Y-%m'), strftime(order_date, '%Y'), 'all']) AS period
                  FROM order_headers)
            WHERE customer_id IS NOT NULL AND territory_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL""",
     )
-    estimated = rows_of(queries.approx_distinct_buyers(spark, large_folder))
+    estimated = rows_of(queries.approx_distinct_buyers(spark, folder))
     for (*group, estimate), (*expected_group, buyers) in zip(estimated, exact, strict=True):
         assert group == expected_group
         assert abs(estimate - buyers) <= max(2, 0.05 * buyers)
@@ -43,6 +50,14 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, large_folder):
             assert bisect_left(values, estimate) <= (share + 0.005) * orders
 
 
+def test_order_values_include_repeats_and_returns_but_not_incomplete_orders(spark, sources_of):
+    headers = [header(1), header(2), header(3), header(4), header(5, territory_id=None), header(6, order_date=None)]
+    amounts = [(1, "2.000001"), (1, "2.000001"), (2, "-3"), (3, "9"), (5, "99"), (6, "99"), (404, "99")]
+    sources = sources_of(order_headers=headers, order_lines=[line(order, line_total=total) for order, total in amounts])
+    quantiles = queries.approx_order_value_quantiles(spark, sources.folder)
+    assert rows_of(quantiles) == [(1, 2024, 3, Decimal("4.000002"), 9, 9)]
+
+
 def test_quantiles_of_one_order_keep_all_its_digits(spark):
     value = Decimal("123456789012345.678901")
     values = frame(spark, "order_id bigint, order_value decimal(38,6)", (1, value))
@@ -50,11 +65,11 @@ def test_quantiles_of_one_order_keep_all_its_digits(spark):
     assert rows_of(quantiles) == [(1, 2024, 1, value, value, value)]
 
 
-def test_hot_keys_of_the_transaction_tables(spark, large_folder):
-    found = {(column, key): rows for column, key, rows in rows_of(queries.approx_hot_keys(spark, large_folder))}
+def test_hot_keys_of_the_transaction_tables(spark, folder):
+    found = {(column, key): rows for column, key, rows in rows_of(queries.approx_hot_keys(spark, folder))}
     for spec, column in queries.JOIN_KEYS:
         exact = f"SELECT {column}, count(*) FROM {spec.name} WHERE {column} IS NOT NULL GROUP BY ALL"
-        counts = sql_rows(large_folder, exact)
+        counts = sql_rows(folder, exact)
         total = sum(count for _, count in counts)
         for key, count in counts:
             if (estimate := found.pop((column, key), None)) is None:

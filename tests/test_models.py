@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime, timedelta
 from itertools import islice
 
 import numpy as np
@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from starwright.models import queries
 from starwright.models.effects import SCORE, fit_effects
 from starwright.models.forecast import forecast_orders
-from starwright.models.recommendations import recommend
+from starwright.models.recommendations import purchases_before, recommend
 from starwright.models.segments import segment_customers
 from starwright.models.ship_delay import predict_lead_times
 from starwright.models.violation_risk import predict_risk
 from starwright.sources.history import PREVIOUS_EXTRACT_TIME as CUTOFF
 from starwright.sources.history import current_sources
-from starwright.sources.tables import ORDER_HEADERS, PROCEEDING_VIOLATIONS, PROCEEDINGS, TERRITORIES
-from tests.building import frame, header, records_frame
+from starwright.sources.tables import ORDER_HEADERS, ORDER_LINES, PROCEEDING_VIOLATIONS, PROCEEDINGS, TERRITORIES
+from tests.building import cites, frame, header, line, proceeding, records_frame
 from tests.comparing import rows_of, sql_rows
 
 PURCHASES = """
@@ -52,6 +52,20 @@ def test_lead_times_beat_the_overall_median(spark, medium_folder):
     assert error <= 0.7 * baseline
 
 
+def test_lead_times_add_method_and_territory_despite_outliers(spark, sources_of):
+    placed = datetime(2024, 3, 4)
+    outliers = [(1, 1, 300), (1, 1, -9)]
+    known = [(method, place, 3 * method + place) for method in (1, 2) for place in (1, 2)] * 30 + outliers
+    past = [
+        header(number, ship_method_id=method, territory_id=place, order_date=placed, ship_date=placed + timedelta(days))
+        for number, (method, place, days) in enumerate(known)
+    ]
+    new = {"order_date": CUTOFF, "ship_date": None}
+    later = [header(-1, **new), header(-2, ship_method_id=2, territory_id=2, customer_id=None, **new)]
+    sources = sources_of(order_headers=[*past, *later, header(-3, order_date=None)])
+    assert rows_of(queries.ship_delay_model(spark, sources.folder)) == [(-2, None, 8.0), (-1, None, 4.0)]
+
+
 def test_lead_time_predictions_ignore_the_ship_dates_they_predict(spark, small_folder):
     headers = current_sources(spark, small_folder).table(ORDER_HEADERS)
     unshipped = headers.withColumn("ship_date", F.when(F.col("order_date") < "2025-06-01", F.col("ship_date")))
@@ -78,6 +92,16 @@ def test_risk_ranks_cited_inspections_higher(spark, large_folder):
     assert area_under_curve >= 0.7
 
 
+def test_unseen_polluter_lies_between_a_clean_one_and_an_offender(spark, sources_of):
+    past = [proceeding(number, polluter_id=1 if number < 10 else 2) for number in range(20)]
+    later = [proceeding(100 + polluter, polluter_id=polluter, held_at=CUTOFF) for polluter in (1, 2, 3)]
+    links = [link for number in range(10) for link in cites(number, 1, 1)] + cites(15, None) + cites(102, None)
+    sources = sources_of(proceedings=[*past, *later, proceeding(99, held_at=None)], proceeding_violations=links)
+    offender, clean, unseen = rows_of(queries.violation_risk_model(spark, sources.folder))
+    assert clean[:2] == (102, False)
+    assert 0 < clean[2] < unseen[2] < offender[2] < 1
+
+
 def test_risk_ignores_the_citations_it_predicts(spark, small_folder):
     sources = current_sources(spark, small_folder)
     proceedings, links = sources.table(PROCEEDINGS), sources.table(PROCEEDING_VIOLATIONS)
@@ -103,6 +127,15 @@ def test_forecast_beats_the_yearly_mean(spark, large_folder):
     assert error <= 0.75 * baseline
 
 
+def test_forecast_learns_a_weekly_rhythm(spark, sources_of):
+    mondays = [datetime(2025, 5, 26) - timedelta(weeks=week) for week in range(70)] * 7
+    headers = [header(number, order_date=day) for number, day in enumerate([*mondays, None])]
+    sources = sources_of(order_headers=headers, territories=[{"territory_id": 1}])
+    days = rows_of(queries.order_forecast(spark, sources.folder), "date_value", "forecast")
+    assert len(days) == 28
+    assert all(orders == pytest.approx(7 if day.weekday() == 0 else 0, abs=0.1) for day, orders in days)
+
+
 def test_forecast_ignores_later_orders(spark, small_folder):
     sources = current_sources(spark, small_folder)
     headers, territories = sources.table(ORDER_HEADERS), sources.table(TERRITORIES)
@@ -166,9 +199,42 @@ def test_recommendations_beat_best_sellers(spark, large_folder):
     assert hits >= 1.2 * baseline_hits
 
 
+def test_customer_is_offered_what_those_of_the_same_taste_bought(spark, sources_of):
+    def missing_product(customer: int) -> int:
+        return 100 * (customer // 15) + customer % 5
+
+    customers = range(25)
+    lines = [
+        line(customer, product)
+        for customer in customers
+        for product in range(100 * (customer // 15), 100 * (customer // 15) + 5)
+        if product != missing_product(customer)
+    ]
+    not_purchases = [line(0, missing_product(0), quantity=-1), line(404, 999), line(50, 999)]
+    headers = [*(header(customer, customer_id=customer) for customer in customers), header(50, order_date=CUTOFF)]
+    sources = sources_of(order_headers=headers, order_lines=lines * 2 + not_purchases)
+    purchases = purchases_before(sources.table(ORDER_HEADERS), sources.table(ORDER_LINES), CUTOFF)
+    suggested = rows_of(recommend(purchases, count=1, tastes=6))
+    assert suggested == [(customer, 1, missing_product(customer)) for customer in customers]
+
+
 def test_recommendations_run_out_only_with_the_catalogue(spark):
     everything, nearly_all = [(1, product) for product in range(1500)], [(2, product) for product in range(1497)]
     purchases = frame(spark, "customer_id bigint, product_id bigint", *everything, *nearly_all, (3, 0))
     suggested = rows_of(recommend(purchases, tastes=3), "customer_id", "product_id")
     assert Counter(customer for customer, _ in suggested) == {2: 3, 3: 10}
     assert suggested[:3] == [(2, 1497), (2, 1498), (2, 1499)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.customer_segments,
+        queries.order_forecast,
+        queries.product_recommendations,
+        queries.ship_delay_model,
+        queries.violation_risk_model,
+    ],
+)
+def test_empty_tables_give_no_rows(spark, empty_folder, query):
+    assert rows_of(query(spark, empty_folder)) == []

@@ -16,8 +16,6 @@ from starwright.recipes import joins, maintenance, rows, totals, values
 from starwright.recipes import sql as recipe_sql
 from starwright.reports import queries as report_queries
 from starwright.reports import sql as report_sql
-from tests.awkward import awkward_tables
-from tests.building import write_sources
 from tests.comparing import assert_matches_sql, rows_of, sql_rows
 
 EXPECTED = {
@@ -156,13 +154,9 @@ CASES = [*product(EXPECTED, ["small"]), *product(INTRICATE, ["awkward", "empty"]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, small_folder, tmp_path_factory):
+def comparisons(request, spark, small_folder, awkward_folder, empty_folder):
     """The selected comparisons, run a few at a time, since on such small tables each leaves most cores idle."""
-    folders = {
-        "small": small_folder,
-        "awkward": write_sources(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
-        "empty": write_sources(tmp_path_factory.mktemp("empty")),
-    }
+    folders = {"small": small_folder, "awkward": awkward_folder, "empty": empty_folder}
 
     def compare(query, tables: str) -> None:
         assert_matches_sql(query(spark, folders[tables]), folders[tables], EXPECTED[query])
@@ -178,15 +172,15 @@ def test_query_equals_its_sql(comparisons, query, tables):
     comparisons[query, tables].result()
 
 
-def test_run_log_counts_source_rows_and_orders_its_loads(spark, small_folder):
-    log = plan_queries.run_log(spark, small_folder)
-    assert_matches_sql(log.drop("start_time", "end_time"), small_folder, plan_sql.SHIPMENT_LOAD_COUNTS)
+def test_run_log_counts_source_rows_and_orders_its_loads(spark, awkward_folder):
+    log = plan_queries.run_log(spark, awkward_folder)
+    assert_matches_sql(log.drop("start_time", "end_time"), awkward_folder, plan_sql.SHIPMENT_LOAD_COUNTS)
     loads = log.collect()
     fact_starts = {load.run_no: load.start_time for load in loads if load.table_name == "Fact_Shipments"}
     assert all(load.start_time <= load.end_time for load in loads)
     assert all(load.end_time <= fact_starts[load.run_no] for load in loads if load.table_name.startswith("Dim_"))
 
 
-def test_preview_returns_ten_source_rows(spark, small_folder):
-    preview = Counter(rows_of(rows.limit_rows(spark, small_folder)))
-    assert preview.total() == 10 and preview <= Counter(sql_rows(small_folder, recipe_sql.ALL_LINES))
+def test_preview_returns_ten_source_rows(spark, awkward_folder):
+    preview = Counter(rows_of(rows.limit_rows(spark, awkward_folder)))
+    assert preview.total() == 10 and preview <= Counter(sql_rows(awkward_folder, recipe_sql.ALL_LINES))
