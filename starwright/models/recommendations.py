@@ -30,7 +30,10 @@ def purchases_before(headers: DataFrame, lines: DataFrame, cutoff: datetime) ->
 
 
 def recommend(purchases: DataFrame, count: int = 10, tastes: int = 24, passes: int = 2) -> DataFrame:
-    """``count`` new products for each customer, best first by ``list_rank``; fewer only if products run out."""
+    """``count`` new products for each customer, best first by ``list_rank``; fewer only if products run out.
+
+    ``passes``, at least one, is how often customers are reassigned to the taste that fits them best.
+    """
     purchases = checkpoint(purchases)
     members = _buyers_of_best_sellers(purchases, tastes)
     for _ in range(passes):

@@ -1,4 +1,4 @@
-"""Work within groups, any of which may hold a large share of all rows."""
+"""Joins and groupings on keys, any of which may hold a large share of all rows."""
 
 from __future__ import annotations
 
@@ -38,6 +38,16 @@ def having_match(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     return rows.join(others.select(*key).distinct().hint("rebalance"), list(key), "left_semi")
 
 
+def within_range_of(rows: DataFrame, column: str) -> Column:
+    """The condition that ``column`` lies between its lowest and highest value in ``rows``.
+
+    Put on the other side of a join, it changes no result. But ids grow with time, so when ``rows`` are recent,
+    Parquet can skip most of a large table by its statistics.
+    """
+    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(lowest, highest)
+
+
 def top_per_group(
     rows: DataFrame, key: Sequence[str], order_by: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import date_key, year_and_quarter
 from starwright.functions.numbers import is_one_of
+from starwright.operators.groups import within_range_of
 from starwright.operators.merge import stack, upsert
 from starwright.plans.runs import Run, Star, Timeline
 from starwright.schema import TIMESTAMP, TableSpec
@@ -48,7 +49,7 @@ def update(star: Star, sources: Sources, root: str, load_time: datetime) -> list
         days = checkpoint(_touched_days(sources, timeline, read_through))
         periods.extend(sorted({day.period for day in days.collect()}))
         partitions = fact.partitions_of(with_dimension_keys(fact, days, only=[timeline.calendar]))
-        rows = star.fact.rows(sources.narrowed(timeline.table, is_one_of(timeline.period, periods)), fact)
+        rows = star.fact.rows(_sources_of(periods, sources, timeline) if read_through else sources, fact)
         merged = upsert(fact.read(partitions), rows, fact.spec.key, stamp(fact, load_time))
         return writes.replace_partitions(fact, merged, partitions, {READ_THROUGH: latest})
 
@@ -78,3 +79,11 @@ def _touched_days(sources: Sources, timeline: Timeline, read_through: str | None
     calendar_keys = [date_key(timeline.column).alias("date_key"), *year_and_quarter(timeline.column)]
     dated = touched.where(F.isnotnull(timeline.column))
     return dated.select(F.expr(timeline.period).alias("period"), *calendar_keys).distinct()
+
+
+def _sources_of(periods: list[int], sources: Sources, timeline: Timeline) -> Sources:
+    """The sources without the rows that cannot fall in ``periods``."""
+    sources = sources.narrowed(timeline.table, is_one_of(timeline.period, periods))
+    if not timeline.detail:
+        return sources
+    return sources.narrowed(timeline.detail, within_range_of(sources.table(timeline.table), timeline.table.id_column))

@@ -43,6 +43,7 @@ class CsvLanding:
         follow(lines, self._table(), self._land_batch).awaitTermination()
 
     def accepted(self) -> DataFrame:
+        """The landed rows, with the declared columns and types."""
         return self._table().read([ACCEPTED]).select(*self._spec.columns)
 
     def rejected(self) -> DataFrame:

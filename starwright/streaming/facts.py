@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starwright.functions.dates import day_of, utc_now
 from starwright.operators.calendars import daily_calendar
+from starwright.operators.groups import within_range_of
 from starwright.plans import sales, shipments
 from starwright.plans.sales_tables import DIM_SHIP_DATE, FACT_SALES, FACT_SHIPMENTS
 from starwright.schema import EXACT_AMOUNT, ID, LOAD_TIME, Field, TableSpec, required
@@ -59,7 +60,8 @@ def add_sales_batch(warehouse: Warehouse, sources: Sources, lines: DataFrame, ba
     """Add a batch's lines to the stored sums, unless they are in there already."""
     fact = warehouse.table(LIVE_SALES, create=True)
     if not has_batch(fact, batch_no):
-        _add_totals(fact, sales.listed_totals(sources, sources.table(ORDER_HEADERS), lines), batch_no)
+        headers = sources.table(ORDER_HEADERS).where(within_range_of(lines, "order_id"))
+        _add_totals(fact, sales.listed_totals(sources, headers, lines), batch_no)
 
 
 def start_shipments(
@@ -96,8 +98,10 @@ def add_shipments_batch(
     remember_batch(orders, seen, batch_no)
 
     candidates = waiting.read().unionByName(lines)
-    # The growing table of orders is scanned once, for just the orders that these lines name.
-    with Snapshot(orders.read().join(candidates.select("order_id").distinct(), "order_id", "left_semi")) as arrived:
+    # The growing table of orders is read once. A waiting line can only be matched by a new header.
+    new_ids = headers.select("order_id").union(lines.select("order_id"))
+    nearby = orders.read().where(within_range_of(new_ids, "order_id"))
+    with Snapshot(nearby.join(candidates.select("order_id").distinct(), "order_id", "left_semi")) as arrived:
         if not has_batch(fact, batch_no):
             _add_totals(fact, shipments.shipment_totals(sources, arrived.dropna(), candidates), batch_no)
         writes.replace(waiting, candidates.join(arrived, "order_id", "left_anti"), batch_note(batch_no))

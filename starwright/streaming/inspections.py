@@ -11,13 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starwright.operators.groups import having_match
+from starwright.operators.groups import having_match, within_range_of
 from starwright.operators.merge import upsert
 from starwright.plans.inspections import MEASURES
 from starwright.reports.inspections import MONTHLY_GRAIN, monthly_citations, monthly_report
 from starwright.schema import ID, Field, Partition, TableSpec, required
 from starwright.sources.extracts import Sources
 from starwright.sources.snapshot import Snapshot
+from starwright.sources.tables import PROCEEDING_VIOLATIONS
 from starwright.streaming.batches import batch_note, follow, has_batch, remember_batch
 from starwright.warehouse import writes
 from starwright.warehouse.namespace import Warehouse
@@ -53,6 +54,7 @@ def add_proceedings_batch(warehouse: Warehouse, sources: Sources, proceedings: D
     seen, report = (warehouse.table(spec, create=True) for spec in (SEEN_CITATIONS, LIVE_MONTHLY_REPORT))
     if has_batch(report, batch_no):
         return
+    sources = sources.narrowed(PROCEEDING_VIOLATIONS, within_range_of(proceedings, "proceeding_id"))
     with Snapshot(SEEN_CITATIONS.conform(monthly_citations(sources, proceedings))) as cited:
         remember_batch(seen, cited, batch_no)
         quarters = seen.partitions_of(cited)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.groups import having_match, with_group_totals
+from starwright.operators.groups import having_match, with_group_totals, within_range_of
 from starwright.operators.ordering import number_rows
 from starwright.plans import retail, sales
 from starwright.plans.runs import Run
@@ -16,6 +16,7 @@ from starwright.plans.stars import ALL_STARS
 from starwright.reports import queries
 from starwright.session import session_setting
 from starwright.sources.history import current_sources, previous_sources
+from starwright.sources.tables import ORDER_HEADERS
 from starwright.warehouse.namespace import Warehouse
 from tests.building import FIRST_LOAD
 
@@ -91,5 +92,12 @@ def test_sales_read_only_the_columns_and_rows_that_they_need(spark, small_folder
     assert not re.findall("ReadSchema.*(discount|list_price|ship_date|product_name)", plan)
 
 
+def test_range_of_a_batch_reaches_the_scan_of_the_other_table(spark, small_folder, plan_of):
+    headers, batch = current_sources(spark, small_folder).table(ORDER_HEADERS), spark.range(5, 9).toDF("order_id")
+    plan = plan_of(headers.where(within_range_of(batch, "order_id")))
+    assert "GreaterThanOrEqual(order_id,5), LessThanOrEqual(order_id,8)" in plan
+    assert headers.where(within_range_of(batch.limit(0), "order_id")).isEmpty()
+
+
 def test_best_sellers_are_trimmed_before_they_are_shuffled(spark, small_folder, plan_of):
     assert "row_number(), 10, Partial" in plan_of(queries.top_products(spark, small_folder))
