@@ -7,7 +7,8 @@ picks those up.
 
 from __future__ import annotations
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,23 +37,27 @@ def update(star: Star, sources: Sources, root: str, load_time: datetime) -> list
     every period is touched. Only the folders of touched quarters are rewritten.
     """
     sources.verify(star.reads)
-    run = Run(Warehouse(sources.spark, root, star.namespace).create(), sources, load_time)
-    run.load_together(star.dimensions)
+    warehouse = Warehouse(sources.spark, root, star.namespace).create()
     timeline = star.timeline
+    read_through = warehouse.table(star.fact.table).notes.get(READ_THROUGH)
+    latest = _latest_arrival(sources, timeline, read_through)
+    if latest:
+        # Rows that arrive from now on wait for the next update, so that the calendar and the fact see the same ones.
+        sources = replace(sources, recorded_before=latest + timedelta(microseconds=1))
     periods: list[int] = []
 
     def update_fact(fact: Table) -> int:
-        read_through = fact.notes.get(READ_THROUGH)
-        latest = _latest_arrival(sources, timeline, read_through)
-        if latest is None:
+        if not latest:
             return 0
         days = checkpoint(_touched_days(sources, timeline, read_through))
         periods.extend(sorted({day.period for day in days.collect()}))
         partitions = fact.partitions_of(with_dimension_keys(fact, days, only=[timeline.calendar]))
         rows = star.fact.rows(_sources_of(periods, sources, timeline) if read_through else sources, fact)
         merged = upsert(fact.read(partitions), rows, fact.spec.key, stamp(fact, load_time))
-        return writes.replace_partitions(fact, merged, partitions, {READ_THROUGH: latest})
+        return writes.replace_partitions(fact, merged, partitions, {READ_THROUGH: latest.isoformat()})
 
+    run = Run(warehouse, sources, load_time)
+    run.load_together(star.dimensions)
     run.change(star.fact.table, update_fact)
     return periods
 
@@ -62,11 +67,11 @@ def _new_rows(sources: Sources, spec: TableSpec, read_through: str | None) -> Da
     return rows.where(F.col("recorded_at") > F.lit(read_through).cast(TIMESTAMP)) if read_through else rows
 
 
-def _latest_arrival(sources: Sources, timeline: Timeline, read_through: str | None) -> str | None:
+def _latest_arrival(sources: Sources, timeline: Timeline, read_through: str | None) -> datetime | None:
     """When the last new row was recorded, or None if nothing is new."""
     specs = filter(None, (timeline.table, timeline.detail))
     arrivals = stack(_new_rows(sources, spec, read_through).select("recorded_at") for spec in specs)
-    return arrivals.agg(F.max("recorded_at").cast("string")).first()[0]
+    return arrivals.agg(F.max("recorded_at")).first()[0]
 
 
 def _touched_days(sources: Sources, timeline: Timeline, read_through: str | None) -> DataFrame:

@@ -54,6 +54,7 @@ class Warehouse:
         return Table(self.spark, self.location, spec, create=create)
 
     def read(self, spec: TableSpec) -> DataFrame:
+        """The rows of a table's latest version."""
         return self.table(spec).read()
 
     def row_counts(self) -> DataFrame:

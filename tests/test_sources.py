@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import tempfile
 import uuid
 from datetime import datetime
 from decimal import Decimal
@@ -56,6 +57,14 @@ def test_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_single_machine_session_gets_one_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(session) == shared_folder(session) == str(*tmp_path.iterdir())
+
+
 def test_unfit_csv_records_are_quarantined_with_their_text(spark, tmp_path, root):
     # The damaged records are made up for the test.
     damaged = {

@@ -16,7 +16,7 @@ from starwright.plans.runs import Run, Star, refresh
 from starwright.plans.stars import ALL_STARS, control_totals, read_fact, refresh_and_prune
 from starwright.schema import Field
 from starwright.sources.extracts import SourceMismatch, table_path
-from starwright.sources.tables import ORDER_LINES, TERRITORIES
+from starwright.sources.tables import ORDER_HEADERS, ORDER_LINES, TERRITORIES
 from starwright.warehouse.namespace import Warehouse
 from starwright.warehouse.table import Table
 from starwright.warehouse.writes import LoadRejected
@@ -258,6 +258,23 @@ def test_late_line_rebuilds_its_whole_quarter_of_a_quarterly_fact(spark, root, s
     assert fact_rows(spark, root, retail_basic.STAR) == [(1, 1, 2023, 4, 1), (1, 1, 2024, 1, 12)]
 
 
+def test_order_that_arrives_during_an_update_waits_for_the_next_one(spark, root, sources_of):
+    sources = sources_of(**shop(order_lines=[line(1), line(2)]))
+    headers = Path(table_path(sources.folder, ORDER_HEADERS))
+    headers.unlink()
+    write_table(headers / "first.parquet", ORDER_HEADERS, [header(1)])
+
+    def deliver_order(_written) -> None:
+        late = header(2, order_date="2025-03-01", recorded_at="2025-03-01")
+        write_table(headers / "second.parquet", ORDER_HEADERS, [late])
+
+    calendar = replace(sales.DATE_LOAD, table=replace(sales_tables.DIM_DATE, before_publish=deliver_order))
+    disturbed = replace(sales.STAR, dimensions=(sales.PRODUCT_LOAD, sales.TERRITORY_LOAD, calendar))
+    update(disturbed, sources, root, FIRST_LOAD)
+    update(sales.STAR, sources, root, SECOND_LOAD)
+    assert [row[2] for row in fact_rows(spark, root, sales.STAR)] == [20240301, 20250301]
+
+
 def test_placeholder_keeps_its_key_when_the_product_is_listed(spark, root, sources_of):
     products = [product(5, extract_no=1, product_name="Old"), product(3, extract_no=2, product_name="New")]
     sources = sources_of(products=products, order_lines=[line(1, 3), line(1, 5), line(1, 9)])
