@@ -21,7 +21,10 @@ MAX_CONCURRENT_JOBS = 8
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split the partition of a hot join key even where that costs a further shuffle.
+    # A number that overflows its column fails the load instead of being stored wrongly.
+    "spark.sql.ansi.enabled": "true",
+    # Split the partition of a hot join key, even where that costs a further shuffle.
+    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One refresh compiles more than the default 100 stages, so repeated loads would never hit the cache.
