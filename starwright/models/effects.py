@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.sources.snapshot import Snapshot
+from starwright.sources.snapshot import Scratch, keep
 
 SCORE = "score"
 
@@ -39,13 +39,17 @@ class AdditiveModel:
 
 
 def fit_effects(
-    rows: DataFrame, base: float, factors: Sequence[Column], correction: Callable[[Column], Column]
+    rows: DataFrame,
+    base: float,
+    factors: Sequence[Column],
+    correction: Callable[[Column], Column],
+    scratch: Scratch | None = None,
 ) -> AdditiveModel:
     """Fit the factors in order. ``correction`` turns the score so far into the aggregate that a level adds."""
     model = AdditiveModel(base)
     for factor in factors:
         effects = model.score(rows).groupBy(factor.alias("level")).agg(correction(F.col(SCORE)).alias("effect"))
         # Spark knows the size of a stored table, so it broadcasts the short ones and shuffles only for long ones.
-        stored = Snapshot(effects.where(F.col("effect") != 0)).read()
+        stored = keep(effects.where(F.col("effect") != 0), scratch)
         model = AdditiveModel(base, (*model.effects, (factor, stored)))
     return model

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import days_between, timestamp_literal
 from starwright.models.effects import SCORE, AdditiveModel, fit_effects
+from starwright.sources.snapshot import Scratch
 
 # The median of fewer orders than this is mostly noise.
 MIN_ORDERS_PER_EFFECT = 20
 _MEDIAN_ACCURACY = 1000
 
 
-def fit_lead_times(shipped: DataFrame) -> AdditiveModel:
+def fit_lead_times(shipped: DataFrame, scratch: Scratch | None = None) -> AdditiveModel:
     """Learn from headers that have both dates."""
     lead_time = days_between("order_date", "ship_date")
 
@@ -29,13 +30,13 @@ def fit_lead_times(shipped: DataFrame) -> AdditiveModel:
 
     (typical,) = shipped.agg(F.percentile_approx(lead_time, 0.5, _MEDIAN_ACCURACY)).first()
     factors = [F.col("ship_method_id"), F.col("territory_id"), F.weekday("order_date"), F.col("customer_id")]
-    return fit_effects(shipped, typical or 0, factors, median_miss)
+    return fit_effects(shipped, typical or 0, factors, median_miss, scratch)
 
 
-def predict_lead_times(headers: DataFrame, cutoff: datetime) -> DataFrame:
+def predict_lead_times(headers: DataFrame, cutoff: datetime, scratch: Scratch | None = None) -> DataFrame:
     """Learn from the orders shipped before ``cutoff``, and predict those placed since."""
     start = timestamp_literal(cutoff)
-    model = fit_lead_times(headers.where((F.col("order_date") < start) & (F.col("ship_date") < start)))
+    model = fit_lead_times(headers.where((F.col("order_date") < start) & (F.col("ship_date") < start)), scratch)
     return model.score(headers.where(F.col("order_date") >= start)).select(
         "order_id", days_between("order_date", "ship_date").alias("actual_days"), F.col(SCORE).alias("predicted_days")
     )

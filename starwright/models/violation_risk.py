@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import timestamp_literal
 from starwright.models.effects import SCORE, AdditiveModel, fit_effects
 from starwright.session import checkpoint
+from starwright.sources.snapshot import Scratch
 
 L2_PENALTY = 1.0
 
@@ -25,7 +26,7 @@ def outcomes(proceedings: DataFrame, links: DataFrame) -> DataFrame:
     return proceedings.where(F.col("held_at").isNotNull()).join(hits, "proceeding_id", "left").fillna({"cited": False})
 
 
-def fit_risk(known: DataFrame) -> AdditiveModel:
+def fit_risk(known: DataFrame, scratch: Scratch | None = None) -> AdditiveModel:
     """Learn log-odds from :func:`outcomes`."""
 
     def newton_step(score: Column) -> Column:
@@ -34,14 +35,16 @@ def fit_risk(known: DataFrame) -> AdditiveModel:
 
     cited, clean = known.agg(F.count_if("cited"), F.count_if(~F.col("cited"))).first()
     factors = [F.col("report_id").isNull(), F.col("polluter_id"), F.col("inspector_id")]
-    return fit_effects(known, log((cited + 1) / (clean + 1)), factors, newton_step)
+    return fit_effects(known, log((cited + 1) / (clean + 1)), factors, newton_step, scratch)
 
 
-def predict_risk(proceedings: DataFrame, links: DataFrame, cutoff: datetime) -> DataFrame:
+def predict_risk(
+    proceedings: DataFrame, links: DataFrame, cutoff: datetime, scratch: Scratch | None = None
+) -> DataFrame:
     """Learn from the proceedings held before ``cutoff``, and give the ``risk`` of those held since."""
     labelled = checkpoint(outcomes(proceedings, links))
     is_past = F.col("held_at") < timestamp_literal(cutoff)
-    scored = fit_risk(labelled.where(is_past)).score(labelled.where(~is_past))
+    scored = fit_risk(labelled.where(is_past), scratch).score(labelled.where(~is_past))
     return scored.select("proceeding_id", "cited", _probability(F.col(SCORE)).alias("risk"))
 
 

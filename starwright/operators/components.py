@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.groups import with_group_totals
-from starwright.sources.snapshot import Snapshot
+from starwright.sources.snapshot import Scratch, Snapshot
 
 
-def smallest_connected(links: DataFrame) -> DataFrame:
+def smallest_connected(links: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Map each linked ``node`` to the smallest node of its component, its ``parent``.
 
     ``links`` has two columns of node ids. The smallest nodes themselves get no row. Every pass is
@@ -25,7 +25,7 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     while not _is_flat(edges.read()):
         with edges as previous:
             edges = Snapshot(_small_star(_large_star(previous)))
-    return edges.read()
+    return (scratch or Scratch()).adopt(edges)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

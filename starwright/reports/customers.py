@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.components import smallest_connected
 from starwright.operators.groups import with_group_totals
+from starwright.sources.snapshot import Scratch
 
 
 def cohorts(headers: DataFrame, customer_ids: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def cohorts(headers: DataFrame, customer_ids: DataFrame) -> DataFrame:
     )
 
 
-def identity_groups(customers: DataFrame) -> DataFrame:
+def identity_groups(customers: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Group the accounts that are linked, directly or through others, by a shared email or phone.
 
     ``group_id`` is the group's smallest customer id. Each account is linked only to the first account with
@@ -46,7 +47,8 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     )
     contacts = cleaned.unpivot("customer_id", ["email", "phone"], "kind", "contact").where(F.col("contact") != "")
     shared = with_group_totals(contacts, ["kind", "contact"], ["customer_id"], first_id=(F.min, "customer_id"))
-    followers = smallest_connected(shared.select("customer_id", "first_id")).withColumnRenamed("node", "customer_id")
+    parents = smallest_connected(shared.select("customer_id", "first_id"), scratch)
+    followers = parents.withColumnRenamed("node", "customer_id")
     members = customers.join(followers, "customer_id", "left").select(
         "customer_id", F.coalesce("parent", "customer_id").alias("group_id")
     )

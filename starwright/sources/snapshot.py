@@ -1,4 +1,4 @@
-"""Frozen copies of a source, for loads that read it more than once while it may change."""
+"""Frozen copies of rows: of a source that may change, or of an intermediate result that is read more than once."""
 
 from __future__ import annotations
 
@@ -10,6 +10,9 @@ from starwright.folders import TemporaryFolder
 from starwright.functions.dates import timestamp_literal
 from starwright.schema import LOAD_TIME
 
+# Small row groups, measured from the first row on, keep tables with very long values readable in little memory.
+_WRITE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(32 << 20), "parquet.page.size.row.check.min": "1"}
+
 
 class Snapshot:
     """The rows as they are now, optionally stamped with a load time.
@@ -24,7 +27,7 @@ class Snapshot:
         self._spark = rows.sparkSession
         self._schema = rows.schema
         self._folder = TemporaryFolder(self._spark, "snapshot")
-        rows.write.parquet(self._folder.path)
+        rows.write.options(**_WRITE_OPTIONS).parquet(self._folder.path)
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(self._folder.path)
@@ -38,3 +41,33 @@ class Snapshot:
 
     def __exit__(self, *_exception: object) -> None:
         self.release()
+
+
+class Scratch:
+    """Owns snapshots, and releases them all at the end of a ``with`` block.
+
+    A function whose lazy result reads snapshots takes a ``scratch``. Pass one and write the result inside the
+    block. Without one, the snapshots stay in the shared folder.
+    """
+
+    def __init__(self) -> None:
+        self._snapshots: list[Snapshot] = []
+
+    def adopt(self, snapshot: Snapshot) -> DataFrame:
+        self._snapshots.append(snapshot)
+        return snapshot.read()
+
+    def release(self) -> None:
+        while self._snapshots:
+            self._snapshots.pop().release()
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_exception: object) -> None:
+        self.release()
+
+
+def keep(rows: DataFrame, scratch: Scratch | None) -> DataFrame:
+    """Compute ``rows`` once into a snapshot that lives as long as ``scratch``."""
+    return (scratch or Scratch()).adopt(Snapshot(rows))
