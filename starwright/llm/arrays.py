@@ -12,7 +12,8 @@ from xxhash import xxh3_64_intdigest
 # The two multipliers of the SplitMix64 finaliser.
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
-_HEADER = struct.Struct("<BQ")
+# What precedes a packed array: the bytes per value and the number of values.
+_HEADER = "<BQ"
 
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
@@ -64,7 +65,7 @@ def pack(*arrays: np.ndarray) -> bytes:
     for values in arrays:
         width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
         planes = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-        parts.append(compressor.compress(_HEADER.pack(width, len(values))))
+        parts.append(compressor.compress(struct.pack(_HEADER, width, len(values))))
         for plane in planes:
             parts += [compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, compressor.flush()])
@@ -74,8 +75,8 @@ def unpack(packed: bytes) -> list[np.ndarray]:
     """The arrays given to :func:`pack`, as unsigned 64-bit integers."""
     data, arrays, at = zstandard.ZstdDecompressor().decompressobj().decompress(packed), [], 0
     while at < len(data):
-        width, length = _HEADER.unpack_from(data, at)
-        at += _HEADER.size
+        width, length = struct.unpack_from(_HEADER, data, at)
+        at += struct.calcsize(_HEADER)
         values = np.zeros((length, 8), np.uint8)
         values[:, :width] = np.frombuffer(data, np.uint8, width * length, at).reshape(width, length).T
         arrays.append(values.view("<u8").ravel())

@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.llm import language_id
+from starwright.llm.deleted_interpolation import score_corpus
 from starwright.llm.documents import read_table, text_bytes
 from starwright.llm.mixing import cyclic_weights, mix_sources
 from starwright.llm.near_dedup import near_copy_groups
+from starwright.llm.neighbours import nearest_neighbours
+from starwright.llm.packing import pack_pieces
+from starwright.llm.quality import classify_quality, trusted_ids
 from starwright.llm.substring_dedup import remove_repeated_passages
 from starwright.llm.suffix_dedup import remove_repeated_bytes
+from starwright.llm.tokenizing import cut_pieces, tokenizer_path
+from starwright.sources.snapshot import Scratch
 
 PASSAGE_WORDS = 35
 REPEAT_BYTES = 400
@@ -17,6 +24,11 @@ SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
+TOKENIZER = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 1024
+END_ID = 2
+NEIGHBOURS = 5
+QUERY_EVERY = 50
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,3 +55,44 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     weights = cyclic_weights(documents, SOURCE_WEIGHTS)
     mixed = mix_sources(documents, weights, max_epochs=MAX_EPOCHS, carry=["doc_id", "source"])
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest neighbours of every fiftieth embedding among all of them."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), embeddings, NEIGHBOURS)
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document goes among the training sequences."""
+    return packing_manifest(read_table(spark, folder, "documents"))
+
+
+def packing_manifest(documents: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """Tokenize and pack the documents. Each piece has a checksum in place of its ids."""
+    pieces = cut_pieces(documents, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS, END_ID)
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(summed, SEQUENCE_TOKENS, scratch=scratch).placed
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a model of the well-labelled ones, and whether to keep it."""
+    trusted = trusted_ids(read_table(spark, folder, "labels"))
+    return classify_quality(read_table(spark, folder, "documents"), trusted).drop("key")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under a trigram model of six sevenths of the corpus."""
+    return score_corpus(read_table(spark, folder, "documents"), ~_held_out(7)).scores
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, as learned from three quarters of the corpus."""
+    documents = read_table(spark, folder, "documents")
+    predicted = language_id.identify(documents, language_id.train(documents.where(~_held_out(4))))
+    return predicted.select("doc_id", _held_out(4).alias("held_out"), "lang_pred", "score")
+
+
+def _held_out(folds: int) -> Column:
+    """One of so many folds, by a checksum of the id. A null id is not held out."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
