@@ -28,7 +28,7 @@ from starwright.sources.snapshot import Scratch
 # The discounts of counts 1, 2, and 3 or more where too little text leaves their estimates undefined.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Weights are summed as whole multiples of this, so sums do not depend on their order.
-_WEIGHT_UNIT = 1e-7
+_WEIGHT_UNIT = 1e-9
 _FILTER_BITS_PER_GRAM = 32
 _MAX_FILTER_BITS = 1 << 28
 _BLOCK_BYTES = 8 << 20
