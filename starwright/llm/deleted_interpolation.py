@@ -1,6 +1,6 @@
 """Scoring a corpus with an n-gram model of itself, smoothed by deleted interpolation (Jelinek and Mercer 1980).
 
-    p_n(word | context) = weight * count(context, word) / count(context) + (1 - weight) * p_(n-1)(word | shorter context)
+    p_n(word | context) = weight * count(context, word) / count(context) + (1 - weight) * p_(n-1)(word | its suffix)
 
 Below the unigrams lies a uniform distribution over the vocabulary and one unknown word. The weight depends on the
 order and on the context's frequency bucket, the bit length of its count. Weights are learned by expectation-
@@ -220,7 +220,7 @@ def _learn_weights(events: DataFrame, settings: InterpolationSettings, kept: _To
 
 
 def _expect(events: DataFrame, weights: np.ndarray, kept: _Totals) -> tuple[np.ndarray, float]:
-    """How many tokens each order and bucket is expected to produce and to be asked for, and their mean log10 probability."""
+    """The tokens that each order and bucket should produce and be asked for, and the mean log10 probability."""
     order = len(weights)
     rows = events.withColumn("mixed_0", F.lit(1 / (kept.vocabulary + 1)))
     for n in range(order):

@@ -63,8 +63,8 @@ def pack_pieces(
     if invalid:
         raise ValueError(f"{invalid} pieces do not have a length between 1 and {capacity}.")
     partition = dealt(max(1, ceil(short / partition_pieces)), item)
-    shared_out = numbered.where(length < capacity).select(partition.alias("group"), partition.alias("own"), length, item)
-    partitions = stage(map_groups(shared_out, "group", partial(_pack_partition, capacity), _PARTITION), scratch)
+    members = numbered.where(length < capacity).select(partition.alias("group"), partition.alias("own"), length, item)
+    partitions = stage(map_groups(members, "group", partial(_pack_partition, capacity), _PARTITION), scratch)
     partitions = _close_gaps(partitions, capacity, max_exchanges, scratch)
     places = partitions.select(F.inline(F.arrays_zip(F.col("item").alias(item), "sequence_id", "offset")))
     placed = numbered.join(places, item, "left").withColumns(
