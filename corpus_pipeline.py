@@ -36,7 +36,8 @@ def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scr
     is_whole = F.col("n_removed") == 0
     n_chars = F.when(is_whole, F.col("row.n_chars")).otherwise(F.length("text"))
     updated = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cleaned.where(is_whole | (F.col("n_removed") < F.col("n_words"))).select(updated.alias("row")).select("row.*")
+    remaining = cleaned.where(is_whole | (F.col("n_removed") < F.col("n_words")))
+    return remaining.select(updated.alias("row")).select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None) -> DataFrame:
@@ -48,7 +49,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | No
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None) -> DataFrame:
-    """Place every piece of every row in a training sequence, so a document that the mix repeats is placed repeatedly."""
+    """Place every piece of every row in a training sequence, once for each time that the mix takes the document."""
     return queries.packing_manifest(docs, scratch)
 
 
