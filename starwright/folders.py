@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 import uuid
 from contextlib import closing
 
@@ -33,6 +35,29 @@ class Folder:
         names = (entries[index].getPath().getName() for index in range(len(entries)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest entry that matches a glob. The JVM sorts, so the number of entries adds no calls to it."""
+        entries = self._file_system.globStatus(self._new_path(f"{_escaped(self.path)}/{pattern}"))
+        return entries[len(entries) - 1].getPath().getName() if entries else None
+
+    def signature(self) -> str:
+        """A value that changes when the file, or any file in the folder, is added, removed or written again."""
+        entries = self._file_system.listStatus(self._folder)
+        files = (entries[index] for index in range(len(entries)))
+        described = sorted((file.getPath().toString(), file.getLen(), file.getModificationTime()) for file in files)
+        return hashlib.sha256(repr(described).encode()).hexdigest()
+
+    def claim(self, name: str) -> bool:
+        """Create a subfolder, and tell whether this call did. Of several that try at once, exactly one succeeds.
+
+        A draft that holds a token is renamed into place. A draft that comes second ends up inside the first, hidden.
+        """
+        token = f"_claim-{uuid.uuid4().hex}"
+        draft, final = self._new_path(self._folder, f"_draft{token}"), self._new_path(self._folder, name)
+        self._file_system.create(self._new_path(draft, token)).close()
+        self._file_system.rename(draft, final)
+        return self._file_system.exists(self._new_path(final, token))
+
     def read_text(self, name: str) -> str:
         with closing(self._file_system.open(self._new_path(self._folder, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -57,3 +82,13 @@ class TemporaryFolder(Folder):
     def remove(self) -> None:
         """Delete the folder if it is there."""
         self._file_system.delete(self._folder, True)
+
+    def remove_part(self, path: str) -> None:
+        """Delete something that was written into this folder. Any other path is refused."""
+        if not path.startswith(f"{self.path}/") or ".." in path.removeprefix(self.path).split("/"):
+            raise ValueError(f"{path} does not lie in {self.path}.")
+        self._file_system.delete(self._new_path(path), True)
+
+
+def _escaped(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -23,6 +23,12 @@ def any_overlong(limits: Mapping[str, int]) -> Column:
     return reduce(or_, (F.length(name) > limit for name, limit in limits.items()), F.lit(False))
 
 
+def any_disallowed(domains: Mapping[str, Iterable[str]]) -> Column:
+    """Whether any text of a row is none of its column's allowed values, apart from case and trailing spaces."""
+    misses = (~comparable(name).isin([comparable(F.lit(value)) for value in domains[name]]) for name in domains)
+    return reduce(or_, misses, F.lit(False))
+
+
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column with ``total_rows`` and ``null_rows``, from a single scan."""
     counts = rows.agg(F.count("*").alias("total_rows"), *(F.count_if(F.isnull(name)).alias(name) for name in columns))
@@ -61,7 +67,7 @@ def orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
 
 def outside_domain(rows: DataFrame, column: str, allowed: Iterable[str]) -> DataFrame:
     """The rows whose text is none of the allowed values, apart from case and trailing spaces. Nulls pass."""
-    return rows.where(~comparable(column).isin([comparable(F.lit(value)) for value in allowed]))
+    return rows.where(any_disallowed({column: allowed}))
 
 
 def overlong_text(rows: DataFrame, limits: Mapping[str, int], identify_by: Sequence[Column | str]) -> DataFrame:

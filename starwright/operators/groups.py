@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from heapq import nlargest
+from itertools import chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICES_PER_GROUP = 1024
+MAX_RANGES = 32
 _SLICE = "_slice"
+_SLOTS = 4096
+# So few ids share a Parquet page or two, and there is nothing to skip between them.
+_SHORT_RANGE = 20_000
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
@@ -39,13 +47,29 @@ def having_match(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
 
 
 def within_range_of(rows: DataFrame, column: str) -> Column:
-    """The condition that ``column`` lies between its lowest and highest value in ``rows``.
+    """The condition that the integer ``column`` lies in one of a few ranges that cover its values in ``rows``.
 
     Put on the other side of a join, it changes no result. But ids grow with time, so when ``rows`` are recent,
-    Parquet can skip most of a large table by its statistics.
+    Parquet can skip most of a large table by its statistics. A stray old id adds only a short range of its own.
     """
     lowest, highest = rows.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(lowest, highest)
+    if lowest is None:
+        return F.lit(False)
+    spans = [(lowest, highest)]
+    if highest - lowest > _SHORT_RANGE:
+        slot = F.floor(F.col(column) / ((highest - lowest) / _SLOTS))
+        by_slot = rows.dropna(subset=column).groupBy(slot)
+        spans = [row[1:] for row in by_slot.agg(F.min(column), F.max(column)).collect()]
+    return reduce(or_, (F.col(column).between(first, last) for first, last in covering_ranges(spans)))
+
+
+def covering_ranges(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """At most :data:`MAX_RANGES` ranges that cover disjoint inclusive ``spans``, leaving out the widest gaps."""
+    spans = sorted(spans)
+    gaps = [(last, first) for (_, last), (first, _) in pairwise(spans) if first - last > 1]
+    widest = sorted(nlargest(MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [spans[0][0], *chain.from_iterable(widest), spans[-1][1]] if spans else []
+    return list(zip(ends[::2], ends[1::2]))
 
 
 def top_per_group(

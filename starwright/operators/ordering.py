@@ -14,19 +14,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.session import checkpoint
+from starwright.sources.snapshot import Scratch, keep
 
 _RANGE = "_range"
 _SEQUENCE = "_sequence"
 _MAX_DECIMAL_DIGITS = 38
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
-    """Add the column ``name``, which counts on from ``after`` without gaps in the given order."""
-    ranges = checkpoint(
+def number_rows(
+    rows: DataFrame, order_by: Sequence[Column | str], name: str, after: int = 0, scratch: Scratch | None = None
+) -> DataFrame:
+    """Add the column ``name``, which counts on from ``after`` without gaps in the given order.
+
+    With a ``scratch``, the sorted copy of the rows is deleted when that is released, and not whenever Spark cleans up.
+    """
+    in_order = (
         rows.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
         .withColumns({_RANGE: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()})
     )
+    ranges = keep(in_order, scratch) if scratch else checkpoint(in_order)
     sizes = ranges.groupBy(_RANGE).agg(F.min(_SEQUENCE), F.count("*")).collect()
     shifts, next_number = {}, after + 1
     for range_no, first_in_range, size in sorted(sizes):

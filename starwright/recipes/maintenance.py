@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import timestamp_literal
 from starwright.operators import merge
 from starwright.plans import shipments
-from starwright.schema import ID, LOAD_TIME, TableSpec, dimension, required, text
+from starwright.schema import ID, LOAD_TIME, TableSpec, by_hash, dimension, required, text
 from starwright.session import run_together, scratch_folder
 from starwright.sources.extracts import read_table
 from starwright.sources.history import (
@@ -25,6 +27,7 @@ from starwright.warehouse.table import Table
 
 UNKNOWN_MEMBER_ID = -1
 
+_CUSTOMER_COPY = replace(STORE_CUSTOMERS, partition=by_hash("customer_id", 32))
 _CUSTOMER_KEYS = dimension(
     "Customer_Keys", "skey", key=("customer_id",), fields=(required("customer_id", ID), required("batch", "int"))
 )
@@ -125,8 +128,8 @@ def update_changed_null_safe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def update_where(spark: SparkSession, folder: str, customer_id: int = 1, last_name: str = "Hello") -> DataFrame:
-    """A stored copy of all customer rows, after correcting one customer's current last name."""
-    customers = _new_table(spark, STORE_CUSTOMERS)
+    """A stored copy of all customer rows, after correcting one customer's current last name in its one folder."""
+    customers = _new_table(spark, _CUSTOMER_COPY)
     writes.replace(customers, read_table(spark, folder, STORE_CUSTOMERS))
     is_current = F.col("extract_no") == current_sources(spark, folder).extract_no
     loads.correct_rows(customers, is_current & (F.col("customer_id") == customer_id), {"last_name": F.lit(last_name)})

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,9 +77,9 @@ def fn_date_add(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ORDER_HEADERS).select("order_id", next_day.alias("next_day"), in_time)
 
 
-def fn_now(spark: SparkSession, folder: str) -> DataFrame:
+def fn_now(spark: SparkSession, folder: str, clock: Callable[[], datetime] = utc_now) -> DataFrame:
     """How many orders claim to have been recorded after the present UTC time, a sign of a wrong source clock."""
-    from_future = F.count_if(F.col("recorded_at") > timestamp_literal(utc_now()))
+    from_future = F.count_if(F.col("recorded_at") > timestamp_literal(clock()))
     return read_table(spark, folder, ORDER_HEADERS).agg(F.count("*").alias("orders"), from_future.alias("from_future"))
 
 

@@ -16,12 +16,17 @@ TIMESTAMP = "timestamp_ntz"
 
 @dataclass(frozen=True)
 class Field:
-    """A column with its Spark SQL type. ``max_length`` counts Unicode code points."""
+    """A column with its Spark SQL type.
+
+    ``max_length`` counts Unicode code points. If values are ``allowed``, any other text rejects a load; case and
+    trailing spaces do not matter, and null passes.
+    """
 
     name: str
     type: str
     required: bool = False
     max_length: int | None = None
+    allowed: tuple[str, ...] = ()
 
 
 def required(name: str, sql_type: str) -> Field:
@@ -29,9 +34,9 @@ def required(name: str, sql_type: str) -> Field:
     return Field(name, sql_type, required=True)
 
 
-def text(name: str, max_length: int | None = None, *, required: bool = False) -> Field:
+def text(name: str, max_length: int | None = None, *, required: bool = False, allowed: tuple[str, ...] = ()) -> Field:
     """A text column."""
-    return Field(name, "string", required, max_length)
+    return Field(name, "string", required, max_length, allowed)
 
 
 LOAD_TIME = Field("etl_load_time", TIMESTAMP)
@@ -59,6 +64,11 @@ def by_quarter(date_key: str) -> Partition:
     return Partition("quarter_key", f"{date_key} div 10000 * 10 + (mod({date_key} div 100, 100) + 2) div 3")
 
 
+def by_hash(column: str, folders: int) -> Partition:
+    """A fixed number of folders, whatever the column's values look like."""
+    return Partition("slot", f"pmod(xxhash64({column}), {folders})")
+
+
 @dataclass(frozen=True)
 class Link:
     """How a fact points at a dimension.
@@ -86,8 +96,8 @@ class TableSpec:
             Merges sort fastest when the column with the most distinct values comes first.
         surrogate_key: The column that numbers a dimension's members from 1.
         links: The dimensions of a fact.
-        unique: Whether a load is rejected if it repeats a non-null key. Generated tables, and those that
-            are filled by grouping on their key, do without the check.
+        unique: Whether a load is rejected if it repeats a non-null key. This includes keys that are stored
+            already. Tables that are filled by grouping on their key do without the check.
         enforce_text_limits: Whether a load is rejected if a text exceeds its ``max_length``.
         before_publish: Called with the rows of a load once they are written and checked. By raising, it keeps
             them from being published.
@@ -130,6 +140,10 @@ class TableSpec:
         limited = [field for field in self.fields if field.max_length] if self.enforce_text_limits else []
         return {field.name: field.max_length for field in limited}
 
+    @property
+    def domains(self) -> dict[str, tuple[str, ...]]:
+        return {field.name: field.allowed for field in self.fields if field.allowed}
+
     @property
     def primary_key(self) -> str:
         """The column by which facts point at this table."""
@@ -161,4 +175,4 @@ def dimension(name: str, surrogate_key: str, key: tuple[str, ...], fields: tuple
 def calendar(name: str, key: str, parts: tuple[str, ...]) -> TableSpec:
     """Declare a daily calendar keyed by yyyyMMdd. ``parts`` are any of year, quarter and month."""
     fields = (required(key, "int"), required("date_value", "date"), *(required(part, "int") for part in parts))
-    return TableSpec(name, fields, (key,))
+    return TableSpec(name, fields, (key,), unique=True)

@@ -73,6 +73,11 @@ class Sources:
         """One row per customer. The shop is read without locks, so its extracts repeat some rows."""
         return self.table(STORE_CUSTOMERS).select("customer_id", *columns).distinct()
 
+    def edition(self, specs: Iterable[TableSpec]) -> str:
+        """A value that changes with the extract's number and with the files of any master table among ``specs``."""
+        masters = (Folder(self.spark, table_path(self.folder, spec)) for spec in specs if EXTRACT_NO in spec.fields)
+        return " ".join([str(self.extract_no), *(files.signature() for files in masters)])
+
     def verify(self, specs: Iterable[TableSpec]) -> None:
         """Raise :class:`SourceMismatch` unless the files hold the declared columns and types.
 

@@ -64,6 +64,17 @@ PRODUCTS = TableSpec(
     ),
 )
 
+# An archive of dated copies of the catalogue. No star loads it.
+PRICE_LISTS = TableSpec(
+    "price_lists",
+    (
+        required("product_id", ID),
+        required("taken_at", TIMESTAMP),
+        required("standard_cost", MONEY),
+        required("list_price", MONEY),
+    ),
+)
+
 TERRITORIES = TableSpec(
     "territories",
     (
@@ -128,3 +139,4 @@ INSPECTORS = TableSpec("inspectors", (required("inspector_id", ID), EXTRACT_NO,
 SHOP = (ORDER_HEADERS, ORDER_LINES, STORE_CUSTOMERS, PRODUCTS, TERRITORIES, LOOKUPS)
 INSPECTORATE = (PROCEEDINGS, PROCEEDING_VIOLATIONS, VIOLATIONS, POLLUTERS, EMPLOYEES, INSPECTORS)
 SOURCE_TABLES = SHOP + INSPECTORATE
+ALL_TABLES = (*SOURCE_TABLES, PRICE_LISTS)

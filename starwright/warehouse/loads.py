@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import timestamp_literal
 from starwright.operators import merge
+from starwright.operators.calendars import daily_calendar
 from starwright.operators.ordering import number_rows
 from starwright.schema import LOAD_TIME
+from starwright.sources.snapshot import Scratch
 from starwright.warehouse import writes
 from starwright.warehouse.table import Table
 
@@ -27,14 +29,29 @@ def upsert_dimension(table: Table, source: DataFrame, load_time: datetime) -> in
         return writes.replace(table, merge.upsert(table.read(), source, key, stamp(table, load_time)))
     if not table.folders:
         return insert_missing(table, source, load_time)
-    known = merge.overwrite_matches(table.read(), source, key)
-    added = _new_members(table, source, load_time).withColumn(merge.AFFECTED, F.lit(True))
-    return writes.replace(table, known.unionByName(added))
+    return upsert_into_folders(table, table.folders, source, load_time)
+
+
+def upsert_into_folders(table: Table, folders: Sequence[str], source: DataFrame, load_time: datetime) -> int:
+    """Upsert numbered members, rewriting only ``folders``. Those must hold all the members that ``source`` matches."""
+    stored = table.read_folders(folders)
+    with Scratch() as scratch:
+        added = _new_members(table, stored, source, load_time, scratch).withColumn(merge.AFFECTED, F.lit(True))
+        known = merge.overwrite_matches(stored, source, table.spec.key)
+        return writes.replace_folders(table, known.unionByName(added), folders)
 
 
 def insert_missing(table: Table, source: DataFrame, load_time: datetime) -> int:
     """Append the members that the table lacks, and leave the stored files as they are."""
-    return writes.append(table, _new_members(table, source, load_time))
+    with Scratch() as scratch:
+        return writes.append(table, _new_members(table, table.read(), source, load_time, scratch))
+
+
+def extend_calendar(table: Table, days: DataFrame) -> int:
+    """Make a daily calendar reach the dates in the one column of ``days``. If it does already, nothing is written."""
+    spanned = daily_calendar(table.read().select("date_value").union(days), "date_value", table.spec.primary_key)
+    missing = merge.missing_rows(table.read(), spanned, table.spec.key)
+    return 0 if missing.isEmpty() else writes.append(table, missing)
 
 
 def insert_values(table: Table, records: Sequence[Mapping[str, Any]], load_time: datetime) -> int:
@@ -49,8 +66,10 @@ def sync_changed(table: Table, source: DataFrame, load_time: datetime, *, null_s
 
 
 def correct_rows(table: Table, condition: Column, assignments: Mapping[str, Column]) -> int:
-    """Assign columns on the stored rows that meet ``condition``."""
-    return writes.replace(table, merge.update_where(table.read(), condition, assignments))
+    """Assign columns on the stored rows that meet ``condition``. Only the folders that hold one are rewritten."""
+    folders = table.folders_holding(lambda rows: rows.where(condition))
+    corrected = merge.update_where(table.read_folders(folders), condition, assignments)
+    return writes.replace_folders(table, corrected, folders) if folders else 0
 
 
 def upsert_fact(table: Table, source: DataFrame, load_time: datetime, *, delete_missing: bool = False) -> int:
@@ -67,10 +86,12 @@ def stamp(table: Table, load_time: datetime) -> dict[str, Column]:
     return {LOAD_TIME.name: timestamp_literal(load_time)} if LOAD_TIME in table.spec.fields else {}
 
 
-def _new_members(table: Table, source: DataFrame, load_time: datetime) -> DataFrame:
+def _new_members(
+    table: Table, stored: DataFrame, source: DataFrame, load_time: datetime, scratch: Scratch
+) -> DataFrame:
     """The unseen source rows, numbered in business key order so that a rebuild gives the same keys."""
     spec = table.spec
-    members = merge.missing_rows(table.read(), source, spec.key)
+    members = merge.missing_rows(stored, source, spec.key)
     if spec.surrogate_key:
-        members = number_rows(members, spec.key, spec.surrogate_key, after=table.notes.get(writes.LAST_KEY, 0))
+        members = number_rows(members, spec.key, spec.surrogate_key, table.notes.get(writes.LAST_KEY, 0), scratch)
     return members.withColumns(stamp(table, load_time))

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from starwright.schema import TIMESTAMP, Field, TableSpec, required, text
 RUNNING = "Running"
 COMPLETED = "Completed"
 FAILED = "Failed"
+STATUS = text("status", required=True, allowed=(RUNNING, COMPLETED, FAILED))
 
 ETL_STATUS = TableSpec(
     "ETL_Status",
@@ -28,7 +30,7 @@ ETL_STATUS = TableSpec(
         required("run_no", "int"),
         text("load_id", required=True),
         text("table_name", required=True),
-        text("status", required=True),
+        STATUS,
         Field("rows_affected", "bigint"),
         required("start_time", TIMESTAMP),
         Field("end_time", TIMESTAMP),
@@ -53,21 +55,15 @@ class RunLog:
         return self._folder.exists()
 
     def start_run(self) -> int:
-        """Reserve the next run number."""
+        """Reserve the next run number. Runs that start at the same moment get different ones."""
         run_no = 1 + max((int(name.partition("=")[2]) for name in self._folder.names()), default=0)
-        self._run_folder(run_no).create()
+        while not self._folder.claim(f"run_no={run_no}"):
+            run_no += 1
         return run_no
 
     def record(self, run_no: int, table_name: str, load: Callable[[], int | None]) -> int | None:
         """Call ``load``, which returns its rows affected, between a Running and a closing record."""
-        folder = self._run_folder(run_no)
-        entry = {"load_id": uuid.uuid4().hex, "table_name": table_name, "start_time": _now()}
-
-        def store(status: str, **outcome: Any) -> None:
-            changed = outcome.get("end_time", entry["start_time"])
-            record = {**entry, **outcome, "status": status, "last_modified": changed}
-            folder.add_text(f"{entry['load_id']}-{status}.json", json.dumps(record))
-
+        store = partial(self.add, run_no, {"load_id": uuid.uuid4().hex, "table_name": table_name, "start_time": _now()})
         store(RUNNING)
         try:
             rows_affected = load()
@@ -77,15 +73,20 @@ class RunLog:
         store(COMPLETED, end_time=_now(), rows_affected=rows_affected)
         return rows_affected
 
+    def add(self, run_no: int, entry: Mapping[str, str], status: str, **outcome: Any) -> None:
+        """Store a new state of the load that ``entry`` describes. A status that is not declared is refused."""
+        if status not in STATUS.allowed:
+            raise ValueError(f"A load's status is one of {', '.join(STATUS.allowed)}, not {status!r}.")
+        record = {**entry, **outcome, "status": status, "last_modified": outcome.get("end_time", entry["start_time"])}
+        folder = Folder(self._spark, f"{self._folder.path}/run_no={run_no}")
+        folder.add_text(f"{entry['load_id']}-{status}.json", json.dumps(record))
+
     def read(self) -> DataFrame:
         """One row per load, in its latest state."""
         records = self._spark.read.schema(ETL_STATUS.ddl).json(self._folder.path)
         latest = F.max_by(F.struct(*ETL_STATUS.columns), F.col("status") != RUNNING)
         return records.groupBy("load_id").agg(latest.alias("latest")).select("latest.*")
 
-    def _run_folder(self, run_no: int) -> Folder:
-        return Folder(self._spark, f"{self._folder.path}/run_no={run_no}")
-
 
 def _now() -> str:
     return utc_now().isoformat(timespec="microseconds")

@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,16 +61,24 @@ class Table:
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders, published or not."""
-        if not folders:
-            return self.spec.empty(self.spark)
-        reader = self.spark.read.schema(self.spec.ddl).option("basePath", f"{self.path}/data")
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return rows.selectExpr(*(f"`{name}`" for name in self.spec.columns))
+        return self._scan(folders) if folders else self.spec.empty(self.spark)
+
+    def folders_holding(self, select: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The published folders with any row that the filter ``select`` lets through."""
+        if not self.folders:
+            return []
+        located = self._scan(self.folders, "regexp_extract(_metadata.file_path, '.*/(data/load=.*)/', 1) AS _folder")
+        found = {unquote(folder) for (folder,) in select(located).select("_folder").distinct().collect()}
+        return [folder for folder in self.folders if folder in found]
+
+    def folders_since(self, version: int) -> list[str]:
+        """The published folders that were written for this version or a later one."""
+        return [folder for folder in self.folders if folder >= f"data/{_load_prefix(version)}"]
 
     def folders_of(self, partitions: Collection[Any]) -> list[str]:
         """The published folders that hold the given partitions."""
-        endings = tuple(f"/{self.spec.partition.name}={value}" for value in partitions)
-        return [folder for folder in self.folders if folder.endswith(endings)]
+        names = {f"{self.spec.partition.name}={value}" for value in partitions}
+        return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partitions into which ``rows`` fall; at most one value per folder is collected."""
@@ -119,6 +128,11 @@ class Table:
             *(f"{self._versions.path}/{name}" for name in self._versions.names() if name < _file_name(self.version)),
         ]
 
+    def _scan(self, folders: Sequence[str], *extra_columns: str) -> DataFrame:
+        reader = self.spark.read.schema(self.spec.ddl).option("basePath", f"{self.path}/data")
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return rows.selectExpr(*(f"`{name}`" for name in self.spec.columns), *extra_columns)
+
     def _adopt(self, state: Mapping[str, Any]) -> None:
         if state["columns"] != self.spec.types:
             raise ValueError(f"{self.path} is stored as {state['columns']} but declared as {self.spec.types}.")
@@ -134,8 +148,8 @@ def stored_tables(spark: SparkSession, location: str) -> Iterator[Table]:
 
 
 def _latest_state(versions: Folder) -> dict[str, Any] | None:
-    names = versions.names()
-    return json.loads(versions.read_text(names[-1])) if names else None
+    name = versions.last_name("[0-9]*.json")
+    return json.loads(versions.read_text(name)) if name else None
 
 
 def _file_name(version: int) -> str:

@@ -31,32 +31,41 @@ class LoadRejected(Exception):
         report_path: Where the findings are stored.
     """
 
-    def __init__(self, table_name: str, violations: DataFrame, report_path: str) -> None:
+    def __init__(self, spec: TableSpec, violations: DataFrame, report_path: str) -> None:
         counts = sorted(violations.groupBy("rule", "column_name").count().collect())
         summary = ", ".join(f"{count} x {rule} in {column}" for rule, column, count in counts)
-        super().__init__(f"{table_name} was not published: {summary}. The rows are listed in {report_path}")
+        super().__init__(f"{spec.name} was not published: {summary}. The rows are listed in {report_path}")
         self.violations = violations
         self.report_path = report_path
+        self._spec = spec
+
+    def without_offenders(self, rows: DataFrame) -> DataFrame:
+        """The offered ``rows`` less those that a finding names by their key, to be offered again."""
+        types = self._spec.types
+        typed = [F.col(name).cast(types[name]).alias(name) for name in self._spec.key or self._spec.columns]
+        offenders = self.violations.select(F.col("row_key").alias("_offender"))
+        return rows.join(offenders, F.to_json(F.struct(*typed)) == F.col("_offender"), "left_anti")
 
 
 def replace(table: Table, rows: DataFrame, notes: Notes | None = None) -> int:
     """Make ``rows`` the whole table. Like all writes, it returns the number of rows affected."""
-    return _write(table, rows, [], notes)
+    return replace_folders(table, rows, table.folders, notes)
 
 
 def append(table: Table, rows: DataFrame, notes: Notes | None = None) -> int:
-    """Add ``rows`` without touching the stored files. Keys are checked among the added rows only."""
-    return _write(table, rows, table.folders, notes)
+    """Add ``rows`` without touching the stored files. A unique key must neither repeat nor be stored already."""
+    return replace_folders(table, rows, [], notes)
 
 
 def replace_partitions(table: Table, rows: DataFrame, partitions: Collection[Any], notes: Notes | None = None) -> int:
     """Make ``rows``, which must all fall in the given partitions, their content. Other files are left alone."""
-    replaced = set(table.folders_of(partitions))
-    return _write(table, rows, [folder for folder in table.folders if folder not in replaced], notes)
+    return replace_folders(table, rows, table.folders_of(partitions), notes)
 
 
-def _write(table: Table, rows: DataFrame, kept_folders: list[str], notes: Notes | None) -> int:
-    spec = table.spec
+def replace_folders(table: Table, rows: DataFrame, replaced: Collection[str], notes: Notes | None = None) -> int:
+    """Put ``rows`` in the place of the rows in some folders. Other files are left alone."""
+    spec, replaced = table.spec, set(replaced)
+    kept_folders = [folder for folder in table.folders if folder not in replaced]
     if AFFECTED not in rows.columns:
         rows = rows.withColumn(AFFECTED, F.lit(True))
     # Counting after the last shuffle keeps the figures exact when a lost stage is computed again.
@@ -66,7 +75,7 @@ def _write(table: Table, rows: DataFrame, kept_folders: list[str], notes: Notes
     figures = observation.get
     folders = written_folders if figures["written"] else []
 
-    _audit(table, folders, has_invalid_rows=figures["invalid"] > 0)
+    _audit(table, folders, kept_folders, has_invalid_rows=figures["invalid"] > 0)
     if spec.before_publish:
         spec.before_publish(table.read_folders(folders))
     if spec.surrogate_key and folders:
@@ -78,6 +87,7 @@ def _write(table: Table, rows: DataFrame, kept_folders: list[str], notes: Notes
 
 def _figures(spec: TableSpec) -> Iterator[Column]:
     invalid = checks.any_null(spec.required_columns) | checks.any_overlong(spec.enforced_limits)
+    invalid |= checks.any_disallowed(spec.domains)
     yield F.count("*").alias("written")
     yield F.count_if(AFFECTED).alias("affected")
     yield F.count_if(invalid).alias("invalid")
@@ -85,18 +95,18 @@ def _figures(spec: TableSpec) -> Iterator[Column]:
         yield F.max(spec.surrogate_key).alias(LAST_KEY)
 
 
-def _audit(table: Table, folders: Sequence[str], has_invalid_rows: bool) -> None:
+def _audit(table: Table, folders: Sequence[str], kept_folders: Sequence[str], has_invalid_rows: bool) -> None:
     """Raise :class:`LoadRejected` if the rows in the staged ``folders`` break a rule."""
     spec = table.spec
     if not folders or not (has_invalid_rows or spec.unique or spec.links):
         return
     staged = table.read_folders(folders)
-    findings = [*(_row_findings(spec, staged) if has_invalid_rows else ()), *_key_findings(table, staged)]
+    findings = [*(_row_findings(spec, staged) if has_invalid_rows else ()), *_key_findings(table, staged, kept_folders)]
     if not findings or stack(findings).isEmpty():
         return
     report_path = f"{table.path}/rejected/{uuid.uuid4().hex}"
     stack(findings).write.parquet(report_path)
-    raise LoadRejected(spec.name, table.spark.read.parquet(report_path), report_path)
+    raise LoadRejected(spec, table.spark.read.parquet(report_path), report_path)
 
 
 def _row_findings(spec: TableSpec, staged: DataFrame) -> Iterator[DataFrame]:
@@ -105,12 +115,20 @@ def _row_findings(spec: TableSpec, staged: DataFrame) -> Iterator[DataFrame]:
         yield _finding("missing value", checks.missing_values(staged, spec.required_columns, [row_key]))
     if spec.enforced_limits:
         yield _finding("text too long", checks.overlong_text(staged, spec.enforced_limits, [row_key]))
+    for name, allowed in spec.domains.items():
+        outside = checks.outside_domain(staged, name, allowed)
+        yield _finding("value not allowed", outside.select(F.lit(name).alias("column_name"), row_key))
 
 
-def _key_findings(table: Table, staged: DataFrame) -> Iterator[DataFrame]:
+def _key_findings(table: Table, staged: DataFrame, kept_folders: Sequence[str]) -> Iterator[DataFrame]:
     spec = table.spec
     if spec.unique:
-        repeated = checks.key_problems(staged, spec.key).where(F.col("problem") == "duplicate")
+        keys = staged.select(*spec.key)
+        if kept_folders:
+            lowest, highest = staged.agg(F.min(spec.key[0]), F.max(spec.key[0])).first()
+            stored = table.read_folders(kept_folders).where(F.col(spec.key[0]).between(lowest, highest))
+            keys = keys.union(stored.select(*spec.key))
+        repeated = checks.key_problems(keys, spec.key).where(F.col("problem") == "duplicate")
         named = repeated.select(F.lit(", ".join(spec.key)).alias("column_name"), _as_json(spec.key))
         yield _finding("duplicate key", named)
     parents = {

@@ -76,4 +76,9 @@ def awkward_tables(seed: int) -> dict[str, list[Record]]:
         "proceeding_violations": [
             record(tables.PROCEEDING_VIOLATIONS, proceeding_id=draw.randrange(10, 160)) for _ in range(400)
         ],
+        "price_lists": [
+            record(tables.PRICE_LISTS, product_id=member, taken_at=time)
+            for member in IDS[1:]
+            for time in draw.sample(TIMES, 4)
+        ],
     }

@@ -14,8 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starwright.schema import Field, TableSpec
-from starwright.sources.extracts import table_path
-from starwright.sources.tables import SOURCE_TABLES
+from starwright.sources.extracts import Sources, table_path
+from starwright.sources.tables import ALL_TABLES
 
 FIRST_LOAD = datetime(2025, 6, 1)
 SECOND_LOAD = datetime(2026, 1, 1)
@@ -51,12 +51,22 @@ def write_table(path: Path | str, spec: TableSpec, records: list[Record]) -> Non
 
 def write_sources(folder: Path, **tables: list[Record]) -> str:
     """Write all source tables; those not named are empty. A master row without ``extract_no`` is in both extracts."""
-    assert tables.keys() <= {spec.name for spec in SOURCE_TABLES}
-    for spec in SOURCE_TABLES:
+    assert tables.keys() <= {spec.name for spec in ALL_TABLES}
+    for spec in ALL_TABLES:
         write_table(table_path(str(folder), spec), spec, tables.get(spec.name, []))
     return str(folder)
 
 
+def deliver(sources: Sources, spec: TableSpec, *records) -> None:
+    """Add a file to a source table."""
+    path = Path(table_path(sources.folder, spec))
+    if path.is_file():
+        first = path.rename(path.with_suffix(".first"))
+        path.mkdir()
+        first.rename(path / "0.parquet")
+    write_table(path / f"{len(list(path.iterdir()))}.parquet", spec, list(records))
+
+
 def shop(**tables: list[Record]) -> dict[str, list[Record]]:
     """A shop with one complete order line, in which ``tables`` replace the tables of their name."""
     return {

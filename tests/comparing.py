@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from starwright.sources.extracts import table_path
-from starwright.sources.tables import SOURCE_TABLES
+from starwright.sources.tables import ALL_TABLES
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with one view per source table of ``folder``."""
     connection = duckdb.connect()
-    for spec in SOURCE_TABLES:
+    for spec in ALL_TABLES:
         path = table_path(folder, spec)
         files = f"{path}/*.parquet" if os.path.isdir(path) else path
         connection.execute(f"CREATE VIEW {spec.name} AS SELECT * FROM read_parquet('{files}')")

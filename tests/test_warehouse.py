@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from dataclasses import replace
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from py4j.protocol import MEMORY_COMMAND_NAME
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starwright.folders import TemporaryFolder
 from starwright.functions.dates import utc_now
-from starwright.schema import ID, LOAD_TIME, Field, Link, Partition, TableSpec, dimension, required, text
+from starwright.schema import ID, LOAD_TIME, Field, Link, Partition, TableSpec, calendar, dimension, required, text
+from starwright.session import run_together
+from starwright.sources.snapshot import Scratch, keep
 from starwright.warehouse import loads, writes
 from starwright.warehouse.links import with_dimension_keys, with_source_ids
 from starwright.warehouse.namespace import Namespace, Warehouse
@@ -212,3 +217,73 @@ def test_log_shows_running_completed_and_failed_loads(warehouse):
     ]
     for start, end, modified in rows_of(log.read(), "start_time", "end_time", "last_modified"):
         assert started <= start <= end == modified <= utc_now()
+
+
+@pytest.mark.parametrize("days", [(3, 3), (4, 2)], ids=["repeated", "stored"])
+def test_append_rejects_a_key_that_repeats_or_is_stored_even_in_a_calendar(spark, root, days):
+    table = Table(spark, root, calendar("Days", "skey", ()), create=True)
+
+    def january(*numbers: int):
+        return frame(spark, table.spec.ddl, *((20240100 + number, f"2024-01-0{number}") for number in numbers))
+
+    writes.append(table, january(1, 2))
+    with pytest.raises(LoadRejected, match="1 x duplicate key in skey") as rejection:
+        writes.append(table, january(*days, 5))
+    assert table.neighbour(table.spec).read().count() == 2
+    assert writes.append(table, rejection.value.without_offenders(january(*days, 5))) == len({*days, 5}) - 1
+
+
+def test_value_that_is_not_allowed_rejects_the_load(spark, root):
+    spec = replace(PAINTS, fields=(*PAINTS.fields[:2], text("colour", allowed=("red", "blue"))))
+    table = Table(spark, root, spec, create=True)
+    assert loads.upsert_dimension(table, paints(spark, (1, "RED  "), (2, None)), FIRST_LOAD) == 2
+    with pytest.raises(LoadRejected) as rejection:
+        loads.upsert_dimension(table, paints(spark, (1, "blue"), (3, " red")), SECOND_LOAD)
+    assert rows_of(rejection.value.violations) == [("value not allowed", "colour", '{"id":3}')]
+    assert rows_of(table.neighbour(spec).read(), "id", "colour") == [(1, "RED  "), (2, None)]
+
+
+def test_correction_rewrites_only_the_folders_with_a_match(spark, tmp_path):
+    stock = Table(spark, str(tmp_path / "odd name%20"), STOCK, create=True)
+    writes.replace(stock, frame(spark, STOCK.ddl, (2023, 1), (2024, 2), (2024, 3)))
+    untouched = stock.folders_of([2023])
+    assert loads.correct_rows(stock, F.col("tins") == 2, {"tins": F.lit(20)}) == 1
+    version = stock.version
+    assert loads.correct_rows(stock, F.col("tins") == 2, {"tins": F.lit(20)}) == 0
+    assert (stock.version, stock.folders_of([2023])) == (version, untouched)
+    assert rows_of(stock.read()) == [(2023, 1), (2024, 3), (2024, 20)]
+
+
+def test_opening_a_table_makes_no_call_per_old_version(spark, warehouse, monkeypatch):
+    versions = Path(warehouse.table(STOCK).path) / "versions"
+    first = (versions / "0000000001.json").read_text()
+    for version in range(2, 1001):
+        (versions / f"{version:010d}.json").write_text(first.replace('"version": 1', f'"version": {version}'))
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *given, **named: calls.append(given[0]) or send(*given, **named))
+    assert warehouse.table(STOCK).version == 1000
+    assert 0 < sum(not call.startswith(MEMORY_COMMAND_NAME) for call in calls) < 100
+
+
+def test_runs_that_start_together_get_different_numbers(spark, warehouse):
+    numbers = run_together(spark, lambda _: warehouse.log.start_run(), range(24))
+    assert sorted(numbers) == list(range(1, 25))
+    warehouse.log.record(24, "Stock", lambda: 0)
+    assert rows_of(warehouse.log.read(), "run_no", "status") == [(24, "Completed")]
+
+
+def test_log_refuses_an_undeclared_status(warehouse):
+    with pytest.raises(ValueError, match="not 'Complete'"):
+        warehouse.log.add(1, {"load_id": "x", "start_time": "2025-01-01"}, "Complete")
+
+
+def test_scratch_releases_its_snapshots_and_temporary_folders_guard_other_paths(spark, tmp_path):
+    with Scratch() as scratch:
+        (path,) = (Path(urlparse(file).path) for file in keep(spark.range(1, numPartitions=1), scratch).inputFiles())
+        assert path.exists()
+    assert not path.parent.exists()
+    temporary = TemporaryFolder(spark, "test")
+    for outside in (str(tmp_path), f"{temporary.path}/.."):
+        with pytest.raises(ValueError, match="does not lie in"):
+            temporary.remove_part(outside)
