@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from starwright.functions.dates import register_quarter_function, utc_now
-from starwright.plans.export import export_sales
+from starwright.plans.erasure import erase_customers
+from starwright.plans.export import EXPORT_VIEW, export_sales
 from starwright.plans.incremental import update
 from starwright.plans.runs import refresh
 from starwright.plans.stars import ALL_STARS, pruning
@@ -68,12 +69,18 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _update(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Rebuild only the days or quarters that new or late rows touch, and print how many those were."""
-    sources = _sources(spark, arguments)
+    sources, strict = _sources(spark, arguments), arguments.enforce_text_limits
     for name in arguments.star or STARS:
-        periods = update(STARS[name], sources, arguments.root, arguments.load_time)
+        periods = update(STARS[name], sources, arguments.root, arguments.load_time, enforce_text_limits=strict)
         print(f"Periods rebuilt in {name}: {len(periods)}")
 
 
+def _erase(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Erase customers' personal data, and print the superseded paths that must be deleted to complete that."""
+    erasure = erase_customers(spark, arguments.root, spark.read.parquet(arguments.customers))
+    print(json.dumps(erasure._asdict(), indent=2))
+
+
 def _export_sales(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Publish the wide sales table and print its yearly folders."""
     export = export_sales(_sources(spark, arguments), arguments.root, arguments.view)
@@ -108,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     loading = argparse.ArgumentParser(add_help=False, parents=[reading, stored])
     loading.add_argument("--star", action="append", choices=STARS, help="may be repeated; default: all")
     loading.add_argument("--load-time", type=datetime.fromisoformat, default=utc_now(), help="default: now, in UTC")
+    loading.add_argument("--enforce-text-limits", action="store_true", help="reject overlong text")
 
     parser = argparse.ArgumentParser(prog="starwright", description="Build and refresh star-schema warehouses.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
@@ -117,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
         ("check", _check, [reading]),
         ("refresh", _refresh, [loading]),
         ("update", _update, [loading]),
+        ("erase", _erase, [stored]),
         ("export-sales", _export_sales, [reading, stored]),
         ("sql", _sql, [stored]),
         ("unused", _unused, [stored]),
@@ -130,8 +139,8 @@ def _parser() -> argparse.ArgumentParser:
     commands["land"].add_argument("--table", action="append", choices=TABLES, help="may be repeated; default: all")
     commands["check"].add_argument("--findings", required=True, help="a new folder for what is found")
     commands["refresh"].add_argument("--prune", action="store_true", help="delete fact rows that the source has lost")
-    commands["refresh"].add_argument("--enforce-text-limits", action="store_true", help="reject overlong text")
-    commands["export-sales"].add_argument("--view", help="a catalog view to point at the export")
+    commands["erase"].add_argument("--customers", required=True, help="a Parquet table with the column customer_id")
+    commands["export-sales"].add_argument("--view", default=EXPORT_VIEW, help="the catalog view that shows the export")
     commands["sql"].add_argument("statement")
     commands["sql"].add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser

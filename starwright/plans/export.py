@@ -14,6 +14,7 @@ from starwright.sources.tables import ORDER_HEADERS, ORDER_LINES, TERRITORIES
 from starwright.warehouse import writes
 from starwright.warehouse.table import Table
 
+EXPORT_VIEW = "sales_wide"
 SALES_EXPORT = TableSpec(
     "Sales_Wide",
     fields=(
@@ -42,17 +43,16 @@ def wide_sales(sources: Sources) -> DataFrame:
     )
 
 
-def export_sales(sources: Sources, location: str, view: str | None = None) -> Table:
+def export_sales(sources: Sources, location: str, view: str = EXPORT_VIEW) -> Table:
     """Publish :func:`wide_sales` under ``location`` in place of any earlier export.
 
-    The returned table's ``folders`` are plain Parquet, one ``year=...`` folder each, in a parent that is new
-    every time, so that tools still reading the earlier export are not disturbed. For a lasting address, name
-    a ``view`` in the session's catalog, which is then pointed at the new export.
+    Reporting tools read the ``view`` in the session's catalog, which always shows the latest export and only that.
+    The files behind it are plain Parquet, one ``year=...`` folder each, in a parent that is new every time, so that
+    tools still reading the earlier export are not disturbed.
     """
     table = Table(sources.spark, location, SALES_EXPORT, create=True)
     writes.replace(table, wide_sales(sources))
-    if view:
-        sources.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_all(table)}")
+    sources.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_all(table)}")
     return table
 
 

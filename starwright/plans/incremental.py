@@ -1,94 +1,167 @@
-"""Keeping a fact current by recomputing only the days, or quarters, that new or late rows touch.
+"""Keeping a fact equal to a full, pruning refresh while recomputing only the days, or quarters, that changed.
 
-The fact remembers the latest ``recorded_at`` that it has read. That mark is published together with the
-rows, so an interrupted update is simply run again. Edits to master tables touch no period; a full refresh
-picks those up.
+A period is touched by transaction rows that are new, however late, and by rows that name a member for whom the master
+tables now say something else, such as a customer who has moved. The fact publishes, together with its rows, how far it
+has read each table and which edition of the master tables it used. An interrupted update is simply run again.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-from datetime import datetime, timedelta
+from collections.abc import Iterator, Mapping, Sequence
+from datetime import date, datetime, time
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.dates import date_key, year_and_quarter
+from starwright.functions.dates import date_key, date_of_key, timestamp_literal, year_and_quarter
 from starwright.functions.numbers import is_one_of
-from starwright.operators.groups import within_range_of
-from starwright.operators.merge import stack, upsert
+from starwright.operators.groups import covering_ranges, having_match, within_range_of
+from starwright.operators.merge import AFFECTED, missing_rows, stack, upsert
 from starwright.plans.runs import Run, Star, Timeline
-from starwright.schema import TIMESTAMP, TableSpec
-from starwright.session import checkpoint
+from starwright.schema import ID, TableSpec, required
+from starwright.sources.arrivals import Arrivals, arrivals_since
 from starwright.sources.extracts import Sources
+from starwright.sources.snapshot import Scratch, keep
 from starwright.warehouse import writes
 from starwright.warehouse.links import with_dimension_keys
-from starwright.warehouse.loads import stamp
+from starwright.warehouse.loads import extend_calendar, insert_missing, stamp
 from starwright.warehouse.namespace import Warehouse
 from starwright.warehouse.table import Table
 
-READ_THROUGH = "read_through"
+MARKS = "marks"
+EDITION = "edition"
 
+_LOOKUP_FIELDS = (required("lookup_no", "int"), required("id", ID), required("digest", "bigint"))
 
-def update(star: Star, sources: Sources, root: str, load_time: datetime) -> list[int]:
-    """Refresh a star's dimensions and recompute the touched periods of its fact from all their rows.
 
-    Returns those periods, as yyyyMMdd for a daily fact and yyyyQ for a quarterly one. On the first call
-    every period is touched. Only the folders of touched quarters are rewritten.
+def update(
+    star: Star, sources: Sources, root: str, load_time: datetime, *, enforce_text_limits: bool = False
+) -> list[int]:
+    """Replace the touched periods of a star's fact, and return them: yyyyMMdd for a daily fact, yyyyQ for a quarterly.
+
+    On the first call every period is touched. Later calls load the dimensions only if the master tables have changed,
+    extend the calendar from the touched days, and rewrite only the folders of touched quarters. With nothing new, no
+    table is written.
     """
     sources.verify(star.reads)
-    warehouse = Warehouse(sources.spark, root, star.namespace).create()
-    timeline = star.timeline
-    read_through = warehouse.table(star.fact.table).notes.get(READ_THROUGH)
-    latest = _latest_arrival(sources, timeline, read_through)
-    if latest:
-        # Rows that arrive from now on wait for the next update, so that the calendar and the fact see the same ones.
-        sources = replace(sources, recorded_before=latest + timedelta(microseconds=1))
-    periods: list[int] = []
-
-    def update_fact(fact: Table) -> int:
-        if not latest:
-            return 0
-        days = checkpoint(_touched_days(sources, timeline, read_through))
-        periods.extend(sorted({day.period for day in days.collect()}))
-        partitions = fact.partitions_of(with_dimension_keys(fact, days, only=[timeline.calendar]))
-        rows = star.fact.rows(_sources_of(periods, sources, timeline) if read_through else sources, fact)
-        merged = upsert(fact.read(partitions), rows, fact.spec.key, stamp(fact, load_time))
-        return writes.replace_partitions(fact, merged, partitions, {READ_THROUGH: latest.isoformat()})
+    warehouse = Warehouse(sources.spark, root, star.namespace, enforce_text_limits=enforce_text_limits).create()
+    timeline, notes = star.timeline, warehouse.table(star.fact.table).notes
+    used = warehouse.table(TableSpec(f"{star.fact.table.name}_Lookups", _LOOKUP_FIELDS), create=True)
+    edition = sources.edition(star.reads)
+    masters_changed = edition != notes.get(EDITION)
+    # Without a record of the lookups that the stored fact used, there is nothing to compare the new ones with.
+    in_full = MARKS not in notes or (masters_changed and used.notes.get(EDITION) != notes[EDITION])
+    marks = {} if in_full else notes[MARKS]
+    transactions = filter(None, (timeline.table, timeline.detail))
+    arrivals = {spec: arrivals_since(sources.table(spec), marks.get(spec.name)) for spec in transactions}
+    for spec, arrived in arrivals.items():
+        sources = sources.narrowed(spec, arrived.is_read)
+    progress = {MARKS: {spec.name: arrived.mark for spec, arrived in arrivals.items()}, EDITION: edition}
 
     run = Run(warehouse, sources, load_time)
-    run.load_together(star.dimensions)
-    run.change(star.fact.table, update_fact)
+    if not (masters_changed or any(arrived.any for arrived in arrivals.values())):
+        run.change(star.fact.table, lambda _fact: 0)
+        periods = []
+    else:
+        with Scratch() as scratch:
+            changed = _changed_members(star, sources, used, scratch) if masters_changed and not in_full else None
+            days = keep(_days_of(stack(_touched_rows(star, sources, arrivals, changed, in_full)), timeline), scratch)
+            periods = sorted({day.period for day in days.collect()})
+            if masters_changed:
+                run.load_together(load for load in star.dimensions if in_full or load.table != timeline.calendar)
+            if in_full:
+                run.change(star.fact.table, lambda fact: _replace_all(star, run, fact, progress))
+            else:
+                run.change(timeline.calendar, lambda calendar: _add_periods(calendar, days, timeline, load_time))
+                run.change(star.fact.table, lambda fact: _replace_periods(star, run, fact, days, periods, progress))
+    if used.notes.get(EDITION) != edition:
+        writes.replace(used, _lookup_digests(star, sources, used), {EDITION: edition})
     return periods
 
 
-def _new_rows(sources: Sources, spec: TableSpec, read_through: str | None) -> DataFrame:
-    rows = sources.table(spec)
-    return rows.where(F.col("recorded_at") > F.lit(read_through).cast(TIMESTAMP)) if read_through else rows
+def _lookup_digests(star: Star, sources: Sources, used: Table) -> DataFrame:
+    """A digest of what each of the star's lookups says about each id."""
+    digests = [used.spec.empty(sources.spark)]
+    for lookup_no, lookup in enumerate(star.lookups):
+        digest = F.xxhash64(F.to_json(F.struct("*")))
+        digests.append(lookup.rows(sources).select(F.lit(lookup_no), lookup.column, digest).toDF(*used.spec.columns))
+    return stack(digests)
+
+
+def _changed_members(star: Star, sources: Sources, used: Table, scratch: Scratch) -> DataFrame:
+    """The ``id`` of each member that a ``lookup_no`` has gained, lost or changed."""
+    both = used.read().union(_lookup_digests(star, sources, used))
+    return keep(both.groupBy(*both.columns).count().where(F.col("count") == 1).select("lookup_no", "id"), scratch)
+
+
+def _touched_rows(
+    star: Star, sources: Sources, arrivals: Mapping[TableSpec, Arrivals], changed: DataFrame | None, in_full: bool
+) -> Iterator[DataFrame]:
+    """The rows of the timeline's table that are new or name a changed member, or that have such a detail row."""
+    parent = star.timeline.table
+    yield arrivals[parent].rows
+    causes = [(spec, arrived.rows) for spec, arrived in arrivals.items() if spec != parent and arrived.any]
+    for (lookup_no,) in () if changed is None else changed.select("lookup_no").distinct().collect():
+        lookup = star.lookups[lookup_no]
+        ids = changed.where(F.col("lookup_no") == lookup_no).select(F.col("id").alias(lookup.column))
+        causes.append((lookup.table, having_match(sources.table(lookup.table), ids, [lookup.column])))
+    for spec, rows in () if in_full else causes:
+        if spec == parent:
+            yield rows
+        else:
+            nearby = sources.table(parent).where(within_range_of(rows, parent.id_column))
+            yield having_match(nearby, rows, [parent.id_column])
+
+
+def _days_of(rows: DataFrame, timeline: Timeline) -> DataFrame:
+    """The distinct days of the dated rows, with their periods; never more rows than the calendar has."""
+    calendar_keys = [date_key(timeline.column).alias("date_key"), *year_and_quarter(timeline.column)]
+    dated = rows.where(F.isnotnull(timeline.column))
+    return dated.select(F.expr(timeline.period).alias("period"), *calendar_keys).distinct()
 
 
-def _latest_arrival(sources: Sources, timeline: Timeline, read_through: str | None) -> datetime | None:
-    """When the last new row was recorded, or None if nothing is new."""
-    specs = filter(None, (timeline.table, timeline.detail))
-    arrivals = stack(_new_rows(sources, spec, read_through).select("recorded_at") for spec in specs)
-    return arrivals.agg(F.max("recorded_at")).first()[0]
+def _add_periods(calendar: Table, days: DataFrame, timeline: Timeline, load_time: datetime) -> int:
+    if not timeline.quarterly:
+        return extend_calendar(calendar, days.select(date_of_key("date_key")))
+    quarters = missing_rows(calendar.read(), days.select(*calendar.spec.key).distinct(), calendar.spec.key)
+    return 0 if quarters.isEmpty() else insert_missing(calendar, quarters, load_time)
 
 
-def _touched_days(sources: Sources, timeline: Timeline, read_through: str | None) -> DataFrame:
-    """The days of the dated rows that are new or have a new detail row; never more rows than calendar days."""
-    touched = _new_rows(sources, timeline.table, read_through)
-    if read_through and timeline.detail:
-        parent_id = timeline.table.id_column
-        amended = _new_rows(sources, timeline.detail, read_through).select(parent_id).distinct()
-        touched = touched.unionByName(sources.table(timeline.table).join(amended, parent_id, "left_semi"))
-    calendar_keys = [date_key(timeline.column).alias("date_key"), *year_and_quarter(timeline.column)]
-    dated = touched.where(F.isnotnull(timeline.column))
-    return dated.select(F.expr(timeline.period).alias("period"), *calendar_keys).distinct()
+def _replace_all(star: Star, run: Run, fact: Table, progress: writes.Notes) -> int:
+    rows = star.fact.rows(run.sources, fact)
+    merged = upsert(fact.read(), rows, fact.spec.key, stamp(fact, run.load_time), delete_missing=True)
+    return writes.replace(fact, merged, progress)
 
 
-def _sources_of(periods: list[int], sources: Sources, timeline: Timeline) -> Sources:
-    """The sources without the rows that cannot fall in ``periods``."""
-    sources = sources.narrowed(timeline.table, is_one_of(timeline.period, periods))
+def _replace_periods(
+    star: Star, run: Run, fact: Table, days: DataFrame, periods: Sequence[int], progress: writes.Notes
+) -> int:
+    """Recompute the periods from all their rows. Groups that they no longer have go, and other days stay."""
+    if not periods:
+        fact.publish(fact.folders, progress)
+        return 0
+    timeline = star.timeline
+    partitions = fact.partitions_of(with_dimension_keys(fact, days, only=[timeline.calendar]))
+    (day_column,) = (link.column for link in fact.spec.links if link.dimension == timeline.calendar)
+    is_touched = F.lit(True) if timeline.quarterly else is_one_of(day_column, periods)
+    stored, rows = fact.read(partitions), star.fact.rows(_sources_of(periods, run.sources, timeline), fact)
+    rebuilt = upsert(stored.where(is_touched), rows, fact.spec.key, stamp(fact, run.load_time), delete_missing=True)
+    others = stored.where(~is_touched).withColumn(AFFECTED, F.lit(False))
+    return writes.replace_partitions(fact, rebuilt.unionByName(others), partitions, progress)
+
+
+def _sources_of(periods: Sequence[int], sources: Sources, timeline: Timeline) -> Sources:
+    """The sources without the rows that cannot fall in ``periods``. Ranges of times and ids let Parquet skip them."""
+    ranges = (
+        F.col(timeline.column).between(
+            timestamp_literal(datetime.combine(date.fromordinal(first), time.min)),
+            timestamp_literal(datetime.combine(date.fromordinal(last), time.max)),
+        )
+        for first, last in covering_ranges(map(timeline.days_of, periods))
+    )
+    sources = sources.narrowed(timeline.table, reduce(or_, ranges) & is_one_of(timeline.period, periods))
     if not timeline.detail:
         return sources
     return sources.narrowed(timeline.detail, within_range_of(sources.table(timeline.table), timeline.table.id_column))

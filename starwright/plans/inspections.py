@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import date_key
 from starwright.functions.numbers import nearest_whole_mean, truncated_mean
 from starwright.operators.calendars import daily_calendar
-from starwright.plans.runs import FactLoad, Load, Star, Timeline
+from starwright.plans.runs import FactLoad, Load, Lookup, Star, Timeline
 from starwright.schema import (
     ID,
     LOAD_TIME,
@@ -176,4 +176,9 @@ STAR = Star(
     fact=FACT_LOAD,
     timeline=Timeline(PROCEEDINGS, "held_at", DIM_DATE),
     control_measure="total_sum_violations",
+    lookups=(
+        Lookup(PROCEEDINGS, "polluter_id", lambda sources: sources.ids(POLLUTERS)),
+        Lookup(PROCEEDINGS, "inspector_id", lambda sources: employed_inspectors(sources).select("inspector_id")),
+        Lookup(PROCEEDING_VIOLATIONS, "violation_id", lambda sources: sources.table(VIOLATIONS)),
+    ),
 )

@@ -6,17 +6,20 @@ both extracts, so that the second load meets rows that are known, changed, new a
 
 from __future__ import annotations
 
+import uuid
 from contextlib import suppress
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.folders import TemporaryFolder
 from starwright.functions.dates import timestamp_literal
 from starwright.functions.numbers import is_one_of
-from starwright.operators.merge import stack
+from starwright.operators.merge import missing_rows, stack
 from starwright.plans import catalogue, inspections, retail, retail_basic, sales, sales_tables, shipments
-from starwright.plans.export import export_sales
+from starwright.plans.erasure import erase_customers, stored_customers
+from starwright.plans.export import EXPORT_VIEW, export_sales
 from starwright.plans.incremental import update
 from starwright.plans.runs import Load, Run, Star, refresh
 from starwright.plans.stars import ALL_STARS, control_totals, read_fact, refresh_and_prune
@@ -185,8 +188,10 @@ def sales_fact_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_star_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The wide sales table, as read back from its yearly folders."""
-    return export_sales(current_sources(spark, folder), scratch_folder(spark, "export")).read()
+    """The wide sales table, as reporting tools read it through its view. The view gets a name that is still free."""
+    view = f"{EXPORT_VIEW}_{uuid.uuid4().hex}"
+    export_sales(current_sources(spark, folder), scratch_folder(spark, "export"), view)
+    return spark.table(view)
 
 
 def ship_dim_method(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,9 +223,14 @@ def ship_fact_prune(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ship_fact_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """The shipments fact after catching up on new and late rows by rebuilding only their ship days."""
-    fact, _ = _fact_after_catching_up(spark, folder, shipments.STAR)
-    return fact
+    """The shipments fact after updating it from each extract in turn.
+
+    The second update replaces the ship days of new rows, of customers who moved and of products that changed model.
+    """
+    root = _new_root(spark)
+    for sources, load_time in source_history(spark, folder):
+        update(shipments.STAR, sources, root, load_time)
+    return read_fact(spark, root, shipments.STAR).drop(LOAD_TIME.name)
 
 
 def basic_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,6 +325,18 @@ def load_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(inspections.DIM_POLLUTER).drop(inspections.DIM_POLLUTER.surrogate_key)
 
 
+def erase_departed_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The customers of both retail stars with their fact rows, after erasing those whom the current extract lacks."""
+    root, previous = TemporaryFolder(spark, "warehouse"), previous_sources(spark, folder)
+    refresh([retail_basic.STAR, retail.STAR], previous, root.path, PREVIOUS_EXTRACT_TIME)
+    departed = missing_rows(current_sources(spark, folder).customers([]), previous.customers([]), ["customer_id"])
+    for path in erase_customers(spark, root.path, departed).superseded_paths:
+        root.remove_part(path)
+    flagged = stored_customers(spark, root.path).join(departed.withColumn("erased", F.lit(True)), "customer_id", "left")
+    details = ("full_name", "phone", "email", "city", "fact_rows")
+    return flagged.select("star", "customer_id", F.isnotnull("erased").alias("erased"), *details)
+
+
 def late_arriving_products(spark: SparkSession, folder: str) -> DataFrame:
     """Every listed or sold product, with the run that added it and whether it began as a placeholder."""
     products = _loaded_twice(spark, folder, catalogue.NAMESPACE, catalogue.SOLD_PRODUCT_LOAD)

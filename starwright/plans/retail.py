@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import year_and_quarter
 from starwright.functions.numbers import CENTS_PER_UNIT, cents, nearest_whole_mean, net_revenue
 from starwright.functions.text import full_name
-from starwright.plans.runs import FactLoad, Load, Star, Timeline
+from starwright.plans.runs import FactLoad, Load, Lookup, Star, Timeline
 from starwright.schema import ID, LOAD_TIME, WHOLE_AMOUNT, Field, Link, Partition, TableSpec, dimension, required, text
 from starwright.sources.extracts import Sources
 from starwright.sources.tables import LOOKUPS, ORDER_HEADERS, ORDER_LINES, PRODUCTS, STORE_CUSTOMERS
@@ -108,15 +108,16 @@ def quarterly_orders(sources: Sources) -> DataFrame:
 def order_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per product of each of the ``orders``, with the sums of its ``lines``.
 
-    Folding the lines first shrinks a huge order before the join, and lets callers count a product's
-    orders as plain rows instead of as distinct values.
+    Callers can then count a product's orders as plain rows instead of as distinct values. The lines are folded
+    where the join has put them. Only if Spark has split a huge order, as the recommended settings let it, are
+    they shuffled again.
     """
-    items = lines.groupBy("order_id", "product_id").agg(
+    by_item = lines.join(orders, "order_id").groupBy(*orders.columns, "product_id")
+    return by_item.agg(
         F.sum(net_revenue()).alias("net_revenue"),
         F.sum(cents("list_price")).alias("price_cents"),
         F.count("list_price").alias("priced_lines"),
     )
-    return items.join(orders, "order_id")
 
 
 def fact_rows(sources: Sources, fact: Table) -> DataFrame:
@@ -149,4 +150,8 @@ STAR = Star(
     fact=FACT_LOAD,
     timeline=Timeline(ORDER_HEADERS, "order_date", DIM_QUARTER, detail=ORDER_LINES, quarterly=True),
     control_measure="total_sales_amount",
+    lookups=(
+        Lookup(ORDER_HEADERS, "customer_id", lambda sources: sources.customers([])),
+        Lookup(ORDER_LINES, "product_id", lambda sources: product_rows(sources).select("product_id")),
+    ),
 )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import warehouse_quarter
 from starwright.plans.retail import quarterly_orders
-from starwright.plans.runs import FactLoad, Load, Star, Timeline
+from starwright.plans.runs import FactLoad, Load, Lookup, Star, Timeline
 from starwright.schema import ID, LOAD_TIME, Field, Link, Partition, TableSpec, dimension, required, text
 from starwright.sources.extracts import Sources
 from starwright.sources.snapshot import Snapshot
@@ -127,4 +127,8 @@ STAR = Star(
     fact=FACT_LOAD,
     timeline=Timeline(ORDER_HEADERS, "order_date", DIM_QUARTER, detail=ORDER_LINES, quarterly=True),
     control_measure="total_quantity",
+    lookups=(
+        Lookup(ORDER_HEADERS, "customer_id", lambda sources: sources.customers([])),
+        Lookup(ORDER_LINES, "product_id", lambda sources: sources.ids(PRODUCTS)),
+    ),
 )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -64,6 +65,26 @@ class Timeline:
             return f"year({self.column}) * 10 + quarter({self.column})"
         return f"year({self.column}) * 10000 + month({self.column}) * 100 + day({self.column})"
 
+    def days_of(self, period: int) -> tuple[int, int]:
+        """The ordinals of a period's first and last day."""
+        if not self.quarterly:
+            return (date(period // 10000, period // 100 % 100, period % 100).toordinal(),) * 2
+        year, last_month = period // 10, period % 10 * 3
+        last_day = date(year, last_month, monthrange(year, last_month)[1])
+        return date(year, last_month - 2, 1).toordinal(), last_day.toordinal()
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """What a fact takes from the master tables for the ids in a ``column`` of the transaction ``table``.
+
+    ``rows`` gives that column for the ids that count, and beside it any values that decide how they count.
+    """
+
+    table: TableSpec
+    column: str
+    rows: Callable[[Sources], DataFrame]
+
 
 @dataclass(frozen=True)
 class Star:
@@ -76,6 +97,7 @@ class Star:
     fact: FactLoad
     timeline: Timeline
     control_measure: str
+    lookups: tuple[Lookup, ...] = ()
 
 
 class Run:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import date_key
 from starwright.operators.calendars import daily_calendar
-from starwright.plans.runs import FactLoad, Load, Run, Star, Timeline
+from starwright.plans.runs import FactLoad, Load, Lookup, Run, Star, Timeline
 from starwright.plans.sales_tables import DIM_DATE, DIM_PRODUCTS, DIM_TERRITORY, FACT_SALES, NAMESPACE
 from starwright.schema import MONEY
 from starwright.sources.extracts import Sources
@@ -66,24 +66,40 @@ def line_totals() -> list[Column]:
     ]
 
 
-def daily_totals(sources: Sources, headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Sum ``lines`` to the fact's grain, over the dated ``headers`` of territories that the source lists."""
-    orders = (
+def placed_orders(sources: Sources, headers: DataFrame) -> DataFrame:
+    """The dated ``headers`` of territories that the source lists."""
+    return (
         headers.where(F.col("order_date").isNotNull())
         .join(sources.ids(TERRITORIES), "territory_id", "left_semi")
         .select("order_id", "territory_id", date_key("order_date").alias("date_key"))
     )
-    return lines.join(orders, "order_id").groupBy(*GRAIN).agg(*line_totals())
 
 
-def listed_totals(sources: Sources, headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """The :func:`daily_totals` of listed products. The dimension cannot tell, as it keeps delisted ones."""
-    return daily_totals(sources, headers, lines).join(sources.ids(PRODUCTS), "product_id", "left_semi")
+def daily_totals(sources: Sources, headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Sum the ``lines`` of :func:`placed_orders` to the fact's grain."""
+    return lines.join(placed_orders(sources, headers), "order_id").groupBy(*GRAIN).agg(*line_totals())
+
+
+def listed_product_keys(sources: Sources, fact: Table) -> DataFrame:
+    """The key of each product that is still listed. The dimension cannot tell, as it keeps delisted ones.
+
+    The rows are rebalanced because Spark splits the hot product of a join only between two fresh shuffles.
+    """
+    listed = sources.ids(PRODUCTS).withColumn("listed_id", F.col("product_id"))
+    keyed = with_dimension_keys(fact, listed, only=[DIM_PRODUCTS])
+    return keyed.withColumnRenamed("listed_id", "product_id").hint("rebalance")
 
 
 def fact_rows(sources: Sources, fact: Table) -> DataFrame:
-    """Keys are looked up after summing, when even the hottest product has only one row per territory and day."""
-    return with_dimension_keys(fact, listed_totals(sources, sources.table(ORDER_HEADERS), sources.table(ORDER_LINES)))
+    """Keys are looked up before summing, so the grouping leaves the rows partitioned as the merge needs them."""
+    orders = placed_orders(sources, sources.table(ORDER_HEADERS))
+    return (
+        sources.table(ORDER_LINES)
+        .join(with_dimension_keys(fact, orders, only=[DIM_TERRITORY, DIM_DATE]), "order_id")
+        .join(listed_product_keys(sources, fact), "product_id")
+        .groupBy(*fact.spec.key)
+        .agg(*line_totals())
+    )
 
 
 def daily_sales(sources: Sources) -> DataFrame:
@@ -106,6 +122,11 @@ STAR = Star(
     fact=FACT_LOAD,
     timeline=Timeline(ORDER_HEADERS, "order_date", DIM_DATE, detail=ORDER_LINES),
     control_measure="total_amount",
+    lookups=(
+        Lookup(ORDER_HEADERS, "territory_id", lambda sources: sources.ids(TERRITORIES)),
+        Lookup(ORDER_LINES, "product_id", lambda sources: sources.ids(PRODUCTS)),
+        Lookup(ORDER_LINES, "product_id", lambda sources: categorised_products(sources).select("product_id")),
+    ),
 )
 
 

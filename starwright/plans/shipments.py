@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import date_key
 from starwright.operators.calendars import daily_calendar
-from starwright.plans.runs import FactLoad, Load, Star, Timeline
+from starwright.plans.runs import FactLoad, Load, Lookup, Star, Timeline
 from starwright.plans.sales import TERRITORY_LOAD, line_totals
 from starwright.plans.sales_tables import DIM_PRODUCT_MODEL, DIM_SHIP_DATE, DIM_SHIP_METHOD, FACT_SHIPMENTS, NAMESPACE
 from starwright.sources.extracts import Sources
@@ -45,27 +45,32 @@ def upsert_ship_days(table: Table, days: DataFrame, load_time: datetime) -> int
     return upsert_dimension(table, days, load_time) or None
 
 
+def customer_homes(sources: Sources) -> DataFrame:
+    """The ``territory_id`` of each customer whose territory is listed."""
+    return sources.customers(["territory_id"]).join(sources.ids(TERRITORIES), "territory_id", "left_semi")
+
+
+def product_models(sources: Sources) -> DataFrame:
+    """The ``model_id`` of each product whose model is listed."""
+    products = sources.table(PRODUCTS).select("product_id", "model_id")
+    return products.join(sources.code_list("model"), "model_id", "left_semi")
+
+
 def shipped_orders(sources: Sources, headers: DataFrame) -> DataFrame:
     """The shipped ``headers`` whose method, customer and customer's territory the source lists."""
-    homes = sources.customers(["territory_id"]).join(sources.ids(TERRITORIES), "territory_id", "left_semi")
     return (
         headers.where(F.col("ship_date").isNotNull())
         .select("order_id", "customer_id", "ship_method_id", date_key("ship_date").alias("date_key"))
         .join(sources.code_list("ship_method"), "ship_method_id", "left_semi")
-        .join(homes, "customer_id")
+        .join(customer_homes(sources), "customer_id")
         .select("order_id", "territory_id", "ship_method_id", "date_key")
     )
 
 
 def shipment_totals(sources: Sources, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Sum the ``lines`` of :func:`shipped_orders` to the fact's grain, over products with a listed model."""
-    models = sources.table(PRODUCTS).join(sources.code_list("model"), "model_id", "left_semi")
-    return (
-        lines.join(orders, "order_id")
-        .join(models.select("product_id", "model_id"), "product_id")
-        .groupBy(*GRAIN)
-        .agg(*line_totals())
-    )
+    modelled = lines.join(orders, "order_id").join(product_models(sources), "product_id")
+    return modelled.groupBy(*GRAIN).agg(*line_totals())
 
 
 def daily_shipments(sources: Sources) -> DataFrame:
@@ -92,4 +97,9 @@ STAR = Star(
     fact=FACT_LOAD,
     timeline=Timeline(ORDER_HEADERS, "ship_date", DIM_SHIP_DATE, detail=ORDER_LINES),
     control_measure="total_amount",
+    lookups=(
+        Lookup(ORDER_HEADERS, "customer_id", customer_homes),
+        Lookup(ORDER_HEADERS, "ship_method_id", lambda sources: method_rows(sources).select("ship_method_id")),
+        Lookup(ORDER_LINES, "product_id", product_models),
+    ),
 )

@@ -368,3 +368,17 @@ UNION ALL
 SELECT product_id, DATE '2025-06-01', DATE '2026-01-01', standard_cost, list_price FROM (FROM earlier EXCEPT FROM later)
 UNION ALL
 SELECT product_id, DATE '2026-01-01', NULL, standard_cost, list_price FROM (FROM later EXCEPT FROM earlier)"""
+
+CUSTOMERS_AFTER_ERASURE = f"""WITH runs(extract_no, load_time) AS (VALUES (1, TIMESTAMP '2025-06-01')), {_RUN_INPUTS},
+offers AS (SELECT 'retail_basic' AS star, product_id FROM catalogue UNION ALL SELECT 'retail', product_id FROM branded),
+bought AS (
+    SELECT star, customer_id, count(DISTINCT (product_id, year(order_date), quarter(order_date))) AS fact_rows
+    FROM headers JOIN lines USING (order_id) JOIN offers USING (product_id) WHERE order_date IS NOT NULL GROUP BY ALL
+),
+staying AS (
+    SELECT customer_id, first_name || ' ' || last_name AS full_name, phone, email, city, true AS stays
+    FROM customers WHERE customer_id IN (SELECT customer_id FROM store_customers WHERE extract_no = 2)
+)
+SELECT star, customer_id, stays IS NULL AS erased, full_name, phone, email, city, coalesce(fact_rows, 0) AS fact_rows
+FROM (SELECT customer_id, unnest(['retail_basic', 'retail']) AS star FROM customers)
+LEFT JOIN staying USING (customer_id) LEFT JOIN bought USING (star, customer_id)"""

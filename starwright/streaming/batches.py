@@ -6,7 +6,7 @@ table publishes the number of its last batch together with its rows, and so know
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +16,7 @@ from starwright.warehouse import writes
 from starwright.warehouse.table import Table
 
 LAST_BATCH = "last_batch"
-BATCHES_PER_COMPACTION = 200
+COMPACTION_SPANS = (16, 256, 4096)
 
 
 def read_stream(spark: SparkSession, folder: str, spec: TableSpec, max_files_per_batch: int | None = None) -> DataFrame:
@@ -55,14 +55,21 @@ def batch_note(batch_no: int) -> writes.Notes:
     return {LAST_BATCH: batch_no}
 
 
-def remember_batch(table: Table, rows: DataFrame, batch_no: int) -> None:
-    """Add a batch's rows, once, to a table that later batches read.
+def remember_batch(
+    table: Table, rows: DataFrame, batch_no: int, replacing: Collection[str] = (), notes: writes.Notes | None = None
+) -> None:
+    """Store a batch's rows once, in place of the folders ``replacing``, in a table that later batches read."""
+    if not has_batch(table, batch_no):
+        small = [folder for folder in folders_to_compact(table) if folder not in replacing]
+        merged = table.read_folders(small).unionByName(table.spec.conform(rows))
+        writes.replace_folders(table, merged, [*replacing, *small], {**batch_note(batch_no), **(notes or {})})
 
-    Every so often the table is rewritten instead, so that the batches' small files do not pile up.
+
+def folders_to_compact(table: Table) -> list[str]:
+    """The recent folders that the next write should take in, so that the batches' small files do not pile up.
+
+    Every 16th write takes in the 15 before it, every 256th the 255 before it, and so on through
+    :data:`COMPACTION_SPANS`. A row is thus rewritten a few times in all, and old rows never.
     """
-    if has_batch(table, batch_no):
-        return
-    if (batch_no + 1) % BATCHES_PER_COMPACTION:
-        writes.append(table, rows, batch_note(batch_no))
-    else:
-        writes.replace(table, table.read().unionByName(rows), batch_note(batch_no))
+    version = table.version + 1
+    return table.folders_since(version + 1 - max(span for span in (1, *COMPACTION_SPANS) if version % span == 0))

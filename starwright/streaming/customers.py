@@ -9,14 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starwright.functions.dates import utc_now
+from starwright.operators.groups import within_range_of
 from starwright.plans.retail import DIM_CUSTOMER, contact_details
+from starwright.schema import Partition
 from starwright.sources.snapshot import Snapshot
 from starwright.sources.tables import EXTRACT_NO
-from starwright.streaming.batches import follow
-from starwright.warehouse.loads import upsert_dimension
+from starwright.streaming.batches import folders_to_compact, follow
+from starwright.warehouse.loads import upsert_into_folders
 from starwright.warehouse.namespace import Warehouse
 
-LIVE_CUSTOMERS = replace(DIM_CUSTOMER, name="Dim_Customer_Live", fields=(*DIM_CUSTOMER.fields, EXTRACT_NO))
+MEMBERS_PER_FOLDER = 250_000
+
+# Surrogate keys have no gaps, so their ranges make folders of even size whatever the source's ids look like.
+LIVE_CUSTOMERS = replace(
+    DIM_CUSTOMER,
+    name="Dim_Customer_Live",
+    fields=(*DIM_CUSTOMER.fields, EXTRACT_NO),
+    partition=Partition("key_range", f"skey_customer div {MEMBERS_PER_FOLDER}"),
+)
 
 
 def start_customers(customers: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -26,12 +36,17 @@ def start_customers(customers: DataFrame, warehouse: Warehouse, every: str | Non
 
 
 def upsert_newer_customers(warehouse: Warehouse, customers: DataFrame) -> None:
-    """Upsert the versions that are newer than the stored ones. A repeated batch has none, so it changes nothing."""
+    """Upsert the versions that are newer than the stored ones. A repeated batch has none, so it changes nothing.
+
+    New members are appended, and only the folders that hold a changed member are rewritten.
+    """
     dimension = warehouse.table(LIVE_CUSTOMERS, create=True)
     versions = contact_details(customers, "extract_no")
     latest = versions.groupBy("customer_id").agg(F.max_by(F.struct(*versions.columns), "extract_no").alias("latest"))
-    stored = dimension.read().select("customer_id", F.col("extract_no").alias("stored_no"))
+    nearby = within_range_of(customers, "customer_id")
+    stored = dimension.read().where(nearby).select("customer_id", F.col("extract_no").alias("stored_no"))
     is_newer = F.col("stored_no").isNull() | (F.col("latest.extract_no") > F.col("stored_no"))
     with Snapshot(latest.join(stored, "customer_id", "left").where(is_newer).select("latest.*")) as newer:
         if not newer.isEmpty():
-            upsert_dimension(dimension, newer, utc_now())
+            changed = dimension.folders_holding(lambda rows: rows.where(nearby).join(newer, "customer_id", "left_semi"))
+            upsert_into_folders(dimension, sorted({*changed, *folders_to_compact(dimension)}), newer, utc_now())

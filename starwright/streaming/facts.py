@@ -1,7 +1,8 @@
 """The sales and shipments facts, kept current from streams of headers and lines.
 
 A row may be any amount of time late, so no watermark could ever clear Spark's state store. The running
-sums therefore live in the stored fact itself, and a batch rewrites only the quarters that it touches.
+sums therefore live in the stored fact itself, and a batch rewrites only the days that it touches. Lines
+that cannot be counted yet wait in a table, of which only the folders with a line to retry are rewritten.
 The live facts carry their exact amount beside the four-place one, so that batch boundaries never show.
 """
 
@@ -14,30 +15,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starwright.functions.dates import day_of, utc_now
-from starwright.operators.calendars import daily_calendar
+from starwright.functions.dates import date_of_key, day_of, utc_now
 from starwright.operators.groups import within_range_of
 from starwright.plans import sales, shipments
-from starwright.plans.sales_tables import DIM_SHIP_DATE, FACT_SALES, FACT_SHIPMENTS
-from starwright.schema import EXACT_AMOUNT, ID, LOAD_TIME, Field, TableSpec, required
+from starwright.plans.sales_tables import (
+    DIM_DATE,
+    DIM_PRODUCTS,
+    DIM_SHIP_DATE,
+    DIM_TERRITORY,
+    FACT_SALES,
+    FACT_SHIPMENTS,
+)
+from starwright.schema import EXACT_AMOUNT, ID, LOAD_TIME, Field, Partition, TableSpec, required
+from starwright.sources.arrivals import arrivals_since
 from starwright.sources.extracts import Sources
 from starwright.sources.snapshot import Snapshot
 from starwright.sources.tables import ORDER_HEADERS, ORDER_LINES
 from starwright.streaming.batches import batch_note, follow, has_batch, remember_batch
 from starwright.warehouse import writes
 from starwright.warehouse.links import with_dimension_keys
-from starwright.warehouse.loads import insert_missing, stamp
+from starwright.warehouse.loads import extend_calendar, stamp
 from starwright.warehouse.namespace import Warehouse
 from starwright.warehouse.table import Table
 
+WAITING, READY = "waiting", "ready"
+_HEADERS_READ = "headers_read"
+_MEMBERS_KNOWN = "members_known"
+_MAX_FILES_PER_DAY = 64
+
 
-def _live(fact: TableSpec) -> TableSpec:
-    return replace(fact, name=f"{fact.name}_Live", fields=(*fact.fields, required("exact_amount", EXACT_AMOUNT)))
+def _live(fact: TableSpec, day: str) -> TableSpec:
+    fields = (*fact.fields, required("exact_amount", EXACT_AMOUNT))
+    return replace(fact, name=f"{fact.name}_Live", fields=fields, partition=Partition(day, gather=False))
 
 
-LIVE_SALES = _live(FACT_SALES)
-LIVE_SHIPMENTS = _live(FACT_SHIPMENTS)
+LIVE_SALES = _live(FACT_SALES, "skey_date")
+LIVE_SHIPMENTS = _live(FACT_SHIPMENTS, "skey_ship_date")
 
+# The sales lines that still lack a key, and those for which the latest batch has found all three.
+PENDING_SALES = TableSpec(
+    "Stream_PendingSales",
+    (*ORDER_LINES.fields, Field("skey_territory", ID), Field("skey_product", ID), Field("skey_date", "int")),
+    partition=Partition(
+        "state", f"if(skey_date IS NULL OR skey_product IS NULL, '{WAITING}', '{READY}')", gather=False
+    ),
+)
 # Every header seen so far. Its other columns are null if its lines count for no shipment.
 SEEN_ORDERS = TableSpec(
     "Stream_SeenOrders",
@@ -47,21 +69,27 @@ WAITING_LINES = replace(ORDER_LINES, name="Stream_WaitingLines")
 
 
 def start_sales(lines: DataFrame, warehouse: Warehouse, sources: Sources, every: str | None = None) -> StreamingQuery:
-    """Keep :data:`LIVE_SALES` current from a stream of order lines.
+    """Keep :data:`LIVE_SALES` current from a stream of order lines. The calendar grows with the stream.
 
-    A line is judged once, when it arrives. It is left out unless ``sources`` holds its header by then, and the
-    stored dimensions its territory, product and day.
+    A line counts once ``sources`` holds its header, and the stored dimensions its territory and product. Until then
+    it waits in :data:`PENDING_SALES`, and the first batch after its header or new members have come tries it again.
     """
     fact = warehouse.table(LIVE_SALES, create=True)
     return follow(lines, fact, partial(add_sales_batch, warehouse, sources), every)
 
 
 def add_sales_batch(warehouse: Warehouse, sources: Sources, lines: DataFrame, batch_no: int) -> None:
-    """Add a batch's lines to the stored sums, unless they are in there already."""
-    fact = warehouse.table(LIVE_SALES, create=True)
+    """Decide which lines are ready, then add those to the stored sums.
+
+    The decision is published first. A repeated batch thus counts the same lines, even if more headers have come.
+    """
+    pending, fact = (warehouse.table(spec, create=True) for spec in (PENDING_SALES, LIVE_SALES))
+    if not has_batch(pending, batch_no):
+        _resolve_sales(pending, fact, sources, lines, batch_no)
     if not has_batch(fact, batch_no):
-        headers = sources.table(ORDER_HEADERS).where(within_range_of(lines, "order_id"))
-        _add_totals(fact, sales.listed_totals(sources, headers, lines), batch_no)
+        ready = pending.read([READY])
+        extend_calendar(warehouse.table(DIM_DATE, create=True), ready.select(date_of_key("skey_date")))
+        _add_totals(fact, ready.groupBy(*fact.spec.key).agg(*sales.line_totals()), batch_no)
 
 
 def start_shipments(
@@ -93,31 +121,54 @@ def add_shipments_batch(
     orders, fact, waiting = (warehouse.table(spec, create=True) for spec in specs)
     if has_batch(waiting, batch_no):
         return
-    _extend_ship_calendar(warehouse.table(DIM_SHIP_DATE, create=True), headers)
+    extend_calendar(warehouse.table(DIM_SHIP_DATE, create=True), headers.select(day_of("ship_date")))
     seen = headers.select("order_id").join(shipments.shipped_orders(sources, headers), "order_id", "left")
     remember_batch(orders, seen, batch_no)
 
-    candidates = waiting.read().unionByName(lines)
+    woken = _folders_awaiting(waiting, headers)
+    candidates = waiting.read_folders(woken).unionByName(lines)
     # The growing table of orders is read once. A waiting line can only be matched by a new header.
     new_ids = headers.select("order_id").union(lines.select("order_id"))
     nearby = orders.read().where(within_range_of(new_ids, "order_id"))
     with Snapshot(nearby.join(candidates.select("order_id").distinct(), "order_id", "left_semi")) as arrived:
         if not has_batch(fact, batch_no):
-            _add_totals(fact, shipments.shipment_totals(sources, arrived.dropna(), candidates), batch_no)
-        writes.replace(waiting, candidates.join(arrived, "order_id", "left_anti"), batch_note(batch_no))
+            totals = shipments.shipment_totals(sources, arrived.dropna(), candidates)
+            _add_totals(fact, with_dimension_keys(fact, totals), batch_no)
+        remember_batch(waiting, candidates.join(arrived, "order_id", "left_anti"), batch_no, replacing=woken)
+
+
+def _resolve_sales(pending: Table, fact: Table, sources: Sources, lines: DataFrame, batch_no: int) -> None:
+    """Look up the keys of the new lines, and of the waiting lines for which something has changed."""
+    headers = sources.table(ORDER_HEADERS)
+    arrivals = arrivals_since(headers, pending.notes.get(_HEADERS_READ))
+    versions = (fact.neighbour(spec).version for spec in (DIM_TERRITORY, DIM_PRODUCTS))
+    members = [sources.edition(sales.STAR.reads), *versions]
+    woken = pending.folders_of([WAITING])
+    if members == pending.notes.get(_MEMBERS_KNOWN):
+        woken = sorted({*woken} & {*_folders_awaiting(pending, arrivals.rows)}) if arrivals.any else []
+    candidates = pending.read_folders(woken).select(*ORDER_LINES.columns).unionByName(lines)
+    orders = sales.placed_orders(sources, headers.where(within_range_of(candidates, "order_id")))
+    keyed = with_dimension_keys(fact, orders, only=[DIM_TERRITORY]).withColumnRenamed("date_key", "skey_date")
+    products = sales.listed_product_keys(sources, fact)
+    judged = candidates.join(keyed, "order_id", "left").join(products, "product_id", "left")
+    notes = {_HEADERS_READ: arrivals.mark, _MEMBERS_KNOWN: members}
+    remember_batch(pending, judged, batch_no, [*woken, *pending.folders_of([READY])], notes)
+
 
+def _folders_awaiting(waiting: Table, headers: DataFrame) -> list[str]:
+    def of_these_orders(lines: DataFrame) -> DataFrame:
+        return lines.where(within_range_of(headers, "order_id")).join(headers, "order_id", "left_semi")
 
-def _extend_ship_calendar(calendar: Table, headers: DataFrame) -> None:
-    days = calendar.read().select("date_value").union(headers.select(day_of("ship_date")))
-    insert_missing(calendar, daily_calendar(days, "date_value", key=calendar.spec.primary_key), utc_now())
+    return waiting.folders_holding(of_these_orders)
 
 
 def _add_totals(fact: Table, totals: DataFrame, batch_no: int) -> None:
-    additions = fact.spec.conform(with_dimension_keys(fact, totals).withColumns(stamp(fact, utc_now())))
-    with Snapshot(additions) as added:
-        quarters = fact.partitions_of(added)
+    with Snapshot(fact.spec.conform(totals.withColumns(stamp(fact, utc_now())))) as added:
+        days = fact.partitions_of(added)
+        # Ranges keep a day's rows in few files, yet let many days, or one large day, be written side by side.
+        writers = max(1, min(fact.spark.sparkContext.defaultParallelism, _MAX_FILES_PER_DAY * len(days)))
         summed = (
-            fact.read(quarters)
+            fact.read(days)
             .unionByName(added)
             .groupBy(*fact.spec.key)
             .agg(
@@ -126,5 +177,6 @@ def _add_totals(fact: Table, totals: DataFrame, batch_no: int) -> None:
                 F.min(LOAD_TIME.name).alias(LOAD_TIME.name),
             )
             .withColumn("total_amount", F.col("exact_amount"))
+            .repartitionByRange(writers, fact.spec.partition.name, *fact.spec.key)
         )
-        writes.replace_partitions(fact, summed, quarters, batch_note(batch_no))
+        writes.replace_partitions(fact, summed, days, batch_note(batch_no))

@@ -24,7 +24,7 @@ from starwright.warehouse import writes
 from starwright.warehouse.namespace import Warehouse
 
 _GRAIN = (required("polluter_id", ID), required("inspector_id", ID), required("year", "int"), required("month", "int"))
-_BY_QUARTER = Partition("quarter_key", "year * 10 + (month + 2) div 3")
+_BY_MONTH = Partition("month_key", "year * 100 + month")
 
 SEEN_CITATIONS = TableSpec(
     "Stream_SeenCitations",
@@ -35,10 +35,10 @@ SEEN_CITATIONS = TableSpec(
         required("violation_id", ID),
         Field("amount", "decimal(10,2)"),
     ),
-    partition=_BY_QUARTER,
+    partition=_BY_MONTH,
 )
 
-LIVE_MONTHLY_REPORT = TableSpec("Report_Monthly_Live", (*_GRAIN, *MEASURES), MONTHLY_GRAIN, partition=_BY_QUARTER)
+LIVE_MONTHLY_REPORT = TableSpec("Report_Monthly_Live", (*_GRAIN, *MEASURES), MONTHLY_GRAIN, partition=_BY_MONTH)
 
 
 def start_monthly_report(
@@ -57,7 +57,7 @@ def add_proceedings_batch(warehouse: Warehouse, sources: Sources, proceedings: D
     sources = sources.narrowed(PROCEEDING_VIOLATIONS, within_range_of(proceedings, "proceeding_id"))
     with Snapshot(SEEN_CITATIONS.conform(monthly_citations(sources, proceedings))) as cited:
         remember_batch(seen, cited, batch_no)
-        quarters = seen.partitions_of(cited)
-        touched = having_match(seen.read(quarters), cited, MONTHLY_GRAIN)
-        current = upsert(report.read(quarters), monthly_report(touched), MONTHLY_GRAIN)
-        writes.replace_partitions(report, current, quarters, batch_note(batch_no))
+        months = seen.partitions_of(cited)
+        touched = having_match(seen.read(months), cited, MONTHLY_GRAIN)
+        current = upsert(report.read(months), monthly_report(touched), MONTHLY_GRAIN)
+        writes.replace_partitions(report, current, months, batch_note(batch_no))

@@ -6,14 +6,13 @@ aggregation holds it and needs no watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starwright.functions.dates import day_of, days_between
 from starwright.operators.merge import upsert
 from starwright.schema import ID, TableSpec, required
-from starwright.session import session_setting
 from starwright.streaming.batches import follow
 from starwright.warehouse import writes
 from starwright.warehouse.namespace import Warehouse
@@ -49,6 +48,16 @@ def daily_orders(headers: DataFrame) -> DataFrame:
     )
 
 
+def monitor_session(spark: SparkSession) -> SparkSession:
+    """A session of its own in which to read the monitor's stream, so that ``spark`` keeps its settings.
+
+    A query keeps for good the number of state partitions that its session had when it first started.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(STATE_PARTITIONS))
+    return session
+
+
 def start_order_monitor(headers: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep :data:`DAILY_ORDERS` current. A batch carries whole totals, so storing it twice does no harm."""
 
@@ -56,6 +65,4 @@ def start_order_monitor(headers: DataFrame, warehouse: Warehouse, every: str | N
         monitor = warehouse.table(DAILY_ORDERS)
         writes.replace(monitor, upsert(monitor.read(), changed, DAILY_ORDERS.key))
 
-    # A query keeps for good the number of state partitions with which it first starts.
-    with session_setting(headers.sparkSession, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
-        return follow(daily_orders(headers), warehouse.table(DAILY_ORDERS, create=True), store_totals, every)
+    return follow(daily_orders(headers), warehouse.table(DAILY_ORDERS, create=True), store_totals, every)

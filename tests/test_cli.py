@@ -4,8 +4,14 @@ import json
 import shutil
 from pathlib import Path
 
+import pytest
+
 from starwright.cli import main
-from tests.building import line, product, shop
+from starwright.plans import retail, retail_basic
+from starwright.plans.runs import refresh
+from starwright.plans.sales_tables import DIM_PRODUCTS, NAMESPACE
+from starwright.warehouse.namespace import Warehouse
+from tests.building import FIRST_LOAD, frame, line, product, shop
 from tests.comparing import rows_of
 
 
@@ -16,7 +22,7 @@ def test_refresh_then_query_then_list_what_is_unused(spark, root, sources_of, ca
 
     reading = ("--sources", sources_of(**shop()).folder, "--extract", "2")
     assert run("update", *reading, "--star", "sales", "--load-time", "2026-01-01") == "Periods rebuilt in sales: 1\n"
-    assert [Path(path).name for path in run("unused").split()] == ["0000000001.json"] * 4
+    assert [Path(path).name for path in run("unused").split()] == ["0000000001.json"] * 5
     assert json.loads(run("refresh", *reading, "--star", "sales", "--prune")) == {
         "sales": {"Dim_Products": 1, "Dim_SalesTerritory": 2, "Dim_Date": 1, "Fact_Sales": 1}
     }
@@ -32,11 +38,36 @@ def test_refresh_then_query_then_list_what_is_unused(spark, root, sources_of, ca
     assert Path(run("export-sales", *reading).strip()).name == "year=2024"
 
 
-def test_rejected_load_gives_a_failing_exit_status(spark, root, sources_of, capsys):
+@pytest.mark.parametrize("command", ["refresh", "update"])
+def test_rejected_load_gives_a_failing_exit_status(spark, root, sources_of, capsys, command):
     folder = sources_of(**shop(products=[product(1, product_size="enormous")])).folder
-    arguments = ["refresh", "--root", root, "--sources", folder, "--extract", "2", "--star", "sales"]
+    arguments = [command, "--root", root, "--sources", folder, "--extract", "2", "--star", "sales"]
     assert main([*arguments, "--enforce-text-limits"], spark) == 1
     assert "text too long in size" in capsys.readouterr().err
+    assert Warehouse(spark, root, NAMESPACE).read(DIM_PRODUCTS).isEmpty()
+
+
+def test_erasure_clears_text_but_keeps_keys_and_facts(spark, root, tmp_path, sources_of, capsys):
+    # The people are made up for the test.
+    customers = [{"customer_id": number, "territory_id": 1, "email": f"{number}@example.org"} for number in (1, 2)]
+    refresh([retail_basic.STAR, retail.STAR], sources_of(**shop(store_customers=customers)), root, FIRST_LOAD)
+    warehouse = Warehouse(spark, root, retail.NAMESPACE)
+    fact_version = warehouse.table(retail.FACT_REPORTS).version
+    frame(spark, "customer_id bigint", (1,), (1,), (404,), (None,)).write.parquet(str(tmp_path / "ids"))
+
+    def erase() -> dict:
+        assert main(["erase", "--root", root, "--customers", str(tmp_path / "ids")], spark) == 0
+        return json.loads(capsys.readouterr().out)
+
+    outcome = erase()
+    assert outcome["erased"] == {"retail_basic": 1, "retail": 1}
+    for path in map(Path, outcome["superseded_paths"]):
+        (shutil.rmtree if path.is_dir() else Path.unlink)(path)
+    assert erase() == {"erased": {"retail_basic": 0, "retail": 0}, "superseded_paths": []}
+    files = [str(path) for path in Path(root).glob("*/Dim_Customer/**/*.parquet")]
+    assert rows_of(spark.read.parquet(*files), "email") == [(None,)] * 2 + [("2@example.org",)] * 2
+    assert rows_of(warehouse.read(retail.DIM_CUSTOMER), "skey_customer", "customer_id") == [(1, 1), (2, 2)]
+    assert warehouse.table(retail.FACT_REPORTS).version == fact_version
 
 
 def test_check_stores_and_counts_its_findings(spark, root, sources_of, capsys):

@@ -10,13 +10,12 @@ from pathlib import Path
 import pytest
 
 from starwright.plans import catalogue, inspections, retail, retail_basic, sales, sales_tables, shipments
-from starwright.plans.export import export_sales
-from starwright.plans.incremental import update
+from starwright.plans.export import EXPORT_VIEW, export_sales
 from starwright.plans.runs import Run, Star, refresh
 from starwright.plans.stars import ALL_STARS, control_totals, read_fact, refresh_and_prune
 from starwright.schema import Field
 from starwright.sources.extracts import SourceMismatch, table_path
-from starwright.sources.tables import ORDER_HEADERS, ORDER_LINES, TERRITORIES
+from starwright.sources.tables import ORDER_LINES, TERRITORIES
 from starwright.warehouse.namespace import Warehouse
 from starwright.warehouse.table import Table
 from starwright.warehouse.writes import LoadRejected
@@ -220,61 +219,6 @@ def test_calendar_seed_is_not_logged(spark, root, sources_of):
     assert rows_of(warehouse.log.read()) == []
 
 
-def test_incremental_update_rewrites_touched_quarters_only(spark, root, sources_of):
-    late = "2025-06-01"
-    headers = [
-        header(1, order_date="2023-01-01"),
-        header(2, order_date="2024-03-01"),
-        header(3, order_date="2024-03-02"),
-        header(4, order_date="2025-05-30", recorded_at=late),
-        header(5, order_date=None, recorded_at=late),
-    ]
-    lines = [line(1), line(2), line(2, recorded_at=late), line(3), line(4)]
-    sources = sources_of(**shop(order_headers=headers, order_lines=lines))
-    warehouse = Warehouse(spark, root, sales_tables.NAMESPACE)
-
-    earlier = replace(sources, recorded_before=FIRST_LOAD)
-    assert update(sales.STAR, earlier, root, FIRST_LOAD) == [20230101, 20240301, 20240302]
-    untouched = warehouse.table(sales_tables.FACT_SALES).folders_of([20231])
-    assert update(sales.STAR, sources, root, SECOND_LOAD) == [20240301, 20250530]
-    assert update(sales.STAR, sources, root, SECOND_LOAD) == []
-
-    assert untouched and warehouse.table(sales_tables.FACT_SALES).folders_of([20231]) == untouched
-    assert rows_of(read_fact(spark, root, sales.STAR), "date_key", "total_quantity", "etl_load_time") == [
-        (20230101, 1, FIRST_LOAD),
-        (20240301, 2, FIRST_LOAD),
-        (20240302, 1, FIRST_LOAD),
-        (20250530, 1, SECOND_LOAD),
-    ]
-    assert [row[3] for row in log_rows(spark, root, sales.STAR) if row[1] == "Fact_Sales"] == [3, 2, 0]
-
-
-def test_late_line_rebuilds_its_whole_quarter_of_a_quarterly_fact(spark, root, sources_of):
-    headers = [header(1, order_date="2023-12-31"), header(2, order_date="2024-01-01"), header(3)]
-    lines = [line(1), line(2), line(3), line(3, quantity=10, recorded_at="2025-06-01")]
-    sources = sources_of(**shop(order_headers=headers, order_lines=lines))
-    assert update(retail_basic.STAR, replace(sources, recorded_before=FIRST_LOAD), root, FIRST_LOAD) == [20234, 20241]
-    assert update(retail_basic.STAR, sources, root, SECOND_LOAD) == [20241]
-    assert fact_rows(spark, root, retail_basic.STAR) == [(1, 1, 2023, 4, 1), (1, 1, 2024, 1, 12)]
-
-
-def test_order_that_arrives_during_an_update_waits_for_the_next_one(spark, root, sources_of):
-    sources = sources_of(**shop(order_lines=[line(1), line(2)]))
-    headers = Path(table_path(sources.folder, ORDER_HEADERS))
-    headers.unlink()
-    write_table(headers / "first.parquet", ORDER_HEADERS, [header(1)])
-
-    def deliver_order(_written) -> None:
-        late = header(2, order_date="2025-03-01", recorded_at="2025-03-01")
-        write_table(headers / "second.parquet", ORDER_HEADERS, [late])
-
-    calendar = replace(sales.DATE_LOAD, table=replace(sales_tables.DIM_DATE, before_publish=deliver_order))
-    disturbed = replace(sales.STAR, dimensions=(sales.PRODUCT_LOAD, sales.TERRITORY_LOAD, calendar))
-    update(disturbed, sources, root, FIRST_LOAD)
-    update(sales.STAR, sources, root, SECOND_LOAD)
-    assert [row[2] for row in fact_rows(spark, root, sales.STAR)] == [20240301, 20250301]
-
-
 def test_placeholder_keeps_its_key_when_the_product_is_listed(spark, root, sources_of):
     products = [product(5, extract_no=1, product_name="Old"), product(3, extract_no=2, product_name="New")]
     sources = sources_of(products=products, order_lines=[line(1, 3), line(1, 5), line(1, 9)])
@@ -300,11 +244,11 @@ def test_export_has_a_folder_per_year_and_replaces_the_last_one(spark, root, sou
     def export(*years: int) -> Table:
         headers = [header(year, order_date=datetime(year, 7, 1)) for year in years]
         sources = sources_of(**shop(order_headers=headers, order_lines=[line(year) for year in years]))
-        return export_sales(sources, root, view="wide_sales")
+        return export_sales(sources, root)
 
     for years in ((), (2022, 2023), (2023, 2024)):
         table = export(*years)
         assert [Path(folder).name for folder in table.folders] == [f"year={year}" for year in years]
-        for exported in (table.read(), spark.table("wide_sales")):
+        for exported in (table.read(), spark.table(EXPORT_VIEW)):
             assert dict(exported.dtypes) == table.spec.types
             assert rows_of(exported, "year", "quarter", "total_quantity") == [(year, 3, 1) for year in years]

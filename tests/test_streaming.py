@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from itertools import count
@@ -13,15 +14,27 @@ from starwright.plans import inspections, retail, sales, sales_tables, shipments
 from starwright.plans.runs import Run
 from starwright.schema import TableSpec
 from starwright.sources.tables import ORDER_HEADERS, ORDER_LINES, PROCEEDINGS, STORE_CUSTOMERS
-from starwright.streaming import facts
-from starwright.streaming.batches import BATCHES_PER_COMPACTION, read_stream, remember_batch
-from starwright.streaming.customers import LIVE_CUSTOMERS, start_customers
+from starwright.streaming import batches, facts
+from starwright.streaming.batches import read_stream, remember_batch
+from starwright.streaming.customers import LIVE_CUSTOMERS, start_customers, upsert_newer_customers
 from starwright.streaming.inspections import LIVE_MONTHLY_REPORT, SEEN_CITATIONS, start_monthly_report
-from starwright.streaming.orders import DAILY_ORDERS, start_order_monitor
+from starwright.streaming.orders import DAILY_ORDERS, monitor_session, start_order_monitor
 from starwright.warehouse.links import with_source_ids
 from starwright.warehouse.namespace import Warehouse
 from starwright.warehouse.table import Table
-from tests.building import FIRST_LOAD, cites, header, inspectorate, line, proceeding, records_frame, shop, write_table
+from tests.building import (
+    FIRST_LOAD,
+    cites,
+    deliver,
+    header,
+    inspectorate,
+    line,
+    proceeding,
+    product,
+    records_frame,
+    shop,
+    write_table,
+)
 from tests.comparing import rows_of
 
 
@@ -61,7 +74,7 @@ def crash_after_publishing(monkeypatch):
 
 
 def test_sales_sum_exactly_across_batches_and_replays(spark, tmp_path, root, sources_of, crash_after_publishing):
-    sources = sources_of(**shop(order_headers=[header(1), header(2, order_date="2024-08-01")]))
+    sources = sources_of(**shop(order_headers=[header(1), header(2, order_date="2024-03-02")]))
     warehouse, lines = Warehouse(spark, root, sales_tables.NAMESPACE), Inbox(spark, tmp_path, ORDER_LINES)
     Run(warehouse, sources, FIRST_LOAD).load_together(sales.STAR.dimensions)
 
@@ -73,15 +86,63 @@ def test_sales_sum_exactly_across_batches_and_replays(spark, tmp_path, root, sou
 
     lines.deliver(line(1, line_total="10.000040"), line(2), line(99))
     start().awaitTermination()
-    assert stored() == [(20240301, 1, 10), (20240801, 1, 1)]
-    untouched = warehouse.table(facts.LIVE_SALES).folders_of([20243])
+    assert stored() == [(20240301, 1, 10), (20240302, 1, 1)]
+    untouched = warehouse.table(facts.LIVE_SALES).folders_of([20240302])
 
     lines.deliver(line(1, line_total="10.000040"))
     crash_after_publishing(facts.LIVE_SALES, start)
     lines.deliver(line(99))
     start().awaitTermination()
-    assert stored() == [(20240301, 2, Decimal("20.0001")), (20240801, 1, 1)]
-    assert untouched and warehouse.table(facts.LIVE_SALES).folders_of([20243]) == untouched
+    assert stored() == [(20240301, 2, Decimal("20.0001")), (20240302, 1, 1)]
+    assert untouched and warehouse.table(facts.LIVE_SALES).folders_of([20240302]) == untouched
+
+
+@pytest.mark.parametrize("crash_point", [facts.PENDING_SALES, facts.LIVE_SALES], ids=lambda spec: spec.name)
+def test_sales_of_a_new_day_or_ahead_of_their_header_count_once(
+    spark, tmp_path, root, sources_of, crash_after_publishing, crash_point
+):
+    sources = replace(sources_of(**shop(products=[product(1), product(2, extract_no=2)])), extract_no=1)
+    warehouse, lines = Warehouse(spark, root, sales_tables.NAMESPACE), Inbox(spark, tmp_path, ORDER_LINES)
+    Run(warehouse, sources, FIRST_LOAD).load_together(sales.STAR.dimensions)
+
+    def start():
+        return facts.start_sales(lines.stream, warehouse, sources)
+
+    def stored():
+        return rows_of(with_source_ids(warehouse.table(facts.LIVE_SALES)), "date_key", "product_id", "total_quantity")
+
+    lines.deliver(line(2, quantity=10), line(3, quantity=100), line(1, 2, quantity=1000), line(404))
+    start().awaitTermination()
+    deliver(sources, ORDER_HEADERS, header(2, order_date="2024-03-03"))
+    lines.deliver(line(2))
+    crash_after_publishing(crash_point, start)
+    deliver(sources, ORDER_HEADERS, header(3, order_date="2024-02-29", recorded_at="2025-02-01"))
+    lines.deliver(line(1))
+    start().awaitTermination()
+    assert stored() == [(20240229, 1, 100), (20240301, 1, 1), (20240303, 1, 11)]
+    assert warehouse.read(sales_tables.DIM_DATE).count() == 4
+
+    sources = replace(sources, extract_no=2)
+    Run(warehouse, sources, FIRST_LOAD).load(sales.PRODUCT_LOAD)
+    lines.deliver()
+    start().awaitTermination()
+    assert stored() == [(20240229, 1, 100), (20240301, 1, 1), (20240301, 2, 1000), (20240303, 1, 11)]
+    assert rows_of(warehouse.table(facts.PENDING_SALES).read([facts.WAITING]), "order_id") == [(404,)]
+
+
+def test_shipment_batch_leaves_other_days_orders_and_waiting_lines_alone(spark, root, sources_of):
+    sources, warehouse = sources_of(**shop(order_headers=[])), Warehouse(spark, root, sales_tables.NAMESPACE)
+    Run(warehouse, sources, FIRST_LOAD).load_together(shipments.STAR.dimensions)
+
+    def folders_after(batch_no: int, new_header, *new_lines) -> list[list[str]]:
+        batch = records_frame(spark, ORDER_HEADERS, new_header), records_frame(spark, ORDER_LINES, *new_lines)
+        facts.add_shipments_batch(warehouse, sources, *batch, batch_no)
+        specs = (facts.LIVE_SHIPMENTS, facts.SEEN_ORDERS, facts.WAITING_LINES)
+        return [warehouse.table(spec).folders for spec in specs]
+
+    before = folders_after(0, header(1), line(1), line(404))
+    after = folders_after(1, header(2, ship_date="2024-03-05"), line(2), line(405))
+    assert [folders[:1] for folders in after] == before and all(len(folders) == 2 for folders in after)
 
 
 @pytest.mark.parametrize(
@@ -128,6 +189,19 @@ def test_old_and_replayed_customers_change_nothing(spark, tmp_path, root, crash_
     assert stored == [(1, 5, 2, "New"), (2, 6, 2, None), (3, 1, 2, "New")]
 
 
+def test_customer_batch_rewrites_only_the_folders_of_changed_members(spark, root):
+    warehouse = Warehouse(spark, root, retail.NAMESPACE)
+
+    def folders_after(customer_id: int, extract_no: int) -> list[str]:
+        version = {"customer_id": customer_id, "extract_no": extract_no}
+        upsert_newer_customers(warehouse, records_frame(spark, STORE_CUSTOMERS, version))
+        return warehouse.table(LIVE_CUSTOMERS).folders
+
+    (first,), (kept, second), (still_kept, rewritten) = folders_after(5, 1), folders_after(6, 1), folders_after(6, 2)
+    assert first == kept == still_kept and second != rewritten
+    assert rows_of(warehouse.read(LIVE_CUSTOMERS), "skey_customer", "extract_no") == [(1, 1), (2, 2)]
+
+
 def test_monthly_counts_stay_distinct_across_batches(spark, tmp_path, root, sources_of, crash_after_publishing):
     sources = sources_of(**inspectorate(proceeding_violations=cites(1, 1) + cites(2, 1, 1) + cites(3, 1)))
     warehouse, proceedings = Warehouse(spark, root, inspections.NAMESPACE), Inbox(spark, tmp_path, PROCEEDINGS)
@@ -137,6 +211,7 @@ def test_monthly_counts_stay_distinct_across_batches(spark, tmp_path, root, sour
 
     proceedings.deliver(proceeding(1, report_id=7), proceeding(3, held_at="2024-02-01"))
     start().awaitTermination()
+    february = warehouse.table(LIVE_MONTHLY_REPORT).folders_of([202402])
     proceedings.deliver(proceeding(2, report_id=7, held_at="2024-03-20"))
     crash_after_publishing(SEEN_CITATIONS, start)
     start().awaitTermination()
@@ -144,20 +219,23 @@ def test_monthly_counts_stay_distinct_across_batches(spark, tmp_path, root, sour
         (1, 1, 2024, 2, 0, 1, 1, 100, 1, 100),
         (1, 1, 2024, 3, 1, 2, 1, 300, 1, 167),
     ]
+    assert february and warehouse.table(LIVE_MONTHLY_REPORT).folders_of([202402]) == february
 
 
-def test_remembered_batches_are_compacted_without_loss(spark, root):
-    table = Table(spark, root, ORDER_LINES, create=True)
-    folders = []
-    for batch_no in range(BATCHES_PER_COMPACTION - 3, BATCHES_PER_COMPACTION + 1):
+def test_only_recent_batches_are_compacted_and_none_is_lost(spark, root, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACTION_SPANS", (2, 4))
+    table, folders = Table(spark, root, ORDER_LINES, create=True), []
+    for batch_no in range(8):
         for _ in range(2):
-            remember_batch(table, records_frame(spark, ORDER_LINES, line(1)), batch_no)
-        folders.append(len(table.folders))
-    assert folders == [1, 2, 1, 2] and table.read().count() == 4
+            remember_batch(table, records_frame(spark, ORDER_LINES, line(batch_no)), batch_no)
+        folders.append(table.folders)
+    assert list(map(len, folders)) == [1, 2, 1, 2, 2, 3, 2, 3] and folders[-1][0] == folders[2][0]
+    assert rows_of(table.read(), "order_id") == [(batch_no,) for batch_no in range(8)]
 
 
 def test_order_monitor_takes_orders_however_late(spark, tmp_path, root, crash_after_publishing):
-    warehouse, headers = Warehouse(spark, root, sales_tables.NAMESPACE), Inbox(spark, tmp_path, ORDER_HEADERS)
+    warehouse = Warehouse(spark, root, sales_tables.NAMESPACE)
+    headers = Inbox(monitor_session(spark), tmp_path, ORDER_HEADERS)
     recorded_early = header(2, order_date="2026-01-02", recorded_at="2026-01-01")
     headers.deliver(header(1, recorded_at="2024-03-02 23:59"), recorded_early)
     start_order_monitor(headers.stream, warehouse).awaitTermination()
