@@ -9,52 +9,65 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.operators.groups import top_per_group
 from starwright.session import checkpoint
 
-TILE_ITEMS = 1000
-_MASK_BITS = 63
+TILE_ITEMS = 500
+_PAIR = ("item_a", "item_b", "baskets_a", "baskets_b")
 
 
 def frequent_pairs(contents: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS) -> DataFrame:
     """The exact pairs ``item_a < item_b`` that share at least ``min_baskets`` baskets.
 
     The counts are ``pair_baskets``, ``baskets_a``, ``baskets_b`` and ``all_baskets``. Three things keep
-    a large basket from costing its size squared in one task:
+    a large basket, one of over ``tile_items`` items, from costing its size squared:
 
     * Items that are in too few baskets cannot be in a frequent pair, and are set aside first.
-    * The ``min_baskets - 1`` largest baskets are never expanded. They cannot make a pair frequent by
-      themselves, so every frequent pair shows in some other basket. Each item carries one bit for each of
-      them, and a pair adds the bits that its items share.
-    * Any other large basket is cut into tiles of about ``tile_items`` items a side, one join key each.
+    * Each item is spared from the ``min_baskets - 1`` largest of its own large baskets. A frequent pair still
+      shows in the smallest basket that it shares, and its count is finished by looking the spared ones up.
+    * What remains of a large basket is cut into tiles of about ``tile_items`` items a side, one join key each.
     """
     contents = checkpoint(contents)
     sizes = checkpoint(contents.groupBy("basket").agg(F.count("*").alias("size")))
-    largest = sizes.orderBy(F.desc("size"), "basket").take(min(min_baskets - 1, _MASK_BITS))
-    bit = F.coalesce(*(F.when(F.col("basket") == row.basket, 1 << n) for n, row in enumerate(largest)), F.lit(0))
-
-    supports = contents.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("mask"))
-    members = (
-        contents.where(bit == 0)
-        .join(checkpoint(supports.where(F.col("baskets") >= min_baskets)), "item")
-        .join(sizes.where(F.col("size") > 1), "basket")
-    )
+    all_baskets, largest = sizes.agg(F.count("*"), F.max("size")).first()
+    supports = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
+    members = contents.join(checkpoint(supports), "item").join(sizes.where(F.col("size") > 1), "basket")
+    if min_baskets > 1 and (largest or 0) > tile_items:
+        is_large = F.col("size") > tile_items
+        large = checkpoint(members.where(is_large))
+        spared = checkpoint(top_per_group(large, ["item"], [F.desc("size"), "basket"], min_baskets - 1, "place"))
+        expanded = members.where(~is_large).unionByName(large.join(spared, ["basket", "item"], "left_anti"))
+        pairs = _add_spared(_count_pairs(expanded, tile_items), spared, large)
+    else:
+        pairs = _count_pairs(members, tile_items)
+    frequent = pairs.where(F.col("pair_baskets") >= min_baskets)
+    return frequent.withColumn("all_baskets", F.lit(all_baskets).cast("bigint"))
+
+
+def _count_pairs(members: DataFrame, tile_items: int) -> DataFrame:
     tiles = F.ceil(F.col("size") / tile_items)
     own_tile, every_tile = F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
 
     def side(own: str, other: str) -> DataFrame:
-        details = (F.col(name).alias(f"{name}_{own}") for name in ("item", "baskets", "mask"))
+        details = (F.col(name).alias(f"{name}_{own}") for name in ("item", "baskets"))
         return members.select("basket", *details, own_tile.alias(f"tile_{own}"), every_tile.alias(f"tile_{other}"))
 
-    in_largest = F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
-    return (
-        side("a", "b")
-        .join(side("b", "a"), ["basket", "tile_a", "tile_b"])
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b", "baskets_a", "baskets_b")
-        .agg((F.count("*") + F.max(in_largest)).alias("pair_baskets"))
-        .where(F.col("pair_baskets") >= min_baskets)
-        .withColumn("all_baskets", F.lit(sizes.count()).cast("bigint"))
-    )
+    meetings = side("a", "b").join(side("b", "a"), ["basket", "tile_a", "tile_b"])
+    return meetings.where(F.col("item_a") < F.col("item_b")).groupBy(*_PAIR).agg(F.count("*").alias("pair_baskets"))
+
+
+def _add_spared(pairs: DataFrame, spared: DataFrame, large: DataFrame) -> DataFrame:
+    """Add to each pair the baskets that hold both its items although one was spared from them."""
+    lists = spared.groupBy("item").agg(F.collect_list("basket").alias("spared")).hint("rebalance")
+    for own in "ab":
+        pairs = pairs.join(lists.toDF(f"item_{own}", f"spared_{own}"), f"item_{own}", "left")
+    either = F.coalesce(F.array_union("spared_a", "spared_b"), "spared_a", "spared_b")
+    looked_up = pairs.select(*_PAIR, "pair_baskets", F.explode_outer(either).alias("basket"))
+    for own in "ab":
+        holds = large.select("basket", F.col("item").alias(f"item_{own}"), F.lit(True).alias(f"holds_{own}"))
+        looked_up = looked_up.join(holds, ["basket", f"item_{own}"], "left")
+    total = F.max("pair_baskets") + F.count_if(F.col("holds_a") & F.col("holds_b"))
+    return looked_up.groupBy(*_PAIR).agg(total.alias("pair_baskets"))
 
 
 def frequent_sets(contents: DataFrame, min_baskets: int, min_share: Fraction) -> DataFrame:

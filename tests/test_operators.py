@@ -105,6 +105,14 @@ def test_a_huge_basket_is_counted_without_being_expanded(spark):
     assert frequent_pairs(huge.unionByName(couples), 2).count() == 150_000
 
 
+def test_many_huge_baskets_of_frequent_items_are_not_expanded(spark):
+    items = spark.range(200_000).select(F.col("id").alias("item"))
+    huge = items.withColumn("basket", -1 - F.expr("item div 20000"))
+    couples = items.withColumn("basket", F.explode(F.expr("sequence(item div 2 * 4, item div 2 * 4 + 3)")))
+    counts = frequent_pairs(huge.unionByName(couples), 5).groupBy("pair_baskets").count()
+    assert rows_of(counts) == [(5, 100_000)]
+
+
 @pytest.mark.parametrize(
     ("min_baskets", "min_share", "needed"),
     [(5, Fraction(1, 1000), 5), (2, Fraction(7, 100), 7), (500, Fraction(0), 500)],
