@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.operators.merge import AFFECTED
@@ -36,6 +36,24 @@ def apply_extract(history: DataFrame, extract: DataFrame, key: Sequence[str], as
     return history.where(~is_open).withColumn(AFFECTED, F.lit(False)).unionByName(versions)
 
 
+def versions_from_copies(copies: DataFrame, key: Sequence[str], taken_at: str, value: str) -> DataFrame:
+    """A history of ``value`` without gaps, from dated copies of a table.
+
+    A value holds from the day of its copy until a later copy has another; a copy that lacks the key changes nothing.
+    Before a key's first copy, that copy's value holds, in a version that is marked as ``backdated``.
+    """
+    in_order = Window.partitionBy(*key).orderBy(taken_at)
+    marked = copies.select(*key, taken_at, value, F.lag(F.struct(value)).over(in_order).alias("before"))
+    changes = marked.where(~F.col("before").eqNullSafe(F.struct(value))).withColumn("day", F.col(taken_at).cast("date"))
+
+    def version(start: Column, end: str, backdated: bool) -> Column:
+        return F.struct(start.alias("valid_from"), F.col(end).alias("valid_to"), F.lit(backdated).alias("backdated"))
+
+    earliest = F.when(F.col("before").isNull(), version(F.lit("0001-01-01").cast("date"), "day", True))
+    versions = F.array_compact(F.array(earliest, version(F.col("day"), "next_day", False)))
+    return changes.withColumn("next_day", F.lead("day").over(in_order)).select(*key, F.inline(versions), value)
+
+
 def version_at(rows: DataFrame, history: DataFrame, key: Sequence[str], day: str) -> DataFrame:
     """Add to each row the version that held on its ``day``, or nulls if none did.
 

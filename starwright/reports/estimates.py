@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.schema import ID, TableSpec, required
+from starwright.session import checkpoint
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KiB.
 SKETCH_BITS = 14
@@ -17,6 +18,9 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # With this many counters for each possible hot key, a count is off by less than a fifth of a hot key's rows.
 COUNTERS_PER_HOT_KEY = 15
 SKETCH_MERGERS = 512
+# A decimal of up to this many digits comes back from a double unchanged.
+_DOUBLE_DIGITS = 15
+_GROUP = ("territory_id", "year")
 
 BUYER_SKETCHES = TableSpec(
     "Buyer_Sketches",
@@ -50,27 +54,40 @@ def buyers_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(headers: DataFrame, order_values: DataFrame) -> DataFrame:
-    """The number of orders and the :data:`QUANTILES` of their value, by territory and year."""
-    estimates = F.percentile_approx(F.col("order_value").cast("double"), list(QUANTILES.values()), QUANTILE_ACCURACY)
-    summary = (
-        headers.dropna(subset=["territory_id", "order_date"])
-        .join(order_values, "order_id")
-        .groupBy("territory_id", F.year("order_date").alias("year"))
-        .agg(
-            F.count("*").alias("num_orders"),
-            F.min("order_value").alias("lowest"),
-            F.max("order_value").alias("highest"),
-            estimates.alias("estimates"),
-        )
-    )
-    lowest, highest = F.col("lowest"), F.col("highest")
-    quantiles = []
-    for position, name in enumerate(QUANTILES):
-        # The sketch holds doubles, which may lose the last digits of an extreme value.
-        estimate = F.col("estimates")[position]
-        exact_at_ends = F.when(estimate <= lowest, lowest).when(estimate >= highest, highest)
-        quantiles.append(exact_at_ends.otherwise(estimate.cast(summary.schema["lowest"].dataType)).alias(name))
-    return summary.select("territory_id", "year", "num_orders", *quantiles)
+    """The number of orders and the :data:`QUANTILES` of their value, by territory and year.
+
+    Each estimate is the exact value of one of the group's orders.
+    """
+    orders = headers.dropna(subset=["territory_id", "order_date"]).join(order_values, "order_id")
+    values = orders.select("territory_id", F.year("order_date").alias("year"), "order_value")
+    exact_type = values.schema["order_value"].dataType
+    sketched = F.percentile_approx(F.col("order_value").cast("double"), list(QUANTILES.values()), QUANTILE_ACCURACY)
+    summary = values.groupBy(*_GROUP).agg(F.count("*").alias("num_orders"), sketched.alias("estimate"))
+    each_quantile = F.inline(F.arrays_zip(F.lit(list(QUANTILES.values())).alias("share"), "estimate"))
+    estimates = checkpoint(summary.select(*_GROUP, "num_orders", each_quantile))
+    estimates = estimates.withColumn("value", F.col("estimate").cast(exact_type))
+    is_blurred = F.abs("estimate") >= 10.0 ** (_DOUBLE_DIGITS - exact_type.scale)
+    if not estimates.where(is_blurred).isEmpty():
+        estimates = estimates.where(~is_blurred).unionByName(_sharpened(estimates.where(is_blurred), values))
+    columns = (F.max(F.when(F.col("share") == share, F.col("value"))).alias(name) for name, share in QUANTILES.items())
+    return estimates.groupBy(*_GROUP, "num_orders").agg(*columns)
+
+
+def _sharpened(estimates: DataFrame, values: DataFrame) -> DataFrame:
+    """Restore the last digits that the sketch's doubles lost.
+
+    The values that share an estimate's double differ from it so little that the differences fit a double exactly.
+    Those are sketched in turn, and read at the rank that the quantile has among them.
+    """
+    rounded, difference = F.col("order_value").cast("double"), (F.col("order_value") - F.col("value")).cast("double")
+    is_alike = rounded == F.col("estimate")
+    steps = F.expr(f"array({', '.join(f'{step / QUANTILE_ACCURACY}D' for step in range(QUANTILE_ACCURACY + 1))})")
+    differences = F.percentile_approx(F.when(is_alike, difference), steps, QUANTILE_ACCURACY)
+    rank = (F.col("share") * F.col("num_orders") - F.count_if(rounded < F.col("estimate"))) / F.count_if(is_alike)
+    step = F.round(F.greatest(F.lit(0.0), F.least(F.lit(1.0), rank)) * QUANTILE_ACCURACY).cast("int")
+    exact = F.col("value") + differences[step].cast(estimates.schema["value"].dataType)
+    sharpened = values.join(estimates, list(_GROUP)).groupBy(*estimates.columns).agg(exact.alias("exact"))
+    return sharpened.withColumn("value", F.col("exact")).drop("exact")
 
 
 def hot_keys(rows: DataFrame, column: str, min_share: float = 0.01) -> DataFrame:

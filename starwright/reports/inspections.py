@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.functions.dates import date_key, date_of_key, day_of
+from starwright.functions.dates import date_key, date_of_key, day_of, timestamp_literal
 from starwright.functions.numbers import ratio
 from starwright.operators.baskets import frequent_sets
 from starwright.operators.groups import having_match
 from starwright.plans.inspections import citation_measures, citations, employed_inspectors, fined_violations
 from starwright.sources.extracts import Sources
-from starwright.sources.tables import POLLUTERS
+from starwright.sources.tables import POLLUTERS, PROCEEDING_VIOLATIONS, PROCEEDINGS, VIOLATIONS
 
 MONTHLY_GRAIN = ("polluter_id", "inspector_id", "year", "month")
 
@@ -42,6 +44,53 @@ def monthly_report(cited: DataFrame) -> DataFrame:
     return citation_measures(cited, MONTHLY_GRAIN)
 
 
+def restated_fines(old: Sources, new: Sources) -> DataFrame:
+    """Each polluter's monthly fines in two states of the sources, with the difference split by its cause.
+
+    ``recorded_change`` comes from proceedings that the old state lacked, ``tariff_change`` from citations that count in
+    both at other amounts, and ``listing_change`` from violations, polluters and inspectors that were listed or removed.
+    A fine that is null counts as 0. The citations are read once and judged against both states.
+    """
+    states = {"old": old, "new": new}
+    proceedings, links = new.table(PROCEEDINGS).dropna(subset="held_at"), new.table(PROCEEDING_VIOLATIONS)
+
+    def listed(column: str, rows: Callable[[Sources], DataFrame], value: Column) -> DataFrame:
+        """Each id with its ``value`` in the old and in the new state, or null where that does not list it."""
+        before, after = (rows(state).select(column, value.alias(f"{name}_{column}")) for name, state in states.items())
+        return before.join(after, column, "full").hint("rebalance")
+
+    def fine(name: str) -> Column:
+        """A citation's fine in one state, or null if it does not count there."""
+        counts = F.col(f"{name}_recorded") & F.col(f"{name}_polluter_id") & F.col(f"{name}_inspector_id")
+        return F.when(counts, F.col(f"{name}_violation_id"))
+
+    def total(amount: Column, name: str) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,2)").alias(name)
+
+    was_recorded = F.col("recorded_at") < timestamp_literal(old.recorded_before or datetime.max)
+    judged = (
+        proceedings.withColumns({"old_recorded": was_recorded, "new_recorded": F.lit(True)})
+        .join(listed("polluter_id", lambda state: state.ids(POLLUTERS), F.lit(True)), "polluter_id")
+        .join(listed("inspector_id", employed_inspectors, F.lit(True)), "inspector_id")
+    )
+    tariffs = listed("violation_id", lambda state: state.table(VIOLATIONS), F.coalesce("amount", F.lit(0)))
+    change = F.coalesce(fine("new"), F.lit(0)) - F.coalesce(fine("old"), F.lit(0))
+    in_both = fine("old").isNotNull() & fine("new").isNotNull()
+    return (
+        links.join(tariffs, "violation_id")
+        .join(judged, "proceeding_id")
+        .where(fine("old").isNotNull() | fine("new").isNotNull())
+        .groupBy("polluter_id", F.year("held_at").alias("year"), F.month("held_at").alias("month"))
+        .agg(
+            total(fine("old"), "old_total"),
+            total(F.when(~F.col("old_recorded"), change), "recorded_change"),
+            total(F.when(in_both, change), "tariff_change"),
+            total(F.when(F.col("old_recorded") & ~in_both, change), "listing_change"),
+            total(fine("new"), "new_total"),
+        )
+    )
+
+
 def proceeding_means(proceedings: DataFrame, fines: DataFrame) -> DataFrame:
     """Daily means of :func:`proceeding_fines` in which every proceeding weighs the same, unlike in the fact."""
     return (

@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import day_of, days_between, year_and_quarter
-from starwright.functions.numbers import CENTS_PER_UNIT, ratio
+from starwright.functions.numbers import CENTS_PER_UNIT, cents, net_revenue, ratio
 from starwright.operators.baskets import frequent_pairs
 from starwright.operators.calendars import days_spanned, for_each_day
+from starwright.plans.sales import categorised_products
+from starwright.plans.shipments import customer_homes, product_models
+from starwright.sources.extracts import Sources
+from starwright.sources.tables import ORDER_HEADERS, ORDER_LINES, TERRITORIES
 
 
 def backlog(headers: DataFrame, territories: DataFrame) -> DataFrame:
@@ -66,17 +70,65 @@ def lead_times(headers: DataFrame, ship_methods: DataFrame) -> DataFrame:
     )
 
 
-def brand_quarters(items: DataFrame, products: DataFrame) -> DataFrame:
-    """The retail measures of :func:`starwright.plans.retail.order_items` by brand, category and quarter."""
+def ordered_vs_shipped(sources: Sources) -> DataFrame:
+    """Ordered and shipped quantity side by side, by quarter and the territory dimension that both facts share.
+
+    Each order and product is marked with how the two stars would book it, so the lines are read and joined once.
+    """
+    booked = (
+        sources.table(ORDER_HEADERS)
+        .join(sources.ids(TERRITORIES).withColumn("sold_in", F.col("territory_id")), "territory_id", "left")
+        .join(sources.code_list("ship_method").withColumn("by_method", F.lit(True)), "ship_method_id", "left")
+        .join(customer_homes(sources).withColumnRenamed("territory_id", "home"), "customer_id", "left")
+        .select(
+            "order_id",
+            "sold_in",
+            F.when(F.col("by_method"), F.col("home")).alias("shipped_to"),
+            *(F.trunc(day_of(name), "quarter").alias(name) for name in ("order_date", "ship_date")),
+        )
+    )
+    products = (
+        categorised_products(sources)
+        .select("product_id", "category_id")
+        .join(product_models(sources), "product_id", "full")
+        .hint("rebalance")
+    )
+
+    def booking(kind: str, territory: str, day: str, product_part: str) -> Column:
+        counted_in = F.when(F.isnotnull(day) & F.isnotnull(product_part), F.col(territory))
+        return F.struct(F.lit(kind).alias("kind"), counted_in.alias("territory_id"), F.col(day).alias("day"))
+
+    def total(kind: str) -> Column:
+        return F.sum(F.when(F.col("kind") == kind, F.col("quantity")).otherwise(0)).alias(f"{kind}_quantity")
+
+    bookings = F.array(
+        booking("ordered", "sold_in", "order_date", "category_id"),
+        booking("shipped", "shipped_to", "ship_date", "model_id"),
+    )
+    return (
+        sources.table(ORDER_LINES)
+        .join(booked, "order_id")
+        .join(products, "product_id")
+        .select("quantity", F.inline(bookings))
+        .groupBy("territory_id", *year_and_quarter("day"))
+        .agg(total("ordered"), total("shipped"))
+        .join(sources.table(TERRITORIES), "territory_id")
+        .select("territory_id", "year", "quarter", "territory_name", "ordered_quantity", "shipped_quantity")
+        .withColumn("difference", F.col("ordered_quantity") - F.col("shipped_quantity"))
+    )
+
+
+def brand_quarters(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The retail measures by brand, category and quarter, of ``lines`` that carry their customer and quarter."""
     return (
-        items.join(products.select("product_id", "brand_id", "category_id"), "product_id")
+        lines.join(products.select("product_id", "brand_id", "category_id"), "product_id")
         .groupBy("brand_id", "category_id", "year", "quarter")
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
             F.count_distinct("customer_id").alias("num_customers"),
             F.count_distinct("product_id").alias("num_products_sold"),
-            F.sum("net_revenue").cast("decimal(38,4)").alias("net_revenue"),
-            ratio(F.sum("price_cents"), F.sum("priced_lines") * CENTS_PER_UNIT).alias("average_price"),
+            F.sum(net_revenue()).cast("decimal(38,4)").alias("net_revenue"),
+            ratio(F.sum(cents("list_price")), F.count("list_price") * CENTS_PER_UNIT).alias("average_price"),
         )
     )
 

@@ -9,16 +9,15 @@ from starwright.operators.groups import having_match
 from starwright.operators.merge import stack
 from starwright.plans import retail
 from starwright.plans.inspections import employed_inspectors
-from starwright.plans.queries import product_price_history
 from starwright.plans.sales import categorised_products, daily_sales
-from starwright.plans.shipments import daily_shipments
 from starwright.reports import customers, estimates, inspections, orders, sales
 from starwright.session import scratch_folder
 from starwright.sources.extracts import read_table
-from starwright.sources.history import current_sources
+from starwright.sources.history import current_sources, previous_sources
 from starwright.sources.tables import (
     ORDER_HEADERS,
     ORDER_LINES,
+    PRICE_LISTS,
     PROCEEDING_VIOLATIONS,
     PROCEEDINGS,
     PRODUCTS,
@@ -50,8 +49,8 @@ def category_margin(spark: SparkSession, folder: str) -> DataFrame:
 
 def margin_at_historic_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Margin by territory and quarter at the cost that each product had on the day of the order."""
-    history = product_price_history(spark, folder)
-    return sales.margin_at_historic_cost(daily_sales(current_sources(spark, folder)), history)
+    sources = current_sources(spark, folder)
+    return sales.margin_at_historic_cost(daily_sales(sources), sources.table(PRICE_LISTS))
 
 
 def territory_year_to_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,8 +73,7 @@ def product_abc(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_vs_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered against shipped quantity by territory and quarter."""
-    sources = current_sources(spark, folder)
-    return sales.ordered_vs_shipped(daily_sales(sources), daily_shipments(sources), sources.table(TERRITORIES))
+    return orders.ordered_vs_shipped(current_sources(spark, folder))
 
 
 def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,8 +92,8 @@ def brand_quarter_report(spark: SparkSession, folder: str) -> DataFrame:
     """The retail measures by brand, category and quarter, where distinct customers and products vary."""
     sources = current_sources(spark, folder)
     of_customers = having_match(retail.quarterly_orders(sources), sources.table(STORE_CUSTOMERS), ["customer_id"])
-    items = retail.order_items(of_customers, sources.table(ORDER_LINES))
-    return orders.brand_quarters(items, retail.product_rows(sources))
+    lines = sources.table(ORDER_LINES).join(of_customers, "order_id")
+    return orders.brand_quarters(lines, retail.product_rows(sources))
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,6 +118,11 @@ def insp_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
     return inspections.monthly_report(inspections.monthly_citations(sources, sources.table(PROCEEDINGS)))
 
 
+def fines_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each polluter's monthly fines differ between the previous and the current extract."""
+    return inspections.restated_fines(previous_sources(spark, folder), current_sources(spark, folder))
+
+
 def agg_two_level(spark: SparkSession, folder: str) -> DataFrame:
     """Mean violations and fine per proceeding by polluter, inspector and day."""
     sources = current_sources(spark, folder)

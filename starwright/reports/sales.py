@@ -14,7 +14,7 @@ from starwright.functions.dates import date_of_key, year_and_quarter
 from starwright.functions.numbers import ratio
 from starwright.operators.calendars import for_each_day
 from starwright.operators.groups import top_per_group
-from starwright.operators.history import version_at
+from starwright.operators.history import version_at, versions_from_copies
 from starwright.operators.ordering import running_total
 
 REPORTED_AMOUNT = "decimal(38,4)"
@@ -57,15 +57,20 @@ def category_margin(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def margin_at_historic_cost(sales: DataFrame, price_history: DataFrame) -> DataFrame:
-    """Revenue by territory and quarter, with the margin on those sales whose cost on the day is on record."""
-    dated = sales.withColumn("date_value", date_of_key("date_key"))
-    cost = F.col("total_quantity") * F.col("standard_cost")
-    costed = version_at(dated, price_history, ["product_id"], "date_value")
+def margin_at_historic_cost(sales: DataFrame, price_lists: DataFrame) -> DataFrame:
+    """Revenue and margin by territory and quarter, at the cost in the latest price list that held the product.
+
+    A sale from before the product's first list takes that list's cost. Its revenue is reported as
+    ``backdated_revenue``, and that of later sales as ``costed_revenue``. A product in no list adds to revenue alone.
+    """
+    costs = versions_from_copies(price_lists, ["product_id"], "taken_at", "standard_cost").hint("rebalance")
+    costed = version_at(sales.withColumn("date_value", date_of_key("date_key")), costs, ["product_id"], "date_value")
+    amount = F.col("total_amount")
     return costed.groupBy("territory_id", *_quarter()).agg(
-        _amount("total_amount", "revenue"),
-        _amount(F.when(cost.isNotNull(), F.col("total_amount")), "costed_revenue"),
-        _amount(F.col("total_amount") - cost, "margin"),
+        _amount(amount, "revenue"),
+        _amount(F.when(~F.col("backdated"), amount).otherwise(0), "costed_revenue"),
+        _amount(F.when(F.col("backdated"), amount).otherwise(0), "backdated_revenue"),
+        _amount(amount - F.col("total_quantity") * F.col("standard_cost"), "margin"),
     )
 
 
@@ -113,20 +118,3 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
 
     abc_class = F.when(below(a_percent), "A").when(below(b_percent), "B").otherwise("C")
     return ranked.select("product_id", "revenue", "revenue_before", abc_class.alias("abc_class"))
-
-
-def ordered_vs_shipped(sales: DataFrame, shipments: DataFrame, territories: DataFrame) -> DataFrame:
-    """Ordered and shipped quantity side by side, by quarter and the territory dimension that both facts share."""
-
-    def quantities(fact: DataFrame, name: str) -> DataFrame:
-        return fact.select("territory_id", *_quarter(), F.col("total_quantity").alias(name))
-
-    both = quantities(sales, "ordered").unionByName(quantities(shipments, "shipped"), allowMissingColumns=True)
-    ordered, shipped = (F.coalesce(F.sum(name), F.lit(0)) for name in ("ordered", "shipped"))
-    return (
-        both.groupBy("territory_id", "year", "quarter")
-        .agg(ordered.alias("ordered_quantity"), shipped.alias("shipped_quantity"))
-        .join(territories, "territory_id")
-        .select("territory_id", "year", "quarter", "territory_name", "ordered_quantity", "shipped_quantity")
-        .withColumn("difference", F.col("ordered_quantity") - F.col("shipped_quantity"))
-    )

@@ -8,7 +8,6 @@ from starwright.plans.sql import (
     DAILY_SHIPMENTS,
     DATED_SALES,
     NET_REVENUE,
-    PRICE_VERSIONS,
     citation_measures,
     days_of,
     retail_lines,
@@ -34,13 +33,42 @@ FROM (
     FROM sales JOIN categorised USING (product_id) GROUP BY ALL
 )"""
 
-HISTORIC_MARGINS = f"""{_WITH_SALES}
+HISTORIC_MARGINS = f"""{_WITH_SALES},
+costed AS (
+    SELECT *,
+           (SELECT arg_max(standard_cost, taken_at) FROM price_lists l
+            WHERE l.product_id = sales.product_id AND CAST(taken_at AS DATE) <= date_value) AS cost_then,
+           (SELECT arg_min(standard_cost, taken_at) FROM price_lists l
+            WHERE l.product_id = sales.product_id) AS earliest
+    FROM sales
+)
 SELECT territory_id, year, quarter, sum(total_amount) AS revenue,
-       sum(total_amount) FILTER (standard_cost IS NOT NULL) AS costed_revenue,
-       sum(total_amount - total_quantity * standard_cost) AS margin
-FROM sales LEFT JOIN ({PRICE_VERSIONS}) v
-  ON v.product_id = sales.product_id AND date_value >= valid_from AND date_value < coalesce(valid_to, DATE 'infinity')
-GROUP BY ALL"""
+       sum(if(cost_then IS NOT NULL, total_amount, 0)) AS costed_revenue,
+       sum(if(cost_then IS NULL AND earliest IS NOT NULL, total_amount, 0)) AS backdated_revenue,
+       sum(total_amount - total_quantity * coalesce(cost_then, earliest)) AS margin
+FROM costed GROUP BY ALL"""
+
+RESTATED_FINES = """
+WITH cited AS (
+    SELECT row_number() OVER () AS citation, *, recorded_at < TIMESTAMP '2025-06-01' AS was_recorded
+    FROM proceeding_violations JOIN proceedings USING (proceeding_id) WHERE held_at IS NOT NULL
+),
+fines AS (
+    SELECT citation, polluter_id, held_at, was_recorded, count(*) = 2 AS in_both,
+           coalesce(sum(amount) FILTER (extract_no = 1), 0) AS old_fine,
+           coalesce(sum(amount) FILTER (extract_no = 2), 0) AS new_fine
+    FROM cited JOIN violations USING (violation_id) JOIN polluters USING (polluter_id, extract_no)
+    JOIN inspectors USING (inspector_id, extract_no)
+    JOIN (SELECT employee_id AS inspector_id, extract_no FROM employees) USING (inspector_id, extract_no)
+    WHERE extract_no = 2 OR was_recorded GROUP BY ALL
+)
+SELECT polluter_id, CAST(year(held_at) AS INTEGER) AS year, CAST(month(held_at) AS INTEGER) AS month,
+       sum(old_fine) AS old_total,
+       sum(if(NOT was_recorded, new_fine - old_fine, 0)) AS recorded_change,
+       sum(if(in_both, new_fine - old_fine, 0)) AS tariff_change,
+       sum(if(was_recorded AND NOT in_both, new_fine - old_fine, 0)) AS listing_change,
+       sum(new_fine) AS new_total
+FROM fines GROUP BY ALL"""
 
 SALES_TO_DATE = f"""{_WITH_SALES},
 daily AS (

@@ -85,3 +85,16 @@ def test_key_at_exactly_one_percent_is_found_among_unique_ones(spark):
     )
     [(_, key, estimate)] = rows_of(hot_keys(keys, "key"))
     assert key == -1 and abs(estimate - 2000) <= 1000
+
+
+@pytest.mark.parametrize(
+    ("values", "expected"),
+    [
+        (["1", "100000000000.000001", "200000000000"], ["100000000000.000001", "200000000000", "200000000000"]),
+        ([f"-7{'0' * 15}.{step:06d}" for step in range(101)], [f"-7{'0' * 15}.{step:06d}" for step in (50, 10, 1)]),
+    ],
+)
+def test_quantiles_tell_apart_values_that_doubles_cannot(spark, values, expected):
+    headers = records_frame(spark, ORDER_HEADERS, *map(header, range(len(values))))
+    order_values = frame(spark, "order_id bigint, order_value decimal(38,6)", *enumerate(values))
+    assert rows_of(order_value_quantiles(headers, order_values), *QUANTILES) == [tuple(map(Decimal, expected))]
