@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from starwright.functions.text import differs
 from starwright.operators.merge import overwritten_values, preview_upsert
-from starwright.quality import source_checks
+from starwright.plans.runs import Run
+from starwright.quality import guarded_loads, source_checks
 from starwright.quality.reconciliation import reconcile_sales
 from starwright.schema import TableSpec
 from starwright.session import scratch_folder
-from starwright.sources.history import current_sources, previous_sources
+from starwright.sources.history import current_sources, previous_sources, source_history
 from starwright.sources.tables import POLLUTERS, PRODUCTS, STORE_CUSTOMERS, TERRITORIES
+from starwright.warehouse.namespace import Warehouse
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +69,15 @@ def customer_change_audit(spark: SparkSession, folder: str) -> DataFrame:
 def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines by month and by what became of them in the sales load. Dropped lines are quarantined."""
     return reconcile_sales(current_sources(spark, folder), scratch_folder(spark, "quarantine"))
+
+
+def constraints_on_write(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each extract in three tables that declare text limits, a primary key and allowed values."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), guarded_loads.NAMESPACE).create()
+    outcomes, recorded_since = [], None
+    for sources, load_time in source_history(spark, folder):
+        by_table = guarded_loads.load_guarded_tables(Run(warehouse, sources, load_time), recorded_since)
+        outcomes += [(name, sources.extract_no, *outcome) for name, outcome in by_table.items()]
+        recorded_since = sources.recorded_before
+    counts = "offered_rows bigint, bad_rows bigint, accepted boolean, rows_after_try bigint, stored_rows bigint"
+    return spark.createDataFrame(outcomes, f"table_name string, batch int, {counts}")

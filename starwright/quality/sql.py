@@ -99,3 +99,29 @@ LEFT JOIN products p ON p.product_id = l.product_id AND p.extract_no = 2
 LEFT JOIN lookups s ON s.lookup_id = p.subcategory_id AND s.list_name = 'subcategory' AND s.extract_no = 2
 LEFT JOIN lookups c ON c.lookup_id = s.parent_id AND c.list_name = 'category' AND c.extract_no = 2
 GROUP BY ALL"""
+
+GUARDED_BATCHES = """
+WITH days AS (
+    SELECT DISTINCT if(recorded_at < TIMESTAMP '2025-06-01', 1, 2) AS batch, CAST(order_date AS DATE) AS order_day
+    FROM order_headers WHERE order_date IS NOT NULL
+),
+offered AS (
+    SELECT 'territories' AS table_name, extract_no AS batch, CAST(territory_id AS VARCHAR) AS row_key,
+           (length(country_region_code) > 3 OR length(territory_name) > 50 OR length(territory_group) > 50)
+               IS TRUE AS bad
+    FROM territories
+    UNION ALL
+    SELECT 'order_days', batch, CAST(order_day AS VARCHAR), batch > min(batch) OVER (PARTITION BY order_day) FROM days
+    UNION ALL
+    SELECT 'inspectors', extract_no, CAST(inspector_id AS VARCHAR),
+           (lower(rtrim(specialty, ' ')) NOT IN ('air', 'water', 'soil', 'waste', 'noise')) IS TRUE
+    FROM inspectors
+)
+SELECT table_name, b.batch, count(*) FILTER (o.batch = b.batch) AS offered_rows,
+       count(*) FILTER (o.batch = b.batch AND bad) AS bad_rows, bad_rows = 0 AS accepted,
+       if(accepted, count(DISTINCT row_key) FILTER (o.batch <= b.batch AND NOT bad),
+          count(DISTINCT row_key) FILTER (o.batch < b.batch AND NOT bad)) AS rows_after_try,
+       count(DISTINCT row_key) FILTER (o.batch <= b.batch AND NOT bad) AS stored_rows
+FROM (VALUES ('territories'), ('order_days'), ('inspectors')) t(table_name)
+CROSS JOIN (VALUES (1), (2)) b(batch) LEFT JOIN offered o USING (table_name)
+GROUP BY table_name, b.batch"""

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from itertools import product
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
@@ -16,6 +17,7 @@ from starwright.recipes import joins, maintenance, rows, totals, values
 from starwright.recipes import sql as recipe_sql
 from starwright.reports import queries as report_queries
 from starwright.reports import sql as report_sql
+from tests.building import header, line, product, shop
 from tests.comparing import assert_matches_sql, rows_of, sql_rows
 
 EXPECTED = {
@@ -56,12 +58,14 @@ EXPECTED = {
     plan_queries.insp_dim_date: plan_sql.PROCEEDING_CALENDAR,
     plan_queries.insp_fact: plan_sql.DAILY_INSPECTIONS,
     plan_queries.insp_fact_incremental: plan_sql.DAILY_INSPECTIONS,
+    plan_queries.erase_departed_customers: plan_sql.CUSTOMERS_AFTER_ERASURE,
     plan_queries.load_all_or_nothing: plan_sql.POLLUTERS_WITHIN_LIMITS,
     plan_queries.late_arriving_products: plan_sql.LISTED_AND_PLACEHOLDER_PRODUCTS,
     plan_queries.product_price_history: plan_sql.PRICE_VERSIONS,
     report_queries.insp_monthly_report: report_sql.MONTHLY_INSPECTIONS,
     report_queries.agg_two_level: report_sql.PROCEEDING_MEANS,
     report_queries.inspector_workload: report_sql.INSPECTOR_WORKLOADS,
+    report_queries.fines_restatement: report_sql.RESTATED_FINES,
     report_queries.repeat_offences: report_sql.REPEAT_OFFENCES,
     report_queries.violation_patterns: report_sql.FREQUENT_VIOLATION_SETS,
     report_queries.sales_rollup: report_sql.SALES_SUBTOTALS,
@@ -82,6 +86,7 @@ EXPECTED = {
     quality_queries.check_foreign_key: quality_sql.ORPHANED_IDS,
     quality_queries.check_domain: quality_sql.UNLISTED_SPECIALTIES,
     quality_queries.check_fits_type: quality_sql.OVERLONG_TEXTS,
+    quality_queries.constraints_on_write: quality_sql.GUARDED_BATCHES,
     quality_queries.check_fits_range: quality_sql.OUT_OF_RANGE_NUMBERS,
     quality_queries.merge_preview: quality_sql.UPSERT_COUNTS,
     quality_queries.customer_change_audit: quality_sql.CUSTOMER_CHANGES,
@@ -148,9 +153,11 @@ EXPECTED = {
 # The queries with the most joins and arithmetic are also run on tables that are awkward, and that are empty.
 INTRICATE = [
     plan_queries.refresh_all_warehouses,
+    plan_queries.ship_fact_incremental,
+    plan_queries.erase_departed_customers,
     *(query for query in EXPECTED if query.__module__ in (report_queries.__name__, quality_queries.__name__)),
 ]
-CASES = [*product(EXPECTED, ["small"]), *product(INTRICATE, ["awkward", "empty"])]
+CASES = [*itertools.product(EXPECTED, ["small"]), *itertools.product(INTRICATE, ["awkward", "empty"])]
 
 
 @pytest.fixture(scope="module")
@@ -184,3 +191,28 @@ def test_run_log_counts_source_rows_and_orders_its_loads(spark, awkward_folder):
 def test_preview_returns_ten_source_rows(spark, awkward_folder):
     preview = Counter(rows_of(rows.limit_rows(spark, awkward_folder)))
     assert preview.total() == 10 and preview <= Counter(sql_rows(awkward_folder, recipe_sql.ALL_LINES))
+
+
+def test_same_day_orders_match_on_days_and_not_on_nulls(spark, sources_of):
+    same_day = {"order_date": "2024-03-01 00:00", "ship_date": "2024-03-01 23:59:59", "recorded_at": "2024-03-01 12:00"}
+    changes = [{}, *({name: "2024-03-02"} for name in same_day), {"ship_date": None}, {"order_date": None}]
+    sources = sources_of(order_headers=[header(number, **same_day | change) for number, change in enumerate(changes)])
+    assert rows_of(rows.filter_equals(spark, sources.folder), "order_id") == [(0,)]
+
+
+def test_orders_from_the_future_are_judged_by_the_utc_clock(spark, sources_of):
+    now = datetime.now(timezone.utc)
+    times = [now.replace(tzinfo=None) + timedelta(minutes=minutes) for minutes in (-30, 0, 30)]
+    folder = sources_of(order_headers=[header(number, recorded_at=time) for number, time in enumerate(times)]).folder
+    assert rows_of(values.fn_now(spark, folder)) == [(3, 1)]
+    assert rows_of(values.fn_now(spark, folder, lambda: now.astimezone(timezone(timedelta(hours=-9))))) == [(3, 1)]
+    assert rows_of(values.fn_now(spark, folder, lambda: now - timedelta(microseconds=1))) == [(3, 2)]
+
+
+def test_early_sales_take_the_earliest_cost_and_are_reported_apart(spark, sources_of):
+    headers = [header(month, order_date=f"2024-0{month}-01") for month in (1, 2, 3)]
+    lines = [line(1, line_total="100"), line(2, line_total="200"), line(3, line_total="400"), line(3, 2)]
+    lists = [{"product_id": 1, "taken_at": f"2024-0{month}-01", "standard_cost": 10 * month} for month in (2, 3, 4)]
+    tables = shop(order_headers=headers, order_lines=lines, products=[product(1), product(2)], price_lists=lists)
+    margins = report_queries.margin_at_historic_cost(spark, sources_of(**tables).folder)
+    assert rows_of(margins, "revenue", "costed_revenue", "backdated_revenue", "margin") == [(701, 600, 100, 630)]
