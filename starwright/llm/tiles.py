@@ -15,7 +15,8 @@ def tiled_lists(entries: DataFrame, key: Sequence[str], member: str, tile_size:
 
     Where ``right`` is null, the members of ``left`` meet each other; otherwise each meets those of ``right``.
     A list of up to ``tile_size`` members is one row. A longer one is dealt into slices of about that size, with a
-    row for each pair of slices. Lists of a single member are left out.
+    row for each pair of slices. Lists of a single member are left out. Members are sorted, so that a task that is
+    run again after a lost executor draws the same conclusions from them.
     """
     lengths = entries.groupBy(*key).count().where(F.col("count") > 1)
     slices = lengths.select(*key, F.ceil(F.col("count") / tile_size).alias("slices"))
@@ -27,7 +28,7 @@ def tiled_lists(entries: DataFrame, key: Sequence[str], member: str, tile_size:
     )
     on_left = F.col("own") <= F.col("other")
     tiles = sliced.groupBy(*key, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).agg(
-        F.collect_list(F.when(on_left, F.col(member))).alias("left"),
-        F.collect_list(F.when(~on_left, F.col(member))).alias("right"),
+        F.sort_array(F.collect_list(F.when(on_left, F.col(member)))).alias("left"),
+        F.sort_array(F.collect_list(F.when(~on_left, F.col(member)))).alias("right"),
     )
     return tiles.select(*key, "left", F.when(F.col("low") != F.col("high"), F.col("right")).alias("right"))
