@@ -92,7 +92,7 @@ def repeat_documents(mixed: DataFrame) -> DataFrame:
 def _targets(rows: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int, scratch: Scratch) -> DataFrame:
     """Each source's size and target, split into complete ``epochs`` and a ``rest`` of words."""
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    given = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
+    given = weights.dropna(subset="weight").groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     weight, size = F.col("weight"), F.col("source_size")
     sources = stage(_by_source(sizes, given, "left").withColumn("weight", F.greatest(weight, F.lit(0.0))), scratch)
     ceiling = size * max_epochs

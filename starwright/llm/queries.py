@@ -16,7 +16,6 @@ from starwright.llm.quality import classify_quality, trusted_ids
 from starwright.llm.substring_dedup import remove_repeated_passages
 from starwright.llm.suffix_dedup import remove_repeated_bytes
 from starwright.llm.tokenizing import cut_pieces, tokenizer_path
-from starwright.sources.snapshot import Scratch
 
 PASSAGE_WORDS = 35
 REPEAT_BYTES = 400
@@ -65,14 +64,14 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document goes among the training sequences."""
-    return packing_manifest(read_table(spark, folder, "documents"))
+    pieces = token_pieces(read_table(spark, folder, "documents"))
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS).placed
 
 
-def packing_manifest(documents: DataFrame, scratch: Scratch | None = None) -> DataFrame:
-    """Tokenize and pack the documents. Each piece has a checksum in place of its ids."""
+def token_pieces(documents: DataFrame) -> DataFrame:
+    """The documents' pieces under the usual tokenizer, each with a checksum of its ids."""
     pieces = cut_pieces(documents, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS, END_ID)
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(summed, SEQUENCE_TOKENS, scratch=scratch).placed
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

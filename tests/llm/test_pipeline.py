@@ -44,4 +44,6 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).select(*COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, LABELS).write.parquet(str(tmp_path / "labels.parquet"))
-    assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences")], spark)
+    sequences = spark.read.parquet(str(tmp_path / "sequences"))
+    assert sequences.columns == ["sequence_id", "ids", "doc_ids", "offsets"] and sequences.isEmpty()
