@@ -6,6 +6,9 @@ All but the last return the columns of the documents. A stage given a ``scratch`
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +16,11 @@ from starwright.llm import queries
 from starwright.llm.documents import read_table
 from starwright.llm.mixing import cyclic_weights, mix_sources, repeat_documents
 from starwright.llm.near_dedup import drop_near_copies
+from starwright.llm.packing import assemble_sequences, pack_pieces
 from starwright.llm.quality import classify_quality, drop_rejected, trusted_ids
 from starwright.llm.substring_dedup import remove_repeated_passages
 from starwright.llm.tasks import stage
+from starwright.session import build_session
 from starwright.sources.snapshot import Scratch
 
 
@@ -49,8 +54,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | No
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None) -> DataFrame:
-    """Place every piece of every row in a training sequence, once for each time that the mix takes the document."""
-    return queries.packing_manifest(docs, scratch)
+    """Tokenize every row and place its pieces in training sequences, once for each time that the mix takes it."""
+    return pack_pieces(queries.token_pieces(docs), queries.SEQUENCE_TOKENS, scratch=scratch).placed
 
 
 STAGES = [
@@ -76,6 +81,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Write a folder's documents as training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments = parser.parse_args(argv)
+    assemble_sequences(run(spark or build_session(), arguments.tables)).write.parquet(arguments.output)
+
+
 def _wrapped(docs: DataFrame, *inputs: str) -> DataFrame:
     """An operator's inputs beside the whole ``row``, where no result column can replace one of the documents'."""
     return docs.select(*inputs, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
