@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -9,18 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.groups import having_match, with_group_totals, within_range_of
+from starwright.operators.merge import upsert
 from starwright.operators.ordering import number_rows
 from starwright.plans import retail, sales
-from starwright.plans.runs import Run
+from starwright.plans.runs import Run, refresh
 from starwright.plans.stars import ALL_STARS
 from starwright.reports import queries
-from starwright.session import session_setting
+from starwright.session import RECOMMENDED_SETTINGS, session_setting
 from starwright.sources.history import current_sources, previous_sources
-from starwright.sources.tables import ORDER_HEADERS
+from starwright.sources.tables import ORDER_HEADERS, ORDER_LINES
 from starwright.warehouse.namespace import Warehouse
-from tests.building import FIRST_LOAD
+from tests.building import FIRST_LOAD, deliver, header, line, product, shop
 
 ROWS = 60_000
+SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# To their order, to their product, and to their group.
+SHUFFLES_OF_LINES = 3
 
 
 @pytest.fixture(autouse=True)
@@ -33,7 +38,7 @@ def as_on_a_cluster(configure):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            SPLIT_HOT_JOINS: "false",
         }
     )
 
@@ -58,6 +63,18 @@ def largest_task_share(rows: DataFrame) -> float:
     return tasks.value_counts(normalize=True).max()
 
 
+def shuffles_of_lines(rows: DataFrame) -> list[int]:
+    """For each scan of the order lines, how often its rows, or what becomes of them, are shuffled."""
+
+    def below(node) -> list[int]:
+        children = [node.children().apply(place) for place in range(node.children().size())]
+        if not children:
+            return [0] if re.search(r"FileScan parquet \[order_id.*,quantity", node.toString()) else []
+        return [count + (node.nodeName() == "Exchange") for child in children for count in below(child)]
+
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def test_group_totals_spread_a_hot_group(skewed):
     assert largest_task_share(with_group_totals(skewed, ["key"], ["id"], total=(F.sum, "id"))) < 0.1
 
@@ -70,7 +87,8 @@ def test_numbering_spreads_a_hot_leading_value(skewed):
     assert largest_task_share(number_rows(skewed, ["key", "id"], "position")) < 0.1
 
 
-def test_huge_order_is_split_in_the_retail_join(spark, skewed):
+def test_huge_order_is_split_in_the_retail_join(spark, skewed, configure):
+    configure({SPLIT_HOT_JOINS: RECOMMENDED_SETTINGS[SPLIT_HOT_JOINS]})
     amounts = ("1 AS quantity", "1.00 AS list_price", "0.00 AS discount")
     lines = skewed.selectExpr("key AS order_id", "id AS product_id", *amounts)
     assert largest_task_share(retail.order_items(spark.range(ROWS).toDF("order_id"), lines)) < 0.1
@@ -81,9 +99,39 @@ def test_facts_force_no_broadcast_and_stay_in_the_jvm(spark, small_folder, root,
     sources, warehouse = current_sources(spark, small_folder), Warehouse(spark, root, star.namespace).create()
     with session_setting(spark, "spark.sql.shuffle.partitions", "1"):
         Run(warehouse, sources, FIRST_LOAD).load_together(star.dimensions)
-    plan = plan_of(star.fact.rows(sources, warehouse.table(star.fact.table)))
+    fact = warehouse.table(star.fact.table)
+    rows = star.fact.rows(sources, fact)
+    plan = plan_of(rows)
     assert not re.findall("Broadcast|Cartesian|SinglePartition|Python|Window", plan)
     assert "partial_sum" in plan
+    if star.name in ("sales", "retail", "retail_basic"):
+        stored = spark.createDataFrame([], fact.spec.ddl)
+        assert shuffles_of_lines(upsert(stored, rows, fact.spec.key)) == [SHUFFLES_OF_LINES]
+
+
+@pytest.mark.parametrize("report", [queries.sales_vs_shipments, queries.brand_quarter_report])
+def test_reports_scan_the_lines_once_and_shuffle_their_totals_once_more(spark, small_folder, report):
+    assert shuffles_of_lines(report(spark, small_folder)) == [SHUFFLES_OF_LINES + 1]
+
+
+def test_whole_fact_load_splits_a_hot_order_and_a_hot_product(spark, root, sources_of):
+    size, draw = 6000, random.Random(1)
+    lines = [line(0 if number % 3 == 0 else number, 0 if number % 3 == 1 else number) for number in range(size)]
+    sources = sources_of(**shop(order_headers=list(map(header, range(size))), products=list(map(product, range(size)))))
+    for part in range(8):
+        deliver(sources, ORDER_LINES, *({**row, "line_total": draw.randrange(10**9)} for row in lines[part::8] * 4))
+    refresh([sales.STAR], sources, root, FIRST_LOAD)
+    fact = Warehouse(spark, root, sales.STAR.namespace).table(sales.STAR.fact.table)
+    assert fact.read().agg(F.sum("total_quantity")).first()[0] == 4 * size + 1
+    rows = sales.fact_rows(sources, fact)
+    rows.collect()
+    executed = rows._jdf.queryExecution().executedPlan().toString()
+    assert {"order_id", "product_id"} <= set(re.findall(r"SortMergeJoin\(skew=true\) \[(\w+)", executed))
+
+
+def test_stray_id_adds_a_short_range_of_its_own(spark):
+    batch = spark.range(900_000, 900_100).union(spark.range(5, 6))
+    assert spark.range(1_000_000).where(within_range_of(batch, "id")).count() == 101
 
 
 def test_sales_read_only_the_columns_and_rows_that_they_need(spark, small_folder, plan_of):
