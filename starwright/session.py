@@ -29,6 +29,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One refresh compiles more than the default 100 stages, so repeated loads would never hit the cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Live facts have a folder per day, and by default Spark starts a task for each one just to list it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
