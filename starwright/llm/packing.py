@@ -67,7 +67,8 @@ def pack_pieces(
     partitions = stage(map_groups(members, "group", partial(_pack_partition, capacity), _PARTITION), scratch)
     partitions = _close_gaps(partitions, capacity, max_exchanges, scratch)
     places = partitions.select(F.inline(F.arrays_zip(F.col("item").alias(item), "sequence_id", "offset")))
-    placed = numbered.join(places, item, "left").withColumns(
+    # Spark's estimate of the places' size ignores that they are exploded, so it must not broadcast them.
+    placed = numbered.join(places.hint("merge"), item, "left").withColumns(
         {"sequence_id": F.coalesce("sequence_id", item), "offset": F.coalesce("offset", F.lit(0))}
     )
     return Packing(placed.drop(item), partitions.select("partition", "sequences", "lower_bound"))
