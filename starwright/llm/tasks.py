@@ -20,6 +20,7 @@ Item = TypeVar("Item")
 Rows = Iterable[tuple]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 2 << 20
 _NUMBER_ARRAYS = (pa.int32(), pa.int64(), pa.float64())
 
@@ -28,8 +29,10 @@ def stage(rows: DataFrame, scratch: Scratch | None) -> DataFrame:
     """Store a step's result in the shared folder and free its shuffle files.
 
     A lost executor then costs part of one step, and a job needs the disk of its largest step, not of all.
+    Texts go to Python in small batches meanwhile, since both sides hold a batch outside the JVM's heap.
     """
-    with session_setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
+    spark = rows.sparkSession
+    with session_setting(spark, _FREE_SHUFFLES, "true"), session_setting(spark, _ARROW_BYTES, str(_BATCH_BYTES)):
         return keep(rows, scratch)
 
 
