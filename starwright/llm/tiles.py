@@ -20,7 +20,8 @@ def tiled_lists(entries: DataFrame, key: Sequence[str], member: str, tile_size:
     """
     lengths = entries.groupBy(*key).count().where(F.col("count") > 1)
     slices = lengths.select(*key, F.ceil(F.col("count") / tile_size).alias("slices"))
-    sliced = entries.join(splittable(slices), list(key)).select(
+    # Entries come out of an explode, which Spark's estimate of their size ignores, so it must not broadcast them.
+    sliced = entries.hint("merge").join(splittable(slices), list(key)).select(
         *key,
         member,
         dealt(F.col("slices"), member).alias("own"),
