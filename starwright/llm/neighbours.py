@@ -36,7 +36,7 @@ class SearchSettings:
     ``tuning_queries`` queries. ``cell_numbers`` (vectors times their width) sizes one task's work and not the result.
     """
 
-    tables: int = 16
+    tables: int = 8
     probes: int | None = None
     recall: float = 0.98
     tuning_queries: int = 100
@@ -74,12 +74,18 @@ def nearest_neighbours(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    """Single-precision vectors stay so until they are scored, which halves their shuffles and changes no score."""
+    precision = "array<float>" if dict(rows.dtypes)["embedding"] == "array<float>" else "array<double>"
+    vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(precision).alias("vector"))
     is_finite = F.forall("vector", lambda number: number.isNotNull() & (F.abs(number) < float("inf")))
     has_length = F.exists("vector", lambda number: number != 0)
     return vectors.where(F.col("vec_id").isNotNull() & is_finite & has_length).distinct()
 
 
+def _vector_field(rows: DataFrame) -> str:
+    return f"vector {dict(rows.dtypes)['vector']}"
+
+
 def _best(scored: DataFrame, query: str, count: int) -> DataFrame:
     once = scored.groupBy(query, "vec_id").agg(F.max("score").alias("score"))
     return top_per_group(once, [query], [F.desc("score"), "vec_id"], count, "rank")
@@ -93,10 +99,10 @@ def _search(queries: DataFrame, vectors: DataFrame, kept: int, settings: SearchS
     probes = settings.probes or _tuned_probes(queries, vectors, kept, tables, settings)
     cell_rows = max(1, settings.cell_numbers // tables.width)
     cells = max(1, ceil(size / cell_rows))
-    schema = "vec_id long, vector array<double>, cell array<long>, bucket array<long>"
+    schema = f"vec_id long, {_vector_field(vectors)}, cell array<long>, bucket array<long>"
     hashed = stage(map_rows(vectors, partial(_hash_vectors, tables, cells), schema), scratch)
     index = hashed.select(F.inline(F.arrays_zip("cell", "bucket")), "vec_id", "vector")
-    schema = "cell long, buckets array<long>, query binary, vector array<double>"
+    schema = f"cell long, buckets array<long>, query binary, {_vector_field(queries)}"
     visits = stage(map_rows(queries, partial(_plan_visits, tables, cells, probes), schema), scratch)
     schema = "query binary, vec_id array<long>, score array<double>"
     tiles = _tiles(index, visits, 2 * cell_rows, scratch)
@@ -124,7 +130,7 @@ def _tuned_probes(
     """Scan all vectors once for the true neighbours of a few queries, and see how many probes would find them."""
     sample = [row.vector for row in queries.orderBy("query").take(settings.tuning_queries)]
     units = _units(sample, tables.width)
-    schema = "number int, score double, vec_id long, vector array<double>"
+    schema = f"number int, score double, vec_id long, {_vector_field(vectors)}"
     scanned = map_rows(vectors, partial(_scan_for_sample, units, kept), schema)
     truth = top_per_group(scanned, ["number"], [F.desc("score"), "vec_id"], kept, "rank").collect()
     # A vector finds itself at the first probe, which says nothing about the others.

@@ -22,7 +22,7 @@ Rows = Iterable[tuple]
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 2 << 20
-_NUMBER_ARRAYS = (pa.int32(), pa.int64(), pa.float64())
+_NUMBER_ARRAYS = (pa.int32(), pa.int64(), pa.float32(), pa.float64())
 
 
 def stage(rows: DataFrame, scratch: Scratch | None) -> DataFrame:
