@@ -7,6 +7,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starwright.llm.documents import text_bytes
-from starwright.llm.tasks import Rows, chunks, map_rows
+from starwright.llm.tasks import Rows, map_rows
 
 TOKEN = np.dtype("<u4")
 _SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
+_SPACE_AFTER_SPACE = re.compile(r" (?<=\s )")
 _REMEMBERED_WORDS = 600_000
-_CHARACTERS_AT_ONCE = 20_000
+_WORDS_AT_ONCE = 500
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -38,10 +40,10 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id:
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_rows(texts, partial(_cut_documents, definition, capacity, end_id), schema)
+    return map_rows(texts, partial(_cut_documents, shared, capacity, end_id), schema)
 
 
 class Encoder:
@@ -64,20 +66,30 @@ class Encoder:
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def encode(self, text: str) -> bytes:
-        if not self._by_words or len(parts := _SPACE_AFTER_WORD.split(text)) < 3:
+        if not self._by_words:
             return self._ids(text).tobytes()
-        first, *words, last = parts
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered.clear()
-        for new_words in chunks(set(words).difference(self._remembered), _CHARACTERS_AT_ONCE, len):
-            self._learn(new_words)
-        return b"".join([self._ids(first), *map(self._remembered.__getitem__, words), self._ids(f" {last}")])
+        first, words, last, unknown = self._divide(text.split(" "))
+        # Splitting at every space is much faster, but wrong if one follows white space. No known word ends in any.
+        if _SPACE_AFTER_SPACE.search(" ".join([first, *unknown, ""])):
+            first, words, last, unknown = self._divide(_SPACE_AFTER_WORD.split(text))
+        for start in range(0, len(unknown), _WORDS_AT_ONCE):
+            self._learn(unknown[start : start + _WORDS_AT_ONCE])
+        ids = b"".join([self._ids(first), *map(self._remembered.__getitem__, words), self._ids(last)])
+        # Frequent words are met first, so the latest are the ones to forget.
+        while len(self._remembered) > _REMEMBERED_WORDS:
+            self._remembered.popitem()
+        return ids
+
+    def _divide(self, parts: list[str]) -> tuple[str, list[str], str, list[str]]:
+        """The first part, the inner ones, the last with its space, and those of the inner ones that are unknown."""
+        inner, last = parts[1:-1], f" {parts[-1]}" if len(parts) > 1 else ""
+        return parts[0], inner, last, list(set(filterfalse(self._remembered.__contains__, inner)))
 
     def _learn(self, words: list[str]) -> None:
         """Encode the words as one text, and tell their ids apart by the bytes that each token stands for."""
         ids = self._ids(" ".join(["", *words]))
-        word_ends = np.cumsum(np.fromiter(map(len, map(str.encode, words)), np.int64, len(words)) + 1)
-        ends = (np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right") * TOKEN.itemsize).tolist()
+        word_ends = (np.fromiter(map(len, map(str.encode, words)), np.int64, len(words)) + 1).cumsum()
+        ends = (self._token_bytes[ids].cumsum().searchsorted(word_ends, "right") * TOKEN.itemsize).tolist()
         encoded = ids.tobytes()
         self._remembered.update(zip(words, [encoded[start:end] for start, end in zip([0, *ends], ends)]))
 
@@ -97,10 +109,12 @@ def _splits_at_spaces(definition: dict) -> bool:
     return bool(is_plain and added_tokens_are_plain and not alters_text and not marks_tokens)
 
 
-def _cut_documents(definition: Broadcast, capacity: int, end_id: int, texts: Rows) -> Iterator[tuple]:
-    encoder, end = None, np.array([end_id], TOKEN).tobytes()
+def _cut_documents(shared: Broadcast, capacity: int, end_id: int, texts: Rows) -> Iterator[tuple]:
+    # A Python worker keeps a broadcast's value from task to task, and with it the words that the encoder has learned.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["definition"])
+    encoder, end = shared.value["encoder"], np.array([end_id], TOKEN).tobytes()
     for doc_id, text in texts:
-        encoder = encoder or Encoder(definition.value)
         ids = encoder.encode(text.decode(errors="replace")) + end
         total = len(ids) // TOKEN.itemsize
         ends = range(total % capacity or capacity, total + 1, capacity)

@@ -21,7 +21,7 @@ from tests.building import frame
 from tests.comparing import in_order, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose
 
-FRAGMENTS = [*"   \n\t\xa0\x1c\x85\u3000", "the", "'s", "'", "é", "🚪", "12", "<|endoftext|>"]
+FRAGMENTS = [*"   .,_!½\n\n\t\xa0\x1c\x85\u3000", "the", "'s", "'", "é", "🚪", "12", "<|endoftext|>"]
 
 
 def fewest_bins(lengths: list[int], capacity: int, fills: tuple[int, ...] = ()) -> int:
