@@ -7,7 +7,7 @@ has read each table and which edition of the master tables it used. An interrupt
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, datetime, time
 from functools import reduce
 from operator import or_
@@ -21,7 +21,7 @@ from starwright.operators.groups import covering_ranges, having_match, within_ra
 from starwright.operators.merge import AFFECTED, missing_rows, stack, upsert
 from starwright.plans.runs import Run, Star, Timeline
 from starwright.schema import ID, TableSpec, required
-from starwright.sources.arrivals import Arrivals, arrivals_since
+from starwright.sources.arrivals import arrivals_since
 from starwright.sources.extracts import Sources
 from starwright.sources.snapshot import Scratch, keep
 from starwright.warehouse import writes
@@ -61,21 +61,24 @@ def update(
     progress = {MARKS: {spec.name: arrived.mark for spec, arrived in arrivals.items()}, EDITION: edition}
 
     run = Run(warehouse, sources, load_time)
-    if not (masters_changed or any(arrived.any for arrived in arrivals.values())):
-        run.change(star.fact.table, lambda _fact: 0)
-        periods = []
-    else:
+    if in_full:
+        run.load_together(star.dimensions)
+        periods = _periods_of(_days_of(sources.table(timeline.table), timeline))
+        run.change(star.fact.table, lambda fact: _replace_all(star, run, fact, progress))
+    elif masters_changed or any(arrived.any for arrived in arrivals.values()):
         with Scratch() as scratch:
-            changed = _changed_members(star, sources, used, scratch) if masters_changed and not in_full else None
-            days = keep(_days_of(stack(_touched_rows(star, sources, arrivals, changed, in_full)), timeline), scratch)
-            periods = sorted({day.period for day in days.collect()})
+            causes = [(spec, arrived.rows) for spec, arrived in arrivals.items()]
             if masters_changed:
-                run.load_together(load for load in star.dimensions if in_full or load.table != timeline.calendar)
-            if in_full:
-                run.change(star.fact.table, lambda fact: _replace_all(star, run, fact, progress))
-            else:
-                run.change(timeline.calendar, lambda calendar: _add_periods(calendar, days, timeline, load_time))
-                run.change(star.fact.table, lambda fact: _replace_periods(star, run, fact, days, periods, progress))
+                run.load_together(load for load in star.dimensions if load.table != timeline.calendar)
+                causes += _rows_of_changed_members(star, sources, used, scratch)
+            touched = stack(_dated_rows(spec, rows, sources, timeline) for spec, rows in causes)
+            days = keep(_days_of(touched, timeline), scratch)
+            periods = _periods_of(days)
+            run.change(timeline.calendar, lambda calendar: _add_periods(calendar, days, timeline, load_time))
+            run.change(star.fact.table, lambda fact: _replace_periods(star, run, fact, days, periods, progress))
+    else:
+        periods = []
+        run.change(star.fact.table, lambda _fact: 0)
     if used.notes.get(EDITION) != edition:
         writes.replace(used, _lookup_digests(star, sources, used), {EDITION: edition})
     return periods
@@ -90,29 +93,28 @@ def _lookup_digests(star: Star, sources: Sources, used: Table) -> DataFrame:
     return stack(digests)
 
 
-def _changed_members(star: Star, sources: Sources, used: Table, scratch: Scratch) -> DataFrame:
-    """The ``id`` of each member that a ``lookup_no`` has gained, lost or changed."""
+def _rows_of_changed_members(
+    star: Star, sources: Sources, used: Table, scratch: Scratch
+) -> Iterator[tuple[TableSpec, DataFrame]]:
+    """For each lookup that has gained, lost or changed members, its table and the rows there that name one."""
     both = used.read().union(_lookup_digests(star, sources, used))
-    return keep(both.groupBy(*both.columns).count().where(F.col("count") == 1).select("lookup_no", "id"), scratch)
-
-
-def _touched_rows(
-    star: Star, sources: Sources, arrivals: Mapping[TableSpec, Arrivals], changed: DataFrame | None, in_full: bool
-) -> Iterator[DataFrame]:
-    """The rows of the timeline's table that are new or name a changed member, or that have such a detail row."""
-    parent = star.timeline.table
-    yield arrivals[parent].rows
-    causes = [(spec, arrived.rows) for spec, arrived in arrivals.items() if spec != parent and arrived.any]
-    for (lookup_no,) in () if changed is None else changed.select("lookup_no").distinct().collect():
+    changed = keep(both.groupBy(*both.columns).count().where(F.col("count") == 1), scratch)
+    for (lookup_no,) in changed.select("lookup_no").distinct().collect():
         lookup = star.lookups[lookup_no]
         ids = changed.where(F.col("lookup_no") == lookup_no).select(F.col("id").alias(lookup.column))
-        causes.append((lookup.table, having_match(sources.table(lookup.table), ids, [lookup.column])))
-    for spec, rows in () if in_full else causes:
-        if spec == parent:
-            yield rows
-        else:
-            nearby = sources.table(parent).where(within_range_of(rows, parent.id_column))
-            yield having_match(nearby, rows, [parent.id_column])
+        yield lookup.table, having_match(sources.table(lookup.table), ids, [lookup.column])
+
+
+def _dated_rows(spec: TableSpec, rows: DataFrame, sources: Sources, timeline: Timeline) -> DataFrame:
+    """The rows of the timeline's table that ``rows`` of the table ``spec`` are, or belong to."""
+    if spec == timeline.table:
+        return rows
+    parent_id = timeline.table.id_column
+    return having_match(sources.table(timeline.table).where(within_range_of(rows, parent_id)), rows, [parent_id])
+
+
+def _periods_of(days: DataFrame) -> list[int]:
+    return sorted({day.period for day in days.collect()})
 
 
 def _days_of(rows: DataFrame, timeline: Timeline) -> DataFrame:
