@@ -11,8 +11,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
+from itertools import chain, groupby
 from math import ceil, log10
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import Broadcast
@@ -31,9 +32,10 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _WEIGHT_UNIT = 1e-9
 _FILTER_BITS_PER_GRAM = 32
 _MAX_FILTER_BITS = 1 << 28
-_BLOCK_BYTES = 8 << 20
-_DOCUMENT_OVERHEAD = 200
-_GRAMS_AT_ONCE = 100_000
+_BYTES_AT_ONCE = 1 << 17
+_BLOCK_POSTINGS = 1_750_000
+_DOCUMENT_OVERHEAD = 50
+_GRAMS_AT_ONCE = 20_000
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,16 @@ class KneserNeyModel:
     per_document: float
 
 
+class _Sightings(NamedTuple):
+    """The ``hashes`` that passed the filter, with each document's key, length in tokens and count of those hashes."""
+
+    lane: int
+    keys: tuple[bytes, ...]
+    lengths: np.ndarray
+    counts: np.ndarray
+    hashes: np.ndarray
+
+
 def train(documents: DataFrame, order: int = 3, scratch: Scratch | None = None) -> KneserNeyModel:
     """Learn from every ``text``. Unknown words share the probability of one more word; without any text, it is 1."""
     if order < 1:
@@ -178,26 +190,36 @@ def _may_be_known(hashes: np.ndarray, filters: np.ndarray) -> np.ndarray:
 
 
 def _count_known_grams(order: int, filters: Broadcast, texts: Rows) -> Iterator[tuple]:
-    """For each block and shard, the posting lists of the block's n-grams: which of its documents hold them."""
-    shards = len(filters.value)
-    for chunk in chunks(texts, _BLOCK_BYTES, lambda row: len(row[2]) + _DOCUMENT_OVERHEAD):
-        lanes, keys, contents = zip(*chunk)
-        block = Block.of(contents)
-        owner = np.repeat(np.arange(len(keys), dtype=np.int32), block.lengths)
-        known = []
-        for grams in block.grams(order):
-            hit = _may_be_known(grams, filters.value)
-            known.append((grams[hit], owner[hit]))
-        hashes, owners = map(np.concatenate, zip(*known))
-        distinct, gram, occurrences = np.unique(hashes, return_inverse=True, return_counts=True)
-        gram, owners = np.divmod(np.sort(gram * len(keys) + owners), len(keys))
-        gaps = np.where(run_starts(gram), owners, np.diff(owners, prepend=0))
-        ends, parts = np.append(0, np.cumsum(occurrences)), dict(shard_slices(distinct, shards))
-        for shard in range(shards):
-            part = parts.get(shard, slice(0, 0))
-            steps = np.diff(distinct[part], prepend=np.uint64(0))
-            postings = pack(block.lengths, steps, occurrences[part], gaps[ends[part.start] : ends[part.stop]])
-            yield lanes[0] * shards + shard, list(keys), postings
+    """Filter a few texts at a time, and gather what passes into blocks, in which a frequent n-gram is named once."""
+    few_texts = chunks(texts, _BYTES_AT_ONCE, lambda row: len(row[2]) + _DOCUMENT_OVERHEAD)
+    sightings = (_sight_known_grams(order, filters.value, chunk) for chunk in few_texts)
+    for block in chunks(sightings, _BLOCK_POSTINGS, lambda seen: (seen.counts + _DOCUMENT_OVERHEAD).sum()):
+        yield from _posting_lists(block, len(filters.value))
+
+
+def _sight_known_grams(order: int, filters: np.ndarray, texts: list[tuple]) -> _Sightings:
+    lanes, keys, contents = zip(*texts)
+    block = Block.of(contents)
+    grams = np.column_stack(list(block.grams(order)))
+    passed = _may_be_known(grams, filters)
+    return _Sightings(lanes[0], keys, block.lengths, block.sums(passed.sum(axis=1)), grams[passed])
+
+
+def _posting_lists(block: list[_Sightings], shards: int) -> Iterator[tuple]:
+    """For each shard, its n-grams in the block and the documents that hold them, both as gaps from the one before."""
+    lanes, keys, *columns = zip(*block)
+    keys = list(chain.from_iterable(keys))
+    lengths, counts, hashes = map(np.concatenate, columns)
+    owners = np.repeat(np.arange(len(keys), dtype=np.int32), counts)[np.argsort(hashes, kind="stable")]
+    hashes.sort()
+    starts = np.flatnonzero(run_starts(hashes))
+    distinct, bounds, gaps = hashes[starts], np.append(starts, len(hashes)), np.diff(owners, prepend=np.int32(0))
+    gaps[starts] = owners[starts]
+    parts = dict(shard_slices(distinct, shards))
+    for shard in range(shards):
+        part = parts.get(shard, slice(0, 0))
+        steps, ends = np.diff(distinct[part], prepend=np.uint64(0)), bounds[part.start : part.stop + 1]
+        yield lanes[0] * shards + shard, keys, pack(lengths, steps, np.diff(ends), gaps[ends[0] : ends[-1]])
 
 
 def _join_shard(counts: Rows, table: Rows) -> Iterator[tuple]:

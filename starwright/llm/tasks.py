@@ -95,7 +95,8 @@ def map_values(work: Callable[..., tuple], schema: str, *inputs: Column | str) -
         batch = pa.record_batch(list(columns), names=[str(place) for place in range(len(columns))])
         return _batch([work(*row) for row in _tuples([batch])], arrow_schema).to_struct_array()
 
-    return F.arrow_udf(_named_after(run, work), fields)(*inputs)
+    # Otherwise Spark would run the work a second time, in a second Python worker, for any filter on its result.
+    return F.arrow_udf(_named_after(run, work), fields).asNondeterministic()(*inputs)
 
 
 def chunks(items: Iterable[Item], limit: int, size: Callable[[Item], int]) -> Iterator[list[Item]]:
