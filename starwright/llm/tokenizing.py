@@ -11,6 +11,7 @@ from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ from starwright.llm.tasks import Rows, map_rows
 TOKEN = np.dtype("<u4")
 _SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
 _SPACE_AFTER_SPACE = re.compile(r" (?<=\s )")
+# How byte-level tokenizers split a text before they merge.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Beyond Latin, Greek and Cyrillic, two libraries may follow different versions of Unicode.
+_LATER_CHARACTER = re.compile("[^\x00-\u052f]")
+_LONGEST_RANKED_TEXT = 10_000
 _REMEMBERED_WORDS = 600_000
 _WORDS_AT_ONCE = 500
 
@@ -51,6 +57,7 @@ class Encoder:
 
     A plain byte-level tokenizer never merges across a space that follows a word, so a text's ids are those of its
     words in a row. Most words have been seen before, which makes this several times faster than encoding whole texts.
+    New words of ordinary characters are merged by ``tiktoken``, which applies the same merges in a quarter of the time.
     """
 
     def __init__(self, definition: str) -> None:
@@ -59,7 +66,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _splits_at_spaces(json.loads(definition))
+        parsed = json.loads(definition)
+        self._by_words = _splits_at_spaces(parsed)
+        self._by_rank = _ranked_merges(parsed["model"]) if self._by_words else None
+        self._added_tokens = [token["content"] for token in parsed.get("added_tokens", ())]
         self._remembered: dict[str, bytes] = {}
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -94,6 +104,9 @@ class Encoder:
         self._remembered.update(zip(words, [encoded[start:end] for start, end in zip([0, *ends], ends)]))
 
     def _ids(self, text: str) -> np.ndarray:
+        is_ordinary = len(text) <= _LONGEST_RANKED_TEXT and not _LATER_CHARACTER.search(text)
+        if self._by_rank and is_ordinary and not any(map(text.__contains__, self._added_tokens)):
+            return np.array(self._by_rank.encode_ordinary(text), TOKEN)
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
 
 
@@ -109,6 +122,19 @@ def _splits_at_spaces(definition: dict) -> bool:
     return bool(is_plain and added_tokens_are_plain and not alters_text and not marks_tokens)
 
 
+def _ranked_merges(model: dict) -> tiktoken.Encoding | None:
+    """The merges as ranks, if the ids are those of the 256 bytes and then of each merge in its order."""
+    vocabulary, merges = model["vocab"], model.get("merges", ())
+    merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in merges]
+    if not merged or [vocabulary.get(token) for token in merged] != list(range(256, 256 + len(merged))):
+        return None
+    # A printable byte is written as itself, and the others as the characters from 256 on.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    to_bytes = dict(zip(printable, printable)) | dict(enumerate(sorted(set(range(256)) - set(printable)), 256))
+    ranks = {token.translate(to_bytes).encode("latin-1"): vocabulary[token] for token in [*map(chr, to_bytes), *merged]}
+    return tiktoken.Encoding("merges", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 def _cut_documents(shared: Broadcast, capacity: int, end_id: int, texts: Rows) -> Iterator[tuple]:
     # A Python worker keeps a broadcast's value from task to task, and with it the words that the encoder has learned.
     if "encoder" not in shared.value:

@@ -53,6 +53,16 @@ def test_remembering_words_changes_no_id(name):
         assert np.frombuffer(encoder.encode(text), TOKEN).tolist() == expected, repr(text)
 
 
+def test_every_token_of_the_vocabulary_is_encoded_alike_beside_others():
+    draw, definition = random.Random(13), Path(tokenizer_path(TOKENIZER)).read_text(encoding="utf-8")
+    encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
+    parts = [tokenizer.decode([number]) for number in range(tokenizer.get_vocab_size())] + list(map(chr, range(1400)))
+    draw.shuffle(parts)
+    for text in ("".join(parts[start : start + 5]) for start in range(0, len(parts), 5)):
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), TOKEN).tolist() == expected, repr(text)
+
+
 @settings(max_examples=150, deadline=None, database=None)
 @given(data=st.data(), capacity=st.integers(1, 30))
 def test_optimum_lies_between_the_bound_and_best_fit(data, capacity):
