@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from starwright.llm.arrays import over_windows, pair_hashes, run_starts, word_hashes
+from starwright.llm.arrays import over_windows, pair_hashes, run_starts, word_checksums
 from starwright.llm.tasks import Rows, dealt, map_groups, map_rows, parts_for, splittable, stage
 from starwright.sources.snapshot import Scratch
 
@@ -38,7 +38,7 @@ class Unit(NamedTuple):
     numbers: Callable[[Sequence], np.ndarray]
 
 
-WORDS = Unit(bytes.split, b" ".join, word_hashes)
+WORDS = Unit(bytes.split, b" ".join, word_checksums)
 BYTES = Unit(bytes, bytes, lambda text: np.frombuffer(text, np.uint8).astype(np.uint64))
 
 

@@ -21,13 +21,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.arrays import word_hashes
+from starwright.llm.arrays import word_checksums
 from starwright.llm.documents import WORD, attach, document_key, text_bytes, unused_name
 from starwright.llm.stretches import WORDS, RepeatSearch, find_repeats, merged_spans
 from starwright.llm.tasks import Rows, chunks, dealt, map_cogroups, map_values, parts_for, splittable, stage
 from starwright.sources.snapshot import Scratch
 
 _WORD = re.compile(WORD.encode())
+_LETTERS = bytes(ord("0") + byte % 64 for byte in range(256))
 _WORDS_PER_AUTOMATON = 1 << 20
 
 
@@ -78,7 +79,11 @@ def locate_repeated_passages(
 
 def _confirm_passages(window: int, stretches: Rows) -> Iterator[tuple]:
     for _, group in groupby(sorted(stretches), itemgetter(0)):
-        members = [(digest, copies, _windows(text, window)) for _, digest, copies, text in group]
+        alike = [stretch[1:] for stretch in group]
+        if all(copies > 1 for _, copies, _ in alike):
+            yield from ((digest, 0, text.count(b" ") + 1) for digest, _, text in alike)
+            continue
+        members = [(digest, copies, _windows(text, window)) for digest, copies, text in alike]
         occurrences: Counter[bytes] = Counter()
         for _, copies, windows in members:
             occurrences.update(windows * min(copies, 2))
@@ -108,7 +113,7 @@ def _stream_shard(texts: Rows, confirmed: Rows) -> Iterator[tuple]:
 
 def _spelling(words: Sequence[bytes]) -> str:
     """One of 64 letters per word. The automaton searches a state's edges one by one, so it needs a small alphabet."""
-    return ((word_hashes(words) >> 58) + ord("0")).astype(np.uint8).tobytes().decode()
+    return word_checksums(words).astype(np.uint8).tobytes().translate(_LETTERS).decode()
 
 
 def _compile(phrases: list[tuple[str, bytes]]) -> ahocorasick.Automaton:
