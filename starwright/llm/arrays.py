@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import struct
-from array import array
 from collections.abc import Iterator, Sequence
-from zlib import crc32
 
 import numpy as np
 import zstandard
@@ -22,11 +20,6 @@ def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def word_checksums(words: Sequence[bytes]) -> np.ndarray:
-    """Only 32 bits a word, but several times cheaper than a hash: enough where the words are compared afterwards."""
-    return np.frombuffer(array("Q", list(map(crc32, words))), np.uint64)
-
-
 def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """One 64-bit hash for each ordered pair of 64-bit values."""
     mixed = first * _FIRST_MULTIPLIER

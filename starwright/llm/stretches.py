@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from math import isqrt
 from typing import NamedTuple
 
@@ -23,23 +24,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from starwright.llm.arrays import over_windows, pair_hashes, run_starts, word_checksums
-from starwright.llm.tasks import Rows, dealt, map_groups, map_rows, parts_for, splittable, stage
+from starwright.llm.arrays import over_windows, pair_hashes, run_starts
+from starwright.llm.tasks import Rows, chunks, dealt, map_groups, map_rows, parts_for, splittable, stage
+from starwright.llm.units import BYTES_AT_ONCE, Units
 from starwright.sources.snapshot import Scratch
 
-_WINDOWS_AT_ONCE = 1 << 16
+_WINDOWS_AT_ONCE = 2 * BYTES_AT_ONCE
 
 
 class Unit(NamedTuple):
-    """What windows are made of: how a text is split into units and joined again, and a number for each unit."""
+    """What windows are made of: how one text is split into units and joined again, and how many are read at once."""
 
     split: Callable[[bytes], Sequence]
     join: Callable[[Sequence], bytes]
-    numbers: Callable[[Sequence], np.ndarray]
+    read: Callable[[Sequence[bytes]], Units]
 
 
-WORDS = Unit(bytes.split, b" ".join, word_checksums)
-BYTES = Unit(bytes, bytes, lambda text: np.frombuffer(text, np.uint8).astype(np.uint64))
+WORDS = Unit(bytes.split, b" ".join, Units.of_words)
+BYTES = Unit(bytes, bytes, Units.of_bytes)
 
 
 @dataclass(frozen=True)
@@ -121,29 +123,46 @@ def _recurring_places(texts: DataFrame, search: RepeatSearch, reach: int, scratc
 
 
 def _cut_texts(unit: Unit, length: int, reach: int, texts: Rows) -> Iterator[tuple]:
-    for key, text, copies in texts:
-        units = unit.split(text)
-        for offset in range(0, len(units) - length + 1, _WINDOWS_AT_ONCE):
-            part = units[offset : offset + _WINDOWS_AT_ONCE + length - 1]
-            firsts, sizes, anchors, echoes = _cut(unit.numbers(part), length, reach)
-            bounds = zip(firsts.tolist(), (firsts + sizes).tolist())
-            digests = [xxh3_128_digest(unit.join(part[start:end])) for start, end in bounds]
-            yield key, copies, firsts + offset, sizes, anchors, echoes, digests
-
-
-def _cut(numbers: np.ndarray, length: int, reach: int) -> tuple[np.ndarray, ...]:
+    long_enough = (row for row in texts if len(row[1]) >= length)
+    for chunk in chunks(long_enough, BYTES_AT_ONCE, lambda row: len(row[1])):
+        keys, contents, copies = zip(*chunk)
+        units = unit.read(contents)
+        for offset in range(0, len(units.numbers) - length + 1, _WINDOWS_AT_ONCE):
+            owners, *columns = _stretches_from(units, offset, length, reach)
+            for start, end in pairwise([*np.flatnonzero(run_starts(owners)).tolist(), len(owners)]):
+                yield keys[owners[start]], copies[owners[start]], *(column[start:end].copy() for column in columns)
+
+
+def _stretches_from(units: Units, offset: int, length: int, reach: int) -> tuple:
+    """The text, first unit there, size, anchor, echo and digest of the next stretches that stay inside one text."""
+    numbers = units.numbers[offset : offset + _WINDOWS_AT_ONCE + length - 1]
+    # A stretch begins with each text, and with the first window that runs over a text's end.
+    breaks = np.concatenate([units.bounds, units.bounds - length + 1]) - offset
+    firsts, *columns = _cut(numbers, breaks, length, reach)
+    firsts += offset
+    owners = np.searchsorted(units.bounds, firsts, side="right") - 1
+    inside = firsts + length <= units.bounds[owners + 1]
+    owners, firsts, sizes, anchors, echoes = (column[inside] for column in (owners, firsts, *columns))
+    digests = list(map(xxh3_128_digest, units.between(firsts, firsts + sizes)))
+    firsts, sizes, echoes = (column.astype(np.int32) for column in (firsts - units.bounds[owners], sizes, echoes))
+    return owners, firsts, sizes, anchors, echoes, digests
+
+
+def _cut(numbers: np.ndarray, breaks: np.ndarray, length: int, reach: int) -> tuple[np.ndarray, ...]:
     """Each stretch's first unit, size and anchor, and whether the anchor echoes, or occurs again inside it."""
     grams = over_windows(numbers, length - reach + 1, pair_hashes).view(np.int64)
     anchors = over_windows(grams, reach, np.minimum)
     opens = run_starts(anchors)
+    opens[breaks[(breaks >= 0) & (breaks < len(opens))]] = True
     echoes = (grams[reach - 1 :] == anchors) & ~opens
     if echoes.any():
         # Periodic text keeps its anchor for ever, so it is cut at regular steps.
-        windows = np.arange(len(anchors))
-        opens = (windows - np.maximum.accumulate(windows * opens)) % reach == 0
-    firsts = np.flatnonzero(opens).astype(np.int32)
-    sizes = np.append(firsts[1:], np.int32(len(anchors))) - firsts + (length - 1)
-    return firsts, sizes, anchors[firsts], np.logical_or.reduceat(echoes, firsts).astype(np.int32)
+        edges = np.append(np.flatnonzero(opens), len(opens))
+        for run in np.flatnonzero(np.diff(edges) > reach):
+            opens[edges[run] : edges[run + 1] : reach] = True
+    firsts = np.flatnonzero(opens)
+    sizes = np.diff(firsts, append=len(anchors)) + (length - 1)
+    return firsts, sizes, anchors[firsts], np.logical_or.reduceat(echoes, firsts)
 
 
 def _fetch_distinct(texts: DataFrame, places: DataFrame, search: RepeatSearch) -> DataFrame:

@@ -5,15 +5,18 @@
 2. **Compile.** Documents are dealt into shards of bounded size. Each shard gets the phrases that can occur in it,
    once each however often they do, and compiles them into automata of bounded size.
 3. **Stream.** Every document runs whole through its shard's automata, which report every occurrence.
+
+An automaton spells only the opening words of each phrase, which saves most of its states. Wherever it reports an
+opening, the whole phrases that begin so are compared with the text, so no occurrence is missed or made up.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby, pairwise
 from operator import itemgetter
 
 import ahocorasick
@@ -21,15 +24,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.arrays import word_checksums
 from starwright.llm.documents import WORD, attach, document_key, text_bytes, unused_name
 from starwright.llm.stretches import WORDS, RepeatSearch, find_repeats, merged_spans
 from starwright.llm.tasks import Rows, chunks, dealt, map_cogroups, map_values, parts_for, splittable, stage
+from starwright.llm.units import BYTES_AT_ONCE, Units
 from starwright.sources.snapshot import Scratch
 
 _WORD = re.compile(WORD.encode())
-_LETTERS = bytes(ord("0") + byte % 64 for byte in range(256))
-_WORDS_PER_AUTOMATON = 1 << 20
+_LETTER_BITS = 4
+_OPENING_WORDS = 12
+_PHRASES_PER_AUTOMATON = 100_000
 
 
 def remove_repeated_passages(
@@ -74,7 +78,8 @@ def locate_repeated_passages(
         routes = splittable(repeats.places.select(shard, "digest").distinct())
         routed = phrases.join(routes, "digest").select("shard", "text", "start", "end")
         schema = "key binary, starts array<int>, ends array<int>"
-        return stage(map_cogroups(texts.select(shard, "*"), routed, "shard", _stream_shard, schema), scratch)
+        located = map_cogroups(texts.select(shard, "*"), routed, "shard", partial(_stream_shard, window), schema)
+        return stage(located, scratch)
 
 
 def _confirm_passages(window: int, stretches: Rows) -> Iterator[tuple]:
@@ -97,45 +102,62 @@ def _windows(stretch: bytes, window: int) -> list[bytes]:
     return [stretch[start : end - 1] for start, end in zip(starts, starts[window:])]
 
 
-def _stream_shard(texts: Rows, confirmed: Rows) -> Iterator[tuple]:
-    documents = dict(texts)
-    phrases = (stretch.split()[start:end] for stretch, start, end in confirmed)
-    spelled = ((_spelling(words), b" ".join(words)) for words in phrases)
+def _stream_shard(window: int, texts: Rows, confirmed: Rows) -> Iterator[tuple]:
+    documents, depth = dict(texts), min(window, _OPENING_WORDS)
     hits: dict[bytes, list[list[int]]] = defaultdict(list)
-    for part in chunks(spelled, _WORDS_PER_AUTOMATON, lambda phrase: len(phrase[0])):
-        automaton = _compile(part)
-        for key, text in documents.items():
-            hits[key] += _occurrences(automaton, text.split())
+    for part in chunks(_phrases(confirmed, depth), _PHRASES_PER_AUTOMATON, lambda _: 1):
+        automaton, phrases = _compile(part), {phrase for _, _, phrase in part}
+        for chunk in chunks(documents.items(), BYTES_AT_ONCE, lambda document: len(document[1])):
+            keys, contents = zip(*chunk)
+            for key, spans in zip(keys, _occurrences(automaton, phrases, depth, Units.of_words(contents))):
+                hits[key] += spans
     for key, spans in hits.items():
         if spans:
             yield key, *map(list, zip(*merged_spans(*zip(*spans))))
 
 
-def _spelling(words: Sequence[bytes]) -> str:
-    """One of 64 letters per word. The automaton searches a state's edges one by one, so it needs a small alphabet."""
-    return word_checksums(words).astype(np.uint8).tobytes().translate(_LETTERS).decode()
+def _phrases(confirmed: Rows, depth: int) -> Iterator[tuple[str, int, bytes]]:
+    """For each stretch's confirmed span: the spelling of its first ``depth`` words, its length, and all its words."""
+    for chunk in chunks(confirmed, BYTES_AT_ONCE, lambda row: len(row[0])):
+        stretches, *edges = zip(*chunk)
+        words = Units.of_words(stretches)
+        spelling, (starts, ends) = _spelling(words), np.array(edges) + words.bounds[:-1]
+        openings = (spelling[start : start + depth] for start in starts.tolist())
+        yield from zip(openings, (ends - starts).tolist(), words.between(starts, ends))
+
+
+def _spelling(words: Units) -> str:
+    """One letter per word. The automaton searches a state's edges one by one, so it needs a small alphabet."""
+    return ((words.numbers >> 64 - _LETTER_BITS).astype(np.uint8) + ord("a")).tobytes().decode()
 
 
-def _compile(phrases: list[tuple[str, bytes]]) -> ahocorasick.Automaton:
-    """An automaton whose matches give the length in words, and the phrases that are spelled that way."""
+def _compile(phrases: list[tuple[str, int, bytes]]) -> ahocorasick.Automaton:
+    """An automaton whose matches give the lengths, in words, of the phrases that open that way."""
     automaton = ahocorasick.Automaton()
-    for spelling, phrase in phrases:
-        if (entry := automaton.get(spelling, None)) is None:
-            automaton.add_word(spelling, entry := (len(spelling), set()))
-        entry[1].add(phrase)
+    for opening, length, _ in phrases:
+        if length not in (lengths := automaton.get(opening, ())):
+            automaton.add_word(opening, (*lengths, length))
     automaton.make_automaton()
     return automaton
 
 
-def _occurrences(automaton: ahocorasick.Automaton, words: list[bytes]) -> list[list[int]]:
-    """The spans that phrases cover. A match counts only if the words themselves agree, not just their letters."""
-    spans: list[list[int]] = []
-    for last, (length, phrases) in automaton.iter(_spelling(words)):
-        start, end = last + 1 - length, last + 1
-        already_covered = spans and spans[-1][0] <= start and end <= spans[-1][1]
-        if not already_covered and b" ".join(words[start:end]) in phrases:
-            spans.append([start, end])
-    return spans
+def _occurrences(
+    automaton: ahocorasick.Automaton, phrases: set[bytes], depth: int, words: Units
+) -> Iterator[list[list[int]]]:
+    """Each text's runs that phrases cover. A match counts only if all words agree, not just the opening's letters."""
+    spelling, content = _spelling(words), words.content
+    for first, stop in pairwise(words.bounds.tolist()):
+        runs: list[list[int]] = []
+        offsets, covered = memoryview(words.offsets[first : stop + 1]), -1
+        for last, lengths in automaton.iter(spelling[first:stop]):
+            start = last + 1 - depth
+            for length in lengths:
+                end = start + length
+                if covered < end < len(offsets) and content[offsets[start] : offsets[end]] in phrases:
+                    if start > covered:
+                        runs.append([start, end])
+                    runs[-1][1] = covered = end
+        yield runs
 
 
 def _without_spans(keep_layout: bool, text: bytes, starts: np.ndarray | None, ends: np.ndarray | None) -> tuple:
@@ -147,5 +169,5 @@ def _without_spans(keep_layout: bool, text: bytes, starts: np.ndarray | None, en
         offsets = [*(word.start() for word in _WORD.finditer(text)), len(text)]
         kept = text[: offsets[0]] + b"".join(text[offsets[start] : offsets[end]] for start, end in gaps)
     else:
-        kept = b" ".join(word for start, end in gaps for word in words[start:end])
+        kept = b" ".join(chain.from_iterable(words[start:end] for start, end in gaps))
     return kept, len(words), int((ends - starts).sum())

@@ -6,7 +6,7 @@ import os
 import random
 from collections import Counter
 from collections.abc import Sequence
-from itertools import groupby
+from itertools import chain, groupby
 
 import duckdb
 import pytest
@@ -18,6 +18,7 @@ from starwright.llm.documents import attach
 from starwright.llm.sql import WORDS_OUTSIDE_REPEATED_PASSAGES
 from starwright.llm.substring_dedup import locate_repeated_passages, remove_repeated_passages
 from starwright.llm.suffix_dedup import locate_repeated_bytes, remove_repeated_bytes
+from starwright.llm.units import Units
 from tests.comparing import in_order, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, words_of
 
@@ -45,12 +46,12 @@ def outside(text: Sequence, runs: list[tuple[int, int]]) -> list:
 def rows() -> list[tuple]:
     """Copies, an edited copy, a passage in many contexts, periodic text, and a long text that quotes itself."""
     draw = random.Random(1)
-    passage, original, long = prose(draw, 120), prose(draw, 300), prose(draw, 70_000).split()
+    passage, original, long = prose(draw, 120), prose(draw, 300), prose(draw, 135_000).split()
     texts = [original, original, original.replace(" ", "\n ", 7), original[:700] + " edit " + original[720:]]
     texts += [f"{prose(draw, draw.randint(0, 90))} {passage} {prose(draw, 90)}" for _ in range(25)]
     texts += [" ".join(passage.split()[:size]) for size in (34, 35)] + [passage[:399], passage[:400]]
     texts += ["x" * 400, "y" * 401, "a b c " * 12, "d e f " * 13, prose(draw, 500)]
-    texts += [" ".join(long + long[65_500:65_620] + long[13_000:13_250])]
+    texts += [" ".join(long + long[65_500:65_620] + long[13_000:13_250] + long[120_000:132_000])]
     return numbered(texts) + ODD_ROWS
 
 
@@ -111,6 +112,26 @@ def test_substring_query_equals_its_sql(spark, small_folder):
     assert any(row[2] for row in expected) and rows_of(queries.substring_dedup(spark, small_folder)) == expected
 
 
+def test_no_window_runs_from_one_text_into_the_next(spark):
+    texts = ["a b", "c d", "", "a b c d", "e f g", "h", "e f g"]
+    table = documents(spark, numbered(texts)).coalesce(1)
+    assert rows_of(remove_repeated_passages(table, 3).where("n_removed > 0"), "doc_id") == [(4,), (6,)]
+    joined = documents(spark, numbered(text.replace(" ", "") * 2 for text in texts[:4])).coalesce(1)
+    assert rows_of(remove_repeated_bytes(joined, 4).where("n_removed > 0"), "doc_id") == [(3,)]
+
+
+word_parts = st.sampled_from([b" ", b"\t\n", b"\v\f\r", b"\x00", b"\x1c", b"a", b"b", b"a" * 8, "\xa0".encode()])
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(texts=st.lists(st.lists(word_parts, max_size=25).map(b"".join), min_size=1, max_size=5))
+def test_texts_read_together_have_the_words_of_each_and_one_number_per_word(texts):
+    units, words = Units.of_words(texts), [text.split() for text in texts]
+    assert units.between(units.bounds[:-1], units.bounds[1:]) == [b" ".join([*of_text, b""]) for of_text in words]
+    named = set(zip(chain.from_iterable(words), units.numbers.tolist(), strict=True))
+    assert len(named) == len(dict(named)) == len(set(units.numbers.tolist()))
+
+
 strings = st.lists(st.sampled_from(b"\x00\x01\xff"), max_size=40).map(bytes)
 
 
