@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starwright.functions.text import differs
 
 AFFECTED = "_affected"
+CHANGED = "_changed"
 _IN_SOURCE = "_in_source"
 _IN_TARGET = "_in_target"
 
@@ -43,11 +44,29 @@ def upsert(
 
     Rows that only the target holds stay, unless ``delete_missing``.
     """
-    values = _source_values(source, key, F.col(_IN_SOURCE))
-    for name, default in (on_insert or {}).items():
-        values[name] = F.when(F.col(_IN_TARGET), _old(name)).otherwise(default)
     pairs = _pair(target, source, key, "right" if delete_missing else "full")
-    return _next_state(pairs, target, values, F.col(_IN_SOURCE).isNotNull())
+    return _next_state(pairs, target, _upserted_values(source, key, on_insert), F.col(_IN_SOURCE).isNotNull())
+
+
+def upsert_with_changes(
+    target: DataFrame, source: DataFrame, key: Sequence[str], on_insert: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """The rows of :func:`upsert`, with :data:`CHANGED` for those that are new or differ in any value.
+
+    The source is converted to the target's types first, so a difference that storing would round away is none.
+    """
+    types = {name: sql_type for name, sql_type in target.dtypes if name in source.columns}
+    source = source.select(*(F.col(f"`{name}`").cast(sql_type).alias(name) for name, sql_type in types.items()))
+    affected = F.col(_IN_SOURCE).isNotNull()
+    changed = affected & (F.col(_IN_TARGET).isNull() | ~_identical(source, key))
+    values = _upserted_values(source, key, on_insert)
+    return _next_state(_pair(target, source, key, "full"), target, values, affected, changed.alias(CHANGED))
+
+
+def without_rows(target: DataFrame, leaving: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The target less some of its own rows, named by their key. Only here does a null equal a null."""
+    same = [_old(name).eqNullSafe(_new(name)) for name in key]
+    return target.alias("old").join(leaving.select(*key).alias("new"), same, "left_anti")
 
 
 def overwrite_matches(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -87,8 +106,7 @@ def update_where(target: DataFrame, condition: Column, assignments: Mapping[str,
 
 def preview_upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that counts what an upsert would insert, change, rewrite unchanged and leave behind."""
-    names = [name for name in source.columns if name not in key]
-    identical = F.struct(*map(_old, names)).eqNullSafe(F.struct(*map(_new, names)))
+    identical = _identical(source, key)
     matched = F.col(_IN_SOURCE) & F.col(_IN_TARGET)
     return _pair(target, source, key, "full").agg(
         F.count_if(F.col(_IN_TARGET).isNull()).alias("inserted"),
@@ -128,6 +146,10 @@ def _new(name: str) -> Column:
     return F.col(f"new.`{name}`")
 
 
+def _identical(source: DataFrame, key: Sequence[str]) -> Column:
+    return reduce(and_, (_old(name).eqNullSafe(_new(name)) for name in source.columns if name not in key), F.lit(True))
+
+
 def _differs(name: str, sql_type: str, null_safe: bool) -> Column:
     old, new = _old(name), _new(name)
     if sql_type == "string":
@@ -147,6 +169,15 @@ def _source_values(source: DataFrame, key: Sequence[str], take_source: Column) -
     return {name: F.when(take_source, _new(name)).otherwise(_old(name)) for name in names}
 
 
-def _next_state(pairs: DataFrame, target: DataFrame, values: Mapping[str, Column], affected: Column) -> DataFrame:
+def _upserted_values(
+    source: DataFrame, key: Sequence[str], on_insert: Mapping[str, Column] | None
+) -> dict[str, Column]:
+    defaults = {name: F.when(F.col(_IN_TARGET), _old(name)).otherwise(new) for name, new in (on_insert or {}).items()}
+    return _source_values(source, key, F.col(_IN_SOURCE)) | defaults
+
+
+def _next_state(
+    pairs: DataFrame, target: DataFrame, values: Mapping[str, Column], affected: Column, *flags: Column
+) -> DataFrame:
     columns = [values[name].alias(name) if name in values else name for name in target.columns]
-    return pairs.select(*columns, affected.alias(AFFECTED))
+    return pairs.select(*columns, affected.alias(AFFECTED), *flags)

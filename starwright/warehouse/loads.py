@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import timestamp_literal
@@ -14,17 +14,22 @@ from starwright.operators import merge
 from starwright.operators.calendars import daily_calendar
 from starwright.operators.ordering import number_rows
 from starwright.schema import LOAD_TIME
-from starwright.sources.snapshot import Scratch
+from starwright.sources.snapshot import Scratch, Snapshot
 from starwright.warehouse import writes
 from starwright.warehouse.table import Table
 
+_STORED_IN = "_stored_in"
+
 
 def upsert_dimension(table: Table, source: DataFrame, load_time: datetime) -> int:
     """Overwrite the attributes of known members and add new ones. Nothing is deleted.
 
-    A known member keeps its surrogate key and load time. Every source row counts as affected.
+    A known member keeps its surrogate key and load time. Every source row counts as affected, but if the table
+    holds them all as they are, nothing is written.
     """
     key = table.spec.key
+    if table.folders and (offered := _count_if_stored(table, source)) is not None:
+        return offered
     if not table.spec.surrogate_key:
         return writes.replace(table, merge.upsert(table.read(), source, key, stamp(table, load_time)))
     if not table.folders:
@@ -75,9 +80,13 @@ def correct_rows(table: Table, condition: Column, assignments: Mapping[str, Colu
 def upsert_fact(table: Table, source: DataFrame, load_time: datetime, *, delete_missing: bool = False) -> int:
     """Replace the measures of known groups and add new groups, from one ``source`` row per group.
 
-    Groups that the source no longer yields stay, unless ``delete_missing``.
+    Groups that the source no longer yields stay, unless ``delete_missing``. Every source row counts as affected, but
+    only the partitions in which a row comes, changes or goes are written again.
     """
-    merged = merge.upsert(table.read(), source, table.spec.key, stamp(table, load_time), delete_missing=delete_missing)
+    stamped = stamp(table, load_time)
+    if table.spec.partition and table.folders:
+        return _upsert_changed_partitions(table, source, stamped, delete_missing)
+    merged = merge.upsert(table.read(), source, table.spec.key, stamped, delete_missing=delete_missing)
     return writes.replace(table, merged)
 
 
@@ -86,6 +95,40 @@ def stamp(table: Table, load_time: datetime) -> dict[str, Column]:
     return {LOAD_TIME.name: timestamp_literal(load_time)} if LOAD_TIME in table.spec.fields else {}
 
 
+def _count_if_stored(table: Table, source: DataFrame) -> int | None:
+    """The number of source rows, if upserting them would neither change the table nor be rejected."""
+    stored = table.read()
+    needs_write = F.col(merge.CHANGED) | writes.breaks_row_rule(table.spec)
+    merged = merge.upsert_with_changes(stored, source, table.spec.key)
+    offered, to_write, size = merged.agg(F.count_if(merge.AFFECTED), F.count_if(needs_write), F.count("*")).first()
+    # A source that repeats a stored row changes no value, but shows in the size.
+    return None if to_write or size != stored.count() else offered
+
+
+def _upsert_changed_partitions(
+    table: Table, source: DataFrame, on_insert: Mapping[str, Column], delete_missing: bool
+) -> int:
+    """Compute the source once, keep only its differences from the table, and apply those to their partitions."""
+    spec, observation = table.spec, Observation()
+    partition, in_source = F.expr(spec.partition.sql), F.col(merge.AFFECTED)
+    merged = merge.upsert_with_changes(table.read().withColumn(_STORED_IN, partition), source, spec.key, on_insert)
+    differs = F.col(merge.CHANGED) | (~in_source & F.lit(delete_missing))
+    observed = merged.observe(
+        observation,
+        F.count_if(in_source).alias("affected"),
+        F.collect_set(F.when(differs, F.col(_STORED_IN))).alias("left"),
+        F.collect_set(F.when(differs, partition)).alias("entered"),
+        F.count_if(differs).alias("differences"),
+    )
+    with Snapshot(observed.where(differs)) as differences:
+        figures = observation.get
+        if figures["differences"]:
+            touched = {*figures["left"], *figures["entered"]}
+            kept = merge.without_rows(table.read(touched), differences.dropna(subset=_STORED_IN), spec.key)
+            writes.replace_partitions(table, kept.union(differences.where(in_source).select(*spec.columns)), touched)
+    return figures["affected"]
+
+
 def _new_members(
     table: Table, stored: DataFrame, source: DataFrame, load_time: datetime, scratch: Scratch
 ) -> DataFrame:

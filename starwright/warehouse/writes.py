@@ -85,12 +85,16 @@ def replace_folders(table: Table, rows: DataFrame, replaced: Collection[str], no
     return figures["affected"]
 
 
-def _figures(spec: TableSpec) -> Iterator[Column]:
+def breaks_row_rule(spec: TableSpec) -> Column:
+    """Whether a row lacks a required value, or holds one that is too long or not allowed."""
     invalid = checks.any_null(spec.required_columns) | checks.any_overlong(spec.enforced_limits)
-    invalid |= checks.any_disallowed(spec.domains)
+    return invalid | checks.any_disallowed(spec.domains)
+
+
+def _figures(spec: TableSpec) -> Iterator[Column]:
     yield F.count("*").alias("written")
     yield F.count_if(AFFECTED).alias("affected")
-    yield F.count_if(invalid).alias("invalid")
+    yield F.count_if(breaks_row_rule(spec)).alias("invalid")
     if spec.surrogate_key:
         yield F.max(spec.surrogate_key).alias(LAST_KEY)
 

@@ -28,13 +28,16 @@ def test_refresh_then_query_then_list_what_is_unused(spark, root, sources_of, ca
     }
     assert "|2026-01-01 00:00:00|" in run("sql", "SELECT etl_load_time FROM sales_Fact_Sales")
     assert "|8 " in run("sql", "SELECT count(*) FROM sales_ETL_Status WHERE status = 'Completed'")
+    assert not any(Path(path).is_dir() for path in run("unused").split())
 
+    edited = sources_of(**shop(products=[product(1, product_name="Renamed")], order_lines=[line(1, line_total="2")]))
+    run("refresh", "--sources", edited.folder, "--extract", "2", "--star", "sales")
     unused = [Path(path) for path in run("unused").split()]
-    assert sum(path.is_dir() for path in unused) == 4
+    assert sorted(path.parents[1].name for path in unused if path.is_dir()) == ["Dim_Products", "Fact_Sales"]
     for path in unused:
         (shutil.rmtree if path.is_dir() else Path.unlink)(path)
     amounts = "SELECT total_amount FROM sales_Fact_Sales JOIN sales_Dim_Products USING (skey_product)"
-    assert "|1.0000 " in run("sql", amounts)
+    assert "|2.0000 " in run("sql", amounts)
     assert Path(run("export-sales", *reading).strip()).name == "year=2024"
 
 

@@ -104,6 +104,7 @@ def test_keys_of_deleted_members_are_not_reused(spark, warehouse):
     ("source", "finding"),
     [
         ([(10, "red"), (10, "pink")], ("duplicate key", "id", '{"id":10}')),
+        ([(10, "red"), (10, "red")], ("duplicate key", "id", '{"id":10}')),
         ([(11, "red"), (11, "red")], ("duplicate key", "id", '{"id":11}')),
         ([(None, "red")], ("missing value", "id", "{}")),
         ([(11, "ochre"), (12, "yellow")], ("text too long", "colour", '{"id":12}')),
@@ -147,6 +148,47 @@ def test_fact_stores_surrogate_keys_and_replaces_measures(spark, warehouse):
     assert rows_of(with_source_ids(fact, attributes=["colour"]), "paint_id", "colour") == [(10, "red")] * 3
 
 
+def test_unchanged_dimension_is_not_written_but_still_checked(spark, warehouse):
+    table, rows = warehouse.table(PAINTS), [(10, "ultramarine"), (20, None)]
+    loads.upsert_dimension(table, paints(spark, *rows, (30, "red")), FIRST_LOAD)
+    files = set(Path(table.path).rglob("*"))
+    assert loads.upsert_dimension(table, paints(spark, *rows), SECOND_LOAD) == 2
+    assert set(Path(table.path).rglob("*")) == files
+    with pytest.raises(LoadRejected, match="duplicate key"):
+        loads.upsert_dimension(table, paints(spark, *rows, rows[0]), SECOND_LOAD)
+    strict = table.neighbour(replace(PAINTS, enforce_text_limits=True))
+    with pytest.raises(LoadRejected, match="text too long"):
+        loads.upsert_dimension(strict, paints(spark, *rows), SECOND_LOAD)
+
+
+def test_fact_upsert_rewrites_only_the_partitions_that_differ(spark, root):
+    fact = Table(spark, root, replace(USAGE, links=()), create=True)
+
+    def upsert(*rows, **options) -> int:
+        source = frame(spark, "skey_paint bigint, year int, litres double", *rows)
+        return loads.upsert_fact(fact, source, SECOND_LOAD if fact.folders else FIRST_LOAD, **options)
+
+    upsert((1, 2022, 1.0), (1, 2023, 2.0), (1, 2024, 3.0), (2, 2024, 4.0))
+    files, first_year = set(Path(fact.path).rglob("*")), fact.folders_of([2022])
+    assert upsert((1, 2022, 1.0), (1, 2023, 2.4)) == 2
+    assert loads.upsert_fact(fact, fact.spec.empty(spark), SECOND_LOAD) == 0
+    assert set(Path(fact.path).rglob("*")) == files
+
+    assert upsert((1, 2022, 1.0), (1, 2024, 9.0), (2, 2024, 4.0), (1, 2025, 5.0), delete_missing=True) == 4
+    assert fact.folders_of([2022]) == first_year and fact.folders_of([2023]) == []
+    expected = [(1, 2022, 1, FIRST_LOAD), (1, 2024, 9, FIRST_LOAD), (1, 2025, 5, SECOND_LOAD), (2, 2024, 4, FIRST_LOAD)]
+    with pytest.raises(LoadRejected, match="missing value"):
+        upsert((1, 2022, None))
+    assert rows_of(fact.neighbour(fact.spec).read()) == expected
+
+
+def test_fact_row_that_moves_leaves_its_old_partition(spark, root):
+    stock = Table(spark, root, replace(STOCK, key=("tins",)), create=True)
+    writes.replace(stock, frame(spark, STOCK.ddl, (2023, 1), (2023, 2), (2022, None)))
+    assert loads.upsert_fact(stock, frame(spark, STOCK.ddl, (2024, 1), (2023, 2)), FIRST_LOAD, delete_missing=True) == 2
+    assert rows_of(stock.read()) == [(2023, 2), (2024, 1)]
+
+
 def test_fact_with_an_unknown_key_is_rejected(spark, warehouse):
     with pytest.raises(LoadRejected) as rejection:
         writes.replace(warehouse.table(USAGE), frame(spark, USAGE.ddl, (7, 2024, 1, None)))
