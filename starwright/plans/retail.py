@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import year_and_quarter
 from starwright.functions.numbers import CENTS_PER_UNIT, cents, nearest_whole_mean, net_revenue
 from starwright.functions.text import full_name
+from starwright.operators.spreading import LEFT_TO_SPARK, Spread, deal
 from starwright.plans.runs import FactLoad, Load, Lookup, Star, Timeline
 from starwright.schema import ID, LOAD_TIME, WHOLE_AMOUNT, Field, Link, Partition, TableSpec, dimension, required, text
 from starwright.sources.extracts import Sources
@@ -105,14 +106,14 @@ def quarterly_orders(sources: Sources) -> DataFrame:
     return headers.select("order_id", "customer_id", *year_and_quarter("order_date"))
 
 
-def order_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def order_items(orders: DataFrame, lines: DataFrame, spread: Spread = LEFT_TO_SPARK) -> DataFrame:
     """One row per product of each of the ``orders``, with the sums of its ``lines``.
 
     Callers can then count a product's orders as plain rows instead of as distinct values. The lines are folded
-    where the join has put them. Only if Spark has split a huge order, as the recommended settings let it, are
-    they shuffled again.
+    where the join has put them. Only if a huge order was split, by ``spread`` or by Spark under the recommended
+    settings, are they shuffled again.
     """
-    by_item = lines.join(orders, "order_id").groupBy(*orders.columns, "product_id")
+    by_item = spread.join(lines, orders, ["order_id"]).groupBy(*orders.columns, "product_id")
     return by_item.agg(
         F.sum(net_revenue()).alias("net_revenue"),
         F.sum(cents("list_price")).alias("price_cents"),
@@ -127,8 +128,10 @@ def fact_rows(sources: Sources, fact: Table) -> DataFrame:
     the grouping then leaves the rows partitioned as the merge needs them.
     """
     orders = with_dimension_keys(fact, quarterly_orders(sources), only=[DIM_CUSTOMER, DIM_QUARTER])
-    items = with_dimension_keys(fact, order_items(orders, sources.table(ORDER_LINES)), only=[DIM_PRODUCT])
-    return items.groupBy(*fact.spec.key).agg(
+    lines = sources.table(ORDER_LINES).select("order_id", "product_id", "quantity", "list_price", "discount")
+    spread = Spread(lines)
+    items = with_dimension_keys(fact, order_items(orders, lines, spread), only=[DIM_PRODUCT], spread=spread)
+    return deal(items, fact.spec.key, spread.tasks).groupBy(*fact.spec.key).agg(
         F.count("*").alias("total_orders"),
         F.sum("net_revenue").cast("bigint").alias("total_sales_amount"),
         F.lit(1).alias("num_customers"),
@@ -140,7 +143,7 @@ def fact_rows(sources: Sources, fact: Table) -> DataFrame:
 PRODUCT_LOAD = Load(DIM_PRODUCT, product_rows)
 CUSTOMER_LOAD = Load(DIM_CUSTOMER, customer_rows)
 QUARTER_LOAD = Load(DIM_QUARTER, quarter_rows)
-FACT_LOAD = FactLoad(FACT_REPORTS, fact_rows)
+FACT_LOAD = FactLoad(FACT_REPORTS, fact_rows, sized_by=ORDER_LINES)
 
 STAR = Star(
     "retail",

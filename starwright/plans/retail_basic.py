@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import warehouse_quarter
+from starwright.operators.spreading import Spread, deal
 from starwright.plans.retail import quarterly_orders
 from starwright.plans.runs import FactLoad, Load, Lookup, Star, Timeline
 from starwright.schema import ID, LOAD_TIME, Field, Link, Partition, TableSpec, dimension, required, text
@@ -89,8 +90,11 @@ def quarter_rows(sources: Sources) -> DataFrame:
 def fact_rows(sources: Sources, fact: Table) -> DataFrame:
     """Quantity by product, customer and quarter. As in the retail star, keys are looked up before summing."""
     orders = with_dimension_keys(fact, quarterly_orders(sources), only=[DIM_CUSTOMER, DIM_QUARTER])
-    lines = with_dimension_keys(fact, sources.table(ORDER_LINES).join(orders, "order_id"), only=[DIM_PRODUCT])
-    return lines.groupBy(*fact.spec.key).agg(F.sum("quantity").alias("total_quantity"))
+    lines = sources.table(ORDER_LINES).select("order_id", "product_id", "quantity")
+    spread = Spread(lines)
+    keyed = with_dimension_keys(fact, spread.join(lines, orders, ["order_id"]), only=[DIM_PRODUCT], spread=spread)
+    by_key = deal(keyed, fact.spec.key, spread.tasks).groupBy(*fact.spec.key)
+    return by_key.agg(F.sum("quantity").alias("total_quantity"))
 
 
 def insert_customers(table: Table, customers: DataFrame, load_time: datetime) -> int:
@@ -117,7 +121,7 @@ QUARTER_LOAD = Load(DIM_QUARTER, quarter_rows, insert_missing)
 CUSTOMER_INSERT = Load(DIM_CUSTOMER, Sources.customers, insert_customers)
 CUSTOMER_SYNC = Load(DIM_CUSTOMER, Sources.customers, sync_customers)
 CUSTOMER_LOAD = Load(DIM_CUSTOMER, Sources.customers, sync_and_insert_customers)
-FACT_LOAD = FactLoad(FACT_SALES, fact_rows)
+FACT_LOAD = FactLoad(FACT_SALES, fact_rows, sized_by=ORDER_LINES)
 
 STAR = Star(
     "retail_basic",

@@ -9,6 +9,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from starwright.operators.spreading import tasks_for
 from starwright.schema import TableSpec
 from starwright.session import run_together
 from starwright.sources.extracts import Sources
@@ -33,14 +34,23 @@ class Load:
 
 @dataclass(frozen=True)
 class FactLoad:
-    """A fact's load. ``rows`` is given the stored fact too, to look its keys up wherever that is cheapest."""
+    """A fact's load. ``rows`` is given the stored fact too, to look its keys up wherever that is cheapest.
+
+    ``sized_by`` is a source table that has at least as many rows as the load yields.
+    """
 
     table: TableSpec
     rows: Callable[[Sources, Table], DataFrame]
     delete_missing: bool = False
+    sized_by: TableSpec | None = None
+
+    def size(self, sources: Sources) -> int:
+        """The number of rows to plan for, or 0 if it is not known."""
+        return sources.table(self.sized_by).count() if self.sized_by else 0
 
     def apply(self, table: Table, sources: Sources, load_time: datetime) -> int:
-        return upsert_fact(table, self.rows(sources, table), load_time, delete_missing=self.delete_missing)
+        tasks = tasks_for(table.spark, self.size(sources))
+        return upsert_fact(table, self.rows(sources, table), load_time, delete_missing=self.delete_missing, tasks=tasks)
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """Between source ids and the dimension keys that a fact stores.
 
 No join here carries a hint. Dimensions grow with the data, so Spark broadcasts one only when it has
-measured it to be small; otherwise it shuffles and splits the partitions of hot members.
+measured it to be small; otherwise it is shuffled, and hot members are split by Spark or by a ``Spread``.
 """
 
 from __future__ import annotations
@@ -11,18 +11,21 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.operators.spreading import LEFT_TO_SPARK, Spread
 from starwright.schema import Link, TableSpec
 from starwright.warehouse.table import Table
 
 
-def with_dimension_keys(fact: Table, rows: DataFrame, only: Collection[TableSpec] | None = None) -> DataFrame:
+def with_dimension_keys(
+    fact: Table, rows: DataFrame, only: Collection[TableSpec] | None = None, spread: Spread = LEFT_TO_SPARK
+) -> DataFrame:
     """Swap the source ids in ``rows`` for the keys of the fact's stored dimensions, or of ``only`` some."""
     for link in fact.spec.links:
         if only is not None and link.dimension not in only:
             continue
         on = list(link.source_columns)
         if _stores_surrogate(link):
-            rows = rows.join(_members(fact, link), on, "inner" if link.drop_unknown else "left").drop(*on)
+            rows = spread.look_up(rows, _members(fact, link), on, "inner" if link.drop_unknown else "left").drop(*on)
             continue
         if link.drop_unknown:
             rows = rows.join(_members(fact, link), on, "left_semi")

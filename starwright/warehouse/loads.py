@@ -77,17 +77,19 @@ def correct_rows(table: Table, condition: Column, assignments: Mapping[str, Colu
     return writes.replace_folders(table, corrected, folders) if folders else 0
 
 
-def upsert_fact(table: Table, source: DataFrame, load_time: datetime, *, delete_missing: bool = False) -> int:
+def upsert_fact(
+    table: Table, source: DataFrame, load_time: datetime, *, delete_missing: bool = False, tasks: int | None = None
+) -> int:
     """Replace the measures of known groups and add new groups, from one ``source`` row per group.
 
     Groups that the source no longer yields stay, unless ``delete_missing``. Every source row counts as affected, but
-    only the partitions in which a row comes, changes or goes are written again.
+    only the partitions in which a row comes, changes or goes are written again. ``tasks`` says how many share the work.
     """
     stamped = stamp(table, load_time)
     if table.spec.partition and table.folders:
         return _upsert_changed_partitions(table, source, stamped, delete_missing)
     merged = merge.upsert(table.read(), source, table.spec.key, stamped, delete_missing=delete_missing)
-    return writes.replace(table, merged)
+    return writes.replace(table, merged, tasks=tasks)
 
 
 def stamp(table: Table, load_time: datetime) -> dict[str, Column]:

@@ -84,12 +84,17 @@ class Table:
         """The partitions into which ``rows`` fall; at most one value per folder is collected."""
         return [value for (value,) in rows.selectExpr(self.spec.partition.sql).distinct().collect()]
 
-    def cluster(self, rows: DataFrame) -> DataFrame:
-        """Add the partition column, and gather rows by it. Spark splits a partition that is too large for a task."""
+    def cluster(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Add the partition column, and gather rows by it.
+
+        With ``tasks``, the rows are cut into so many even ranges. Otherwise Spark splits a partition by its bytes.
+        """
         partition = self.spec.partition
         if not partition:
             return rows
         rows = rows.withColumn(partition.name, F.expr(partition.sql))
+        if partition.gather and tasks:
+            return rows.repartitionByRange(tasks, partition.name, *(self.spec.key or self.spec.columns))
         return rows.hint("rebalance", partition.name) if partition.gather else rows
 
     def stage(self, rows: DataFrame) -> list[str]:

@@ -47,9 +47,9 @@ class LoadRejected(Exception):
         return rows.join(offenders, F.to_json(F.struct(*typed)) == F.col("_offender"), "left_anti")
 
 
-def replace(table: Table, rows: DataFrame, notes: Notes | None = None) -> int:
+def replace(table: Table, rows: DataFrame, notes: Notes | None = None, *, tasks: int | None = None) -> int:
     """Make ``rows`` the whole table. Like all writes, it returns the number of rows affected."""
-    return replace_folders(table, rows, table.folders, notes)
+    return replace_folders(table, rows, table.folders, notes, tasks=tasks)
 
 
 def append(table: Table, rows: DataFrame, notes: Notes | None = None) -> int:
@@ -62,15 +62,20 @@ def replace_partitions(table: Table, rows: DataFrame, partitions: Collection[Any
     return replace_folders(table, rows, table.folders_of(partitions), notes)
 
 
-def replace_folders(table: Table, rows: DataFrame, replaced: Collection[str], notes: Notes | None = None) -> int:
-    """Put ``rows`` in the place of the rows in some folders. Other files are left alone."""
+def replace_folders(
+    table: Table, rows: DataFrame, replaced: Collection[str], notes: Notes | None = None, *, tasks: int | None = None
+) -> int:
+    """Put ``rows`` in the place of the rows in some folders. Other files are left alone.
+
+    For ``tasks``, see :meth:`Table.cluster`.
+    """
     spec, replaced = table.spec, set(replaced)
     kept_folders = [folder for folder in table.folders if folder not in replaced]
     if AFFECTED not in rows.columns:
         rows = rows.withColumn(AFFECTED, F.lit(True))
     # Counting after the last shuffle keeps the figures exact when a lost stage is computed again.
     observation = Observation()
-    observed = table.cluster(spec.conform(rows, AFFECTED)).observe(observation, *_figures(spec))
+    observed = table.cluster(spec.conform(rows, AFFECTED), tasks).observe(observation, *_figures(spec))
     written_folders = table.stage(observed.drop(AFFECTED))
     figures = observation.get
     folders = written_folders if figures["written"] else []
