@@ -19,6 +19,7 @@ from starwright.functions.dates import date_key, date_of_key, timestamp_literal,
 from starwright.functions.numbers import is_one_of
 from starwright.operators.groups import covering_ranges, having_match, within_range_of
 from starwright.operators.merge import AFFECTED, missing_rows, stack, upsert
+from starwright.operators.spreading import tasks_for
 from starwright.plans.runs import Run, Star, Timeline
 from starwright.schema import ID, TableSpec, required
 from starwright.sources.arrivals import arrivals_since
@@ -134,7 +135,7 @@ def _add_periods(calendar: Table, days: DataFrame, timeline: Timeline, load_time
 def _replace_all(star: Star, run: Run, fact: Table, progress: writes.Notes) -> int:
     rows = star.fact.rows(run.sources, fact)
     merged = upsert(fact.read(), rows, fact.spec.key, stamp(fact, run.load_time), delete_missing=True)
-    return writes.replace(fact, merged, progress)
+    return writes.replace(fact, merged, progress, tasks=tasks_for(fact.spark, star.fact.size(run.sources)))
 
 
 def _replace_periods(
@@ -148,10 +149,12 @@ def _replace_periods(
     partitions = fact.partitions_of(with_dimension_keys(fact, days, only=[timeline.calendar]))
     (day_column,) = (link.column for link in fact.spec.links if link.dimension == timeline.calendar)
     is_touched = F.lit(True) if timeline.quarterly else is_one_of(day_column, periods)
-    stored, rows = fact.read(partitions), star.fact.rows(_sources_of(periods, run.sources, timeline), fact)
+    sources = _sources_of(periods, run.sources, timeline)
+    stored, rows = fact.read(partitions), star.fact.rows(sources, fact)
     rebuilt = upsert(stored.where(is_touched), rows, fact.spec.key, stamp(fact, run.load_time), delete_missing=True)
     others = stored.where(~is_touched).withColumn(AFFECTED, F.lit(False))
-    return writes.replace_partitions(fact, rebuilt.unionByName(others), partitions, progress)
+    tasks = tasks_for(fact.spark, max(stored.count(), star.fact.size(sources)))
+    return writes.replace_partitions(fact, rebuilt.unionByName(others), partitions, progress, tasks=tasks)
 
 
 def _sources_of(periods: Sequence[int], sources: Sources, timeline: Timeline) -> Sources:

@@ -39,10 +39,13 @@ def with_source_ids(fact: Table, rows: DataFrame | None = None, attributes: Sequ
 
     ``attributes`` names columns of the numbered dimensions to bring along.
     """
-    rows = fact.read() if rows is None else rows
+    spread = LEFT_TO_SPARK
+    if rows is None:
+        rows = fact.read()
+        spread = Spread(rows)
     for link in fact.spec.links:
         if _stores_surrogate(link):
-            rows = rows.join(_members(fact, link, attributes), link.column).drop(link.column)
+            rows = spread.look_up(rows, _members(fact, link, attributes), [link.column]).drop(link.column)
         elif link.column:
             rows = rows.withColumnRenamed(link.column, link.source_columns[0])
     leading = [*(name for link in fact.spec.links for name in link.source_columns), *attributes]

@@ -57,9 +57,11 @@ def append(table: Table, rows: DataFrame, notes: Notes | None = None) -> int:
     return replace_folders(table, rows, [], notes)
 
 
-def replace_partitions(table: Table, rows: DataFrame, partitions: Collection[Any], notes: Notes | None = None) -> int:
+def replace_partitions(
+    table: Table, rows: DataFrame, partitions: Collection[Any], notes: Notes | None = None, *, tasks: int | None = None
+) -> int:
     """Make ``rows``, which must all fall in the given partitions, their content. Other files are left alone."""
-    return replace_folders(table, rows, table.folders_of(partitions), notes)
+    return replace_folders(table, rows, table.folders_of(partitions), notes, tasks=tasks)
 
 
 def replace_folders(

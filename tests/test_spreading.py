@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +12,14 @@ from starwright.operators import spreading
 from starwright.plans import queries as plan_queries
 from starwright.plans import retail, retail_basic
 from starwright.plans import sql as plan_sql
+from starwright.plans.incremental import update
 from starwright.plans.runs import Star, refresh
+from starwright.plans.stars import read_fact
+from starwright.schema import LOAD_TIME
 from starwright.sources.extracts import Sources
 from starwright.sources.history import current_sources
 from starwright.warehouse.namespace import Warehouse
-from tests.building import FIRST_LOAD, frame, header, line, product, shop, write_sources
+from tests.building import FIRST_LOAD, SECOND_LOAD, frame, header, line, product, shop, write_sources
 from tests.comparing import assert_matches_sql, rows_of
 from tests.test_scale import largest_task_share
 
@@ -98,3 +102,11 @@ def test_retail_facts_are_summed_and_written_evenly(busy, root, star):
 def test_erasure_counts_all_fact_rows_of_a_busy_shop(spark, busy):
     erased = plan_queries.erase_departed_customers(spark, busy.folder)
     assert_matches_sql(erased, busy.folder, plan_sql.CUSTOMERS_AFTER_ERASURE)
+
+
+@pytest.mark.parametrize("star, sql", [(retail.STAR, plan_sql.QUARTERLY_RETAIL)], ids=["retail"])
+def test_update_rebuilds_a_large_quarter_evenly(spark, busy, root, star, sql):
+    for sources, load_time in [(replace(busy, recorded_before=FIRST_LOAD), FIRST_LOAD), (busy, SECOND_LOAD)]:
+        update(star, sources, root, load_time)
+        assert largest_file_share(Warehouse(spark, root, star.namespace).read(star.fact.table)) < FAIR_SHARE
+    assert_matches_sql(read_fact(spark, root, star).drop(LOAD_TIME.name), busy.folder, sql)
