@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.text import differs
+from starwright.operators.spreading import deal
 
 AFFECTED = "_affected"
 CHANGED = "_changed"
@@ -63,8 +64,15 @@ def upsert_with_changes(
     return _next_state(_pair(target, source, key, "full"), target, values, affected, changed.alias(CHANGED))
 
 
-def without_rows(target: DataFrame, leaving: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The target less some of its own rows, named by their key. Only here does a null equal a null."""
+def without_rows(target: DataFrame, leaving: DataFrame, key: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """The target less some of its own rows, named by their key. Only here does a null equal a null.
+
+    Spark sizes a null-safe join itself. So with ``tasks``, only the keys that hold a null go through one.
+    """
+    if tasks:
+        has_null = reduce(or_, map(F.isnull, key))
+        kept = missing_rows(deal(leaving, key, tasks), deal(target.where(~has_null), key, tasks), key)
+        return without_rows(target.where(has_null), leaving.where(has_null), key).unionByName(kept)
     same = [_old(name).eqNullSafe(_new(name)) for name in key]
     return target.alias("old").join(leaving.select(*key).alias("new"), same, "left_anti")
 

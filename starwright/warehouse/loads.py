@@ -13,6 +13,7 @@ from starwright.functions.dates import timestamp_literal
 from starwright.operators import merge
 from starwright.operators.calendars import daily_calendar
 from starwright.operators.ordering import number_rows
+from starwright.operators.spreading import deal, tasks_for
 from starwright.schema import LOAD_TIME
 from starwright.sources.snapshot import Scratch, Snapshot
 from starwright.warehouse import writes
@@ -87,7 +88,7 @@ def upsert_fact(
     """
     stamped = stamp(table, load_time)
     if table.spec.partition and table.folders:
-        return _upsert_changed_partitions(table, source, stamped, delete_missing)
+        return _upsert_changed_partitions(table, source, stamped, delete_missing, tasks)
     merged = merge.upsert(table.read(), source, table.spec.key, stamped, delete_missing=delete_missing)
     return writes.replace(table, merged, tasks=tasks)
 
@@ -108,12 +109,13 @@ def _count_if_stored(table: Table, source: DataFrame) -> int | None:
 
 
 def _upsert_changed_partitions(
-    table: Table, source: DataFrame, on_insert: Mapping[str, Column], delete_missing: bool
+    table: Table, source: DataFrame, on_insert: Mapping[str, Column], delete_missing: bool, tasks: int | None
 ) -> int:
     """Compute the source once, keep only its differences from the table, and apply those to their partitions."""
     spec, observation = table.spec, Observation()
     partition, in_source = F.expr(spec.partition.sql), F.col(merge.AFFECTED)
-    merged = merge.upsert_with_changes(table.read().withColumn(_STORED_IN, partition), source, spec.key, on_insert)
+    stored = deal(table.read(), spec.key, tasks).withColumn(_STORED_IN, partition)
+    merged = merge.upsert_with_changes(stored, source, spec.key, on_insert)
     differs = F.col(merge.CHANGED) | (~in_source & F.lit(delete_missing))
     observed = merged.observe(
         observation,
@@ -126,8 +128,11 @@ def _upsert_changed_partitions(
         figures = observation.get
         if figures["differences"]:
             touched = {*figures["left"], *figures["entered"]}
-            kept = merge.without_rows(table.read(touched), differences.dropna(subset=_STORED_IN), spec.key)
-            writes.replace_partitions(table, kept.union(differences.where(in_source).select(*spec.columns)), touched)
+            before = table.read(touched)
+            writers = tasks_for(table.spark, before.count() + figures["differences"])
+            kept = merge.without_rows(before, differences.dropna(subset=_STORED_IN), spec.key, writers)
+            after = kept.union(differences.where(in_source).select(*spec.columns))
+            writes.replace_partitions(table, after, touched, tasks=writers)
     return figures["affected"]
 
 

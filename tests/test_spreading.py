@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.operators import spreading
+from starwright.operators.merge import without_rows
 from starwright.plans import queries as plan_queries
 from starwright.plans import retail, retail_basic
 from starwright.plans import sql as plan_sql
@@ -17,7 +18,7 @@ from starwright.plans.runs import Star, refresh
 from starwright.plans.stars import read_fact
 from starwright.schema import LOAD_TIME
 from starwright.sources.extracts import Sources
-from starwright.sources.history import current_sources
+from starwright.sources.history import current_sources, source_history
 from starwright.warehouse.namespace import Warehouse
 from tests.building import FIRST_LOAD, SECOND_LOAD, frame, header, line, product, shop, write_sources
 from tests.comparing import assert_matches_sql, rows_of
@@ -110,3 +111,17 @@ def test_update_rebuilds_a_large_quarter_evenly(spark, busy, root, star, sql):
         update(star, sources, root, load_time)
         assert largest_file_share(Warehouse(spark, root, star.namespace).read(star.fact.table)) < FAIR_SHARE
     assert_matches_sql(read_fact(spark, root, star).drop(LOAD_TIME.name), busy.folder, sql)
+
+
+def test_second_refresh_rewrites_a_large_quarter_evenly(spark, busy, root):
+    for sources, load_time in source_history(spark, busy.folder):
+        refresh([retail.STAR], sources, root, load_time)
+    assert largest_file_share(Warehouse(spark, root, retail.NAMESPACE).read(retail.FACT_REPORTS)) < FAIR_SHARE
+    assert_matches_sql(read_fact(spark, root, retail.STAR), busy.folder, plan_sql.REFRESHED_RETAIL)
+
+
+def test_rows_leave_evenly_and_null_keys_still_match(spark):
+    stored = spark.range(3000).selectExpr("id AS value", "nullif(id div 100, 3) AS a", "nullif(id % 100, 5) AS b")
+    kept = without_rows(stored, stored.where("value % 3 = 0"), ["a", "b"], tasks=12)
+    assert rows_of(kept) == rows_of(stored.where("value % 3 != 0"))
+    assert largest_task_share(kept) < FAIR_SHARE
