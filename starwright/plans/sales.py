@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import date_key
 from starwright.operators.calendars import daily_calendar
+from starwright.operators.spreading import Spread, deal
 from starwright.plans.runs import FactLoad, Load, Lookup, Run, Star, Timeline
 from starwright.plans.sales_tables import DIM_DATE, DIM_PRODUCTS, DIM_TERRITORY, FACT_SALES, NAMESPACE
 from starwright.schema import MONEY
@@ -57,6 +58,11 @@ def order_days(sources: Sources) -> DataFrame:
     return DIM_DATE.conform(daily_calendar(sources.table(ORDER_HEADERS), "order_date"))
 
 
+def billed_lines(sources: Sources) -> DataFrame:
+    """The order lines with only their ids and what :func:`line_totals` sums."""
+    return sources.table(ORDER_LINES).select("order_id", "product_id", "quantity", "line_total")
+
+
 def line_totals() -> list[Column]:
     """The measures of a group of order lines. Only the whole sum is brought to four places."""
     return [
@@ -93,13 +99,11 @@ def listed_product_keys(sources: Sources, fact: Table) -> DataFrame:
 def fact_rows(sources: Sources, fact: Table) -> DataFrame:
     """Keys are looked up before summing, so the grouping leaves the rows partitioned as the merge needs them."""
     orders = placed_orders(sources, sources.table(ORDER_HEADERS))
-    return (
-        sources.table(ORDER_LINES)
-        .join(with_dimension_keys(fact, orders, only=[DIM_TERRITORY, DIM_DATE]), "order_id")
-        .join(listed_product_keys(sources, fact), "product_id")
-        .groupBy(*fact.spec.key)
-        .agg(*line_totals())
-    )
+    lines = billed_lines(sources)
+    spread = Spread(lines)
+    placed = spread.join(lines, with_dimension_keys(fact, orders, only=[DIM_TERRITORY, DIM_DATE]), ["order_id"])
+    keyed = spread.look_up(placed, listed_product_keys(sources, fact), ["product_id"])
+    return deal(keyed, fact.spec.key, spread.tasks).groupBy(*fact.spec.key).agg(*line_totals())
 
 
 def daily_sales(sources: Sources) -> DataFrame:
@@ -112,7 +116,7 @@ def daily_sales(sources: Sources) -> DataFrame:
 PRODUCT_LOAD = Load(DIM_PRODUCTS, product_rows)
 TERRITORY_LOAD = Load(DIM_TERRITORY, territory_rows)
 DATE_LOAD = Load(DIM_DATE, order_days)
-FACT_LOAD = FactLoad(FACT_SALES, fact_rows)
+FACT_LOAD = FactLoad(FACT_SALES, fact_rows, sized_by=ORDER_LINES)
 
 STAR = Star(
     "sales",

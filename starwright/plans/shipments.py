@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import date_key
 from starwright.operators.calendars import daily_calendar
+from starwright.operators.spreading import LEFT_TO_SPARK, Spread, deal
 from starwright.plans.runs import FactLoad, Load, Lookup, Star, Timeline
-from starwright.plans.sales import TERRITORY_LOAD, line_totals
+from starwright.plans.sales import TERRITORY_LOAD, billed_lines, line_totals
 from starwright.plans.sales_tables import DIM_PRODUCT_MODEL, DIM_SHIP_DATE, DIM_SHIP_METHOD, FACT_SHIPMENTS, NAMESPACE
 from starwright.sources.extracts import Sources
 from starwright.sources.tables import ORDER_HEADERS, ORDER_LINES, PRODUCTS, SHOP, TERRITORIES
@@ -67,16 +68,17 @@ def shipped_orders(sources: Sources, headers: DataFrame) -> DataFrame:
     )
 
 
-def shipment_totals(sources: Sources, orders: DataFrame, lines: DataFrame) -> DataFrame:
+def shipment_totals(sources: Sources, orders: DataFrame, lines: DataFrame, spread: Spread = LEFT_TO_SPARK) -> DataFrame:
     """Sum the ``lines`` of :func:`shipped_orders` to the fact's grain, over products with a listed model."""
-    modelled = lines.join(orders, "order_id").join(product_models(sources), "product_id")
-    return modelled.groupBy(*GRAIN).agg(*line_totals())
+    modelled = spread.look_up(spread.join(lines, orders, ["order_id"]), product_models(sources), ["product_id"])
+    return deal(modelled, GRAIN, spread.tasks).groupBy(*GRAIN).agg(*line_totals())
 
 
 def daily_shipments(sources: Sources) -> DataFrame:
     """The fact's rows under source ids."""
     orders = shipped_orders(sources, sources.table(ORDER_HEADERS))
-    return shipment_totals(sources, orders, sources.table(ORDER_LINES)).drop("exact_amount")
+    lines = billed_lines(sources)
+    return shipment_totals(sources, orders, lines, Spread(lines)).drop("exact_amount")
 
 
 def fact_rows(sources: Sources, fact: Table) -> DataFrame:
@@ -87,7 +89,7 @@ def fact_rows(sources: Sources, fact: Table) -> DataFrame:
 METHOD_LOAD = Load(DIM_SHIP_METHOD, method_rows)
 MODEL_LOAD = Load(DIM_PRODUCT_MODEL, model_rows)
 DATE_LOAD = Load(DIM_SHIP_DATE, ship_days, upsert_ship_days)
-FACT_LOAD = FactLoad(FACT_SHIPMENTS, fact_rows)
+FACT_LOAD = FactLoad(FACT_SHIPMENTS, fact_rows, sized_by=ORDER_LINES)
 
 STAR = Star(
     "shipments",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starwright.operators import spreading
 from starwright.operators.merge import without_rows
 from starwright.plans import queries as plan_queries
-from starwright.plans import retail, retail_basic
+from starwright.plans import retail, retail_basic, sales, shipments
 from starwright.plans import sql as plan_sql
 from starwright.plans.incremental import update
 from starwright.plans.runs import Star, refresh
@@ -105,7 +105,9 @@ def test_erasure_counts_all_fact_rows_of_a_busy_shop(spark, busy):
     assert_matches_sql(erased, busy.folder, plan_sql.CUSTOMERS_AFTER_ERASURE)
 
 
-@pytest.mark.parametrize("star, sql", [(retail.STAR, plan_sql.QUARTERLY_RETAIL)], ids=["retail"])
+@pytest.mark.parametrize(
+    "star, sql", [(retail.STAR, plan_sql.QUARTERLY_RETAIL), (sales.STAR, plan_sql.DAILY_SALES)], ids=["retail", "sales"]
+)
 def test_update_rebuilds_a_large_quarter_evenly(spark, busy, root, star, sql):
     for sources, load_time in [(replace(busy, recorded_before=FIRST_LOAD), FIRST_LOAD), (busy, SECOND_LOAD)]:
         update(star, sources, root, load_time)
@@ -125,3 +127,16 @@ def test_rows_leave_evenly_and_null_keys_still_match(spark):
     kept = without_rows(stored, stored.where("value % 3 = 0"), ["a", "b"], tasks=12)
     assert rows_of(kept) == rows_of(stored.where("value % 3 != 0"))
     assert largest_task_share(kept) < FAIR_SHARE
+
+
+def test_sales_are_summed_and_written_evenly(spark, busy, root):
+    assert_loaded_evenly(sales.STAR, busy, root)
+    assert_matches_sql(read_fact(spark, root, sales.STAR).drop(LOAD_TIME.name), busy.folder, plan_sql.DAILY_SALES)
+
+
+def test_shipments_are_summed_and_written_evenly(spark, busy, root):
+    star = shipments.STAR
+    refresh([star], busy, root, FIRST_LOAD)
+    assert largest_task_share(shipments.daily_shipments(busy)) < FAIR_SHARE
+    assert largest_file_share(Warehouse(spark, root, star.namespace).read(star.fact.table)) < FAIR_SHARE
+    assert_matches_sql(read_fact(spark, root, star).drop(LOAD_TIME.name), busy.folder, plan_sql.DAILY_SHIPMENTS)
