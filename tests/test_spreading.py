@@ -140,3 +140,9 @@ def test_shipments_are_summed_and_written_evenly(spark, busy, root):
     assert largest_task_share(shipments.daily_shipments(busy)) < FAIR_SHARE
     assert largest_file_share(Warehouse(spark, root, star.namespace).read(star.fact.table)) < FAIR_SHARE
     assert_matches_sql(read_fact(spark, root, star).drop(LOAD_TIME.name), busy.folder, plan_sql.DAILY_SHIPMENTS)
+
+
+def test_retail_fact_gets_its_source_ids_back_evenly(spark, busy):
+    fact = plan_queries.retail_fact(spark, busy.folder)
+    assert largest_task_share(fact) < FAIR_SHARE
+    assert_matches_sql(fact, busy.folder, plan_sql.QUARTERLY_RETAIL)
