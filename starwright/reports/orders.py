@@ -9,6 +9,7 @@ from starwright.functions.dates import day_of, days_between, year_and_quarter
 from starwright.functions.numbers import CENTS_PER_UNIT, cents, net_revenue, ratio
 from starwright.operators.baskets import frequent_pairs
 from starwright.operators.calendars import days_spanned, for_each_day
+from starwright.operators.spreading import LEFT_TO_SPARK, Spread, deal
 from starwright.plans.sales import categorised_products
 from starwright.plans.shipments import customer_homes, product_models
 from starwright.sources.extracts import Sources
@@ -118,17 +119,31 @@ def ordered_vs_shipped(sources: Sources) -> DataFrame:
     )
 
 
-def brand_quarters(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """The retail measures by brand, category and quarter, of ``lines`` that carry their customer and quarter."""
+def brand_quarters(lines: DataFrame, products: DataFrame, spread: Spread = LEFT_TO_SPARK) -> DataFrame:
+    """The retail measures by brand, category and quarter, of ``lines`` that carry their customer and quarter.
+
+    A line is listed under its order, its customer and its product, with its amounts under the first only. Grouping
+    by those ids gives exact distinct counts and, unlike ``count_distinct``, lets ``spread`` size the tasks.
+    """
+    group = ["brand_id", "category_id", "year", "quarter"]
+    counted = {"total_orders": "order_id", "num_customers": "customer_id", "num_products_sold": "product_id"}
+    key, is_first = [*group, "kind", "id"], F.col("kind") == 0
+    amounts = {"net_revenue": net_revenue(), "price_cents": cents("list_price")}
+    listed = (
+        spread.look_up(lines, products.select("product_id", "brand_id", "category_id"), ["product_id"])
+        .select(*group, "quantity", "list_price", "discount", F.array(*counted.values()).alias("ids"))
+        .select("*", F.posexplode("ids").alias("kind", "id"))
+        .select(*key, *(F.when(is_first, amount).alias(name) for name, amount in amounts.items()))
+    )
     return (
-        lines.join(products.select("product_id", "brand_id", "category_id"), "product_id")
-        .groupBy("brand_id", "category_id", "year", "quarter")
+        deal(listed, key, spread.tasks and spread.tasks * len(counted))
+        .groupBy(*key)
+        .agg(*(F.sum(name).alias(name) for name in amounts), F.count("price_cents").alias("priced_lines"))
+        .groupBy(*group)
         .agg(
-            F.count_distinct("order_id").alias("total_orders"),
-            F.count_distinct("customer_id").alias("num_customers"),
-            F.count_distinct("product_id").alias("num_products_sold"),
-            F.sum(net_revenue()).cast("decimal(38,4)").alias("net_revenue"),
-            ratio(F.sum(cents("list_price")), F.count("list_price") * CENTS_PER_UNIT).alias("average_price"),
+            *(F.count(F.when(F.col("kind") == kind, F.col("id"))).alias(name) for kind, name in enumerate(counted)),
+            F.sum("net_revenue").cast("decimal(38,4)").alias("net_revenue"),
+            ratio(F.sum("price_cents"), F.sum("priced_lines") * CENTS_PER_UNIT).alias("average_price"),
         )
     )
 

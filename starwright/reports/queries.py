@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starwright.operators.calendars import days_spanned
 from starwright.operators.groups import having_match
 from starwright.operators.merge import stack
+from starwright.operators.spreading import Spread
 from starwright.plans import retail
 from starwright.plans.inspections import employed_inspectors
 from starwright.plans.sales import categorised_products, daily_sales
@@ -92,8 +93,9 @@ def brand_quarter_report(spark: SparkSession, folder: str) -> DataFrame:
     """The retail measures by brand, category and quarter, where distinct customers and products vary."""
     sources = current_sources(spark, folder)
     of_customers = having_match(retail.quarterly_orders(sources), sources.table(STORE_CUSTOMERS), ["customer_id"])
-    lines = sources.table(ORDER_LINES).join(of_customers, "order_id")
-    return orders.brand_quarters(lines, retail.product_rows(sources))
+    lines = sources.table(ORDER_LINES).select("order_id", "product_id", "quantity", "list_price", "discount")
+    spread = Spread(lines)
+    return orders.brand_quarters(spread.join(lines, of_customers, ["order_id"]), retail.product_rows(sources), spread)
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from dataclasses import replace
 
 import pytest
@@ -16,6 +17,8 @@ from starwright.plans import sql as plan_sql
 from starwright.plans.incremental import update
 from starwright.plans.runs import Star, refresh
 from starwright.plans.stars import read_fact
+from starwright.reports import queries as report_queries
+from starwright.reports import sql as report_sql
 from starwright.schema import LOAD_TIME
 from starwright.sources.extracts import Sources
 from starwright.sources.history import current_sources, source_history
@@ -146,3 +149,11 @@ def test_retail_fact_gets_its_source_ids_back_evenly(spark, busy):
     fact = plan_queries.retail_fact(spark, busy.folder)
     assert largest_task_share(fact) < FAIR_SHARE
     assert_matches_sql(fact, busy.folder, plan_sql.QUARTERLY_RETAIL)
+
+
+def test_brand_report_counts_distinct_ids_in_tasks_sized_by_rows(spark, busy, capsys):
+    report = report_queries.brand_quarter_report(spark, busy.folder)
+    report.explain()
+    (tasks,) = re.findall(r"hashpartitioning\(brand_id.*, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert int(tasks) * spreading.ROWS_PER_TASK >= 3 * 3100
+    assert_matches_sql(report, busy.folder, report_sql.BRAND_QUARTERS)
