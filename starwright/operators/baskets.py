@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.groups import top_per_group
+from starwright.operators.spreading import Spread, deal, tasks_for
 from starwright.session import checkpoint
 
 TILE_ITEMS = 500
-_PAIR = ("item_a", "item_b", "baskets_a", "baskets_b")
+_PAIR = ("item_a", "item_b")
+_TILE = ("basket", "tile_a", "tile_b")
 
 
 def frequent_pairs(contents: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS) -> DataFrame:
@@ -26,34 +28,45 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_items: int = TILE
     * Each item is spared from the ``min_baskets - 1`` largest of its own large baskets. A frequent pair still
       shows in the smallest basket that it shares, and its count is finished by looking the spared ones up.
     * What remains of a large basket is cut into tiles of about ``tile_items`` items a side, one join key each.
+
+    Pairs far outnumber items, so they get tasks by their own number, and carry nothing but their two ids until counted.
     """
     contents = checkpoint(contents)
     sizes = checkpoint(contents.groupBy("basket").agg(F.count("*").alias("size")))
+    is_large = F.col("size") > tile_items
     all_baskets, largest = sizes.agg(F.count("*"), F.max("size")).first()
     supports = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
-    members = contents.join(checkpoint(supports), "item").join(sizes.where(F.col("size") > 1), "basket")
+    supports, spread = checkpoint(supports), Spread(contents)
+    supported = spread.look_up(contents, supports.select("item"), ["item"])
+    members = spread.join(supported, sizes.where(F.col("size") > 1), ["basket"])
     if min_baskets > 1 and (largest or 0) > tile_items:
-        is_large = F.col("size") > tile_items
         large = checkpoint(members.where(is_large))
         spared = checkpoint(top_per_group(large, ["item"], [F.desc("size"), "basket"], min_baskets - 1, "place"))
         expanded = members.where(~is_large).unionByName(large.join(spared, ["basket", "item"], "left_anti"))
-        pairs = _add_spared(_count_pairs(expanded, tile_items), spared, large)
+        expanded_sizes = expanded.groupBy("basket").agg(F.count("*").alias("size"))
+        pairs = _add_spared(_count_pairs(expanded, expanded_sizes, tile_items, spread.tasks), spared, large)
     else:
-        pairs = _count_pairs(members, tile_items)
+        pairs = _count_pairs(members, sizes, tile_items, spread.tasks)
     frequent = pairs.where(F.col("pair_baskets") >= min_baskets)
-    return frequent.withColumn("all_baskets", F.lit(all_baskets).cast("bigint"))
+    for own in "ab":
+        frequent = frequent.join(supports.toDF(f"item_{own}", f"baskets_{own}"), f"item_{own}")
+    counts = ("baskets_a", "baskets_b", "pair_baskets", F.lit(all_baskets).cast("bigint").alias("all_baskets"))
+    return frequent.select(*_PAIR, *counts)
 
 
-def _count_pairs(members: DataFrame, tile_items: int) -> DataFrame:
+def _count_pairs(members: DataFrame, sizes: DataFrame, tile_items: int, tasks: int | None) -> DataFrame:
+    """Pair the ``members`` in so many ``tasks``. The ``sizes`` of their baskets tell how many pairs to plan for."""
+    most_pairs = (sizes.agg(F.sum(F.col("size") * (F.col("size") - 1))).first()[0] or 0) // 2
     tiles = F.ceil(F.col("size") / tile_items)
     own_tile, every_tile = F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
 
     def side(own: str, other: str) -> DataFrame:
-        details = (F.col(name).alias(f"{name}_{own}") for name in ("item", "baskets"))
-        return members.select("basket", *details, own_tile.alias(f"tile_{own}"), every_tile.alias(f"tile_{other}"))
+        place = (own_tile.alias(f"tile_{own}"), every_tile.alias(f"tile_{other}"))
+        return deal(members.select("basket", F.col("item").alias(f"item_{own}"), *place), _TILE, tasks)
 
-    meetings = side("a", "b").join(side("b", "a"), ["basket", "tile_a", "tile_b"])
-    return meetings.where(F.col("item_a") < F.col("item_b")).groupBy(*_PAIR).agg(F.count("*").alias("pair_baskets"))
+    meetings = side("a", "b").join(side("b", "a"), list(_TILE)).where(F.col("item_a") < F.col("item_b"))
+    by_pair = deal(meetings, _PAIR, tasks_for(members.sparkSession, most_pairs)).groupBy(*_PAIR)
+    return by_pair.agg(F.count("*").alias("pair_baskets"))
 
 
 def _add_spared(pairs: DataFrame, spared: DataFrame, large: DataFrame) -> DataFrame:

@@ -150,7 +150,8 @@ def brand_quarters(lines: DataFrame, products: DataFrame, spread: Spread = LEFT_
 
 def bought_together(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     """Pairs of products bought in at least ``min_orders`` of the same orders, with their lift over chance."""
-    bought = lines.where(F.col("quantity") > 0).selectExpr("order_id AS basket", "product_id AS item").distinct()
+    items = lines.where(F.col("quantity") > 0).selectExpr("order_id AS basket", "product_id AS item")
+    bought = deal(items, items.columns, Spread(lines).tasks).distinct()
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b") / F.col("all_baskets")
     return frequent_pairs(bought, min_orders).select(
         F.col("item_a").alias("product_a"),

@@ -24,7 +24,7 @@ from starwright.sources.extracts import Sources
 from starwright.sources.history import current_sources, source_history
 from starwright.warehouse.namespace import Warehouse
 from tests.building import FIRST_LOAD, SECOND_LOAD, frame, header, line, product, shop, write_sources
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, rows_of, sql_rows
 from tests.test_scale import largest_task_share
 
 FAIR_SHARE = 0.2
@@ -157,3 +157,13 @@ def test_brand_report_counts_distinct_ids_in_tasks_sized_by_rows(spark, busy, ca
     (tasks,) = re.findall(r"hashpartitioning\(brand_id.*, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
     assert int(tasks) * spreading.ROWS_PER_TASK >= 3 * 3100
     assert_matches_sql(report, busy.folder, report_sql.BRAND_QUARTERS)
+
+
+def test_pairs_are_counted_in_tasks_sized_by_their_own_number(spark, busy, capsys):
+    pairs = report_queries.products_bought_together(spark, busy.folder)
+    pairs.explain()
+    (tasks,) = re.findall(r"hashpartitioning\(item_a.*, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    basket_sizes = "SELECT count(DISTINCT product_id) FROM order_lines WHERE quantity > 0 GROUP BY order_id"
+    sizes = sql_rows(busy.folder, basket_sizes)
+    assert int(tasks) * spreading.ROWS_PER_TASK >= sum(size * (size - 1) // 2 for (size,) in sizes)
+    assert_matches_sql(pairs, busy.folder, report_sql.PRODUCT_PAIRS)
