@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import month_key
 from starwright.operators.merge import stack
+from starwright.operators.spreading import Spread
 from starwright.schema import Field, Partition, TableSpec, text
 from starwright.sources.extracts import Sources
+from starwright.sources.snapshot import Snapshot
 from starwright.sources.tables import ORDER_HEADERS, ORDER_LINES, PRODUCTS, TERRITORIES
 from starwright.warehouse import writes
 from starwright.warehouse.table import Table
@@ -46,12 +48,11 @@ def line_outcomes(sources: Sources) -> DataFrame:
     )
     by_order = F.coalesce("order_outcome", F.lit("no_header"))
     by_product = F.coalesce("product_outcome", F.lit("no_product"))
-    return (
-        sources.table(ORDER_LINES)
-        .join(orders, "order_id", "left")
-        .join(products, "product_id", "left")
-        .select(*ORDER_LINES.columns, F.when(by_order == LOADED, by_product).otherwise(by_order).alias("outcome"))
-    )
+    outcome = F.when(by_order == LOADED, by_product).otherwise(by_order)
+    lines = sources.table(ORDER_LINES)
+    spread = Spread(lines)
+    judged = spread.look_up(spread.join(lines, orders, ["order_id"], "left"), products, ["product_id"], "left")
+    return judged.select(*ORDER_LINES.columns, outcome.alias("outcome"))
 
 
 def reconcile_sales(sources: Sources, location: str) -> DataFrame:
@@ -60,7 +61,8 @@ def reconcile_sales(sources: Sources, location: str) -> DataFrame:
     The loaded totals are those of all lines less the dropped ones, which saves doing the joins again.
     """
     quarantine = Table(sources.spark, location, DROPPED_LINES, create=True)
-    writes.replace(quarantine, line_outcomes(sources).where(F.col("outcome") != LOADED))
+    with Snapshot(line_outcomes(sources).where(F.col("outcome") != LOADED)) as left_out:
+        writes.replace(quarantine, left_out, tasks=Spread(left_out).tasks)
 
     dropped = _entries(quarantine.read())
     booked = _entries(sources.table(ORDER_LINES).withColumn("outcome", F.lit(LOADED)))

@@ -17,12 +17,15 @@ from starwright.plans import sql as plan_sql
 from starwright.plans.incremental import update
 from starwright.plans.runs import Star, refresh
 from starwright.plans.stars import read_fact
+from starwright.quality.reconciliation import DROPPED_LINES, line_outcomes, reconcile_sales
+from starwright.quality.sql import LINE_OUTCOMES
 from starwright.reports import queries as report_queries
 from starwright.reports import sql as report_sql
 from starwright.schema import LOAD_TIME
 from starwright.sources.extracts import Sources
 from starwright.sources.history import current_sources, source_history
 from starwright.warehouse.namespace import Warehouse
+from starwright.warehouse.table import Table
 from tests.building import FIRST_LOAD, SECOND_LOAD, frame, header, line, product, shop, write_sources
 from tests.comparing import assert_matches_sql, rows_of, sql_rows
 from tests.test_scale import largest_task_share
@@ -167,3 +170,10 @@ def test_pairs_are_counted_in_tasks_sized_by_their_own_number(spark, busy, capsy
     sizes = sql_rows(busy.folder, basket_sizes)
     assert int(tasks) * spreading.ROWS_PER_TASK >= sum(size * (size - 1) // 2 for (size,) in sizes)
     assert_matches_sql(pairs, busy.folder, report_sql.PRODUCT_PAIRS)
+
+
+def test_lines_are_judged_and_quarantined_evenly(spark, busy, root, monkeypatch):
+    assert largest_task_share(line_outcomes(busy)) < FAIR_SHARE
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 40)
+    assert_matches_sql(reconcile_sales(busy, root), busy.folder, LINE_OUTCOMES)
+    assert largest_file_share(Table(spark, root, DROPPED_LINES).read()) < 1 / 3
