@@ -10,6 +10,7 @@ from starwright.operators.calendars import daily_calendar
 from starwright.operators.groups import having_match, with_group_totals
 from starwright.operators.merge import missing_rows
 from starwright.operators.ordering import number_rows
+from starwright.operators.spreading import Spread
 from starwright.plans import inspections, retail_basic, sales
 from starwright.sources.extracts import read_table
 from starwright.sources.history import current_sources, previous_sources
@@ -58,7 +59,8 @@ def join_surrogate_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The lines under the product keys that a first load hands out; lines of other products drop out."""
     sources = current_sources(spark, folder)
     keys = number_rows(sales.product_rows(sources).select("product_id"), ["product_id"], "skey_product")
-    keyed = sources.table(ORDER_LINES).join(keys, "product_id")
+    lines = sales.billed_lines(sources)
+    keyed = Spread(lines).look_up(lines, keys, ["product_id"])
     return keyed.select("order_id", "skey_product", "quantity", "line_total")
 
 

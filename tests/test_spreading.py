@@ -19,6 +19,8 @@ from starwright.plans.runs import Star, refresh
 from starwright.plans.stars import read_fact
 from starwright.quality.reconciliation import DROPPED_LINES, line_outcomes, reconcile_sales
 from starwright.quality.sql import LINE_OUTCOMES
+from starwright.recipes.joins import join_surrogate_lookup
+from starwright.recipes.sql import KEYED_LINES
 from starwright.reports import queries as report_queries
 from starwright.reports import sql as report_sql
 from starwright.schema import LOAD_TIME
@@ -177,3 +179,9 @@ def test_lines_are_judged_and_quarantined_evenly(spark, busy, root, monkeypatch)
     monkeypatch.setattr(spreading, "ROWS_PER_TASK", 40)
     assert_matches_sql(reconcile_sales(busy, root), busy.folder, LINE_OUTCOMES)
     assert largest_file_share(Table(spark, root, DROPPED_LINES).read()) < 1 / 3
+
+
+def test_key_lookup_spreads_the_best_seller(spark, busy):
+    keyed = join_surrogate_lookup(spark, busy.folder)
+    assert largest_task_share(keyed) < FAIR_SHARE
+    assert_matches_sql(keyed, busy.folder, KEYED_LINES)
