@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.text import comparable
 from starwright.operators.merge import stack
+from starwright.operators.spreading import deal
 
 
 def any_null(columns: Iterable[str]) -> Column:
@@ -50,17 +51,18 @@ def key_problems(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return counted.withColumn("problem", problem).where(F.col("problem").isNotNull())
 
 
-def orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+def orphans(rows: DataFrame, parents: Mapping[str, DataFrame], tasks: int | None = None) -> DataFrame:
     """The non-null ids that point nowhere: ``column_name``, ``missing_id`` and ``row_count``.
 
     ``parents`` maps each referring column to a one-column frame of the ids that exist. Each column is
     read on its own and counted by id before the join, so a hot id is looked up only once.
+    ``tasks`` says how many share each join.
     """
 
     def missing_from(column: str) -> DataFrame:
         by_id = rows.where(F.isnotnull(column)).groupBy(F.col(column).alias("missing_id"))
         used, known = by_id.agg(F.count("*").alias("row_count")), parents[column].toDF("missing_id")
-        return used.join(known, "missing_id", "left_anti").select(F.lit(column).alias("column_name"), "*")
+        return _unmatched(used, known, tasks).select(F.lit(column).alias("column_name"), "*")
 
     return stack(map(missing_from, parents))
 
@@ -99,3 +101,12 @@ def out_of_range(rows: DataFrame, types: Mapping[str, str], identify_by: Sequenc
         for name, sql_type in types.items()
     ]
     return rows.select(*identify_by, F.inline(F.array(*misfits))).where(F.col("column_name").isNotNull())
+
+
+def _unmatched(rows: DataFrame, known: DataFrame, tasks: int | None) -> DataFrame:
+    key = known.columns
+    if not tasks:
+        return rows.join(known, key, "left_anti")
+    # Spark would move an anti-join ahead of the shuffle that sizes it, but leaves an outer join where it is.
+    flagged = deal(known.withColumn("_known", F.lit(True)), key, tasks)
+    return deal(rows, key, tasks).join(flagged, key, "left").where(F.isnull("_known")).drop("_known")

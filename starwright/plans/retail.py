@@ -127,7 +127,8 @@ def fact_rows(sources: Sources, fact: Table) -> DataFrame:
     The grain is almost as fine as the lines, so keys are looked up first: customers once per order, and
     the grouping then leaves the rows partitioned as the merge needs them.
     """
-    orders = with_dimension_keys(fact, quarterly_orders(sources), only=[DIM_CUSTOMER, DIM_QUARTER])
+    dated = quarterly_orders(sources)
+    orders = with_dimension_keys(fact, dated, only=[DIM_CUSTOMER, DIM_QUARTER], spread=Spread(dated))
     lines = sources.table(ORDER_LINES).select("order_id", "product_id", "quantity", "list_price", "discount")
     spread = Spread(lines)
     items = with_dimension_keys(fact, order_items(orders, lines, spread), only=[DIM_PRODUCT], spread=spread)

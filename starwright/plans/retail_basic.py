@@ -89,7 +89,8 @@ def quarter_rows(sources: Sources) -> DataFrame:
 
 def fact_rows(sources: Sources, fact: Table) -> DataFrame:
     """Quantity by product, customer and quarter. As in the retail star, keys are looked up before summing."""
-    orders = with_dimension_keys(fact, quarterly_orders(sources), only=[DIM_CUSTOMER, DIM_QUARTER])
+    dated = quarterly_orders(sources)
+    orders = with_dimension_keys(fact, dated, only=[DIM_CUSTOMER, DIM_QUARTER], spread=Spread(dated))
     lines = sources.table(ORDER_LINES).select("order_id", "product_id", "quantity")
     spread = Spread(lines)
     keyed = with_dimension_keys(fact, spread.join(lines, orders, ["order_id"]), only=[DIM_PRODUCT], spread=spread)

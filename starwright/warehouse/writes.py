@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators import checks
 from starwright.operators.merge import AFFECTED, stack
+from starwright.operators.spreading import Spread, deal, tasks_for
 from starwright.schema import TableSpec
 from starwright.warehouse.table import Table
 
@@ -82,7 +83,7 @@ def replace_folders(
     figures = observation.get
     folders = written_folders if figures["written"] else []
 
-    _audit(table, folders, kept_folders, has_invalid_rows=figures["invalid"] > 0)
+    _audit(table, folders, kept_folders, figures["written"], has_invalid_rows=figures["invalid"] > 0)
     if spec.before_publish:
         spec.before_publish(table.read_folders(folders))
     if spec.surrogate_key and folders:
@@ -106,13 +107,18 @@ def _figures(spec: TableSpec) -> Iterator[Column]:
         yield F.max(spec.surrogate_key).alias(LAST_KEY)
 
 
-def _audit(table: Table, folders: Sequence[str], kept_folders: Sequence[str], has_invalid_rows: bool) -> None:
+def _audit(
+    table: Table, folders: Sequence[str], kept_folders: Sequence[str], row_count: int, has_invalid_rows: bool
+) -> None:
     """Raise :class:`LoadRejected` if the rows in the staged ``folders`` break a rule."""
     spec = table.spec
     if not folders or not (has_invalid_rows or spec.unique or spec.links):
         return
     staged = table.read_folders(folders)
-    findings = [*(_row_findings(spec, staged) if has_invalid_rows else ()), *_key_findings(table, staged, kept_folders)]
+    findings = [
+        *(_row_findings(spec, staged) if has_invalid_rows else ()),
+        *_key_findings(table, staged, kept_folders, tasks_for(table.spark, row_count)),
+    ]
     if not findings or stack(findings).isEmpty():
         return
     report_path = f"{table.path}/rejected/{uuid.uuid4().hex}"
@@ -131,7 +137,9 @@ def _row_findings(spec: TableSpec, staged: DataFrame) -> Iterator[DataFrame]:
         yield _finding("value not allowed", outside.select(F.lit(name).alias("column_name"), row_key))
 
 
-def _key_findings(table: Table, staged: DataFrame, kept_folders: Sequence[str]) -> Iterator[DataFrame]:
+def _key_findings(
+    table: Table, staged: DataFrame, kept_folders: Sequence[str], tasks: int | None
+) -> Iterator[DataFrame]:
     spec = table.spec
     if spec.unique:
         keys = staged.select(*spec.key)
@@ -139,6 +147,9 @@ def _key_findings(table: Table, staged: DataFrame, kept_folders: Sequence[str])
             lowest, highest = staged.agg(F.min(spec.key[0]), F.max(spec.key[0])).first()
             stored = table.read_folders(kept_folders).where(F.col(spec.key[0]).between(lowest, highest))
             keys = keys.union(stored.select(*spec.key))
+        if tasks:
+            # The stored keys may far outnumber the new ones. Null keys are no duplicates, and would crowd one task.
+            keys = deal(keys.where(~checks.any_null(spec.key)), spec.key, Spread(keys).tasks)
         repeated = checks.key_problems(keys, spec.key).where(F.col("problem") == "duplicate")
         named = repeated.select(F.lit(", ".join(spec.key)).alias("column_name"), _as_json(spec.key))
         yield _finding("duplicate key", named)
@@ -148,7 +159,8 @@ def _key_findings(table: Table, staged: DataFrame, kept_folders: Sequence[str])
         if link.column
     }
     if parents:
-        yield _finding("unknown key", checks.orphans(staged, parents).select("column_name", _as_json(["missing_id"])))
+        unknown = checks.orphans(staged, parents, tasks)
+        yield _finding("unknown key", unknown.select("column_name", _as_json(["missing_id"])))
 
 
 def _as_json(columns: Sequence[str]) -> Column:

@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.operators import spreading
+from starwright.operators.checks import orphans
 from starwright.operators.merge import without_rows
 from starwright.plans import queries as plan_queries
 from starwright.plans import retail, retail_basic, sales, shipments
 from starwright.plans import sql as plan_sql
 from starwright.plans.incremental import update
-from starwright.plans.runs import Star, refresh
+from starwright.plans.runs import Run, Star, refresh
 from starwright.plans.stars import read_fact
 from starwright.quality.reconciliation import DROPPED_LINES, line_outcomes, reconcile_sales
 from starwright.quality.sql import LINE_OUTCOMES
@@ -23,9 +24,10 @@ from starwright.recipes.joins import join_surrogate_lookup
 from starwright.recipes.sql import KEYED_LINES
 from starwright.reports import queries as report_queries
 from starwright.reports import sql as report_sql
-from starwright.schema import LOAD_TIME
+from starwright.schema import ID, LOAD_TIME, Link, TableSpec, required
 from starwright.sources.extracts import Sources
 from starwright.sources.history import current_sources, source_history
+from starwright.warehouse import writes
 from starwright.warehouse.namespace import Warehouse
 from starwright.warehouse.table import Table
 from tests.building import FIRST_LOAD, SECOND_LOAD, frame, header, line, product, shop, write_sources
@@ -108,6 +110,41 @@ def test_retail_facts_are_summed_and_written_evenly(busy, root, star):
     assert_loaded_evenly(star, busy, root)
 
 
+@pytest.mark.parametrize("star", [retail.STAR, retail_basic.STAR], ids=lambda star: star.name)
+def test_orders_meet_their_customers_in_sized_tasks_and_a_busy_account_is_sliced(spark, busy, root, star, capsys):
+    warehouse = Warehouse(spark, root, star.namespace).create()
+    Run(warehouse, busy, FIRST_LOAD).load_together(star.dimensions)
+    star.fact.rows(busy, warehouse.table(star.fact.table)).explain()
+    sliced = r"hashpartitioning\(customer_id\S* _slice\S* (\d+)\), REPARTITION_BY_NUM"
+    of_orders, of_customers = map(int, re.findall(sliced, capsys.readouterr().out))
+    assert of_orders == of_customers >= 600 / spreading.ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("rule, offenders", [("unknown key", range(1000, 3000)), ("duplicate key", range(2000))])
+def test_keys_of_a_large_write_are_audited_evenly(spark, root, rule, offenders):
+    members = TableSpec("Members", (required("member_id", ID),), key=("member_id",))
+    rules = {"unique": True} if rule == "duplicate key" else {"links": (Link("member_id", members, ("member_id",)),)}
+    writes.replace(Table(spark, root, members, create=True), spark.range(1000).toDF("member_id"))
+    visits = Table(spark, root, replace(members, name="Visits", **rules), create=True)
+    with pytest.raises(writes.LoadRejected) as rejected:
+        writes.replace(visits, spark.range(5000).selectExpr("id % 3000 AS member_id"))
+    violations = rejected.value.violations
+    named = violations.select("rule", F.regexp_extract("row_key", r"\d+", 0).cast("int"))
+    assert sorted(map(tuple, named.collect())) == [(rule, number) for number in offenders]
+    assert largest_file_share(violations) < FAIR_SHARE
+
+
+def test_orphans_are_found_by_a_join_of_the_given_size(spark, capsys):
+    visits = spark.range(3000).selectExpr("nullif(id % 700, 650) AS member_id")
+    members = {"member_id": spark.range(1000).selectExpr("nullif(id % 500, 7)")}
+    found = orphans(visits, members, tasks=12)
+    found.explain()
+    _, joined = capsys.readouterr().out.split("SortMergeJoin")
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", joined) == ["12", "12"]
+    assert rows_of(found) == rows_of(orphans(visits, members))
+    assert {row.missing_id for row in found.collect()} == {7, *range(500, 700)} - {650}
+
+
 def test_erasure_counts_all_fact_rows_of_a_busy_shop(spark, busy):
     erased = plan_queries.erase_departed_customers(spark, busy.folder)
     assert_matches_sql(erased, busy.folder, plan_sql.CUSTOMERS_AFTER_ERASURE)
